@@ -6,13 +6,13 @@ fold and candidate derives from those counts.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from covercast.functions.columns import columns
+from covercast.functions.columns import column, columns
 from covercast.learning.training_set import SLOTS, WEIGHT, TrainingSet
 from covercast.operators.encoding import Encoding, fit_encodings
 from covercast.operators.splitting import FOLDS, is_test, is_train
@@ -20,6 +20,9 @@ from covercast.operators.vectors import Unseen
 from covercast.sources.storage import materialize
 from covercast.spec import LABEL, TableSpec
 
+TRAINS = "_trains"
+TESTS = "_tests"
+
 
 @dataclass(frozen=True)
 class DataSplit:
@@ -35,8 +38,8 @@ class DataSplit:
 
     def judged_on(self, prepared: DataFrame, unseen: Unseen = "keep") -> DataSplit:
         """The same training rows, with other prepared rows to judge by."""
-        patterns = count_patterns(prepared, self.spec.features)
-        return replace(self, held_out=encode_patterns(self.encoding, patterns, unseen))
+        patterns = count_patterns(prepared, self.spec.features, {"_judges": F.lit(True)})
+        return replace(self, held_out=encode_patterns(self.encoding, patterns, "_judges", unseen))
 
 
 @dataclass(frozen=True)
@@ -49,49 +52,48 @@ class Experiment:
 
     def fingerprint(self) -> int:
         """A number that changes whenever the training rows or their folds do."""
-        digest = F.bit_xor(F.xxhash64(*columns(self.patterns.columns)))
-        return self.patterns.where(is_train()).agg(digest).first()[0]
+        training = self.patterns.where(column(TRAINS) > 0).drop(TESTS)
+        return training.agg(F.bit_xor(F.xxhash64(*columns(training.columns)))).first()[0]
 
 
-def count_patterns(rows: DataFrame, features: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """Count the rows of each combination of features, label and ``by`` in ``row_weight``, and store the counts."""
-    return materialize(rows.groupBy(*columns([*features, LABEL, *by])).agg(F.count("*").alias(WEIGHT)))
+def count_patterns(rows: DataFrame, features: Sequence[str], roles: Mapping[str, Column]) -> DataFrame:
+    """Store each distinct combination of features and label, with a column per role that counts its rows there."""
+    counters = [F.count_if(member).alias(role) for role, member in roles.items()]
+    return materialize(rows.groupBy(*columns([*features, LABEL])).agg(*counters))
 
 
-def encode_patterns(encoding: Encoding, patterns: DataFrame, unseen: Unseen = "keep") -> DataFrame:
-    """The result of ``count_patterns`` as ``slots, label, row_weight``."""
-    return encoding.transform(patterns, unseen).select(F.array(*columns(encoding.outputs)).alias(SLOTS), LABEL, WEIGHT)
+def encode_patterns(encoding: Encoding, patterns: DataFrame, role: str, unseen: Unseen = "keep") -> DataFrame:
+    """The rows that have a role in the result of ``count_patterns``, as ``slots, label, row_weight``."""
+    encoded = encoding.transform(patterns.where(column(role) > 0), unseen)
+    return encoded.select(F.array(*columns(encoding.outputs)).alias(SLOTS), LABEL, column(role).alias(WEIGHT))
 
 
 def train_and_test(rows: DataFrame, spec: TableSpec, unseen: Unseen = "skip") -> DataSplit:
     """The training rows against the test rows, of prepared rows that ``assign_splits`` has placed."""
-    return _experiment(rows, spec, ["split"], [], unseen).final
+    return _experiment(rows, spec, [], unseen).final
 
 
 def cross_validation(rows: DataFrame, spec: TableSpec, folds: int = FOLDS, unseen: Unseen = "skip") -> Experiment:
     """Each fold against the other training rows, with the encoding learned anew from those so that nothing leaks."""
-    return _experiment(rows, spec, ["split", "fold"], [F.col("fold") == fold for fold in range(folds)], unseen)
+    return _experiment(rows, spec, [F.col("fold") == fold for fold in range(folds)], unseen)
 
 
 def single_validation(rows: DataFrame, spec: TableSpec, validates: Column, unseen: Unseen = "skip") -> Experiment:
     """One fold only: the training rows for which ``validates`` is true, against the other training rows."""
-    marked = rows.withColumn("_validates", validates)
-    return _experiment(marked, spec, ["split", "_validates"], [F.col("_validates")], unseen)
+    return _experiment(rows.withColumn("_validates", validates), spec, [F.col("_validates")], unseen)
 
 
-def _experiment(
-    rows: DataFrame, spec: TableSpec, by: Sequence[str], validations: Sequence[Column], unseen: Unseen
-) -> Experiment:
-    patterns = count_patterns(rows, spec.features, by)
-    roles = [(is_train() & ~validates, is_train() & validates) for validates in validations] + [(is_train(), is_test())]
-    encodings = fit_encodings(patterns, spec.features, [fits for fits, _ in roles], WEIGHT)
+def _experiment(rows: DataFrame, spec: TableSpec, folds: Sequence[Column], unseen: Unseen) -> Experiment:
+    fits = {**{f"_fits_{number}": is_train() & ~fold for number, fold in enumerate(folds)}, TRAINS: is_train()}
+    judges = {**{f"_judges_{number}": is_train() & fold for number, fold in enumerate(folds)}, TESTS: is_test()}
+    patterns = count_patterns(rows, spec.features, {**fits, **judges})
     splits = [
         DataSplit(
             spec,
             encoding,
-            TrainingSet(encode_patterns(encoding, patterns.where(fits))),
-            encode_patterns(encoding, patterns.where(judges), unseen),
+            TrainingSet(encode_patterns(encoding, patterns, fitting)),
+            encode_patterns(encoding, patterns, judging, unseen),
         )
-        for encoding, (fits, judges) in zip(encodings, roles)
+        for encoding, fitting, judging in zip(fit_encodings(patterns, spec.features, columns(fits)), fits, judges)
     ]
     return Experiment(patterns, tuple(splits[:-1]), splits[-1])

@@ -6,30 +6,32 @@ from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial
 
-from pyspark.ml.functions import array_to_vector
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from covercast.functions.columns import as_rows
+from covercast.functions.columns import column, quoted
 from covercast.functions.rates import hinge_loss, log_loss
-from covercast.learning.experiment import DataSplit, count_patterns, encode_patterns
+from covercast.learning.experiment import TESTS, TRAINS, DataSplit, count_patterns, encode_patterns
 from covercast.learning.families import Classifier, Family, Settings, decision_tree, linear_svm, logistic_regression
 from covercast.learning.model import Model
 from covercast.learning.parallel import in_parallel
+from covercast.learning.scorers import PLACE, Scorer, apply_scorers, formula_scorer
 from covercast.learning.training_set import SLOTS, WEIGHT, TrainingSet
-from covercast.learning.trees import partial_scores, tree_nodes
-from covercast.learning.tuning import Scorer, classifier_scorer, held_out_areas
+from covercast.learning.trees import parts_scorer, tree_nodes
+from covercast.learning.tuning import held_out_areas
 from covercast.operators.confusion import SCORE
 from covercast.operators.curves import auc_roc
 from covercast.operators.encoding import fit_encodings
 from covercast.operators.splitting import is_test, is_train
-from covercast.operators.vectors import FEATURES
 from covercast.sources.storage import materialize, small_table
 from covercast.spec import LABEL, TRUE_LABEL, TableSpec
 
 # The solvers stop when the objective no longer falls, long before this many iterations.
-TO_CONVERGENCE = {"max_iterations": 100_000, "stop_tolerance": 1e-12}
-LOSSES = {logistic_regression.name: log_loss, linear_svm.name: hinge_loss}
+NO_ITERATION_LIMIT = 100_000
+# Each linear family's loss, and the relative progress at which it has converged. The solver only crawls along the
+# kinks of the hinge, where the last digits would cost thousands of passes.
+LOSSES = {logistic_regression.name: (log_loss, 1e-12), linear_svm.name: (hinge_loss, 1e-4)}
 
 
 def feature_importance(spark: SparkSession, model: Model) -> DataFrame:
@@ -75,53 +77,56 @@ def converged_weights(split: DataSplit, family: Family) -> DataFrame:
     One row per fit: its settings, ``objective``, ``intercept`` and ``w_<feature>``. The objective is the mean loss
     plus the elastic-net penalty on the standardised weights, measured for all fits in one pass.
     """
-    patterns, loss = split.training.patterns, LOSSES[family.name]
+    patterns, (loss, tolerance) = split.training.patterns, LOSSES[family.name]
     grid = {name: values for name, values in family.grid.items() if name in ("penalty", "l1_share")}
     penalties = replace(family, grid=grid).candidates()
-    fit = partial(family.fit, split.training)
-    classifiers = in_parallel(patterns.sparkSession, fit, [{**TO_CONVERGENCE, **penalty} for penalty in penalties])
+    runs = [{**penalty, "max_iterations": NO_ITERATION_LIMIT, "stop_tolerance": tolerance} for penalty in penalties]
+    classifiers = in_parallel(patterns.sparkSession, partial(family.fit, split.training), runs)
 
     def mean(value: Column) -> Column:
-        return F.sum(F.col(WEIGHT) * value) / F.sum(WEIGHT)
+        return F.sum(column(WEIGHT) * value) / F.sum(WEIGHT)
 
+    def mean_loss(classifier: Classifier) -> Column:
+        terms = (f"{weight!r}D * {slot}" for weight, slot in zip(classifier.coefficients.toArray().tolist(), slots))
+        return mean(loss(F.expr(" + ".join(terms)) + classifier.intercept, column(LABEL)))
+
+    slots = [f"{SLOTS}[{place}]" for place in range(len(split.encoding.features))]
+    moments = [F.array(*[mean(F.expr(f"pow({slot}, {power})")) for slot in slots]) for power in (1, 2)]
+    losses, means, squares = map(np.array, patterns.agg(F.array(*map(mean_loss, classifiers)), *moments).first())
     # Training features lie between 0 and 1, where the mean of squares loses no digits that matter.
-    slots = [F.col(SLOTS)[place] for place in range(len(split.encoding.features))]
-    sample_factor = F.sum(WEIGHT) / F.greatest(F.sum(WEIGHT) - 1, F.lit(1))
-    spreads = [F.sqrt(F.greatest(mean(slot * slot) - mean(slot) ** 2, F.lit(0.0)) * sample_factor) for slot in slots]
-
-    def report(settings: Settings, classifier: Classifier) -> dict[str, Column]:
-        weights, l1_share = classifier.coefficients.toArray().tolist(), settings.get("l1_share", 0.0)
-        margin = sum((weight * slot for weight, slot in zip(weights, slots)), F.lit(classifier.intercept))
-        sizes = [abs(weight) * spread for weight, spread in zip(weights, spreads)]
-        cost = sum(l1_share * size + (1 - l1_share) / 2 * size * size for size in sizes)
+    row_count = split.training.row_count
+    spreads = np.sqrt(np.maximum(squares - means**2, 0) * row_count / max(row_count - 1, 1))
+
+    def report(settings: Settings, classifier: Classifier, fit_loss: float) -> dict[str, float]:
+        weights, l1_share = classifier.coefficients.toArray(), settings.get("l1_share", 0.0)
+        sizes = np.abs(weights * spreads)
         return {
-            **{name: F.lit(value) for name, value in settings.items()},
-            "objective": mean(loss(margin, F.col(LABEL))) + settings["penalty"] * cost,
-            "intercept": F.lit(classifier.intercept),
-            **{f"w_{feature}": F.lit(weight) for feature, weight in zip(split.encoding.features, weights)},
+            **settings,
+            "objective": fit_loss + settings["penalty"] * np.sum(l1_share * sizes + (1 - l1_share) * sizes**2 / 2),
+            "intercept": classifier.intercept,
+            **{f"w_{feature}": weight for feature, weight in zip(split.encoding.features, weights)},
         }
 
-    return patterns.agg(as_rows(map(report, penalties, classifiers)))
+    rows = list(map(report, penalties, classifiers, losses))
+    return small_table(patterns.sparkSession, rows, ", ".join(f"{quoted(name)} double" for name in rows[0]))
 
 
 def boosting_progress(model: Model, split: DataSplit) -> DataFrame:
     """The log loss on training and held-out rows, and the held-out ROC area, after each tree of a boosted model."""
     parts = [(trees, model.settings["max_depth"]) for trees in range(1, model.settings["tree_count"] + 1)]
-    margins = F.posexplode(partial_scores(split.held_out.sparkSession, model.classifier, parts)).alias("place", SCORE)
-
-    def staged(patterns: DataFrame) -> DataFrame:
-        return patterns.select(F.col(LABEL).alias(TRUE_LABEL), WEIGHT, margins)
+    scorers = [parts_scorer(split.held_out.sparkSession, model.classifier, parts)]
+    fitted, judged = apply_scorers(split.training.patterns, scorers), apply_scorers(split.held_out, scorers)
 
-    def losses(patterns: DataFrame, rows: str, loss: str) -> DataFrame:
+    def losses(scored: DataFrame, rows: str, loss: str) -> DataFrame:
         total = F.sum(F.col(WEIGHT) * log_loss(2 * F.col(SCORE), F.col(TRUE_LABEL)))
-        return staged(patterns).groupBy("place").agg(F.sum(WEIGHT).alias(rows), (total / F.sum(WEIGHT)).alias(loss))
+        return scored.groupBy(PLACE).agg(F.sum(WEIGHT).alias(rows), (total / F.sum(WEIGHT)).alias(loss))
 
     return (
-        losses(split.training.patterns, "train_rows", "train_loss")
-        .join(losses(split.held_out, "scored_rows", "test_loss"), "place", "left")
-        .join(auc_roc(staged(split.held_out), ["place"], weight=WEIGHT), "place", "left")
+        losses(fitted, "train_rows", "train_loss")
+        .join(losses(judged, "scored_rows", "test_loss"), PLACE, "left")
+        .join(auc_roc(judged, [PLACE], weight=WEIGHT), PLACE, "left")
         .select(
-            (F.col("place") + 1).alias("round_no"),
+            (F.col(PLACE) + 1).alias("round_no"),
             "train_rows",
             F.coalesce("scored_rows", F.lit(0)).alias("scored_rows"),
             "train_loss",
@@ -132,7 +137,7 @@ def boosting_progress(model: Model, split: DataSplit) -> DataFrame:
 
 
 def feature_ablation(rows: DataFrame, spec: TableSpec, family: Family, extras: Sequence[str] = ()) -> DataFrame:
-    """Train an untuned model with all features, without each one, and with each of the ``extras`` added.
+    """Train an untuned linear model with all features, without each one, and with each of the ``extras`` added.
 
     ``rows`` are prepared and split. One row per ``variant``: ``feature_count, scored_rows, roc_auc``, and
     ``auc_change`` against the variant 'all'. All are judged on the test rows that the spec's own features keep.
@@ -143,27 +148,25 @@ def feature_ablation(rows: DataFrame, spec: TableSpec, family: Family, extras: S
         **{f"without_{left_out}": [name for name in spec.features if name != left_out] for left_out in spec.features},
         **{f"with_{extra}": [*spec.features, extra] for extra in extras},
     }
-    patterns = count_patterns(rows, offered, ["split"])
-    [encoding] = fit_encodings(patterns, offered, [is_train()], WEIGHT)
-    train = materialize(encode_patterns(encoding, patterns.where(is_train())))
-    test = encode_patterns(encoding, encoding.only(spec.features).transform(patterns.where(is_test()), "skip"))
+    patterns = count_patterns(rows, offered, {TRAINS: is_train(), TESTS: is_test()})
+    [encoding] = fit_encodings(patterns, offered, [F.col(TRAINS)])
+    training = TrainingSet(materialize(encode_patterns(encoding, patterns, TRAINS)))
+    test = encode_patterns(encoding, encoding.only(spec.features).transform(patterns, "skip"), TESTS)
 
     def fit(features: Sequence[str]) -> Scorer:
-        chosen = F.array(*[F.col(SLOTS)[offered.index(name)] for name in features])
-        classifier, vector = family.fit(TrainingSet(train.withColumn(SLOTS, chosen))), array_to_vector(chosen)
-        return lambda encoded, output: classifier_scorer(classifier, encoded.withColumn(FEATURES, vector), output)
+        places = [offered.index(name) for name in features]
+        return formula_scorer(family.fit(training.only(places)), places)
 
     [(scored_rows, areas)] = held_out_areas([(test, in_parallel(spark, fit, variants.values()))])
-    areas = areas or [None] * len(variants)
     report = (
         {
             "variant": variant,
             "feature_count": len(features),
             "scored_rows": scored_rows,
-            "roc_auc": area,
-            "auc_change": None if area is None else area - areas[0],
+            "roc_auc": areas.get(place),
+            "auc_change": None if areas.get(place) is None else areas[place] - areas[0],
         }
-        for (variant, features), area in zip(variants.items(), areas)
+        for place, (variant, features) in enumerate(variants.items())
     )
     schema = "variant string, feature_count int, scored_rows bigint, roc_auc double, auc_change double"
     return small_table(spark, report, schema)

@@ -9,7 +9,7 @@ from itertools import product
 from typing import Any
 
 from pyspark.ml import classification as mllib
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from covercast.functions.hashing import SEED
 from covercast.learning.training_set import WEIGHT, TrainingSet
@@ -85,30 +85,33 @@ class Family:
 
     def rows(self, training: TrainingSet) -> DataFrame:
         """The layout of a training set that this family learns from."""
-        return training.weighted if self.for_weights else training.repeated
+        rows = training.weighted if self.for_weights else training.repeated
+        # Told of two classes but shown only zeros, logistic regression would predict 1 for every row.
+        return rows.withMetadata(LABEL, {}) if self.estimator is mllib.LogisticRegression else rows
 
     def fit(self, training: TrainingSet, settings: Settings | None = None) -> Classifier:
         """Train one model."""
+        return self.fit_counting(training, settings)[0]
+
+    def fit_counting(self, training: TrainingSet, settings: Settings | None = None) -> tuple[Classifier, int | None]:
+        """Train one model, and tell how many iterations that took if MLlib reports it."""
         params, rows = self.params(settings), self.rows(training)
         if self.for_weights:
             params = {**self.for_weights(params, training), "weightCol": WEIGHT}
-        return _without_summary(self.estimator(**params).fit(rows), rows.sparkSession)
+        classifier = self.estimator(**params).fit(rows)
+        if not getattr(classifier, "hasSummary", False):
+            return classifier, None
+        iterations = classifier._java_obj.summary().totalIterations()
+        # The summary would travel to every scoring task and drag the session along, which in Spark 4.1 fails
+        # outright once anything in that session has used an Observation.
+        classifier._java_obj.setSummary(rows.sparkSession._jvm.scala.Option.empty())
+        return classifier, iterations
 
     def __call__(self, train: DataFrame, features: str = FEATURES, label: str = LABEL, **settings: Any) -> Classifier:
         """Train one model on rows that already have a feature vector and a 0/1 label."""
         return self.fit(TrainingSet.from_rows(train, features, label), settings).setFeaturesCol(features)
 
 
-def _without_summary(classifier: Classifier, spark: SparkSession) -> Classifier:
-    """Detach MLlib's training summary, which would travel to every scoring task and drag the session along.
-
-    In Spark 4.1 that makes scoring fail outright once anything in the session has used an ``Observation``.
-    """
-    if getattr(classifier, "hasSummary", False):
-        classifier._java_obj.setSummary(spark._jvm.scala.Option.empty())
-    return classifier
-
-
 def _penalty_for_weights(params: dict, training: TrainingSet) -> dict:
     """Shrink a penalty on standardised weights by as much as MLlib overstates the features' spread."""
     if not params["standardization"] or not params["regParam"]:

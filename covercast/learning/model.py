@@ -86,7 +86,7 @@ def raw_scores(scored: DataFrame) -> DataFrame:
     return scored.withColumns(_scalar_scores(scored)).drop(RAW_PREDICTION)
 
 
-def with_verdict(featurized: DataFrame, classifier: Classifier, output: str) -> DataFrame:
+def _with_verdict(featurized: DataFrame, classifier: Classifier, output: str) -> DataFrame:
     """Add one struct with the columns of ``raw_scores``, so that many classifiers can judge a row in one scan."""
     scored = classifier.transform(featurized)
     return scored.select(*columns(featurized.columns), F.struct(*named(_scalar_scores(scored))).alias(output))
@@ -99,7 +99,7 @@ def score_all(models: Sequence[Model], df: DataFrame, keep: Sequence[str], unsee
     rows = featurize(df, models[0].spec, models[0].encoding, unseen)
     verdicts = []
     for place, model in enumerate(models):
-        rows = with_verdict(rows, model.classifier, f"_verdict_{place}")
+        rows = _with_verdict(rows, model.classifier, f"_verdict_{place}")
         verdicts.append(F.struct(F.lit(model.name).alias(MODEL), F.col(f"_verdict_{place}.*")))
     return rows.select(*columns(keep), F.inline(F.array(*verdicts)))
 

@@ -9,7 +9,7 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-PARALLELISM = 8
+PARALLELISM = 12
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")

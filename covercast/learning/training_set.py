@@ -8,7 +8,7 @@ not from how the source was stored, so the same rows give the same model.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from threading import RLock
 from typing import Any
 
@@ -25,7 +25,7 @@ SLOTS = "slots"
 WEIGHT = "row_weight"
 
 # A task is worth starting for the first number of rows, and keeps its cached block small up to the second.
-FEWEST_ROWS_PER_TASK = 20_000
+FEWEST_ROWS_PER_TASK = 25_000
 MOST_ROWS_PER_TASK = 500_000
 # Trees choose their thresholds from a sample of rows, which a few very heavy rows would distort.
 HEAVIEST_TO_MEAN_WEIGHT = 8
@@ -40,15 +40,20 @@ class TrainingSet:
     """
 
     def __init__(self, patterns: DataFrame) -> None:
-        self.patterns = patterns.groupBy(SLOTS, LABEL).agg(F.sum(WEIGHT).alias(WEIGHT))
+        self.patterns = patterns
         self._built: dict[str, Any] = {}
         self._lock = RLock()
 
     @classmethod
     def from_rows(cls, train: DataFrame, features: str = FEATURES, label: str = LABEL) -> TrainingSet:
         """The training set of rows that have a feature vector and a 0/1 label."""
-        slots = vector_to_array(column(features))
-        return cls(train.select(slots.alias(SLOTS), column(label).cast("int").alias(LABEL), F.lit(1).alias(WEIGHT)))
+        pattern = [vector_to_array(column(features)).alias(SLOTS), column(label).cast("int").alias(LABEL)]
+        return cls(materialize(train.groupBy(*pattern).agg(F.count("*").alias(WEIGHT))))
+
+    def only(self, places: Sequence[int]) -> TrainingSet:
+        """The same rows with some of the slots. Patterns that become equal merge."""
+        narrowed = F.array(*[F.expr(f"{SLOTS}[{place}]") for place in places]).alias(SLOTS)
+        return TrainingSet(self.patterns.groupBy(narrowed, LABEL).agg(F.sum(WEIGHT).alias(WEIGHT)))
 
     @property
     def row_count(self) -> int:

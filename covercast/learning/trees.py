@@ -9,13 +9,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-import pyarrow as pa
 from pyspark.ml.classification import GBTClassificationModel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from covercast.learning.families import Classifier
-from covercast.learning.training_set import SLOTS
+from covercast.learning.scorers import Scorer
 from covercast.sources.storage import scratch_folder
 
 
@@ -43,8 +42,8 @@ def tree_nodes(spark: SparkSession, classifier: Classifier) -> DataFrame:
     )
 
 
-def partial_scores(spark: SparkSession, classifier: Classifier, parts: Sequence[tuple[int, int]]) -> Column:
-    """An array with the score that each ``(tree_count, max_depth)`` part of a model gives a row's ``slots``.
+def parts_scorer(spark: SparkSession, classifier: Classifier, parts: Sequence[tuple[int, int]]) -> Scorer:
+    """The score of each ``(tree_count, max_depth)`` part of a model, all from one walk through its trees.
 
     The score is the sum over trees of the leaf's share of positives, or for boosted trees the margin. Boosted trees
     can be cut in number only, since each was fitted to the errors of the full-depth trees before it.
@@ -66,15 +65,12 @@ def partial_scores(spark: SparkSession, classifier: Classifier, parts: Sequence[
         outputs = {depth: _pruned_outputs(roots, children, prediction, share, depth) for depth in depths}
     parts, next_node = list(parts), children.ravel()
 
-    # The function uses nothing from this package, so workers need not have it installed.
-    @F.arrow_udf("array<double>")
-    def walk(batch: pa.Array) -> pa.Array:
-        values = batch.flatten().to_numpy()
-        row_starts = batch.offsets.to_numpy()[:-1] - batch.offsets[0].as_py()
-        sums = {depth: np.zeros(len(batch)) for depth in depths}
-        scores = np.empty((len(batch), len(parts)))
+    def scorer(rows: np.ndarray) -> np.ndarray:
+        values, row_starts = rows.ravel(), np.arange(0, rows.size, rows.shape[1])
+        sums = {depth: np.zeros(len(rows)) for depth in depths}
+        scores = np.empty((len(rows), len(parts)))
         for trees_walked, root in enumerate(roots, start=1):
-            node = np.full(len(batch), root)
+            node = np.full(len(rows), root)
             for depth in range(depths[-1] + 1):
                 if depth:
                     node = next_node[2 * node + (values[row_starts + slot[node]] > threshold[node])]
@@ -83,9 +79,9 @@ def partial_scores(spark: SparkSession, classifier: Classifier, parts: Sequence[
             for place, (tree_count, depth) in enumerate(parts):
                 if tree_count == trees_walked:
                     scores[:, place] = sums[depth]
-        return pa.ListArray.from_arrays(np.arange(0, scores.size + 1, len(parts), dtype=np.int32), scores.ravel())
+        return scores
 
-    return walk(SLOTS)
+    return scorer
 
 
 def _pruned_outputs(

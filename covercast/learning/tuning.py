@@ -8,34 +8,32 @@ on all folds and measures their exact areas.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
+from itertools import chain
 from statistics import fmean
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from covercast.learning.experiment import DataSplit, Experiment, single_validation
-from covercast.learning.families import Classifier, Family, Settings
-from covercast.learning.model import Model, train, with_verdict
+from covercast.learning.families import Family, Settings
+from covercast.learning.model import Model, train
 from covercast.learning.parallel import PARALLELISM, in_parallel
-from covercast.learning.training_set import SLOTS, WEIGHT
-from covercast.learning.trees import partial_scores
+from covercast.learning.scorers import PLACE, Scorer, apply_scorers, formula_scorer
+from covercast.learning.training_set import WEIGHT, TrainingSet
+from covercast.learning.trees import parts_scorer
 from covercast.operators.comparison import MODEL
-from covercast.operators.confusion import SCORE
 from covercast.operators.curves import auc_roc
 from covercast.operators.projection import union_all
 from covercast.operators.splitting import in_share
-from covercast.operators.vectors import FEATURES
 from covercast.sources.storage import small_table
-from covercast.spec import LABEL, TRUE_LABEL, TableSpec
+from covercast.spec import TableSpec
 
 _SQL_TYPES = {bool: "boolean", int: "int", float: "double", str: "string"}
 
-# Adds to encoded rows a column, of the given name, with an array of one score per candidate.
-Scorer = Callable[[DataFrame, str], DataFrame]
+# Settings that decide when a solver stops, but not which steps it takes.
+STOPPING = ("max_iterations", "stop_tolerance")
 
 
 @dataclass(frozen=True)
@@ -131,14 +129,21 @@ def holdout_validate(
 
 def search(splits: Sequence[DataSplit], families: Sequence[Family], parallelism: int = PARALLELISM) -> list[Search]:
     """Try all candidates of all families on all splits, with at most ``parallelism`` fits running at once."""
-    spark = splits[0].held_out.sparkSession
-    fits = [fit for family in families for fit in _shared_fits(family)]
-    work = [(fit, split) for fit in fits for split in splits]
-    scorers = in_parallel(spark, lambda item: item[0].train(item[1]), work, parallelism)
-
-    measured = held_out_areas([(split.held_out, scorers[fold :: len(splits)]) for fold, split in enumerate(splits)])
-    places = [(fit.family.name, number) for fit in fits for number in fit.candidates]
-    by_fold = [dict(zip(places, areas)) for _, areas in measured]
+    groups = [(family, group) for family in families for group in _groups(family)]
+
+    def train_group(task: tuple[Family, dict[int, Settings], DataSplit]) -> list[Scorer]:
+        family, group, split = task
+        fit = _nested_scorers if family.nested else _iterated_scorers
+        return fit(family, [{**family.defaults, **settings} for settings in group.values()], split.training)
+
+    tasks = [(family, group, split) for family, group in groups for split in splits]
+    scorers = in_parallel(splits[0].held_out.sparkSession, train_group, tasks, parallelism)
+    measured = held_out_areas(
+        [(split.held_out, list(chain(*scorers[fold :: len(splits)]))) for fold, split in enumerate(splits)]
+    )
+
+    places = [(family.name, number) for family, group in groups for number in group]
+    by_fold = [{places[place]: area for place, area in areas.items()} for _, areas in measured]
     return [
         Search(
             family,
@@ -150,62 +155,55 @@ def search(splits: Sequence[DataSplit], families: Sequence[Family], parallelism:
     ]
 
 
-def held_out_area(model: Model, split: DataSplit) -> float | None:
-    """The ROC area of a model on the held-out rows of the split it was trained on."""
-    [(_, areas)] = held_out_areas([(split.held_out, [partial(classifier_scorer, model.classifier)])])
-    return areas[0] if areas else None
-
-
-def held_out_areas(judged: Sequence[tuple[DataFrame, Sequence[Scorer]]]) -> list[tuple[int, list[float | None]]]:
-    """For each set of held-out patterns, its number of rows and the ROC area of every score its scorers give.
+def held_out_areas(judged: Sequence[tuple[DataFrame, Sequence[Scorer]]]) -> list[tuple[int, dict[int, float | None]]]:
+    """For each set of held-out patterns with its scorers: the number of rows, and the ROC area by each score's place.
 
-    A set without rows has no areas. All sets and scores are measured by one query.
+    A score that is finite for no row has no entry. All sets and scores are measured by one query.
     """
+    every_score = union_all(
+        apply_scorers(held_out, scorers).withColumn("set", F.lit(number))
+        for number, (held_out, scorers) in enumerate(judged)
+    )
+    row_counts, areas = [0] * len(judged), [{} for _ in judged]
+    for row in auc_roc(every_score, ["set", PLACE], weight=WEIGHT).collect():
+        row_counts[row.set] = max(row_counts[row.set], row.positives + row.negatives)
+        areas[row.set][row[PLACE]] = row.roc_auc
+    return list(zip(row_counts, areas))
+
+
+def _groups(family: Family) -> list[dict[int, Settings]]:
+    """The family's candidates by number, grouped so that those which may share a fit are together."""
+    groups = defaultdict(dict)
+    for number, settings in enumerate(family.candidates()):
+        rest = tuple(value for name, value in settings.items() if name not in (*family.nested, *STOPPING))
+        groups[rest][number] = settings
+    return list(groups.values())
 
-    def scored(number: int, held_out: DataFrame, scorers: Sequence[Scorer]) -> DataFrame:
-        rows = held_out.withColumn(FEATURES, array_to_vector(F.col(SLOTS)))
-        outputs = [f"_scores_{place}" for place in range(len(scorers))]
-        for scorer, output in zip(scorers, outputs):
-            rows = scorer(rows, output)
-        scores = F.posexplode(F.concat(*outputs)).alias("place", SCORE)
-        return rows.select(F.lit(number).alias("set"), F.col(LABEL).alias(TRUE_LABEL), WEIGHT, scores)
-
-    every_score = union_all(scored(number, *pair) for number, pair in enumerate(judged))
-    found = defaultdict(list)
-    for row in sorted(auc_roc(every_score, ["set", "place"], weight=WEIGHT).collect()):
-        found[row.set].append(row)
-    return [
-        (rows[0].positives + rows[0].negatives if rows else 0, [row.roc_auc for row in rows])
-        for rows in (found[number] for number in range(len(judged)))
-    ]
-
-
-def classifier_scorer(classifier: Classifier, rows: DataFrame, output: str) -> DataFrame:
-    """With the classifier bound, the scorer of one MLlib model."""
-    return with_verdict(rows, classifier, output).withColumn(output, F.array(F.col(output)[SCORE]))
 
+def _nested_scorers(family: Family, candidates: Sequence[Settings], training: TrainingSet) -> list[Scorer]:
+    """Train the largest of some tree models, and score each as a part of it."""
+    largest = {name: max(settings[name] for settings in candidates) for name in family.nested}
+    classifier = family.fit(training, {**candidates[0], **largest})
+    parts = [(settings.get("tree_count", 1), settings["max_depth"]) for settings in candidates]
+    return [parts_scorer(training.patterns.sparkSession, classifier, parts)]
 
-@dataclass(frozen=True)
-class _SharedFit:
-    """Candidates, by number, that differ only in their family's nested settings."""
-
-    family: Family
-    candidates: dict[int, Settings]
 
-    def train(self, split: DataSplit) -> Scorer:
-        parts = [{**self.family.defaults, **settings} for settings in self.candidates.values()]
-        largest = {**parts[0], **{name: max(part[name] for part in parts) for name in self.family.nested}}
-        classifier = self.family.fit(split.training, largest)
-        if len(parts) == 1:
-            return partial(classifier_scorer, classifier)
-        sizes = [(part.get("tree_count", 1), part["max_depth"]) for part in parts]
-        scores = partial_scores(split.held_out.sparkSession, classifier, sizes)
-        return lambda rows, output: rows.withColumn(output, scores)
+def _iterated_scorers(family: Family, candidates: Sequence[Settings], training: TrainingSet) -> list[Scorer]:
+    """Score models whose solver takes the same steps and only stops by other rules, training few of them.
 
-
-def _shared_fits(family: Family) -> list[_SharedFit]:
-    groups = defaultdict(dict)
-    for number, settings in enumerate(family.candidates()):
-        shared = tuple(value for name, value in settings.items() if name not in family.nested)
-        groups[shared if family.nested else number][number] = settings
-    return [_SharedFit(family, candidates) for candidates in groups.values()]
+    A run that met its tolerance early is also the run for any other limit that it fits in, and one that used up its
+    iterations is also the run for any tighter tolerance.
+    """
+    rules = [(settings["max_iterations"], settings.get("stop_tolerance", 0.0)) for settings in candidates]
+    scorers = {}
+    for limit, tolerance in sorted(rules, reverse=True):
+        if (limit, tolerance) in scorers:
+            continue
+        classifier, used = family.fit_counting(training, candidates[rules.index((limit, tolerance))])
+        scorers[limit, tolerance] = formula_scorer(classifier)
+        for other_limit, other_tolerance in rules:
+            converged = used < other_limit <= limit and other_tolerance == tolerance
+            exhausted = used == other_limit == limit and other_tolerance < tolerance
+            if converged or exhausted:
+                scorers.setdefault((other_limit, other_tolerance), scorers[limit, tolerance])
+    return [scorers[rule] for rule in rules]

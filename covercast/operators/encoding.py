@@ -129,7 +129,6 @@ def fit_encodings(
     rows: DataFrame,
     features: Sequence[str],
     subsets: Sequence[Column] | None = None,
-    weight: str | None = None,
     max_categories: int = MAX_CATEGORIES,
 ) -> list[Encoding]:
     """Learn one encoding from each subset of rows, in a single scan. See ``gather_values`` for the arguments."""
@@ -144,7 +143,7 @@ def fit_encodings(
             return Slot(name, values.low, values.high, categorical, codes=None)
         return Slot(name, 0.0, max(codes.size - 1.0, 0.0), categorical, codes)
 
-    gathered = gather_values(rows, features, subsets, weight, list_up_to=max(INLINE_VALUES, max_categories))
+    gathered = gather_values(rows, features, subsets, list_up_to=max(INLINE_VALUES, max_categories))
     return [Encoding(tuple(slot(name, found[name]) for name in features)) for found in gathered]
 
 

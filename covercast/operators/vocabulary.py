@@ -120,21 +120,16 @@ class ColumnValues:
 
 
 def gather_values(
-    df: DataFrame,
-    cols: Sequence[str],
-    subsets: Sequence[Column] | None = None,
-    weight: str | None = None,
-    list_up_to: int = INLINE_VALUES,
+    df: DataFrame, cols: Sequence[str], subsets: Sequence[Column] | None = None, list_up_to: int = INLINE_VALUES
 ) -> list[dict[str, ColumnValues]]:
     """Find the values of all columns, within each of several possibly overlapping subsets of rows, in one scan.
 
     Args:
-        subsets: A condition per subset; by default there is one subset with all rows.
-        weight: A column that tells how many rows each row stands for.
+        subsets: Per subset, whether or how many times a row counts in it. By default there is one, of all rows.
         list_up_to: The most values that are fetched for any one column and subset.
     """
-    subsets = subsets or [F.lit(True)]
-    counts = materialize(_subset_counts(df, cols, subsets, weight))
+    subsets = subsets or [F.lit(1)]
+    counts = materialize(_subset_counts(df, cols, subsets))
     book = F.concat_ws(":", "subset", "column_name")
 
     number = F.col("value").try_cast("double")
@@ -177,9 +172,8 @@ def _joined_code(col: str) -> str:
     return f"_code_{col}"
 
 
-def _subset_counts(df: DataFrame, cols: Sequence[str], subsets: Sequence[Column], weight: str | None) -> DataFrame:
-    rows = column(weight) if weight else F.lit(1)
-    shares = {f"_rows_{subset}": F.when(member, rows) for subset, member in enumerate(subsets)}
+def _subset_counts(df: DataFrame, cols: Sequence[str], subsets: Sequence[Column]) -> DataFrame:
+    shares = {f"_rows_{subset}": times.cast("bigint") for subset, times in enumerate(subsets)}
     cells = melt(df.withColumns(shares), cols, keep=list(shares)).where(F.col("value").isNotNull())
     sums = cells.groupBy("column_name", "value").agg(*[F.sum(name).alias(name) for name in shares])
     per_subset = as_rows({"subset": F.lit(subset), "row_count": F.col(name)} for subset, name in enumerate(shares))

@@ -33,6 +33,11 @@ def training_split(spark: SparkSession, data_dir: str) -> DataSplit:
     return train_and_test(placed_rows(spark, data_dir).where(is_train()), COVERAGE)
 
 
+def score_test_rows(spark: SparkSession, data_dir: str, trained: model.Model, unseen: Unseen = "skip") -> DataFrame:
+    """The benefit table's test rows with their ``true_label`` and a model's ``raw_scores``."""
+    return model.raw_scores(model.score(trained, _test_rows(spark, data_dir), unseen))
+
+
 def logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict the test rows with ridge logistic regression, calling a benefit covered above a probability of 0.35."""
     return _test_predictions(spark, data_dir, families.logistic_regression).select(*PREDICTED)
@@ -78,8 +83,7 @@ def logistic_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show both raw scores that each of the six families gives each test row, beside prediction and outcome."""
-    test = rename_columns(placed_rows(spark, data_dir).where(is_test()), {LABEL: TRUE_LABEL})
-    scored = model.score_all(_one_of_each(spark, data_dir), test, [ROW_ID, TRUE_LABEL], unseen="skip")
+    scored = model.score_all(_one_of_each(spark, data_dir), _test_rows(spark, data_dir), [ROW_ID, TRUE_LABEL], "skip")
     return scored.select(MODEL, ROW_ID, "raw_negative", F.col(RAW_SCORE).alias("raw_positive"), PREDICTION, TRUE_LABEL)
 
 
@@ -125,9 +129,11 @@ def score_dental_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def _test_predictions(
     spark: SparkSession, data_dir: str, family: families.Family, unseen: Unseen = "skip"
 ) -> DataFrame:
-    trained = model.train(training_split(spark, data_dir), family)
-    test = rename_columns(placed_rows(spark, data_dir).where(is_test()), {LABEL: TRUE_LABEL})
-    return model.raw_scores(model.score(trained, test, unseen))
+    return score_test_rows(spark, data_dir, model.train(training_split(spark, data_dir), family), unseen)
+
+
+def _test_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rename_columns(placed_rows(spark, data_dir).where(is_test()), {LABEL: TRUE_LABEL})
 
 
 def _one_of_each(spark: SparkSession, data_dir: str) -> list[model.Model]:

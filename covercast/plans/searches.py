@@ -10,8 +10,9 @@ from covercast.learning.experiment import Experiment, cross_validation
 from covercast.learning.model import save_model
 from covercast.operators.cleaning import fill_constants, labelled
 from covercast.operators.comparison import MODEL
+from covercast.operators.curves import auc_roc
 from covercast.operators.splitting import is_train
-from covercast.plans.predictions import training_split
+from covercast.plans.predictions import score_test_rows, training_split
 from covercast.plans.tables import COVERAGE, ROW_ID, filings, placed_rows, read
 from covercast.sources.storage import scratch_folder, small_table
 
@@ -75,12 +76,12 @@ def holdout_validate(spark: SparkSession, data_dir: str, output: str | None = No
 
 def select_best(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Pick one of the six untuned families by cross-validation, store it, and only then judge it on the test rows."""
-    experiment = cross_validation(placed_rows(spark, data_dir), COVERAGE)
+    experiment = training_folds(spark, data_dir)
     searches = tuning.search(experiment.folds, [family.untuned() for family in families.FAMILIES.values()])
     winner = tuning.select_best(searches, experiment.final)
     save_model(spark, winner, _model_root(spark, output))
 
-    test_auc = tuning.held_out_area(winner, experiment.final)
+    test_auc = auc_roc(score_test_rows(spark, data_dir, winner)).first().roc_auc
     rows = (
         {
             MODEL: found.family.name,

@@ -6,22 +6,22 @@ swallowing the records after it.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructField, StructType
 
 from covercast.functions.columns import any_of, as_rows, column
 from covercast.functions.numbers import parse, type_name, type_width
-from covercast.sources.csv_files import STANDARD_QUOTING, text_schema
 from covercast.sources.storage import list_names
 from covercast.sources.versions import write_table
 
 RECORDS_PER_PART = 500_000
 
-# Possessive quantifiers keep matching linear and off the stack, however long a record is.
-_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
-_WELL_QUOTED = rf"^{_FIELD}(?:,{_FIELD})*+\z"
-_ALL_BUT_SEPARATORS = r'"[^"]*+"|[^",]++'
+# A field with the comma after it, starting where the last one ended. Possessive quantifiers keep matching linear
+# and off the stack, however long a record is.
+_NEXT_FIELD = r'\G("[^"]*+(?:""[^"]*+)*+"|[^",]*+),'
 
 
 def restore_files(archive: DataFrame, folder: str, header: str, records_per_part: int = RECORDS_PER_PART) -> None:
@@ -55,9 +55,9 @@ def restored_file_id(path: Column) -> Column:
 def header_names(archive: DataFrame, schema: StructType) -> DataFrame:
     """The fields of the first file's header, exactly as spelt, as ``position, column_name``."""
     first = archive.where(F.col("record_no") == 0).agg(F.min_by("record_text", "file_id").alias("record_text"))
-    return _with_fields(first, schema).select(
+    return _split(first, schema, schema.names).select(
         as_rows(
-            {"position": F.lit(position), "column_name": F.col("fields")[name]}
+            {"position": F.lit(position), "column_name": column(name)}
             for position, name in enumerate(schema.names, start=1)
         )
     )
@@ -65,20 +65,21 @@ def header_names(archive: DataFrame, schema: StructType) -> DataFrame:
 
 def check_types(archive: DataFrame, schema: StructType) -> DataFrame:
     """Per file and numeric column, the type its values suggest and how many of them miss the declared type."""
-    values = _with_fields(_filled_records(archive), schema).select(
-        "file_id",
-        "record_no",
-        as_rows(
-            {"column_name": F.lit(field.name), "text": F.col("fields")[field.name], "misfit": _misfits(field)}
-            for field in _numeric_fields(schema)
-        ),
-    )
-    return values.groupBy("file_id", "column_name").agg(
-        type_name(F.max(type_width(F.col("text")))).alias("inferred_type"),
-        F.count("text").alias("value_count"),
-        F.count_if("misfit").alias("misfit_count"),
-        F.min(F.when(F.col("misfit"), F.col("record_no"))).alias("first_misfit"),
-    )
+
+    def findings(field: StructField) -> dict[str, Column]:
+        text, misfit = column(field.name), column(f"_misfit_{field.name}")
+        return {
+            "column_name": F.lit(field.name),
+            "inferred_type": type_name(F.max(type_width(text))),
+            "value_count": F.count(text),
+            "misfit_count": F.count_if(misfit),
+            "first_misfit": F.min(F.when(misfit, column("record_no"))),
+        }
+
+    numeric = _numeric_fields(schema)
+    records = _split(_filled_records(archive), schema, [field.name for field in numeric])
+    judged = records.withColumns({f"_misfit_{field.name}": _misfits(field) for field in numeric})
+    return judged.groupBy("file_id").agg(as_rows(map(findings, numeric)))
 
 
 def validate_records(archive: DataFrame, schema: StructType, root: str) -> tuple[DataFrame, DataFrame]:
@@ -88,19 +89,17 @@ def validate_records(archive: DataFrame, schema: StructType, root: str) -> tuple
     ``root``, so they always belong to the same run. Returns the sound rows and the quarantined records.
     """
     text = F.col("record_text")
-    field_count = F.length(F.regexp_replace(text, _ALL_BUT_SEPARATORS, "")) + 1
     reason = (
         F.when(text == "", "empty")
-        .when(~text.rlike(_WELL_QUOTED), "bad_quotes")
-        .when(F.col("field_count") < len(schema), "too_few_fields")
-        .when(F.col("field_count") > len(schema), "too_many_fields")
+        .when(F.array_join("_fields", ",") != text, "bad_quotes")
+        .when(F.size("_fields") < len(schema), "too_few_fields")
+        .when(F.size("_fields") > len(schema), "too_many_fields")
         .when(any_of(_misfits(field) for field in _numeric_fields(schema)), "bad_number")
     )
-    records = _with_fields(archive.where(F.col("record_no") > 0), schema)
-    judged = records.withColumn("field_count", field_count).withColumn("reason", reason)
+    judged = _split(archive.where(F.col("record_no") > 0), schema, schema.names).withColumn("reason", reason)
 
     sound = F.col("reason").isNull()
-    typed = [F.when(sound, parse(F.col("fields")[field.name], field.dataType)).alias(field.name) for field in schema]
+    typed = [F.when(sound, parse(column(field.name), field.dataType)).alias(field.name) for field in schema]
     routed = judged.select(
         "file_id",
         "record_no",
@@ -120,8 +119,16 @@ def _filled_records(archive: DataFrame) -> DataFrame:
     return archive.where((F.col("record_no") > 0) & (F.col("record_text") != ""))
 
 
-def _with_fields(records: DataFrame, schema: StructType) -> DataFrame:
-    return records.withColumn("fields", F.from_csv("record_text", text_schema(schema).toDDL(), STANDARD_QUOTING))
+def _split(records: DataFrame, schema: StructType, names: Sequence[str]) -> DataFrame:
+    """Add ``_fields``, the raw fields up to the first misplaced quote, and the text of each named field."""
+
+    def text(name: str) -> Column:
+        raw = f"get(_fields, {schema.names.index(name)})"
+        unquoted = f"""replace(substring({raw}, 2, length({raw}) - 2), '""', '"')"""
+        return F.expr(f"""CASE WHEN {raw} NOT IN ('', '""') THEN if({raw} LIKE '"%', {unquoted}, {raw}) END""")
+
+    fields = F.regexp_extract_all(F.concat("record_text", F.lit(",")), F.lit(_NEXT_FIELD))
+    return records.withColumn("_fields", fields).withColumns({name: text(name) for name in names})
 
 
 def _numeric_fields(schema: StructType) -> list[StructField]:
@@ -129,5 +136,5 @@ def _numeric_fields(schema: StructType) -> list[StructField]:
 
 
 def _misfits(field: StructField) -> Column:
-    text = F.col("fields")[field.name]
+    text = column(field.name)
     return text.isNotNull() & parse(text, field.dataType).isNull()

@@ -2,7 +2,7 @@
 
 Every write goes to a folder of its own, ``<root>/<version>-<attempt>``, and counts once its manifest is there.
 A job that stops halfway leaves a folder that readers ignore, and a job may read the version it is replacing.
-Each root has one writer at a time.
+Of several complete attempts at one version, one counts. Each root has one writer at a time.
 """
 
 from __future__ import annotations

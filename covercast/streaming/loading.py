@@ -49,7 +49,7 @@ def load_files(records: DataFrame, spec: TableSpec, output: str, every: str | No
     needed = select_columns(records, [SOURCE_FILE, *spec.columns, spec.target])
     for root, derive in tables.items():
         declare(records.sparkSession, root, derive(needed).schema)
-    return start(needed.writeStream.foreachBatch(store), output, every)
+    return start(records.sparkSession, needed.writeStream.foreachBatch(store), output, every)
 
 
 def prepare_messages(
@@ -57,7 +57,7 @@ def prepare_messages(
 ) -> StreamingQuery:
     """Append each labelled message once, cleaned, to the table ``prepared``. The state is one id per message."""
     rows = prepare(messages, spec, [message_id, *keep]).dropDuplicates([message_id])
-    return start(append_to(rows, f"{output}/prepared"), output, every)
+    return start(messages.sparkSession, append_to(rows, f"{output}/prepared"), output, every)
 
 
 def merge_messages(
@@ -77,7 +77,7 @@ def merge_messages(
     table = merged_table(output, key)
     table.create(initial.withColumn("message_count", F.lit(0).cast("bigint")))
     winners = newest(messages.dropDuplicates([message_id]), [key], version, F.count("*").alias("message_count"))
-    return start(table.follow(winners), output, every)
+    return start(messages.sparkSession, table.follow(winners), output, every)
 
 
 def merged_table(output: str, key: str) -> KeyedTable:

@@ -59,7 +59,7 @@ def watch_missing_values(
             F.count_if("blank").alias("blank_count"),
         )
     )
-    return start(missing_values_table(output).follow(daily), output, every)
+    return start(messages.sparkSession, missing_values_table(output).follow(daily), output, every)
 
 
 def watch_unseen_values(
@@ -90,11 +90,11 @@ def watch_unseen_values(
     def unknown(changed: DataFrame) -> DataFrame:
         return changed.join(read_table(changed.sparkSession, known_root), ["feature", "value"], "left_anti")
 
-    return start(unseen_values_table(output).follow(sightings, only=unknown), output, every)
+    return start(messages.sparkSession, unseen_values_table(output).follow(sightings, only=unknown), output, every)
 
 
 def watch_predictions(scored: DataFrame, time: str, output: str, every: str | None = None) -> StreamingQuery:
     """Keep ``daily_metrics_table`` from a stream of scored rows, each counted on the date of its ``time``."""
     matrices = confusion_matrix(scored.withColumn(DAY, column(time).cast("date")), [MODEL, DAY])
     daily = matrices.select("*", rates.accuracy(), rates.precision(), rates.recall())
-    return start(daily_metrics_table(output).follow(daily), output, every)
+    return start(scored.sparkSession, daily_metrics_table(output).follow(daily), output, every)

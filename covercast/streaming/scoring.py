@@ -28,4 +28,4 @@ def score_messages(
     needed = select_columns(with_true_label(messages, model.spec), [*passed, *model.spec.features])
     scored = raw_scores(score(model, needed.dropDuplicates([message_id])))
     predictions = select_columns(scored, [*passed, RAW_SCORE, PROBABILITY, PREDICTION])
-    return start(append_to(predictions, f"{output}/predictions"), output, every)
+    return start(messages.sparkSession, append_to(predictions, f"{output}/predictions"), output, every)

@@ -11,22 +11,39 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from covercast.operators.projection import join_groups, select_columns
 from covercast.operators.upsert import newest
-from covercast.sources.versions import declare, read_versions, versions, write_once
+from covercast.sources.versions import declare, read_versions, versions, write_once, write_table
 
 BATCH = "_batch"
 COMPACT_EVERY = 50
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
-def start(writer: DataStreamWriter, output: str, every: str | None = None) -> StreamingQuery:
-    """Start a stream that runs at an interval such as '5 minutes', or by default until it has caught up."""
+def start(spark: SparkSession, writer: DataStreamWriter, output: str, every: str | None = None) -> StreamingQuery:
+    """Start a stream that runs at an interval such as '5 minutes', or by default until it has caught up.
+
+    Remembering every id ever seen outgrows any heap, so state goes to RocksDB unless the session has chosen
+    otherwise. A stream copies its settings when it starts, which lets the session's own be put back at once.
+    """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return writer.option("checkpointLocation", f"{output}/checkpoint").trigger(**trigger).start()
+    unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, STATE_SETTINGS[name])
+    try:
+        return writer.option("checkpointLocation", f"{output}/checkpoint").trigger(**trigger).start()
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
 
 
 def append_to(rows: DataFrame, root: str) -> DataStreamWriter:
     """A writer that adds each micro-batch, once, to the table that ``read_appended`` reads at ``root``."""
     declare(rows.sparkSession, root, rows.schema)
-    return rows.writeStream.foreachBatch(lambda batch, batch_id: write_once(batch, root, batch_id + 1))
+    return rows.writeStream.foreachBatch(lambda batch, batch_id: _write_batch(batch, root, batch_id + 1))
 
 
 @dataclass(frozen=True)
@@ -48,7 +65,7 @@ class KeyedTable:
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Add or replace the rows of one micro-batch, which has each key once. Replaying a batch changes nothing."""
         number = batch_id + 1
-        write_once(rows.withColumn(BATCH, F.lit(number)), f"{self.root}/changes", number)
+        _write_batch(rows.withColumn(BATCH, F.lit(number)), f"{self.root}/changes", number)
         if number % self.compact_every == 0:
             write_once(self.read(rows.sparkSession), f"{self.root}/snapshots", number)
 
@@ -70,3 +87,8 @@ class KeyedTable:
         return aggregate.writeStream.outputMode("update").foreachBatch(
             lambda changed, batch_id: self.upsert(only(changed) if only else changed, batch_id)
         )
+
+
+def _write_batch(rows: DataFrame, root: str, number: int) -> None:
+    # A replayed batch is written again and not skipped, because a stream's state advances only as its rows are read.
+    write_table(rows, root, number)

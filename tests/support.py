@@ -5,13 +5,21 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from covercast.plans.tables import SCHEMAS
+from covercast.sources.storage import small_table
 
 SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string"}
 
 
+def table(spark: SparkSession, schema: str, rows) -> DataFrame:
+    """A DataFrame of tuples."""
+    names = StructType.fromDDL(schema).names
+    return small_table(spark, (dict(zip(names, row)) for row in rows), schema)
+
+
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with a view per table."""
     connection = duckdb.connect()
