@@ -7,8 +7,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 
-from pyspark import SparkConf
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from covercast.learning.families import FAMILIES
 from covercast.learning.parallel import PARALLELISM
@@ -24,6 +23,7 @@ from covercast.plans import (
     streams,
     study,
 )
+from covercast.session import command_line_session
 from covercast.sources.versions import read_table, versions, write_table
 
 JOB_MODULES = (study, ingestion, preparation, profiles, features, predictions, searches, explanations, metrics, streams)
@@ -64,13 +64,13 @@ def _run(options: argparse.Namespace) -> None:
     """Run one job on a folder of tables. With --output, its result is stored there as the table 'result'."""
     job = jobs()[options.job]
     stores = "output" in inspect.signature(job).parameters
-    result = job(_session(), options.data, **({"output": options.output} if stores else {}))
+    result = job(command_line_session(), options.data, **({"output": options.output} if stores else {}))
     _show(write_table(result, f"{options.output}/result") if options.output else result, options)
 
 
 def _study(options: argparse.Namespace) -> None:
     """Run the whole study on CSV files, and print its reports."""
-    spark = _session()
+    spark = command_line_session()
     families = [FAMILIES[name].untuned() if options.quick else FAMILIES[name] for name in options.families]
     study.run_study(spark, options.input, options.output, families, options.parallelism)
     for name in study.REPORTS:
@@ -81,17 +81,17 @@ def _study(options: argparse.Namespace) -> None:
 
 def _prepare(options: argparse.Namespace) -> None:
     """Clean and label CSV files, replacing the table 'prepared'."""
-    _show(ingestion.prepare_files(_session(), options.input, options.output), options)
+    _show(ingestion.prepare_files(command_line_session(), options.input, options.output), options)
 
 
 def _load(options: argparse.Namespace) -> None:
     """Append the CSV files that are new in a folder to the table 'prepared'."""
-    _show(streams.load_landed_files(_session(), options.input, options.output), options)
+    _show(streams.load_landed_files(command_line_session(), options.input, options.output), options)
 
 
 def _score(options: argparse.Namespace) -> None:
     """Predict every filing with a stored model, replacing the table 'predictions'."""
-    _show(predictions.score_filings(_session(), options.data, options.model, options.output), options)
+    _show(predictions.score_filings(command_line_session(), options.data, options.model, options.output), options)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -127,10 +127,5 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _session() -> SparkSession:
-    settings = SparkConf().setIfMissing("spark.app.name", "covercast").setIfMissing("spark.ui.enabled", "false")
-    return SparkSession.builder.config(conf=settings).getOrCreate()
-
-
 def _show(df: DataFrame, options: argparse.Namespace) -> None:
     df.show(options.rows, truncate=40)

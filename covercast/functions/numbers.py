@@ -39,13 +39,14 @@ def parse(text: Column, data_type: DataType) -> Column:
 
 def plain_decimal(text: Column) -> Column:
     """The number in free text that is nothing but a number: ``40.00`` is one, ``$35`` and ``1e3`` are not."""
-    return F.when(text.rlike(PLAIN_DECIMAL), text.try_cast("double"))
+    return F.when(_may_be_number(text) & text.rlike(PLAIN_DECIMAL), text.try_cast("double"))
 
 
 def type_width(text: Column) -> Column:
     """The place in ``WIDENING_TYPES`` of the first type that holds the value; null for null."""
     whole = F.when(text.try_cast("int").isNotNull(), 0).when(text.try_cast("bigint").isNotNull(), 1).otherwise(2)
-    return F.when(text.rlike(INTEGER), whole).when(text.rlike(DECIMAL), 2).when(text.isNotNull(), 3)
+    not_a_number = F.when(~_may_be_number(text), 3)
+    return not_a_number.when(text.rlike(INTEGER), whole).when(text.rlike(DECIMAL), 2).when(text.isNotNull(), 3)
 
 
 def type_name(width: Column) -> Column:
@@ -58,3 +59,8 @@ def min_max_scaled(number: Column, low: float, high: float) -> Column:
     if high == low:
         return F.when(number.isNotNull(), 0.5)
     return (number - float(low)) / float(high - low)
+
+
+def _may_be_number(text: Column) -> Column:
+    """Signs, the point and the digits sort between these two characters, so one byte rules out most free text."""
+    return (text >= "+") & (text < ":")

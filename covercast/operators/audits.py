@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from covercast.functions.columns import column
+from covercast.functions.numbers import plain_decimal
 from covercast.functions.text import is_blank_or_variant
-from covercast.operators.cleaning import is_present, labelled, prepare
-from covercast.operators.profiling import describe_columns, distinct_counts, per_column, value_counts
+from covercast.operators.cleaning import binarize_label, fill_constants, is_present, labelled, prepare
+from covercast.operators.profiling import distinct_counts, per_column, value_counts
 from covercast.operators.projection import melt
 from covercast.operators.splitting import is_test, is_train
 from covercast.operators.vectors import MAX_CATEGORIES
@@ -73,33 +74,32 @@ def cleaning_by_group(df: DataFrame, spec: TableSpec, group: str) -> DataFrame:
 def cleaning_profile(df: DataFrame, spec: TableSpec) -> DataFrame:
     """Each prepared column before and after cleaning: nulls and maximum as read, then count, cardinality and summary.
 
-    ``df`` is scanned four times, so store it first if it is costly to compute.
+    ``df`` is scanned twice, so store it first if it is costly to compute.
     """
-    prepared = prepare(df, spec)
-    kept = is_present(df, spec.target, spec.blanks)
-
-    def as_read(col: str) -> dict[str, Column]:
-        raw = column(spec.target if col == LABEL else col)
-        greatest = F.lit(None) if col == LABEL else F.max(F.when(kept, raw))
-        return {"nulls_read": F.count_if(raw.isNull()), "max_unfilled": greatest.cast("string")}
+    cols, kept = [*spec.columns, LABEL], is_present(df, spec.target, spec.blanks)
+    raw = {col: spec.target if col == LABEL else f"_raw_{col}" for col in cols}
+    copied = df.withColumns({raw[col]: column(col) for col in spec.columns})
+    cleaned = binarize_label(fill_constants(copied, spec.fills), spec.target, spec.positive)
+    rows = cleaned.withColumns({col: F.when(kept, column(col)) for col in cols}).withColumns(
+        {f"_number_{col}": plain_decimal(column(col)) if col in spec.text_columns else column(col) for col in cols}
+    )
 
-    def as_prepared(col: str) -> dict[str, Column]:
+    def statistics(col: str) -> dict[str, Column]:
+        greatest = F.lit(None) if col == LABEL else F.max(F.when(kept, column(raw[col])))
         return {
-            "nulls_left": F.count_if(column(col).isNull()),
+            "nulls_read": F.count_if(F.isnull(column(raw[col]))),
+            "max_unfilled": greatest.cast("string"),
+            "nulls_left": F.count_if(kept) - F.count(column(col)),
+            "value_count": F.count(column(col)),
             "min_value": F.min(column(col)).cast("string"),
             "max_value": F.max(column(col)).cast("string"),
+            "mean": F.avg(column(f"_number_{col}")),
+            "stddev": F.stddev_samp(column(f"_number_{col}")),
         }
 
-    return (
-        per_column(df, prepared.columns, as_read)
-        .join(per_column(prepared, prepared.columns, as_prepared), "column_name")
-        .join(distinct_counts(prepared, prepared.columns), "column_name")
-        .join(describe_columns(prepared), "column_name")
-        .select(
-            *("column_name", "nulls_read", "max_unfilled", "nulls_left", "value_count", "distinct_count"),
-            *("min_value", "max_value", "mean", "stddev"),
-        )
-    )
+    # Distinct counts are taken apart: beside extremes of text they would make Spark sort every row once per column.
+    report = per_column(rows, cols, statistics).join(distinct_counts(prepare(df, spec), cols), "column_name")
+    return report.select(*report.columns[:5], "distinct_count", *report.columns[5:-1])
 
 
 def positive_rates(prepared: DataFrame, features: Sequence[str]) -> DataFrame:

@@ -14,8 +14,9 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from covercast.functions.columns import any_of, column, columns, is_text, named
+from covercast.functions.columns import any_of, column, is_text
 from covercast.functions.numbers import min_max_scaled
+from covercast.operators.projection import union_all
 from covercast.operators.vectors import MAX_CATEGORIES, Unseen, handle_unseen
 from covercast.operators.vocabulary import INLINE_VALUES, CodeBook, ColumnValues, gather_values, join_codes
 from covercast.sources.storage import read_json, write_json
@@ -74,14 +75,13 @@ class Encoding:
         return any(book.size == 0 for book in self.books.values())
 
     @cached_property
-    def expressions(self) -> dict[str, Column]:
-        """The columns that ``transform`` adds, for use with ``join_codes``."""
+    def _expressions(self) -> dict[str, Column]:
         codes = {name: book.code(name) for name, book in self.books.items()}
         scaled = {
             slot.output: min_max_scaled(codes.get(slot.name, column(slot.name)), slot.low, slot.high)
             for slot in self.slots
         }
-        is_unseen = (codes[slot.name] == slot.codes.size for slot in self.slots if slot.categorical)
+        is_unseen = (slot.codes.lacks(slot.name) for slot in self.slots if slot.categorical)
         return {**scaled, HAS_UNSEEN: any_of(is_unseen)}
 
     def only(self, features: Sequence[str]) -> Encoding:
@@ -94,7 +94,7 @@ class Encoding:
         Such a value gets the code after the last, or with ``unseen="skip"`` drops its row. An empty encoding can
         describe no row and returns none.
         """
-        encoded = handle_unseen(join_codes(df, self.books, self.expressions), column(HAS_UNSEEN), unseen)
+        encoded = handle_unseen(join_codes(df, self.books, self._expressions), column(HAS_UNSEEN), unseen)
         return encoded.where(F.lit(False)) if self.is_empty else encoded
 
     def save(self, spark: SparkSession, folder: str) -> None:
@@ -150,14 +150,9 @@ def fit_encodings(
 def encode_out_of_fold(train: DataFrame, features: Sequence[str], folds: int) -> DataFrame:
     """Encode each ``fold`` as learned from the other folds, dropping rows with a category that those lack.
 
-    One scan learns all the encodings and one more applies them, whatever the number of folds.
+    One scan learns all the encodings, and one per fold applies them, so store ``train`` first if it is costly.
     """
     encodings = fit_encodings(train, features, [F.col("fold") != fold for fold in range(folds)])
-    encoded = train
-    for fold, encoding in enumerate(encodings):
-        own = F.when(F.col("fold") == fold, F.struct(*named(encoding.expressions)))
-        encoded = join_codes(encoded, encoding.books, {f"_fold_{fold}": own})
-    chosen = F.coalesce(*[f"_fold_{fold}" for fold in range(folds)])
-    # As a generator, the choice is computed once per row instead of once more for the filter.
-    flat = encoded.select(*columns(train.columns), F.inline(F.array(chosen)))
-    return flat.where(~F.col(HAS_UNSEEN)).drop(HAS_UNSEEN)
+    return union_all(
+        encoding.transform(train.where(F.col("fold") == fold), "skip") for fold, encoding in enumerate(encodings)
+    )

@@ -1,4 +1,4 @@
-"""Running totals over groups of any size.
+"""Row numbers and running totals over groups of any size.
 
 A window over a whole group would send it to one task. Instead the rows are cut into consecutive slices of about
 equal size, each slice is summed on its own, and only the slices' totals are combined.
@@ -27,6 +27,21 @@ def ordered_slices(df: DataFrame, by: Sequence[str], order: Sequence[Column]) ->
     return df.repartitionByRange(*columns(by), *order).withColumn(SLICE, F.spark_partition_id())
 
 
+def row_numbers(df: DataFrame, by: Sequence[str], order: Sequence[Column], output: str) -> DataFrame:
+    """Add ``output``, which numbers each group's rows from 0 along ``order``. The rows are shuffled once.
+
+    This is for a fixed handful of groups, such as column names: one offset per group and partition is broadcast.
+    """
+    in_order = ordered_slices(df, by, order).sortWithinPartitions(*columns(by), *order)
+    placed = materialize(in_order.withColumn(output, F.monotonically_increasing_id()))
+    cell = [*by, SLICE]
+    runs = placed.groupBy(*columns(cell)).agg(F.min(output).alias("_first"), F.count("*").alias("_rows"))
+    before = F.sum("_rows").over(Window.partitionBy(*columns(by)).orderBy(SLICE)) - F.col("_rows")
+    offsets = runs.select(*columns(cell), (before - F.col("_first")).alias("_offset"))
+    numbered = join_groups(placed, F.broadcast(offsets), cell).withColumn(output, F.col(output) + F.col("_offset"))
+    return numbered.drop(SLICE, "_offset")
+
+
 def running_totals(
     df: DataFrame, by: Sequence[str], order: Sequence[Column], amounts: Mapping[str, Column]
 ) -> DataFrame:

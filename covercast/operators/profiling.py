@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from covercast.functions.columns import as_rows, column, columns, without_nan
+from covercast.functions.columns import as_rows, column, columns, quoted, without_nan
 from covercast.functions.numbers import finite, is_finite, plain_decimal
 from covercast.operators.projection import melt, union_all
 
@@ -29,7 +29,12 @@ def null_count(df: DataFrame, col: str) -> DataFrame:
 
 def null_profile(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """One row with each column's number of nulls, under the column's own name. NaN and blanks are not null."""
-    return df.agg(*[F.count_if(column(col).isNull()).alias(col) for col in cols or df.columns])
+    return df.agg(*null_counters(cols or df.columns))
+
+
+def null_counters(cols: Sequence[str]) -> list[Column]:
+    """The aggregates of ``null_profile``, for ``DataFrame.observe`` to take during a pass that runs anyway."""
+    return [F.count_if(F.isnull(column(col))).alias(col) for col in cols]
 
 
 def column_max(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -45,16 +50,15 @@ def describe_columns(df: DataFrame, cols: Sequence[str] | None = None) -> DataFr
     """
     cols = cols or df.columns
     numeric = {col for col in cols if isinstance(df.schema[col].dataType, NumericType)}
+    numbers = {col: f"_number_{place}" for place, col in enumerate(cols)}
+    no_number, no_text = F.expr("double(NULL)"), F.expr("string(NULL)")
 
-    def readings(col: str) -> Column:
-        if col in numeric:
-            return F.struct(finite(column(col).cast("double")).alias("number"))
-        text = column(col).cast("string")
-        return F.struct(plain_decimal(text).alias("number"), text.alias("text"))
+    def text(col: str) -> Column:
+        return F.expr(f"string({quoted(col)})")
 
     def statistics(col: str) -> dict[str, Column]:
-        number, no_number, no_text = column(col)["number"], F.lit(None).cast("double"), F.lit(None).cast("string")
-        value = number if col in numeric else column(col)["text"]
+        number = column(numbers[col])
+        value = number if col in numeric else text(col)
         return {
             "value_count": F.count(value),
             "mean": F.avg(number),
@@ -65,7 +69,11 @@ def describe_columns(df: DataFrame, cols: Sequence[str] | None = None) -> DataFr
             "max_text": no_text if col in numeric else F.max(value),
         }
 
-    return per_column(df.select(*[readings(col).alias(col) for col in cols]), cols, statistics)
+    readings = {
+        number: finite(column(col).cast("double")) if col in numeric else plain_decimal(text(col))
+        for col, number in numbers.items()
+    }
+    return per_column(df.withColumns(readings), cols, statistics)
 
 
 def distinct_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -76,13 +84,16 @@ def distinct_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 def estimate_distinct_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Each column's exact ``value_count`` and a HyperLogLog ``distinct_estimate``. Only sketches are shuffled."""
 
-    def statistics(col: str) -> dict[str, Column]:
-        value = without_nan(df, col)
+    def digest(col: str) -> Column:
         # The sketch takes no fractions and skips empty text; it takes the hash of either.
-        sketch = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), SKETCH_REGISTER_BITS)
-        return {"value_count": F.count(value), "distinct_estimate": F.hll_sketch_estimate(sketch)}
+        value = without_nan(df, col)
+        return F.when(F.isnotnull(value), F.xxhash64(value)).alias(col)
+
+    def statistics(col: str) -> dict[str, Column]:
+        sketch = F.hll_sketch_agg(column(col), SKETCH_REGISTER_BITS)
+        return {"value_count": F.count(column(col)), "distinct_estimate": F.hll_sketch_estimate(sketch)}
 
-    return per_column(df, cols, statistics)
+    return per_column(df.select(*map(digest, cols)), cols, statistics)
 
 
 def row_counts(named_dfs: Mapping[str, DataFrame]) -> DataFrame:

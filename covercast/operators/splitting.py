@@ -58,6 +58,14 @@ def assign_splits(
     return placed.withColumn("fold", F.when(is_train(), fold)).drop("_draw")
 
 
+def training_part(
+    df: DataFrame, key: str, train_share: float = TRAIN_SHARE, folds: int = FOLDS, seed: int = SEED
+) -> DataFrame:
+    """Only the training rows of ``assign_splits``. Filtering its result would hash each key once more."""
+    fold = key_bucket(_key_text(key), "fold", folds, seed)
+    return df.where(in_share(key, train_share, seed=seed)).withColumns({"split": F.lit("train"), "fold": fold})
+
+
 def split_rows(
     df: DataFrame, weights: Sequence[float] = (0.7, 0.3), key: str | None = None, seed: int = SEED
 ) -> list[DataFrame]:

@@ -46,7 +46,7 @@ def index_vector(
     (found,) = gather_values(df if fit_on is None else fit_on, cols, list_up_to=max_categories)
     books = {col: values.codes_by_magnitude() for col, values in found.items() if values.size <= max_categories}
     slots = {f"v_{col}": books[col].code(col) if col in books else column(col).cast("double") for col in cols}
-    has_unseen = any_of(column(f"v_{col}") == book.size for col, book in books.items())
+    has_unseen = any_of(book.lacks(col) for col, book in books.items())
     return handle_unseen(df.withColumns(slots), has_unseen, unseen)
 
 

@@ -14,11 +14,11 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from covercast.functions.columns import as_rows, column, quoted
+from covercast.functions.columns import as_rows, column, columns, quoted
 from covercast.operators.lookup import lookup
-from covercast.operators.ordering import running_totals
+from covercast.operators.ordering import row_numbers
 from covercast.operators.profiling import value_counts
-from covercast.operators.projection import melt
+from covercast.operators.projection import melt, union_all
 from covercast.sources.storage import materialize
 
 INLINE_VALUES = 128
@@ -26,23 +26,23 @@ INLINE_VALUES = 128
 ENTRY_BYTES = 64
 
 
-def fit_vocabulary(df: DataFrame, cols: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+def fit_vocabulary(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Number each column's non-null values from 0 by descending count, ties in UTF-8 byte order.
 
-    Returns ``column_name, value, row_count, code``, separately for each group of ``by``.
+    Returns ``column_name, value, row_count, code``.
     """
-    counts = value_counts(df, cols, by).where(F.col("value").isNotNull())
-    return _number_by_frequency(counts, [*by, "column_name"])
+    return _number_by_frequency(value_counts(df, cols), ["column_name"])
 
 
 def compare_vocabularies(old: DataFrame, new: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Learn a vocabulary from each table and tell, per value, whether its code is added, removed, moved or the same."""
-    sides = [df.select(*map(column, cols), F.lit(side).alias("_side")) for side, df in (("old", old), ("new", new))]
-    both = fit_vocabulary(sides[0].unionByName(sides[1]), cols, by=["_side"])
+    sides = {"old": old, "new": new}
+    tagged = union_all(df.select(*columns(cols), F.lit(side).alias("_side")) for side, df in sides.items())
+    both = _number_by_frequency(value_counts(tagged, cols, by=["_side"]), ["_side", "column_name"])
     paired = both.groupBy("column_name", "value").agg(
         *[
             F.max(F.when(F.col("_side") == side, F.col(source))).alias(f"{side}_{name}")
-            for side in ("old", "new")
+            for side in sides
             for name, source in (("count", "row_count"), ("code", "code"))
         ]
     )
@@ -68,12 +68,25 @@ class CodeBook:
         """The column's code as a double, in rows from ``join_codes``. Null and unknown values get ``size``."""
         if self.table is not None:
             return F.expr(f"double(coalesce({quoted(_joined_code(col))}, {self.size}))")
-        kind = "string" if all(isinstance(value, str) for value in self.values) else "double"
+        codes = F.map_from_arrays(self._literal(), F.expr(f"slice(sequence(0, {self.size}), 1, {self.size})"))
+        return F.coalesce(F.try_element_at(codes, self._value(col)), F.lit(float(self.size)))
+
+    def lacks(self, col: str) -> Column:
+        """True where the column gets the spare code."""
+        if self.table is not None:
+            return F.isnull(column(_joined_code(col)))
+        return ~F.coalesce(F.array_contains(self._literal(), self._value(col)), F.lit(False))
+
+    @property
+    def _kind(self) -> str:
+        return "string" if all(isinstance(value, str) for value in self.values) else "double"
+
+    def _value(self, col: str) -> Column:
+        return F.expr(f"{self._kind}({quoted(col)})")
+
+    def _literal(self) -> Column:
         # One JSON literal reaches the JVM far faster than a literal per value, and is folded into an array there.
-        known = F.from_json(F.lit(json.dumps(self.values)), f"array<{kind}>")
-        place = F.array_position(known, F.expr(f"{kind}({quoted(col)})"))
-        # Places count from 1, and the 0 of an unknown value wraps around to the spare code.
-        return F.pmod(F.coalesce(place, F.lit(0.0)) - 1, self.size + 1)
+        return F.from_json(F.lit(json.dumps(self.values)), f"array<{self._kind}>")
 
 
 def join_codes(df: DataFrame, books: Mapping[str, CodeBook], outputs: Mapping[str, Column]) -> DataFrame:
@@ -181,5 +194,4 @@ def _subset_counts(df: DataFrame, cols: Sequence[str], subsets: Sequence[Column]
 
 
 def _number_by_frequency(counts: DataFrame, by: Sequence[str]) -> DataFrame:
-    ranked = running_totals(counts, by, [F.desc("row_count"), F.asc("value")], {"code": F.lit(1)})
-    return ranked.withColumn("code", F.col("code") - 1).drop("code_total")
+    return row_numbers(counts.where(F.col("value").isNotNull()), by, [F.desc("row_count"), F.asc("value")], "code")

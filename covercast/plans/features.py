@@ -23,9 +23,10 @@ from covercast.plans.tables import (
     filings,
     placed_rows,
     read,
+    training_rows,
     unfiled,
 )
-from covercast.sources.storage import scratch_folder
+from covercast.sources.storage import scratch_folder, stage
 from covercast.sources.versions import latest_version, new_version
 from covercast.spec import LABEL
 
@@ -85,7 +86,7 @@ def encode_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build cross-validation's features: each fold's rows, encoded as learned from the other two folds."""
-    train = placed_rows(spark, data_dir).where(is_train())
+    train = stage(training_rows(spark, data_dir).select(ROW_ID, "fold", LABEL, *COVERAGE.features))
     return encode_out_of_fold(train, COVERAGE.features, FOLDS).select(ROW_ID, "fold", LABEL, *ENCODED)
 
 
@@ -93,7 +94,7 @@ def encode_new_filings(spark: SparkSession, data_dir: str, output: str | None =
     """Store the training rows' encoding at ``output/encoding`` and replay it on every filing, flagging new values."""
     root = f"{output or scratch_folder(spark, 'encoding')}/encoding"
     with new_version(spark, root) as draft:
-        fit_encoding(placed_rows(spark, data_dir).where(is_train()), COVERAGE.features).save(spark, draft.folder)
+        fit_encoding(training_rows(spark, data_dir), COVERAGE.features).save(spark, draft.folder)
 
     stored = Encoding.load(spark, latest_version(spark, root))
     incoming = fill_constants(filings(spark, data_dir, [ROW_ID, *COVERAGE.features]), COVERAGE.feature_fills)

@@ -4,25 +4,26 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from covercast.operators.audits import cleaning_profile
 from covercast.operators.cleaning import prepare
-from covercast.operators.profiling import null_count
+from covercast.operators.profiling import null_counters
 from covercast.operators.projection import select_columns
 from covercast.operators.splitting import assign_splits
-from covercast.plans.tables import COVERAGE, CSV_FIELDS, LINE, STUDY_COLUMNS, read
+from covercast.plans.tables import COVERAGE, CSV_HEADER, LINE, STUDY_COLUMNS, read
+from covercast.session import observing_session
 from covercast.sources import csv_files, csv_records
 from covercast.sources.storage import scratch_folder, stage
-from covercast.sources.versions import write_table
+from covercast.sources.versions import read_table, write_table
 
 log = logging.getLogger(__name__)
 
 
-def csv_folder(spark: SparkSession, data_dir: str, folder: str | None = None) -> str:
-    """Restore the archived filings as CSV files, in a new folder on shared storage, and return its path."""
-    folder = folder or scratch_folder(spark, "filings")
-    csv_records.restore_files(read(spark, data_dir, "benefit_csv"), folder, header=",".join(CSV_FIELDS))
+def csv_folder(spark: SparkSession, data_dir: str) -> str:
+    """Write the archived filings as CSV files to a new folder on shared storage, and return its path."""
+    folder = scratch_folder(spark, "filings")
+    csv_records.export_records(read(spark, data_dir, "benefit_csv"), folder, CSV_HEADER)
     return folder
 
 
@@ -60,10 +61,14 @@ def prepare_csv(spark: SparkSession, data_dir: str, output: str | None = None) -
 
 
 def prepare_files(spark: SparkSession, path: str, output: str) -> DataFrame:
-    """Clean and label the CSV files at a path, replacing the table ``output/prepared``. Logs the null labels."""
-    lines = stage(select_columns(csv_files.scan_csv(spark, path, schema=LINE), STUDY_COLUMNS))
-    log.info("%d records had a null label before cleaning", null_count(lines, COVERAGE.target).first().null_count)
-    return write_table(prepare(lines, COVERAGE), f"{output}/prepared")
+    """Clean and label the CSV files at a path, replacing the table ``output/prepared``.
+
+    The records with a null label are counted during the same pass, and logged.
+    """
+    lines, nulls = csv_files.scan_csv(observing_session(spark), path, schema=LINE), Observation()
+    write_table(prepare(lines.observe(nulls, *null_counters([COVERAGE.target])), COVERAGE), f"{output}/prepared")
+    log.info("%d records had a null label before cleaning", nulls.get[COVERAGE.target])
+    return read_table(spark, f"{output}/prepared")
 
 
 def profile_csv(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,14 +13,14 @@ from covercast.learning.evaluation import evaluate_models
 from covercast.learning.experiment import DataSplit, train_and_test
 from covercast.learning.model import PROBABILITY
 from covercast.learning.parallel import in_parallel
-from covercast.operators.cleaning import with_true_label
+from covercast.operators.cleaning import prepare, with_true_label
 from covercast.operators.comparison import MODEL, RAW_SCORE
 from covercast.operators.confusion import PREDICTION, precision_recall
 from covercast.operators.encoding import HAS_UNSEEN
 from covercast.operators.projection import rename_columns
-from covercast.operators.splitting import assign_splits, is_test, is_train
+from covercast.operators.splitting import assign_splits, is_test, training_part
 from covercast.operators.vectors import Unseen
-from covercast.plans.tables import COVERAGE, FILING_ID, ROW_ID, filings, is_dental, place, placed_rows, read
+from covercast.plans.tables import COVERAGE, FILING_ID, ROW_ID, filings, is_dental, placed_rows, read, training_rows
 from covercast.sources.storage import scratch_folder
 from covercast.sources.versions import write_table
 from covercast.spec import LABEL, TRUE_LABEL
@@ -30,7 +30,7 @@ PREDICTED = (ROW_ID, TRUE_LABEL, RAW_SCORE, PROBABILITY, PREDICTION)
 
 def training_split(spark: SparkSession, data_dir: str) -> DataSplit:
     """The benefit table's training rows and their encoding, with nothing held out."""
-    return train_and_test(placed_rows(spark, data_dir).where(is_train()), COVERAGE)
+    return train_and_test(training_rows(spark, data_dir), COVERAGE)
 
 
 def score_test_rows(spark: SparkSession, data_dir: str, trained: model.Model, unseen: Unseen = "skip") -> DataFrame:
@@ -120,7 +120,8 @@ def score_filings(spark: SparkSession, data_dir: str, model_root: str, output: s
 def score_dental_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train boosted trees on dental benefits alone, and predict the other dental rows, unlabelled ones included."""
     dental = read(spark, data_dir, "benefits").where(is_dental())
-    trained = model.train(train_and_test(place(dental).where(is_train()), COVERAGE), families.gradient_boosted_trees)
+    split = train_and_test(training_part(prepare(dental, COVERAGE, [ROW_ID]), ROW_ID), COVERAGE)
+    trained = model.train(split, families.gradient_boosted_trees)
     others = assign_splits(with_true_label(dental, COVERAGE), ROW_ID).where(is_test() | F.col(TRUE_LABEL).isNull())
     scored = model.raw_scores(model.score(trained, others))
     return scored.select(ROW_ID, "state_code", TRUE_LABEL, PROBABILITY, PREDICTION)

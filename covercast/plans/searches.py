@@ -11,15 +11,14 @@ from covercast.learning.model import save_model
 from covercast.operators.cleaning import fill_constants, labelled
 from covercast.operators.comparison import MODEL
 from covercast.operators.curves import auc_roc
-from covercast.operators.splitting import is_train
 from covercast.plans.predictions import score_test_rows, training_split
-from covercast.plans.tables import COVERAGE, ROW_ID, filings, placed_rows, read
+from covercast.plans.tables import COVERAGE, ROW_ID, filings, read, training_rows
 from covercast.sources.storage import scratch_folder, small_table
 
 
 def training_folds(spark: SparkSession, data_dir: str) -> Experiment:
     """The benefit table's training rows, arranged for three-fold cross-validation."""
-    return cross_validation(placed_rows(spark, data_dir).where(is_train()), COVERAGE)
+    return cross_validation(training_rows(spark, data_dir), COVERAGE)
 
 
 def tune_logistic_regression(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -68,7 +67,7 @@ def grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holdout_validate(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Tune logistic regression on one 80/20 division of the training rows, and store the refitted best."""
-    train = placed_rows(spark, data_dir).where(is_train())
+    train = training_rows(spark, data_dir)
     found, best = tuning.holdout_validate(train, COVERAGE, families.logistic_regression, ROW_ID)
     save_model(spark, best, _model_root(spark, output))
     return _single_split_table(spark, found, "fit_rows")

@@ -12,25 +12,24 @@ from pyspark.sql import functions as F
 from covercast.learning.families import logistic_regression
 from covercast.learning.model import save_model, train
 from covercast.operators.projection import rename_columns
-from covercast.operators.splitting import is_train
-from covercast.plans.ingestion import csv_folder
 from covercast.plans.predictions import training_split
 from covercast.plans.tables import (
     BYTES_PER_BATCH,
     COVERAGE,
+    CSV_HEADER,
     FILED_AT,
     FILING_ID,
     FILING_ORDER,
     LINE,
     ROW_ID,
     STUDY_COLUMNS,
-    placed_rows,
     read,
     read_stream,
+    training_rows,
     unfiled,
 )
 from covercast.sources.csv_files import SOURCE_FILE, stream_csv
-from covercast.sources.csv_records import restored_file_id
+from covercast.sources.csv_records import restore_files, restored_file_id
 from covercast.sources.storage import scratch_folder
 from covercast.sources.versions import latest_version, new_version, read_appended, versions
 from covercast.streaming import loading, monitors, scoring
@@ -44,7 +43,7 @@ def stream_csv_load(spark: SparkSession, data_dir: str, output: str | None = Non
     output = output or scratch_folder(spark, "csv-load")
     if not versions(spark, f"{output}/landing"):
         with new_version(spark, f"{output}/landing") as draft:
-            csv_folder(spark, data_dir, draft.folder)
+            restore_files(read(spark, data_dir, "benefit_csv"), draft.folder, CSV_HEADER)
     parts = load_landed_files(spark, latest_version(spark, f"{output}/landing"), output)
     sums = [F.sum(name).alias(name) for name in parts.columns if name != SOURCE_FILE]
     return parts.groupBy(restored_file_id(F.col(SOURCE_FILE)).alias("file_id")).agg(*sums)
@@ -85,7 +84,7 @@ def stream_null_profile(spark: SparkSession, data_dir: str, output: str | None =
 def stream_unseen_values(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep a table of the feature values in arriving filings that training never saw, as a signal to retrain."""
     output = output or scratch_folder(spark, "unseen-values")
-    feed, known = read_stream(spark, data_dir, "benefit_feed"), placed_rows(spark, data_dir).where(is_train())
+    feed, known = read_stream(spark, data_dir, "benefit_feed"), training_rows(spark, data_dir)
     monitors.watch_unseen_values(feed, known, COVERAGE, FILING_ID, FILED_AT, output).awaitTermination()
     return rename_columns(monitors.unseen_values_table(output).read(spark), AS_FILINGS)
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -17,13 +17,13 @@ from covercast.learning.families import FAMILIES, Family, gradient_boosted_trees
 from covercast.learning.parallel import PARALLELISM, in_parallel
 from covercast.operators.cleaning import prepare
 from covercast.operators.comparison import MODEL, comparison_table
-from covercast.operators.profiling import describe_columns, distinct_counts, null_profile
-from covercast.operators.projection import select_columns
+from covercast.operators.profiling import describe_columns, distinct_counts, null_counters, null_profile
 from covercast.operators.splitting import assign_splits, class_balance, is_test, is_train
 from covercast.plans.ingestion import csv_folder
 from covercast.plans.tables import COVERAGE, LINE, STUDY_COLUMNS
+from covercast.session import observing_session
 from covercast.sources.csv_files import apply_types, infer_types, scan_text, to_schema
-from covercast.sources.storage import scratch_folder, stage
+from covercast.sources.storage import scratch_folder, small_table
 from covercast.sources.versions import read_table, write_table
 
 # The small tables that a study leaves in its output folder, in reading order.
@@ -85,15 +85,18 @@ def _load(spark: SparkSession, path: str, output: str) -> DataFrame:
     Columns are found by their header names and get their inferred types. The study's own columns are then held to
     their declared types, since one stray word would otherwise turn all years or issuers into text.
     """
-    text = scan_text(spark, path)
+    text = scan_text(observing_session(spark), path)
     inferred = to_schema(write_table(infer_types(text), f"{output}/schema"))
     types = StructType()
     for field in inferred:
         name = snake_case(field.name)
         types.add(name, LINE[name].dataType if name in STUDY_COLUMNS else field.dataType)
-    lines = stage(select_columns(apply_types(text.toDF(*types.names), types), STUDY_COLUMNS))
-    write_table(null_profile(lines), f"{output}/nulls_read")
-    return write_table(assign_splits(prepare(lines, COVERAGE)), f"{output}/prepared")
+    lines, nulls = apply_types(text.toDF(*types.names), types), Observation()
+    prepared = prepare(lines.observe(nulls, *null_counters(STUDY_COLUMNS)), COVERAGE)
+    write_table(assign_splits(prepared), f"{output}/prepared")
+    counts = small_table(spark, [nulls.get], ", ".join(f"{name} bigint" for name in STUDY_COLUMNS))
+    write_table(counts, f"{output}/nulls_read")
+    return read_table(spark, f"{output}/prepared")
 
 
 def _profile(rows: DataFrame, output: str) -> dict[str, int]:

@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from covercast.functions.columns import snake_case
 from covercast.functions.text import has_word
 from covercast.operators.cleaning import prepare
-from covercast.operators.splitting import assign_splits
+from covercast.operators.splitting import assign_splits, training_part
 from covercast.spec import TableSpec
 
 
@@ -43,6 +43,7 @@ CSV_FIELDS = {
     "EHBVarReason": T.StringType(),
     "Explanation": T.StringType(),
 }
+CSV_HEADER = ",".join(CSV_FIELDS)
 LINE = _schema(CSV_FIELDS)
 
 SCHEMAS = {
@@ -112,12 +113,12 @@ def read_stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 def placed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean, labelled benefit rows with their ``split`` and ``fold``."""
-    return place(read(spark, data_dir, "benefits"))
+    return assign_splits(prepare(read(spark, data_dir, "benefits"), COVERAGE, [ROW_ID]), ROW_ID)
 
 
-def place(benefits: DataFrame) -> DataFrame:
-    """Clean and label raw benefit rows, and give each its ``split`` and ``fold`` by its ``row_id``."""
-    return assign_splits(prepare(benefits, COVERAGE, [ROW_ID]), ROW_ID)
+def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Those of the ``placed_rows`` that models learn from."""
+    return training_part(prepare(read(spark, data_dir, "benefits"), COVERAGE, [ROW_ID]), ROW_ID)
 
 
 def filings(spark: SparkSession, data_dir: str, cols: Sequence[str]) -> DataFrame:

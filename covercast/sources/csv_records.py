@@ -14,7 +14,7 @@ from pyspark.sql.types import NumericType, StructField, StructType
 
 from covercast.functions.columns import any_of, as_rows, column
 from covercast.functions.numbers import parse, type_name, type_width
-from covercast.sources.storage import list_names
+from covercast.sources.storage import write_text
 from covercast.sources.versions import write_table
 
 RECORDS_PER_PART = 500_000
@@ -24,27 +24,26 @@ RECORDS_PER_PART = 500_000
 _NEXT_FIELD = r'\G("[^"]*+(?:""[^"]*+)*+"|[^",]*+),'
 
 
+def export_records(archive: DataFrame, folder: str, header: str) -> None:
+    """Write the archive's records to a new folder as CSV files that each start with ``header``, without a shuffle.
+
+    A file with quoted line breaks cannot be split by its reader. These files follow the archive's even partitions
+    and not the filers' files, so one huge filing is still read by many tasks.
+    """
+    # The low 33 bits of this id count the rows of a partition from 0.
+    opens_file = F.monotonically_increasing_id() % 2**33 == 0
+    _write_lines(_filled_records(archive).select(_line(opens_file, header)), folder, header)
+
+
 def restore_files(archive: DataFrame, folder: str, header: str, records_per_part: int = RECORDS_PER_PART) -> None:
-    """Write the archive's records as CSV files under ``folder/file_id=N/part=M``, each starting with ``header``.
+    """Like ``export_records``, but keep each file's records together and in order, in ``file_id=N/part=M``.
 
-    A file with quoted line breaks cannot be split by its reader, so long files are cut into parts here. No task
-    writes or later reads more than one part's worth of any one file, however large that file is.
+    Long files are cut into parts, so no task writes or later reads much of any one file.
     """
-    part = F.floor(F.col("record_no") / records_per_part)
     opens_part = F.row_number().over(Window.partitionBy("file_id", "part").orderBy("record_no")) == 1
-    line = F.concat(F.when(opens_part, header + "\n").otherwise(""), "record_text")
-    (
-        _filled_records(archive)
-        .withColumn("part", part)
-        .withColumn("line", line)
-        .sortWithinPartitions("file_id", "part", "record_no")
-        .select("file_id", "part", "line")
-        .write.partitionBy("file_id", "part")
-        .text(folder)
-    )
-    spark = archive.sparkSession
-    if not any(name.startswith("file_id=") for name in list_names(spark, folder)):
-        spark.range(1, numPartitions=1).select(F.lit(header)).write.text(f"{folder}/header")
+    parts = _filled_records(archive).withColumn("part", F.floor(F.col("record_no") / records_per_part))
+    lines = parts.select("file_id", "part", "record_no", _line(opens_part, header))
+    _write_lines(lines.sortWithinPartitions("file_id", "part", "record_no").drop("record_no"), folder, header)
 
 
 def restored_file_id(path: Column) -> Column:
@@ -55,12 +54,9 @@ def restored_file_id(path: Column) -> Column:
 def header_names(archive: DataFrame, schema: StructType) -> DataFrame:
     """The fields of the first file's header, exactly as spelt, as ``position, column_name``."""
     first = archive.where(F.col("record_no") == 0).agg(F.min_by("record_text", "file_id").alias("record_text"))
-    return _split(first, schema, schema.names).select(
-        as_rows(
-            {"position": F.lit(position), "column_name": column(name)}
-            for position, name in enumerate(schema.names, start=1)
-        )
-    )
+    positions = F.explode(F.sequence(F.lit(1), F.lit(len(schema)))).alias("position")
+    cells = _split(first, schema, []).select(positions, "_texts")
+    return cells.select("position", F.try_element_at("_texts", "position").alias("column_name"))
 
 
 def check_types(archive: DataFrame, schema: StructType) -> DataFrame:
@@ -119,16 +115,29 @@ def _filled_records(archive: DataFrame) -> DataFrame:
     return archive.where((F.col("record_no") > 0) & (F.col("record_text") != ""))
 
 
+def _line(opens_file: Column, header: str) -> Column:
+    return F.concat(F.when(opens_file, header + "\n").otherwise(""), "record_text").alias("line")
+
+
+def _write_lines(lines: DataFrame, folder: str, header: str) -> None:
+    """Write one file per task and value of the columns before ``line``, and a bare header in case there is none."""
+    lines.write.partitionBy(*lines.columns[:-1]).option("maxRecordsPerFile", 0).text(folder)
+    write_text(lines.sparkSession, f"{folder}/header.txt", header + "\n")
+
+
 def _split(records: DataFrame, schema: StructType, names: Sequence[str]) -> DataFrame:
-    """Add ``_fields``, the raw fields up to the first misplaced quote, and the text of each named field."""
+    """Add the raw ``_fields`` up to the first misplaced quote, their unquoted ``_texts``, and the named ones."""
 
-    def text(name: str) -> Column:
-        raw = f"get(_fields, {schema.names.index(name)})"
-        unquoted = f"""replace(substring({raw}, 2, length({raw}) - 2), '""', '"')"""
-        return F.expr(f"""CASE WHEN {raw} NOT IN ('', '""') THEN if({raw} LIKE '"%', {unquoted}, {raw}) END""")
+    def unquoted(raw: Column) -> Column:
+        inner = F.replace(F.substring(raw, 2, F.length(raw) - 2), F.lit('""'), F.lit('"'))
+        return F.when(~raw.isin("", '""'), F.when(raw.startswith('"'), inner).otherwise(raw))
 
     fields = F.regexp_extract_all(F.concat("record_text", F.lit(",")), F.lit(_NEXT_FIELD))
-    return records.withColumn("_fields", fields).withColumns({name: text(name) for name in names})
+    return (
+        records.withColumn("_fields", fields)
+        .withColumn("_texts", F.transform("_fields", unquoted))
+        .withColumns({name: F.get("_texts", schema.names.index(name)) for name in names})
+    )
 
 
 def _numeric_fields(schema: StructType) -> list[StructField]:

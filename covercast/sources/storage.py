@@ -70,11 +70,16 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def write_json(spark: SparkSession, path: str, content: Any) -> None:
     """Write a new small JSON file that appears whole or not at all."""
+    write_text(spark, path, json.dumps(content, indent=1))
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a new small text file that appears whole or not at all."""
     file_system, location = _locate(spark, path)
     draft = location.suffix(f".{uuid.uuid4().hex}.draft")
     stream = file_system.create(draft, False)
     try:
-        stream.write(json.dumps(content, indent=1).encode())
+        stream.write(text.encode())
     finally:
         stream.close()
     if file_system.exists(location) or not file_system.rename(draft, location):

@@ -8,9 +8,9 @@ from pyspark.errors import StreamingQueryException
 from covercast.learning.model import load_model, raw_scores, score
 from covercast.operators.cleaning import with_true_label
 from covercast.plans import ingestion_sql, streams, streams_sql
-from covercast.plans.ingestion import csv_folder
-from covercast.plans.tables import COVERAGE, filings, read_stream
+from covercast.plans.tables import COVERAGE, filings, read, read_stream
 from covercast.sources import versions
+from covercast.sources.csv_records import restore_files
 from covercast.streaming import monitors, sinks
 from tests import made_up
 from tests.support import assert_matches_sql, assert_same_rows, pairwise_auc, sql_rows, table
@@ -83,7 +83,7 @@ def test_each_landed_file_is_loaded_once(spark, odd_dir, tmp_path, monkeypatch):
         return streams.load_landed_files(spark, str(landing), output)
 
     assert run().count() == 0
-    csv_folder(spark, odd_dir, str(tmp_path / "files"))
+    restore_files(read(spark, odd_dir, "benefit_csv"), str(tmp_path / "files"), made_up.HEADER)
     for number, file in enumerate(tmp_path.glob("files/*/*/*.txt")):
         shutil.copy(file, landing / f"filing-{number}.csv")
         report = run_with_a_crash(run, monkeypatch, committed=number % 2 == 1)
