@@ -13,7 +13,15 @@ from pyspark.sql import functions as F
 from covercast.functions.columns import column, quoted
 from covercast.functions.rates import hinge_loss, log_loss
 from covercast.learning.experiment import TESTS, TRAINS, DataSplit, count_patterns, encode_patterns
-from covercast.learning.families import Classifier, Family, Settings, decision_tree, linear_svm, logistic_regression
+from covercast.learning.families import (
+    Classifier,
+    Family,
+    Settings,
+    decision_tree,
+    fits_at_once,
+    linear_svm,
+    logistic_regression,
+)
 from covercast.learning.model import Model
 from covercast.learning.parallel import in_parallel
 from covercast.learning.scorers import PLACE, Scorer, apply_scorers, formula_scorer
@@ -81,7 +89,8 @@ def converged_weights(split: DataSplit, family: Family) -> DataFrame:
     grid = {name: values for name, values in family.grid.items() if name in ("penalty", "l1_share")}
     penalties = replace(family, grid=grid).candidates()
     runs = [{**penalty, "max_iterations": NO_ITERATION_LIMIT, "stop_tolerance": tolerance} for penalty in penalties]
-    classifiers = in_parallel(patterns.sparkSession, partial(family.fit, split.training), runs)
+    at_once = fits_at_once(split.training, [family])
+    classifiers = in_parallel(patterns.sparkSession, partial(family.fit, split.training), runs, at_once)
 
     def mean(value: Column) -> Column:
         return F.sum(column(WEIGHT) * value) / F.sum(WEIGHT)
@@ -157,7 +166,8 @@ def feature_ablation(rows: DataFrame, spec: TableSpec, family: Family, extras: S
         places = [offered.index(name) for name in features]
         return formula_scorer(family.fit(training.only(places)), places)
 
-    [(scored_rows, areas)] = held_out_areas([(test, in_parallel(spark, fit, variants.values()))])
+    scorers = in_parallel(spark, fit, variants.values(), fits_at_once(training, [family]))
+    [(scored_rows, areas)] = held_out_areas([(test, scorers)])
     report = (
         {
             "variant": variant,

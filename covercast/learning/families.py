@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field, replace
 from itertools import product
 from typing import Any
@@ -12,6 +12,7 @@ from pyspark.ml import classification as mllib
 from pyspark.sql import DataFrame
 
 from covercast.functions.hashing import SEED
+from covercast.learning.parallel import PARALLELISM
 from covercast.learning.training_set import WEIGHT, TrainingSet
 from covercast.operators.vectors import FEATURES
 from covercast.spec import LABEL
@@ -112,6 +113,11 @@ class Family:
         return self.fit(TrainingSet.from_rows(train, features, label), settings).setFeaturesCol(features)
 
 
+def fits_at_once(training: TrainingSet, families: Iterable[Family], limit: int = PARALLELISM) -> int:
+    """How many fits of these families the cluster has room for at a time, up to ``limit``."""
+    return min(limit, training.room_for_copies(weighted=all(family.for_weights for family in families)))
+
+
 def _penalty_for_weights(params: dict, training: TrainingSet) -> dict:
     """Shrink a penalty on standardised weights by as much as MLlib overstates the features' spread."""
     if not params["standardization"] or not params["regParam"]:

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass
+from functools import partial
 from typing import Any
 
 from pyspark.ml.functions import vector_to_array
@@ -12,7 +13,8 @@ from pyspark.sql import functions as F
 
 from covercast.functions.columns import columns, named
 from covercast.learning.experiment import DataSplit
-from covercast.learning.families import FAMILIES, Classifier, Family, Settings
+from covercast.learning.families import FAMILIES, Classifier, Family, Settings, fits_at_once
+from covercast.learning.parallel import in_parallel
 from covercast.operators.cleaning import fill_constants
 from covercast.operators.comparison import MODEL, RAW_SCORE
 from covercast.operators.confusion import PREDICTION, SCORE
@@ -42,6 +44,12 @@ def train(split: DataSplit, family: Family, settings: Settings | None = None) ->
     return Model(family.name, {**family.defaults, **(settings or {})}, split.spec, split.encoding, classifier)
 
 
+def train_each(split: DataSplit, families: Collection[Family]) -> list[Model]:
+    """Train one untuned model of each family, side by side as far as there is room."""
+    spark = split.held_out.sparkSession
+    return in_parallel(spark, partial(train, split), families, fits_at_once(split.training, families))
+
+
 def save_model(spark: SparkSession, model: Model, root: str, **notes: Any) -> None:
     """Store a model as the next version at ``root``. ``notes`` are added to the version's manifest."""
     with new_version(spark, root) as draft:

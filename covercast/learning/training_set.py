@@ -27,6 +27,8 @@ WEIGHT = "row_weight"
 # A task is worth starting for the first number of rows, and keeps its cached block small up to the second.
 FEWEST_ROWS_PER_TASK = 25_000
 MOST_ROWS_PER_TASK = 500_000
+# A forest of 150 trees caches about a kilobyte per row, so this is half a gigabyte.
+CACHED_ROWS_PER_CORE = 500_000
 # Trees choose their thresholds from a sample of rows, which a few very heavy rows would distort.
 HEAVIEST_TO_MEAN_WEIGHT = 8
 LONGEST_RUN_OF_COPIES = 1_000
@@ -60,6 +62,11 @@ class TrainingSet:
         """The number of rows that the patterns stand for."""
         return self._measures.rows or 0
 
+    def room_for_copies(self, weighted: bool) -> int:
+        """How many copies of a layout the cluster can cache, and at least one. Every running fit caches its own."""
+        rows = self._measures.patterns if weighted else self.row_count
+        return max(1, CACHED_ROWS_PER_CORE * self._cores // max(rows, 1))
+
     @property
     def weighted(self) -> DataFrame:
         """``features, label, row_weight``, for learners that take weights."""
@@ -98,6 +105,10 @@ class TrainingSet:
 
         return self._once("variance_inflation", build)
 
+    @property
+    def _cores(self) -> int:
+        return self.patterns.sparkSession.sparkContext.defaultParallelism
+
     @property
     def _measures(self) -> Row:
         def build() -> Row:
@@ -125,10 +136,8 @@ class TrainingSet:
 
         A very heavy pattern is cut in several steps, with a shuffle after each, so no task cuts all of it.
         """
-        cores = self.patterns.sparkSession.sparkContext.defaultParallelism
-        tasks = max(
-            math.ceil(rows_to_place / MOST_ROWS_PER_TASK), min(math.ceil(rows_to_place / FEWEST_ROWS_PER_TASK), cores)
-        )
+        worthwhile = min(math.ceil(rows_to_place / FEWEST_ROWS_PER_TASK), self._cores)
+        tasks = max(worthwhile, math.ceil(rows_to_place / MOST_ROWS_PER_TASK))
         sizes = [heaviest]
         while sizes[-1] * MOST_PIECES_PER_STEP < self._measures.heaviest:
             sizes.append(sizes[-1] * MOST_PIECES_PER_STEP)

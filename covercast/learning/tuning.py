@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from covercast.learning.experiment import DataSplit, Experiment, single_validation
-from covercast.learning.families import Family, Settings
+from covercast.learning.families import Family, Settings, fits_at_once
 from covercast.learning.model import Model, train
 from covercast.learning.parallel import PARALLELISM, in_parallel
 from covercast.learning.scorers import PLACE, Scorer, apply_scorers, formula_scorer
@@ -137,7 +137,8 @@ def search(splits: Sequence[DataSplit], families: Sequence[Family], parallelism:
         return fit(family, [{**family.defaults, **settings} for settings in group.values()], split.training)
 
     tasks = [(family, group, split) for family, group in groups for split in splits]
-    scorers = in_parallel(splits[0].held_out.sparkSession, train_group, tasks, parallelism)
+    at_once = fits_at_once(splits[0].training, families, parallelism)
+    scorers = in_parallel(splits[0].held_out.sparkSession, train_group, tasks, at_once)
     measured = held_out_areas(
         [(split.held_out, list(chain(*scorers[fold :: len(splits)]))) for fold, split in enumerate(splits)]
     )

@@ -16,6 +16,7 @@ from covercast.functions.numbers import is_finite
 from covercast.operators.confusion import SCORE, has_label
 from covercast.operators.lookup import lookup
 from covercast.operators.ordering import SLICE, ordered_slices, running_totals
+from covercast.operators.sketches import quantile_arrays
 from covercast.sources.storage import materialize
 from covercast.spec import TRUE_LABEL
 
@@ -108,17 +109,13 @@ def _exact_curve(scored: DataFrame, by: Sequence[str], score: str) -> DataFrame:
 
 def _binned_curve(scored: DataFrame, by: Sequence[str], score: str, bins: int) -> DataFrame:
     """A curve cut at the quantiles of each label's scores, so that a rare label is traced as finely as a common one."""
-    group = F.to_json(F.struct(*columns(by))) if by else F.lit("")
     rows = _rankable(scored, score).select(*columns(by), TRUE_LABEL, column(score).cast("double").alias(SCORE))
-
     steps = max(bins // 2, 1)
-    shares = F.expr("array(" + ", ".join(f"{step}D / {steps}" for step in range(1, steps + 1)) + ")")
-    sketches = [
-        F.coalesce(F.percentile_approx(F.when(F.col(TRUE_LABEL) == label, F.col(SCORE)), shares, 10 * bins), F.array())
-        for label in (0, 1)
-    ]
-    cuts = rows.groupBy(*columns(by)).agg(F.sort_array(F.concat(*sketches)).alias("_cuts"))
-    cuts = materialize(cuts.select(group.alias("_group"), "_cuts"))
+    per_label = quantile_arrays(rows, SCORE, [step / steps for step in range(1, steps + 1)], [*by, TRUE_LABEL])
+
+    group = F.to_json(F.struct(*columns(by), F.lit(0)))
+    merged = F.sort_array(F.flatten(F.collect_list("quantiles")))
+    cuts = materialize(per_label.groupBy(group.alias("_group")).agg(merged.alias("_cuts")))
     with_cuts = lookup(rows.withColumn("_group", group), cuts, "_group", table_bytes=cuts.count() * 16 * steps)
 
     # A group has at most bins + 1 points by now, so a plain window is enough.

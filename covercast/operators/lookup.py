@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from covercast.operators.profiling import frequent_values
+from covercast.operators.sketches import frequent_values
 from covercast.sources.storage import materialize
 
 BROADCAST_BYTES = 32 * 1024 * 1024

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -10,12 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from covercast.functions.columns import as_rows, column, columns, quoted, without_nan
-from covercast.functions.numbers import finite, is_finite, plain_decimal
+from covercast.functions.numbers import finite, plain_decimal
 from covercast.operators.projection import melt, union_all
 
-# 2**14 registers give a standard error of 0.8% in at most 8 KB per column.
-SKETCH_REGISTER_BITS = 14
-
 
 def per_column(df: DataFrame, cols: Sequence[str], statistics: Callable[[str], Mapping[str, Column]]) -> DataFrame:
     """One row per column, also for an empty table: ``column_name`` and the aggregates that ``statistics`` names."""
@@ -81,21 +77,6 @@ def distinct_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return per_column(df, cols, lambda col: {"distinct_count": F.count_distinct(column(col))})
 
 
-def estimate_distinct_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Each column's exact ``value_count`` and a HyperLogLog ``distinct_estimate``. Only sketches are shuffled."""
-
-    def digest(col: str) -> Column:
-        # The sketch takes no fractions and skips empty text; it takes the hash of either.
-        value = without_nan(df, col)
-        return F.when(F.isnotnull(value), F.xxhash64(value)).alias(col)
-
-    def statistics(col: str) -> dict[str, Column]:
-        sketch = F.hll_sketch_agg(column(col), SKETCH_REGISTER_BITS)
-        return {"value_count": F.count(column(col)), "distinct_estimate": F.hll_sketch_estimate(sketch)}
-
-    return per_column(df.select(*map(digest, cols)), cols, statistics)
-
-
 def row_counts(named_dfs: Mapping[str, DataFrame]) -> DataFrame:
     """The ``row_count`` of each DataFrame, named in ``subset``."""
     return union_all(
@@ -106,35 +87,3 @@ def row_counts(named_dfs: Mapping[str, DataFrame]) -> DataFrame:
 def value_counts(df: DataFrame, cols: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """The ``row_count`` of each ``column_name`` and ``value``, null included, within each group of ``by``."""
     return melt(df, cols, keep=by).groupBy(*columns(by), "column_name", "value").agg(F.count("*").alias("row_count"))
-
-
-def frequent_values(df: DataFrame, col: str, one_in: int) -> DataFrame:
-    """The values that make up at least one in ``one_in`` of a column's non-null values, from a mergeable sketch.
-
-    Returns the column, ``count_estimate`` and the exact ``total_values``. Estimates are too high by less than a
-    quarter of the cut-off and never too low, so no frequent value is missed and fewer than ``2 * one_in`` come back.
-    """
-    top = F.call_function("approx_top_k", column(col), F.lit(2 * one_in), F.lit(16 * one_in))
-    sketched = df.where(column(col).isNotNull()).agg(top.alias("top"), F.count("*").alias("total_values"))
-    return (
-        sketched.select(F.inline("top"), "total_values")
-        .where(F.col("count") * one_in >= F.col("total_values"))
-        .toDF(col, "count_estimate", "total_values")
-    )
-
-
-def quantiles(
-    df: DataFrame, col: str, percentiles: Sequence[int], by: Sequence[str] = (), rank_error: float = 0.0005
-) -> DataFrame:
-    """Percentiles of a column's finite values per group, each a real value within ``rank_error`` of its rank."""
-    sketch = F.percentile_approx(column(col), [percent / 100 for percent in percentiles], math.ceil(1 / rank_error))
-    groups = (
-        df.where(is_finite(column(col))).groupBy(*columns(by)).agg(F.count("*").alias("size"), sketch.alias("values"))
-    )
-    return groups.select(
-        *columns(by),
-        as_rows(
-            {"percentile": F.lit(percent), "row_count": F.col("size"), col: F.col("values")[place]}
-            for place, percent in enumerate(percentiles)
-        ),
-    )

@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from covercast.learning import explain, families
 from covercast.learning.experiment import train_and_test
-from covercast.learning.model import train
-from covercast.learning.parallel import in_parallel
+from covercast.learning.model import train, train_each
 from covercast.learning.tuning import tune
 from covercast.operators.comparison import MODEL
 from covercast.operators.projection import union_all
@@ -27,10 +24,10 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tree_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the features of the single tree and of the forest, as a check on the boosted model's ranking."""
-    fit = partial(train, training_split(spark, data_dir))
+    models = train_each(training_split(spark, data_dir), [families.decision_tree, families.random_forest])
     return union_all(
         explain.feature_importance(spark, model).select(F.lit(model.name).alias(MODEL), "feature", "importance", "rank")
-        for model in in_parallel(spark, fit, [families.decision_tree, families.random_forest])
+        for model in models
     )
 
 

@@ -8,7 +8,7 @@ from covercast.functions import rates
 from covercast.learning.families import FAMILIES
 from covercast.operators import comparison, confusion, curves
 from covercast.operators.comparison import MODEL, RAW_SCORE
-from covercast.operators.profiling import quantiles
+from covercast.operators.sketches import quantiles
 from covercast.plans.tables import read
 from covercast.spec import TRUE_LABEL
 

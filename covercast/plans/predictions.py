@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +10,6 @@ from covercast.learning import families, model
 from covercast.learning.evaluation import evaluate_models
 from covercast.learning.experiment import DataSplit, train_and_test
 from covercast.learning.model import PROBABILITY
-from covercast.learning.parallel import in_parallel
 from covercast.operators.cleaning import prepare, with_true_label
 from covercast.operators.comparison import MODEL, RAW_SCORE
 from covercast.operators.confusion import PREDICTION, precision_recall
@@ -138,4 +135,4 @@ def _test_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _one_of_each(spark: SparkSession, data_dir: str) -> list[model.Model]:
-    return in_parallel(spark, partial(model.train, training_split(spark, data_dir)), families.FAMILIES.values())
+    return model.train_each(training_split(spark, data_dir), families.FAMILIES.values())

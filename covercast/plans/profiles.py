@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from covercast.operators import audits, profiling
+from covercast.operators import audits, profiling, sketches
 from covercast.operators.cleaning import labelled, prepare
 from covercast.operators.projection import rename_columns
 from covercast.operators.splitting import class_balance
@@ -41,12 +41,12 @@ def distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_counts_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate every raw column's cardinality, to tell categories from free text before encoding anything."""
-    return profiling.estimate_distinct_counts(read(spark, data_dir, "benefits"), LINE.names)
+    return sketches.estimate_distinct_counts(read(spark, data_dir, "benefits"), LINE.names)
 
 
 def frequent_exclusions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the wordings that make up at least one in 500 exclusions, without counting the long tail."""
-    return profiling.frequent_values(read(spark, data_dir, "benefits"), "exclusions", one_in=500)
+    return sketches.frequent_values(read(spark, data_dir, "benefits"), "exclusions", one_in=500)
 
 
 def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:

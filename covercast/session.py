@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from contextlib import suppress
+
 from pyspark import SparkConf
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 
@@ -19,5 +22,7 @@ def observing_session(spark: SparkSession) -> SparkSession:
     """
     sibling = spark.newSession()
     for name, value in spark.conf.getAll.items() - sibling.conf.getAll.items():
-        sibling.conf.set(name, value)
+        # Settings of the whole application cannot be set again, and hold for the sibling anyway.
+        with suppress(AnalysisException):
+            sibling.conf.set(name, value)
     return sibling

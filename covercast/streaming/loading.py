@@ -14,6 +14,7 @@ from covercast.operators.upsert import newest
 from covercast.sources.csv_files import SOURCE_FILE
 from covercast.sources.versions import declare, write_once
 from covercast.spec import TRUE_LABEL, TableSpec
+from covercast.streaming.deduplication import first_deliveries
 from covercast.streaming.sinks import KeyedTable, append_to, start
 
 
@@ -56,7 +57,7 @@ def prepare_messages(
     messages: DataFrame, spec: TableSpec, message_id: str, keep: Sequence[str], output: str, every: str | None = None
 ) -> StreamingQuery:
     """Append each labelled message once, cleaned, to the table ``prepared``. The state is one id per message."""
-    rows = prepare(messages, spec, [message_id, *keep]).dropDuplicates([message_id])
+    rows = first_deliveries(prepare(messages, spec, [message_id, *keep]), message_id)
     return start(messages.sparkSession, append_to(rows, f"{output}/prepared"), output, every)
 
 
@@ -76,7 +77,7 @@ def merge_messages(
     """
     table = merged_table(output, key)
     table.create(initial.withColumn("message_count", F.lit(0).cast("bigint")))
-    winners = newest(messages.dropDuplicates([message_id]), [key], version, F.count("*").alias("message_count"))
+    winners = newest(first_deliveries(messages, message_id), [key], version, F.count("*").alias("message_count"))
     return start(messages.sparkSession, table.follow(winners), output, every)
 
 

@@ -16,6 +16,7 @@ from covercast.operators.confusion import confusion_matrix
 from covercast.operators.projection import melt
 from covercast.sources.versions import read_table, write_once
 from covercast.spec import BLANKS, TableSpec
+from covercast.streaming.deduplication import first_deliveries
 from covercast.streaming.sinks import KeyedTable, start
 
 DAY = "day"
@@ -50,7 +51,7 @@ def watch_missing_values(
         column(message_id), column(time).cast("date").alias(DAY), *[state(col).alias(col) for col in cols]
     )
     daily = (
-        cells.dropDuplicates([message_id])
+        first_deliveries(cells, message_id)
         .select(DAY, as_rows({"column_name": F.lit(col), "blank": column(col)} for col in cols))
         .groupBy(DAY, "column_name")
         .agg(
@@ -80,7 +81,7 @@ def watch_unseen_values(
     write_once(melt(train, spec.features, name="feature").distinct(), known_root, 0)
 
     needed = messages.select(column(message_id), column(time).cast("date").alias(DAY), *columns(spec.features))
-    filled = fill_constants(needed, spec.feature_fills).dropDuplicates([message_id])
+    filled = fill_constants(first_deliveries(needed, message_id), spec.feature_fills)
     sightings = (
         melt(filled, spec.features, keep=[DAY], name="feature")
         .groupBy("feature", "value")

@@ -13,6 +13,7 @@ from covercast.operators.comparison import RAW_SCORE
 from covercast.operators.confusion import PREDICTION
 from covercast.operators.projection import select_columns
 from covercast.spec import TRUE_LABEL
+from covercast.streaming.deduplication import first_deliveries
 from covercast.streaming.sinks import append_to, start
 
 
@@ -26,6 +27,6 @@ def score_messages(
     model = load_model(messages.sparkSession, model_root)
     passed = [message_id, *keep, TRUE_LABEL]
     needed = select_columns(with_true_label(messages, model.spec), [*passed, *model.spec.features])
-    scored = raw_scores(score(model, needed.dropDuplicates([message_id])))
+    scored = raw_scores(score(model, first_deliveries(needed, message_id)))
     predictions = select_columns(scored, [*passed, RAW_SCORE, PROBABILITY, PREDICTION])
     return start(messages.sparkSession, append_to(predictions, f"{output}/predictions"), output, every)

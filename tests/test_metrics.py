@@ -8,7 +8,7 @@ import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClassificationEvaluator
 from pyspark.sql import functions as F
 
-from covercast.operators import comparison, confusion, curves, profiling
+from covercast.operators import comparison, confusion, curves, sketches
 from covercast.plans import metrics, profiles
 from covercast.plans.tables import read
 from tests.support import sql_rows, table
@@ -126,6 +126,6 @@ def test_frequent_exclusions_miss_nothing_common(spark, request, folder):
 
 def test_frequent_values_in_a_tail_far_longer_than_the_sketch(spark):
     df = spark.range(0, 200_000, numPartitions=4).selectExpr("string(if(id % 500 < 100, id % 500, id)) AS text")
-    found = profiling.frequent_values(df, "text", one_in=500).collect()
+    found = sketches.frequent_values(df, "text", one_in=500).collect()
     assert len(found) == 100
     assert_finds_the_frequent(found, dict(df.groupBy("text").count().collect()))
