@@ -91,7 +91,7 @@ def _experiment(rows: DataFrame, spec: TableSpec, folds: Sequence[Column], unsee
         DataSplit(
             spec,
             encoding,
-            TrainingSet(encode_patterns(encoding, patterns, fitting)),
+            TrainingSet(encode_patterns(encoding, patterns, fitting), many_fits=fitting != TRAINS),
             encode_patterns(encoding, patterns, judging, unseen),
         )
         for encoding, fitting, judging in zip(fit_encodings(patterns, spec.features, columns(fits)), fits, judges)

@@ -24,8 +24,9 @@ from covercast.spec import LABEL
 SLOTS = "slots"
 WEIGHT = "row_weight"
 
-# A task is worth starting for the first number of rows, and keeps its cached block small up to the second.
+# The rows for which a task is worth starting. The learners that need single rows spend far longer on each.
 FEWEST_ROWS_PER_TASK = 25_000
+FEWEST_COSTLY_ROWS_PER_TASK = 4_000
 MOST_ROWS_PER_TASK = 500_000
 # A forest of 150 trees caches about a kilobyte per row, so this is half a gigabyte.
 CACHED_ROWS_PER_CORE = 500_000
@@ -38,11 +39,13 @@ MOST_PIECES_PER_STEP = 50_000
 class TrainingSet:
     """The rows of ``patterns``: a ``slots`` array of features, a 0/1 ``label`` and a count in ``row_weight``.
 
-    Each layout is built on first use and then shared by all fits, from any thread.
+    Each layout is built on first use and then shared by all fits, from any thread. ``many_fits`` says that several
+    will run at once, so that no single one has to keep the cores busy.
     """
 
-    def __init__(self, patterns: DataFrame) -> None:
+    def __init__(self, patterns: DataFrame, many_fits: bool = False) -> None:
         self.patterns = patterns
+        self._many_fits = many_fits
         self._built: dict[str, Any] = {}
         self._lock = RLock()
 
@@ -74,7 +77,7 @@ class TrainingSet:
         def build() -> DataFrame:
             self._require_rows()
             heaviest = math.ceil(HEAVIEST_TO_MEAN_WEIGHT * self.row_count / self._measures.patterns)
-            pieces = self._pieces(heaviest, self._measures.patterns)
+            pieces = self._pieces(heaviest, self._tasks(self._measures.patterns, FEWEST_ROWS_PER_TASK))
             return materialize(pieces.select(*self._mllib_columns(), WEIGHT))
 
         return self._once("weighted", build)
@@ -85,7 +88,8 @@ class TrainingSet:
 
         def build() -> DataFrame:
             self._require_rows()
-            pieces = self._pieces(LONGEST_RUN_OF_COPIES, self.row_count)
+            fewest = FEWEST_ROWS_PER_TASK if self._many_fits else FEWEST_COSTLY_ROWS_PER_TASK
+            pieces = self._pieces(LONGEST_RUN_OF_COPIES, self._tasks(self.row_count, fewest))
             stored = materialize(pieces.select(*self._mllib_columns(), WEIGHT))
             return stored.withColumn(WEIGHT, F.explode(F.sequence(F.lit(1), WEIGHT))).drop(WEIGHT)
 
@@ -131,13 +135,14 @@ class TrainingSet:
         if not self.row_count:
             raise ValueError("there are no training rows to learn from")
 
-    def _pieces(self, heaviest: int, rows_to_place: int) -> DataFrame:
+    def _tasks(self, rows: int, fewest_each: int) -> int:
+        return max(min(math.ceil(rows / fewest_each), self._cores), math.ceil(rows / MOST_ROWS_PER_TASK))
+
+    def _pieces(self, heaviest: int, tasks: int) -> DataFrame:
         """Cut patterns into pieces of at most ``heaviest`` rows, spread evenly and in a fixed order.
 
         A very heavy pattern is cut in several steps, with a shuffle after each, so no task cuts all of it.
         """
-        worthwhile = min(math.ceil(rows_to_place / FEWEST_ROWS_PER_TASK), self._cores)
-        tasks = max(worthwhile, math.ceil(rows_to_place / MOST_ROWS_PER_TASK))
         sizes = [heaviest]
         while sizes[-1] * MOST_PIECES_PER_STEP < self._measures.heaviest:
             sizes.append(sizes[-1] * MOST_PIECES_PER_STEP)

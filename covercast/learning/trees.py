@@ -9,14 +9,18 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.ml.classification import GBTClassificationModel
+from pyspark.ml.classification import DecisionTreeClassificationModel, GBTClassificationModel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from covercast.learning.families import Classifier
 from covercast.learning.scorers import Scorer
 from covercast.sources.storage import scratch_folder
 
+_SAVED_NODE = (
+    "id int, prediction double, impurityStats array<double>, gain double, leftChild int, rightChild int, "
+    "split struct<featureIndex int, leftCategoriesOrThreshold array<double>>"
+)
+
 
 def tree_nodes(spark: SparkSession, classifier: Classifier) -> DataFrame:
     """One row per node of a tree or an ensemble, read from the Parquet table that MLlib saves it as.
@@ -27,8 +31,11 @@ def tree_nodes(spark: SparkSession, classifier: Classifier) -> DataFrame:
     """
     folder = scratch_folder(spark, "trees")
     classifier.save(folder)
-    saved = spark.read.parquet(f"{folder}/data")
-    nodes = saved.select("treeID", "nodeData.*") if "treeID" in saved.columns else saved.withColumn("treeID", F.lit(0))
+    if isinstance(classifier, DecisionTreeClassificationModel):
+        nodes = spark.read.schema(_SAVED_NODE).parquet(f"{folder}/data").selectExpr("0 AS treeID", "*")
+    else:
+        ensemble = spark.read.schema(f"treeID int, nodeData struct<{_SAVED_NODE}>").parquet(f"{folder}/data")
+        nodes = ensemble.selectExpr("treeID", "nodeData.*")
     return nodes.selectExpr(
         "treeID AS tree",
         "id AS node",

@@ -14,9 +14,9 @@ from covercast.learning.model import save_model, train
 from covercast.operators.projection import rename_columns
 from covercast.plans.predictions import training_split
 from covercast.plans.tables import (
-    BYTES_PER_BATCH,
     COVERAGE,
     CSV_HEADER,
+    FILE_STREAM_OPTIONS,
     FILED_AT,
     FILING_ID,
     FILING_ORDER,
@@ -51,7 +51,7 @@ def stream_csv_load(spark: SparkSession, data_dir: str, output: str | None = Non
 
 def load_landed_files(spark: SparkSession, folder: str, output: str) -> DataFrame:
     """Append the CSV files that are new in a folder to the prepared table, and return the report on all so far."""
-    records = stream_csv(spark, folder, LINE, maxBytesPerTrigger=BYTES_PER_BATCH)
+    records = stream_csv(spark, folder, LINE, **FILE_STREAM_OPTIONS)
     loading.load_files(records, COVERAGE, output).awaitTermination()
     return read_appended(spark, f"{output}/load_report")
 

@@ -95,8 +95,9 @@ NUMERIC_COLUMNS = ("business_year", "issuer_id", "limit_qty", "coinsurance")
 # The text columns that are often null, and whose fill value is a real value and not the empty string.
 SPARSE_COLUMNS = ("is_ehb", "quant_limit_on_svc", "exclusions", "ehb_var_reason")
 
-# Bounds a micro-batch, so that a stream works through a backlog in steps that each commit.
-BYTES_PER_BATCH = 64 * 1024**3
+# A stream works through a backlog in bounded steps that each commit. By default it would also pass over a file
+# whose modification time is a week behind the newest, as that of a late copy may be.
+FILE_STREAM_OPTIONS = {"maxBytesPerTrigger": 64 * 1024**3, "maxFileAge": "36500d"}
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -106,7 +107,7 @@ def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 def read_stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """A table as a stream of the files that it has and gains."""
-    reader = spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", BYTES_PER_BATCH)
+    reader = spark.readStream.schema(SCHEMAS[table]).options(**FILE_STREAM_OPTIONS)
     # A stream's plain path must be a folder. A pattern may also match a single file.
     return reader.parquet(f"{data_dir}/{{{table}.parquet}}")
 

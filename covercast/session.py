@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
-from contextlib import suppress
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager, suppress
+from threading import Lock
 
 from pyspark import SparkConf
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
+_SETTINGS_LOCK = Lock()
+
 
 def command_line_session() -> SparkSession:
     """The session of the command line. Whatever ``spark-submit`` or ``spark-defaults.conf`` sets takes precedence."""
@@ -26,3 +30,17 @@ def observing_session(spark: SparkSession) -> SparkSession:
         with suppress(AnalysisException):
             sibling.conf.set(name, value)
     return sibling
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for one short block and one thread at a time, those of the settings that the session has left open."""
+    with _SETTINGS_LOCK:
+        unset = [name for name in settings if spark.conf.get(name, None) is None]
+        for name in unset:
+            spark.conf.set(name, settings[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from covercast.operators.projection import join_groups, select_columns
 from covercast.operators.upsert import newest
+from covercast.session import default_settings
 from covercast.sources.versions import declare, read_versions, versions, write_once, write_table
 
 BATCH = "_batch"
@@ -31,14 +32,8 @@ def start(spark: SparkSession, writer: DataStreamWriter, output: str, every: str
     otherwise. A stream copies its settings when it starts, which lets the session's own be put back at once.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, STATE_SETTINGS[name])
-    try:
+    with default_settings(spark, STATE_SETTINGS):
         return writer.option("checkpointLocation", f"{output}/checkpoint").trigger(**trigger).start()
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
 
 
 def append_to(rows: DataFrame, root: str) -> DataStreamWriter:

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests import made_up
+from tests.support import spread_over_tasks
 
 
 @pytest.fixture(scope="session")
@@ -14,7 +15,7 @@ def spark():
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.driver.memory", "6g")
-        .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.sql.shuffle.partitions", "3")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
@@ -28,10 +29,8 @@ def spark():
 
 @pytest.fixture
 def many_partitions(spark):
-    """Keep small shuffles in eight partitions, so that groups span tasks as they do on a cluster."""
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    with spread_over_tasks(spark):
+        yield
 
 
 @pytest.fixture(scope="session")

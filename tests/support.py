@@ -1,6 +1,7 @@
 """Comparing results with DuckDB and with plain Python."""
 
 import math
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -20,6 +21,20 @@ def table(spark: SparkSession, schema: str, rows) -> DataFrame:
     return small_table(spark, (dict(zip(names, row)) for row in rows), schema)
 
 
+@contextmanager
+def spread_over_tasks(spark: SparkSession):
+    """Keep even small shuffles in eight partitions, so that groups span tasks as they do on a cluster."""
+    settings = {"spark.sql.shuffle.partitions": "8", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with a view per table."""
     connection = duckdb.connect()

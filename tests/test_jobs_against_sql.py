@@ -1,11 +1,13 @@
 """Every job with an exact result equals its SQL statement, on sample, awkward and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
 from importlib import import_module
 
 import pytest
 
 from covercast.plans import features, features_sql, preparation, preparation_sql
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, spread_over_tasks
 
 
 def stated_jobs():
@@ -13,25 +15,27 @@ def stated_jobs():
         jobs, statements = import_module(f"covercast.plans.{area}"), import_module(f"covercast.plans.{area}_sql")
         for name, job in vars(jobs).items():
             if getattr(job, "__module__", None) == jobs.__name__ and hasattr(statements, name.upper()):
-                yield pytest.param(job, getattr(statements, name.upper()), id=name)
+                yield name, (job, getattr(statements, name.upper()))
 
 
-JOBS = list(stated_jobs())
+JOBS = dict(stated_jobs())
 
 
-@pytest.mark.parametrize("job, statement", JOBS)
-def test_on_sample_tables(spark, sample_dir, job, statement):
-    assert_matches_sql(job(spark, sample_dir), sample_dir, statement)
+@pytest.fixture(scope="module", params=["sample_dir", "odd_dir", "empty_dir"])
+def comparisons(spark, request):
+    """The outcome of every job's comparison on one folder. The jobs are tiny, so several run at a time."""
+    data_dir = request.getfixturevalue(request.param)
 
+    def compare(job, statement):
+        assert_matches_sql(job(spark, data_dir), data_dir, statement)
 
-@pytest.mark.parametrize("job, statement", JOBS)
-def test_on_odd_tables(spark, many_partitions, odd_dir, job, statement):
-    assert_matches_sql(job(spark, odd_dir), odd_dir, statement)
+    with spread_over_tasks(spark) if request.param == "odd_dir" else nullcontext(), ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(compare, *pair) for name, pair in JOBS.items()}
 
 
-@pytest.mark.parametrize("job, statement", JOBS)
-def test_on_empty_tables(spark, empty_dir, job, statement):
-    assert_matches_sql(job(spark, empty_dir), empty_dir, statement)
+@pytest.mark.parametrize("name", JOBS)
+def test_job_equals_its_statement(comparisons, name):
+    comparisons[name].result()
 
 
 @pytest.mark.parametrize(

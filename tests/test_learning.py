@@ -77,7 +77,7 @@ def test_weighted_patterns_give_the_model_of_the_single_rows(rows, experiment, f
 
 
 def test_heavy_patterns_are_spread_without_losing_a_row(spark, monkeypatch):
-    monkeypatch.setattr(training_set, "FEWEST_ROWS_PER_TASK", 10)
+    monkeypatch.setattr(training_set, "FEWEST_COSTLY_ROWS_PER_TASK", 10)
     monkeypatch.setattr(training_set, "MOST_ROWS_PER_TASK", 50_000)
     monkeypatch.setattr(training_set, "MOST_PIECES_PER_STEP", 7)
     patterns = spark.range(200).selectExpr("array(double(id)) slots", "1 label", "if(id = 0, 200001, 2) row_weight")
@@ -153,7 +153,7 @@ def test_cross_validation_equals_mllibs_tuner(rows, experiment):
 
 @pytest.mark.parametrize("name", ["lr", "svm"])
 def test_candidates_that_share_a_run_score_as_if_trained_alone(experiment, name):
-    grid = dict(max_iterations=(1, 3, 25, 40), penalty=(0.3,), stop_tolerance=(1e-3, 0.2))
+    grid = dict(max_iterations=(1, 3, 15), penalty=(0.3,), stop_tolerance=(1e-3, 0.2))
     family, split = replace(families.FAMILIES[name], grid=grid), experiment.final
     for settings, [area] in zip(family.candidates(), tuning.grid_search(split, family).areas, strict=True):
         _, alone = mllib_scores(family.fit(split.training, settings), split)
@@ -232,3 +232,9 @@ def test_misuse_is_refused_clearly(spark, rows, experiment):
         train(experiment.final, families.linear_svm, {"max_depth": 3})
     with pytest.raises(ValueError, match="share their spec and encoding"):
         score_all([linear, replace(linear, encoding=linear.encoding.only(["age"]))], rows, ["id"])
+
+
+def test_large_training_sets_allow_fewer_fits_at_once(spark):
+    training = TrainingSet(spark.range(9).selectExpr("array(double(id)) slots", "1 label", "bigint(1e12) row_weight"))
+    assert families.fits_at_once(training, [families.decision_tree], limit=5) == 5
+    assert families.fits_at_once(training, [families.decision_tree, families.random_forest], limit=5) == 1

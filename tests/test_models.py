@@ -279,3 +279,10 @@ def test_tree_importances_carry_the_right_names(spark, decided_by_year):
     rankings = frame(explanations.tree_importances(spark, decided_by_year))
     for name in ("dt", "rf"):
         assert_ranks_the_year_first(rankings[rankings.model_name == name])
+
+
+@pytest.mark.parametrize("job", [explanations.feature_importance, explanations.tree_importances])
+def test_importances_are_zero_when_nothing_can_be_split(spark, tmp_path, job):
+    alike = [{"row_id": row_id, "is_covered": "Covered" if row_id % 3 else "No"} for row_id in range(60)]
+    ranking = job(spark, made_up.write_tables(tmp_path, benefits=alike)).select("rank", "feature", "importance")
+    assert set(ranking.collect()) == {(rank, name, 0.0) for rank, name in enumerate(COVERAGE.features, start=1)}

@@ -1,6 +1,8 @@
 """Streams end with the same tables however their input is batched, and wherever they are interrupted."""
 
+import os
 import shutil
+import time
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -75,7 +77,7 @@ def test_streamed_scores_predict_coverage(spark, sample_dir):
     assert pairwise_auc(scored.true_label, scored.probability) > 0.70
 
 
-def test_each_landed_file_is_loaded_once(spark, odd_dir, tmp_path, monkeypatch):
+def test_each_landed_file_is_loaded_once_however_old(spark, odd_dir, tmp_path, monkeypatch):
     landing, output = tmp_path / "landing", str(tmp_path / "output")
     landing.mkdir()
 
@@ -85,7 +87,9 @@ def test_each_landed_file_is_loaded_once(spark, odd_dir, tmp_path, monkeypatch):
     assert run().count() == 0
     restore_files(read(spark, odd_dir, "benefit_csv"), str(tmp_path / "files"), made_up.HEADER)
     for number, file in enumerate(tmp_path.glob("files/*/*/*.txt")):
-        shutil.copy(file, landing / f"filing-{number}.csv")
+        landed = shutil.copy(file, landing / f"filing-{number}.csv")
+        months_ago = time.time() - number * 30 * 24 * 3600
+        os.utime(landed, (months_ago, months_ago))
         report = run_with_a_crash(run, monkeypatch, committed=number % 2 == 1)
 
     assert_matches_sql(versions.read_appended(spark, f"{output}/prepared"), odd_dir, ingestion_sql.PREPARE_CSV)
