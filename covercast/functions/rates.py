@@ -9,7 +9,7 @@ CELLS = ("tp", "fp", "tn", "fn")
 
 
 def row_count() -> Column:
-    """The number of judged rows."""
+    """The number of evaluated rows."""
     return F.expr("tp + fp + tn + fn").alias("row_count")
 
 

@@ -1,4 +1,4 @@
-"""The final verdict on trained models, from test rows that played no part in choosing them."""
+"""The final evaluation of trained models, from test rows that played no part in choosing them."""
 
 from __future__ import annotations
 

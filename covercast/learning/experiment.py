@@ -1,4 +1,4 @@
-"""The data of a modelling job: what each fit learns from and what it is judged on.
+"""The data of a modelling job: what each fit learns from and what it is evaluated on.
 
 The source is scanned once, to count its distinct patterns. Every encoding, training set and validation set of every
 fold and candidate derives from those counts.
@@ -26,7 +26,7 @@ TESTS = "_tests"
 
 @dataclass(frozen=True)
 class DataSplit:
-    """An encoding, the rows it was learned from and other rows to judge by, both encoded by it.
+    """An encoding, the rows it was learned from and other rows to validate on, both encoded by it.
 
     ``held_out`` has the columns of the training set's patterns: ``slots, label, row_weight``.
     """
@@ -36,10 +36,10 @@ class DataSplit:
     training: TrainingSet
     held_out: DataFrame
 
-    def judged_on(self, prepared: DataFrame, unseen: Unseen = "keep") -> DataSplit:
-        """The same training rows, with other prepared rows to judge by."""
-        patterns = count_patterns(prepared, self.spec.features, {"_judges": F.lit(True)})
-        return replace(self, held_out=encode_patterns(self.encoding, patterns, "_judges", unseen))
+    def validated_on(self, prepared: DataFrame, unseen: Unseen = "keep") -> DataSplit:
+        """The same training rows, with other prepared rows to validate on."""
+        patterns = count_patterns(prepared, self.spec.features, {"_held_out": F.lit(True)})
+        return replace(self, held_out=encode_patterns(self.encoding, patterns, "_held_out", unseen))
 
 
 @dataclass(frozen=True)
@@ -85,15 +85,15 @@ def single_validation(rows: DataFrame, spec: TableSpec, validates: Column, unsee
 
 def _experiment(rows: DataFrame, spec: TableSpec, folds: Sequence[Column], unseen: Unseen) -> Experiment:
     fits = {**{f"_fits_{number}": is_train() & ~fold for number, fold in enumerate(folds)}, TRAINS: is_train()}
-    judges = {**{f"_judges_{number}": is_train() & fold for number, fold in enumerate(folds)}, TESTS: is_test()}
-    patterns = count_patterns(rows, spec.features, {**fits, **judges})
+    holds = {**{f"_held_out_{number}": is_train() & fold for number, fold in enumerate(folds)}, TESTS: is_test()}
+    patterns = count_patterns(rows, spec.features, {**fits, **holds})
     splits = [
         DataSplit(
             spec,
             encoding,
             TrainingSet(encode_patterns(encoding, patterns, fitting), many_fits=fitting != TRAINS),
-            encode_patterns(encoding, patterns, judging, unseen),
+            encode_patterns(encoding, patterns, holding, unseen),
         )
-        for encoding, fitting, judging in zip(fit_encodings(patterns, spec.features, columns(fits)), fits, judges)
+        for encoding, fitting, holding in zip(fit_encodings(patterns, spec.features, columns(fits)), fits, holds)
     ]
     return Experiment(patterns, tuple(splits[:-1]), splits[-1])

@@ -124,7 +124,7 @@ def boosting_progress(model: Model, split: DataSplit) -> DataFrame:
     """The log loss on training and held-out rows, and the held-out ROC area, after each tree of a boosted model."""
     parts = [(trees, model.settings["max_depth"]) for trees in range(1, model.settings["tree_count"] + 1)]
     scorers = [parts_scorer(split.held_out.sparkSession, model.classifier, parts)]
-    fitted, judged = apply_scorers(split.training.patterns, scorers), apply_scorers(split.held_out, scorers)
+    fitted, tested = apply_scorers(split.training.patterns, scorers), apply_scorers(split.held_out, scorers)
 
     def losses(scored: DataFrame, rows: str, loss: str) -> DataFrame:
         total = F.sum(F.col(WEIGHT) * log_loss(2 * F.col(SCORE), F.col(TRUE_LABEL)))
@@ -132,8 +132,8 @@ def boosting_progress(model: Model, split: DataSplit) -> DataFrame:
 
     return (
         losses(fitted, "train_rows", "train_loss")
-        .join(losses(judged, "scored_rows", "test_loss"), PLACE, "left")
-        .join(auc_roc(judged, [PLACE], weight=WEIGHT), PLACE, "left")
+        .join(losses(tested, "scored_rows", "test_loss"), PLACE, "left")
+        .join(auc_roc(tested, [PLACE], weight=WEIGHT), PLACE, "left")
         .select(
             (F.col(PLACE) + 1).alias("round_no"),
             "train_rows",
@@ -149,7 +149,7 @@ def feature_ablation(rows: DataFrame, spec: TableSpec, family: Family, extras: S
     """Train an untuned linear model with all features, without each one, and with each of the ``extras`` added.
 
     ``rows`` are prepared and split. One row per ``variant``: ``feature_count, scored_rows, roc_auc``, and
-    ``auc_change`` against the variant 'all'. All are judged on the test rows that the spec's own features keep.
+    ``auc_change`` against the variant 'all'. All are evaluated on the test rows that the spec's own features keep.
     """
     spark, offered = rows.sparkSession, [*spec.features, *extras]
     variants = {

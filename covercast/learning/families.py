@@ -140,6 +140,19 @@ def _same_for_weights(params: dict, training: TrainingSet) -> dict:
     return params
 
 
+class _ForestModel(mllib.RandomForestClassificationModel):
+    """PySpark 4.1 wraps every tree of a new model, at seconds per forest, unless ``trees`` is a plain property."""
+
+    @property
+    def trees(self) -> list[mllib.DecisionTreeClassificationModel]:
+        return super().trees
+
+
+class _Forest(mllib.RandomForestClassifier):
+    def _create_model(self, java_model: Any) -> _ForestModel:
+        return _ForestModel(java_model)
+
+
 # Each family's untuned settings, followed by the values that the study searches.
 
 logistic_regression = Family(
@@ -164,7 +177,7 @@ decision_tree = Family(
 # A bootstrap draws single rows, so weighted patterns would give a different forest.
 random_forest = Family(
     "rf",
-    mllib.RandomForestClassifier,
+    _Forest,
     mllib.RandomForestClassificationModel,
     defaults=dict(tree_count=50, max_bins=64, max_depth=5, seed=SEED),
     grid=dict(tree_count=(50, 100, 150), max_bins=(64, 128, 256), max_depth=(2, 5, 10)),

@@ -94,8 +94,8 @@ def raw_scores(scored: DataFrame) -> DataFrame:
     return scored.withColumns(_scalar_scores(scored)).drop(RAW_PREDICTION)
 
 
-def _with_verdict(featurized: DataFrame, classifier: Classifier, output: str) -> DataFrame:
-    """Add one struct with the columns of ``raw_scores``, so that many classifiers can judge a row in one scan."""
+def _with_scores(featurized: DataFrame, classifier: Classifier, output: str) -> DataFrame:
+    """Add one struct with the columns of ``raw_scores``, so that many classifiers can score a row in one scan."""
     scored = classifier.transform(featurized)
     return scored.select(*columns(featurized.columns), F.struct(*named(_scalar_scores(scored))).alias(output))
 
@@ -105,11 +105,11 @@ def score_all(models: Sequence[Model], df: DataFrame, keep: Sequence[str], unsee
     if any((model.spec, model.encoding) != (models[0].spec, models[0].encoding) for model in models):
         raise ValueError("the models must share their spec and encoding")
     rows = featurize(df, models[0].spec, models[0].encoding, unseen)
-    verdicts = []
+    per_model = []
     for place, model in enumerate(models):
-        rows = _with_verdict(rows, model.classifier, f"_verdict_{place}")
-        verdicts.append(F.struct(F.lit(model.name).alias(MODEL), F.col(f"_verdict_{place}.*")))
-    return rows.select(*columns(keep), F.inline(F.array(*verdicts)))
+        rows = _with_scores(rows, model.classifier, f"_scores_{place}")
+        per_model.append(F.struct(F.lit(model.name).alias(MODEL), F.col(f"_scores_{place}.*")))
+    return rows.select(*columns(keep), F.inline(F.array(*per_model)))
 
 
 def _scalar_scores(scored: DataFrame) -> dict[str, Column]:

@@ -44,7 +44,7 @@ class Search:
         family: The family, whose ``candidates()`` are numbered from 0.
         areas: Per candidate, its ROC area on each fold; None where the fold lacks a label.
         fit_rows: Per fold, the number of rows learned from.
-        valid_rows: Per fold, the number of rows judged.
+        valid_rows: Per fold, the number of rows evaluated.
     """
 
     family: Family
@@ -99,12 +99,12 @@ def first_highest(values: Sequence[float | None]) -> int:
 
 
 def grid_search(split: DataSplit, family: Family, parallelism: int = PARALLELISM) -> Search:
-    """Fit every candidate on a split's training rows and judge it on the split's held-out rows."""
+    """Fit every candidate on a split's training rows and evaluate it on the split's held-out rows."""
     return search([split], [family], parallelism)[0]
 
 
 def cross_validate(experiment: Experiment, family: Family, parallelism: int = PARALLELISM) -> Search:
-    """Judge every candidate on each fold of an experiment."""
+    """Evaluate every candidate on each fold of an experiment."""
     return search(experiment.folds, [family], parallelism)[0]
 
 
@@ -156,16 +156,16 @@ def search(splits: Sequence[DataSplit], families: Sequence[Family], parallelism:
     ]
 
 
-def held_out_areas(judged: Sequence[tuple[DataFrame, Sequence[Scorer]]]) -> list[tuple[int, dict[int, float | None]]]:
+def held_out_areas(sets: Sequence[tuple[DataFrame, Sequence[Scorer]]]) -> list[tuple[int, dict[int, float | None]]]:
     """For each set of held-out patterns with its scorers: the number of rows, and the ROC area by each score's place.
 
     A score that is finite for no row has no entry. All sets and scores are measured by one query.
     """
     every_score = union_all(
         apply_scorers(held_out, scorers).withColumn("set", F.lit(number))
-        for number, (held_out, scorers) in enumerate(judged)
+        for number, (held_out, scorers) in enumerate(sets)
     )
-    row_counts, areas = [0] * len(judged), [{} for _ in judged]
+    row_counts, areas = [0] * len(sets), [{} for _ in sets]
     for row in auc_roc(every_score, ["set", PLACE], weight=WEIGHT).collect():
         row_counts[row.set] = max(row_counts[row.set], row.positives + row.negatives)
         areas[row.set][row[PLACE]] = row.roc_auc

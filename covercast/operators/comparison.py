@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from covercast.functions import rates
 from covercast.functions.columns import as_rows, column
 from covercast.functions.numbers import is_finite
-from covercast.operators.confusion import PREDICTION, SCORE, confusion_matrix, is_judged
+from covercast.operators.confusion import PREDICTION, SCORE, confusion_matrix, is_decided
 from covercast.operators.curves import auc_roc, curve_areas
 from covercast.operators.projection import join_groups
 from covercast.spec import TRUE_LABEL
@@ -55,28 +55,28 @@ def comparison_table(results: DataFrame, models: Sequence[str]) -> DataFrame:
 
 def metrics_by_group(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     """Confusion counts, accuracy, precision, recall and exact ROC area per group, all from the same rows."""
-    usable = scored.where(is_judged() & is_finite(F.col(SCORE)))
+    usable = scored.where(is_decided() & is_finite(F.col(SCORE)))
     matrices = confusion_matrix(usable, by).select("*", rates.accuracy(), rates.precision(), rates.recall())
     return join_groups(matrices, auc_roc(usable, by).drop("positives", "negatives"), by)
 
 
 def model_disagreement(scored: DataFrame, case: str) -> DataFrame:
-    """For each two models, how the cases that both judged divide by which of the two was right.
+    """For each two models, how the cases that both scored divide by which of the two was right.
 
     A model is right on a case if all its predictions for it are. Cases are not paired up: each is reduced to which
-    models judged it and which erred, equal outcomes are counted together, and only those counts are spread over the
+    models scored it and which erred, equal outcomes are counted together, and only those counts are spread over the
     pairs of models that the result consists of.
     """
     erred = F.when(F.col(PREDICTION) != F.col(TRUE_LABEL), F.col(MODEL))
     outcomes = (
-        scored.where(is_judged())
+        scored.where(is_decided())
         .groupBy(column(case))
-        .agg(F.sort_array(F.collect_set(MODEL)).alias("judges"), F.sort_array(F.collect_set(erred)).alias("wrong"))
-        .groupBy("judges", "wrong")
+        .agg(F.sort_array(F.collect_set(MODEL)).alias("models"), F.sort_array(F.collect_set(erred)).alias("wrong"))
+        .groupBy("models", "wrong")
         .agg(F.count("*").alias("cases"))
     )
-    firsts = outcomes.select("*", F.posexplode("judges").alias("place", "model_a"))
-    pairs = firsts.withColumn("model_b", F.explode(F.slice("judges", F.col("place") + 2, F.size("judges"))))
+    firsts = outcomes.select("*", F.posexplode("models").alias("place", "model_a"))
+    pairs = firsts.withColumn("model_b", F.explode(F.slice("models", F.col("place") + 2, F.size("models"))))
     a_wrong, b_wrong = F.array_contains("wrong", F.col("model_a")), F.array_contains("wrong", F.col("model_b"))
     cells = {
         "both_right": ~a_wrong & ~b_wrong,
@@ -98,7 +98,7 @@ def worst_errors(scored: DataFrame, case: str, n: int = 10) -> DataFrame:
     false_positive = F.col("error_kind") == "false_positive"
     kind = F.when(F.col(PREDICTION) == 1, "false_positive").otherwise("false_negative")
     errors = (
-        scored.where(is_judged() & (F.col(PREDICTION) != F.col(TRUE_LABEL)))
+        scored.where(is_decided() & (F.col(PREDICTION) != F.col(TRUE_LABEL)))
         .where(is_finite(F.col(SCORE)) & is_finite(F.col(RAW_SCORE)))
         .select(MODEL, kind.alias("error_kind"), column(case), SCORE, RAW_SCORE)
         .distinct()

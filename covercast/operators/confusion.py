@@ -1,4 +1,4 @@
-"""Judging 0/1 predictions against 0/1 labels, with 1 as the positive class.
+"""Checking 0/1 predictions against 0/1 labels, with 1 as the positive class.
 
 Rows whose prediction or label is anything else, such as failed scorings and open cases, are left out. All measures
 come from one aggregate of four counts per group of ``by``.
@@ -24,7 +24,7 @@ def has_label() -> Column:
     return F.col(TRUE_LABEL).isin(0, 1)
 
 
-def is_judged() -> Column:
+def is_decided() -> Column:
     """True for rows that have both a prediction and an outcome."""
     return F.col(PREDICTION).isin(0, 1) & has_label()
 
@@ -36,7 +36,7 @@ def confusion_matrix(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         F.count_if((F.col(PREDICTION) == predicted) & (F.col(TRUE_LABEL) == actual)).alias(name)
         for name, (predicted, actual) in cells.items()
     ]
-    return scored.where(is_judged()).groupBy(*columns(by)).agg(*counts)
+    return scored.where(is_decided()).groupBy(*columns(by)).agg(*counts)
 
 
 def confusion_report(matrix: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Jobs that judge deployed models by the log of what they predicted and what then happened."""
+"""Jobs that evaluate deployed models by the log of what they predicted and what then happened."""
 
 from __future__ import annotations
 
@@ -73,7 +73,7 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def metrics_by_issuer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge every model separately for each issuer, to find where it fails."""
+    """Evaluate every model separately for each issuer, to find where it fails."""
     return comparison.metrics_by_group(read(spark, data_dir, "score_log"), [MODEL, "issuer_id"])
 
 

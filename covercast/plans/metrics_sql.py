@@ -2,7 +2,7 @@
 
 from covercast.plans.tables_sql import each
 
-JUDGED = "SELECT * FROM score_log WHERE prediction IN (0, 1) AND true_label IN (0, 1)"
+DECIDED = "SELECT * FROM score_log WHERE prediction IN (0, 1) AND true_label IN (0, 1)"
 _RANKED = "SELECT * FROM score_log WHERE isfinite(score) AND true_label IN (0, 1)"
 
 CELLS = """
@@ -27,7 +27,7 @@ def _rank_sum_area(rows: str, groups: str) -> str:
     """
 
 
-CONFUSION_MATRIX = f"SELECT model_name, {CELLS} FROM ({JUDGED}) GROUP BY model_name"
+CONFUSION_MATRIX = f"SELECT model_name, {CELLS} FROM ({DECIDED}) GROUP BY model_name"
 
 PRECISION_RECALL = f"""
 SELECT model_name, unnest(['TP', 'FP', 'TN', 'FN', 'Precision', 'Recall']) AS metric,
@@ -92,20 +92,20 @@ SELECT *, {RATES}, row_number() OVER (PARTITION BY model_name ORDER BY tp + tn D
 FROM (SELECT model_name, threshold_pct, {CELLS} FROM called GROUP BY model_name, threshold_pct)
 """
 
-_JUDGED_AND_RANKED = f"{JUDGED} AND isfinite(score)"
+_DECIDED_AND_RANKED = f"{DECIDED} AND isfinite(score)"
 METRICS_BY_ISSUER = f"""
 SELECT counts.*, {SHARE_RIGHT}, {RATES}, roc_auc
-FROM (SELECT model_name, issuer_id, {CELLS} FROM ({_JUDGED_AND_RANKED}) GROUP BY model_name, issuer_id) AS counts
-JOIN ({_rank_sum_area(_JUDGED_AND_RANKED, "model_name, issuer_id")}) AS areas
+FROM (SELECT model_name, issuer_id, {CELLS} FROM ({_DECIDED_AND_RANKED}) GROUP BY model_name, issuer_id) AS counts
+JOIN ({_rank_sum_area(_DECIDED_AND_RANKED, "model_name, issuer_id")}) AS areas
   ON counts.model_name = areas.model_name AND counts.issuer_id IS NOT DISTINCT FROM areas.issuer_id
 """
 
 MODEL_DISAGREEMENT = f"""
-WITH verdicts AS (SELECT case_id, model_name, bool_and(prediction = true_label) AS ok FROM ({JUDGED}) GROUP BY ALL)
+WITH per_model AS (SELECT case_id, model_name, bool_and(prediction = true_label) AS ok FROM ({DECIDED}) GROUP BY ALL)
 SELECT a.model_name AS model_a, b.model_name AS model_b, count(*) AS shared_cases,
        count(*) FILTER (a.ok AND b.ok) AS both_right, count(*) FILTER (a.ok AND NOT b.ok) AS only_a_right,
        count(*) FILTER (b.ok AND NOT a.ok) AS only_b_right, count(*) FILTER (NOT a.ok AND NOT b.ok) AS both_wrong
-FROM verdicts AS a JOIN verdicts AS b ON a.case_id = b.case_id AND a.model_name < b.model_name
+FROM per_model AS a JOIN per_model AS b ON a.case_id = b.case_id AND a.model_name < b.model_name
 GROUP BY ALL
 """
 
@@ -119,7 +119,7 @@ SELECT model_name, error_kind,
 FROM (
     SELECT DISTINCT model_name, if(prediction = 1, 'false_positive', 'false_negative') AS error_kind,
            case_id, score, raw_score
-    FROM ({_JUDGED_AND_RANKED}) WHERE prediction <> true_label AND isfinite(raw_score)
+    FROM ({_DECIDED_AND_RANKED}) WHERE prediction <> true_label AND isfinite(raw_score)
 )
 QUALIFY "position" <= 10
 """

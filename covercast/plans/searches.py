@@ -57,10 +57,10 @@ def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge every boosted-tree candidate on labelled filings of lines that the benefit table does not have yet."""
+    """Evaluate every boosted-tree candidate on labelled filings of lines that the benefit table does not have yet."""
     filed = labelled(filings(spark, data_dir, [ROW_ID, *COVERAGE.features, COVERAGE.target]), COVERAGE)
     new_lines = filed.join(read(spark, data_dir, "benefits").select(ROW_ID), ROW_ID, "left_anti")
-    split = training_split(spark, data_dir).judged_on(fill_constants(new_lines, COVERAGE.feature_fills))
+    split = training_split(spark, data_dir).validated_on(fill_constants(new_lines, COVERAGE.feature_fills))
     found = tuning.grid_search(split, families.gradient_boosted_trees)
     return _single_split_table(spark, found, "train_rows")
 
@@ -74,7 +74,7 @@ def holdout_validate(spark: SparkSession, data_dir: str, output: str | None = No
 
 
 def select_best(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Pick one of the six untuned families by cross-validation, store it, and only then judge it on the test rows."""
+    """Pick one of the six untuned families by cross-validation, store it, and only then try it on the test rows."""
     experiment = training_folds(spark, data_dir)
     searches = tuning.search(experiment.folds, [family.untuned() for family in families.FAMILIES.values()])
     winner = tuning.select_best(searches, experiment.final)

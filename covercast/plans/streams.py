@@ -39,7 +39,10 @@ AS_FILINGS = {"message_count": "filing_count"}
 
 
 def stream_csv_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Load the archived CSV files through a landing folder into the prepared table, and report on each file."""
+    """Load the archived CSV files through a landing folder into the prepared table, and report on each file.
+
+    The archive is landed once per ``output``. To follow a folder that keeps growing, use ``load_landed_files``.
+    """
     output = output or scratch_folder(spark, "csv-load")
     if not versions(spark, f"{output}/landing"):
         with new_version(spark, f"{output}/landing") as draft:

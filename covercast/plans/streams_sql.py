@@ -1,7 +1,7 @@
 """DuckDB statements of the tables that the jobs in ``streams`` hold once they have caught up."""
 
 from covercast.plans.ingestion_sql import RECORDS
-from covercast.plans.metrics_sql import CELLS, JUDGED, RATES, SHARE_RIGHT
+from covercast.plans.metrics_sql import CELLS, DECIDED, RATES, SHARE_RIGHT
 from covercast.plans.preparation_sql import MERGE_FILINGS
 from covercast.plans.tables_sql import FEATURES, FILINGS, FILLED, FILLS, HAS_OUTCOME, KEPT, LABEL, PLACED, each
 
@@ -37,5 +37,5 @@ WITH placed AS ({PLACED}), filings AS (SELECT filed_at, {FILLED} FROM ({FILINGS}
 
 STREAM_CONFUSION = f"""
 SELECT *, {SHARE_RIGHT}, {RATES}
-FROM (SELECT model_name, scored_at::DATE AS scored_on, {CELLS} FROM ({JUDGED}) GROUP BY model_name, scored_on)
+FROM (SELECT model_name, scored_at::DATE AS scored_on, {CELLS} FROM ({DECIDED}) GROUP BY model_name, scored_on)
 """

@@ -63,7 +63,7 @@ def stream_csv(spark: SparkSession, folder: str, schema: StructType, **options)
 
 
 def infer_schema(spark: SparkSession, path: str, **options) -> DataFrame:
-    """Report the name and the type of each column of CSV files, judging by all of their records."""
+    """Report the name and the type of each column of CSV files, going by all of their records."""
     return infer_types(scan_text(spark, path, **options))
 
 

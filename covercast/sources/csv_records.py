@@ -74,8 +74,8 @@ def check_types(archive: DataFrame, schema: StructType) -> DataFrame:
 
     numeric = _numeric_fields(schema)
     records = _split(_filled_records(archive), schema, [field.name for field in numeric])
-    judged = records.withColumns({f"_misfit_{field.name}": _misfits(field) for field in numeric})
-    return judged.groupBy("file_id").agg(as_rows(map(findings, numeric)))
+    checked = records.withColumns({f"_misfit_{field.name}": _misfits(field) for field in numeric})
+    return checked.groupBy("file_id").agg(as_rows(map(findings, numeric)))
 
 
 def validate_records(archive: DataFrame, schema: StructType, root: str) -> tuple[DataFrame, DataFrame]:
@@ -92,11 +92,11 @@ def validate_records(archive: DataFrame, schema: StructType, root: str) -> tuple
         .when(F.size("_fields") > len(schema), "too_many_fields")
         .when(any_of(_misfits(field) for field in _numeric_fields(schema)), "bad_number")
     )
-    judged = _split(archive.where(F.col("record_no") > 0), schema, schema.names).withColumn("reason", reason)
+    checked = _split(archive.where(F.col("record_no") > 0), schema, schema.names).withColumn("reason", reason)
 
     sound = F.col("reason").isNull()
     typed = [F.when(sound, parse(column(field.name), field.dataType)).alias(field.name) for field in schema]
-    routed = judged.select(
+    routed = checked.select(
         "file_id",
         "record_no",
         *typed,

@@ -49,9 +49,9 @@ def stage(df: DataFrame) -> DataFrame:
 
 
 def small_table(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema: str) -> DataFrame:
-    """A DataFrame of a few rows held in Python, such as fitted weights. Arrow spares it any Python worker."""
+    """A few rows held in Python, such as fitted weights, in one partition so that they are stored in order."""
     struct = StructType.fromDDL(schema)
-    return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(struct)), struct)
+    return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(struct)), struct).coalesce(1)
 
 
 def exists(spark: SparkSession, path: str) -> bool:

@@ -120,7 +120,7 @@ def test_the_trial_table_agrees_with_the_winners(spark, small_dir, tmp_path, mon
     assert [row.mean_auc for row in rows] == pytest.approx([means["lr"].max(), means["dt"].max()])
 
 
-def test_ablation_judges_every_variant_on_the_same_rows(spark, odd_dir):
+def test_ablation_held_out_every_variant_on_the_same_rows(spark, odd_dir):
     variants = {row.variant: row for row in explanations.feature_ablation(spark, odd_dir).collect()}
     plain = predictions.logistic_regression(spark, odd_dir)
     assert sorted(row.feature_count for row in variants.values()) == [6] * 7 + [7, 8]
