@@ -1,31 +1,19 @@
-"""What a model has learned: importances, rules, weights, and what each tree or feature contributes."""
+"""What a model has learned: importances, rules, and what each tree or feature contributes."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
-from functools import partial
 
-import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from covercast.functions.columns import column, quoted
-from covercast.functions.rates import hinge_loss, log_loss
+from covercast.functions.rates import log_loss
 from covercast.learning.experiment import TESTS, TRAINS, DataSplit, count_patterns, encode_patterns
-from covercast.learning.families import (
-    Classifier,
-    Family,
-    Settings,
-    decision_tree,
-    fits_at_once,
-    linear_svm,
-    logistic_regression,
-)
+from covercast.learning.families import Family, decision_tree, fits_at_once
 from covercast.learning.model import Model
 from covercast.learning.parallel import in_parallel
 from covercast.learning.scorers import PLACE, Scorer, apply_scorers, formula_scorer
-from covercast.learning.training_set import SLOTS, WEIGHT, TrainingSet
+from covercast.learning.training_set import WEIGHT, TrainingSet
 from covercast.learning.trees import parts_scorer, tree_nodes
 from covercast.learning.tuning import held_out_areas
 from covercast.operators.confusion import SCORE
@@ -33,13 +21,7 @@ from covercast.operators.curves import auc_roc
 from covercast.operators.encoding import fit_encodings
 from covercast.operators.splitting import is_test, is_train
 from covercast.sources.storage import materialize, small_table
-from covercast.spec import LABEL, TRUE_LABEL, TableSpec
-
-# The solvers stop when the objective no longer falls, long before this many iterations.
-NO_ITERATION_LIMIT = 100_000
-# Each linear family's loss, and the relative progress at which it has converged. The solver only crawls along the
-# kinks of the hinge, where the last digits would cost thousands of passes.
-LOSSES = {logistic_regression.name: (log_loss, 1e-12), linear_svm.name: (hinge_loss, 1e-4)}
+from covercast.spec import TRUE_LABEL, TableSpec
 
 
 def feature_importance(spark: SparkSession, model: Model) -> DataFrame:
@@ -79,47 +61,6 @@ def tree_rules(spark: SparkSession, model: Model) -> DataFrame:
     return small_table(spark, rules, schema)
 
 
-def converged_weights(split: DataSplit, family: Family) -> DataFrame:
-    """Fit a linear family to convergence under each penalty of its grid, and report what it found.
-
-    One row per fit: its settings, ``objective``, ``intercept`` and ``w_<feature>``. The objective is the mean loss
-    plus the elastic-net penalty on the standardised weights, measured for all fits in one pass.
-    """
-    patterns, (loss, tolerance) = split.training.patterns, LOSSES[family.name]
-    grid = {name: values for name, values in family.grid.items() if name in ("penalty", "l1_share")}
-    penalties = replace(family, grid=grid).candidates()
-    runs = [{**penalty, "max_iterations": NO_ITERATION_LIMIT, "stop_tolerance": tolerance} for penalty in penalties]
-    at_once = fits_at_once(split.training, [family])
-    classifiers = in_parallel(patterns.sparkSession, partial(family.fit, split.training), runs, at_once)
-
-    def mean(value: Column) -> Column:
-        return F.sum(column(WEIGHT) * value) / F.sum(WEIGHT)
-
-    def mean_loss(classifier: Classifier) -> Column:
-        terms = (f"{weight!r}D * {slot}" for weight, slot in zip(classifier.coefficients.toArray().tolist(), slots))
-        return mean(loss(F.expr(" + ".join(terms)) + classifier.intercept, column(LABEL)))
-
-    slots = [f"{SLOTS}[{place}]" for place in range(len(split.encoding.features))]
-    moments = [F.array(*[mean(F.expr(f"pow({slot}, {power})")) for slot in slots]) for power in (1, 2)]
-    losses, means, squares = map(np.array, patterns.agg(F.array(*map(mean_loss, classifiers)), *moments).first())
-    # Training features lie between 0 and 1, where the mean of squares loses no digits that matter.
-    row_count = split.training.row_count
-    spreads = np.sqrt(np.maximum(squares - means**2, 0) * row_count / max(row_count - 1, 1))
-
-    def report(settings: Settings, classifier: Classifier, fit_loss: float) -> dict[str, float]:
-        weights, l1_share = classifier.coefficients.toArray(), settings.get("l1_share", 0.0)
-        sizes = np.abs(weights * spreads)
-        return {
-            **settings,
-            "objective": fit_loss + settings["penalty"] * np.sum(l1_share * sizes + (1 - l1_share) * sizes**2 / 2),
-            "intercept": classifier.intercept,
-            **{f"w_{feature}": weight for feature, weight in zip(split.encoding.features, weights)},
-        }
-
-    rows = list(map(report, penalties, classifiers, losses))
-    return small_table(patterns.sparkSession, rows, ", ".join(f"{quoted(name)} double" for name in rows[0]))
-
-
 def boosting_progress(model: Model, split: DataSplit) -> DataFrame:
     """The log loss on training and held-out rows, and the held-out ROC area, after each tree of a boosted model."""
     parts = [(trees, model.settings["max_depth"]) for trees in range(1, model.settings["tree_count"] + 1)]

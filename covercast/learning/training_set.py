@@ -65,6 +65,11 @@ class TrainingSet:
         """The number of rows that the patterns stand for."""
         return self._measures.rows or 0
 
+    def require_rows(self) -> None:
+        """Fail clearly if there is nothing to train on."""
+        if not self.row_count:
+            raise ValueError("there are no training rows to learn from")
+
     def room_for_copies(self, weighted: bool) -> int:
         """How many copies of a layout the cluster can cache, and at least one. Every running fit caches its own."""
         rows = self._measures.patterns if weighted else self.row_count
@@ -75,7 +80,7 @@ class TrainingSet:
         """``features, label, row_weight``, for learners that take weights."""
 
         def build() -> DataFrame:
-            self._require_rows()
+            self.require_rows()
             heaviest = math.ceil(HEAVIEST_TO_MEAN_WEIGHT * self.row_count / self._measures.patterns)
             pieces = self._pieces(heaviest, self._tasks(self._measures.patterns, FEWEST_ROWS_PER_TASK))
             return materialize(pieces.select(*self._mllib_columns(), WEIGHT))
@@ -87,7 +92,7 @@ class TrainingSet:
         """``features, label`` once per original row, for learners that ignore weights or resample rows."""
 
         def build() -> DataFrame:
-            self._require_rows()
+            self.require_rows()
             fewest = FEWEST_ROWS_PER_TASK if self._many_fits else FEWEST_COSTLY_ROWS_PER_TASK
             pieces = self._pieces(LONGEST_RUN_OF_COPIES, self._tasks(self.row_count, fewest))
             stored = materialize(pieces.select(*self._mllib_columns(), WEIGHT))
@@ -131,10 +136,6 @@ class TrainingSet:
                 self._built[name] = build()
             return self._built[name]
 
-    def _require_rows(self) -> None:
-        if not self.row_count:
-            raise ValueError("there are no training rows to learn from")
-
     def _tasks(self, rows: int, fewest_each: int) -> int:
         return max(min(math.ceil(rows / fewest_each), self._cores), math.ceil(rows / MOST_ROWS_PER_TASK))
 

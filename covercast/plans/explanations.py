@@ -9,6 +9,7 @@ from covercast.learning import explain, families
 from covercast.learning.experiment import train_and_test
 from covercast.learning.model import train, train_each
 from covercast.learning.tuning import tune
+from covercast.learning.weights import converged_weights
 from covercast.operators.comparison import MODEL
 from covercast.operators.projection import union_all
 from covercast.plans.predictions import training_split
@@ -38,12 +39,12 @@ def decision_tree_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def logistic_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit logistic regression to convergence under each penalty of its search, and report the weights."""
-    return explain.converged_weights(training_split(spark, data_dir), families.logistic_regression)
+    return converged_weights(training_split(spark, data_dir), families.logistic_regression)
 
 
 def svm_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the support vector machine to convergence under both penalties of its search, and report the weights."""
-    return explain.converged_weights(training_split(spark, data_dir), families.linear_svm)
+    return converged_weights(training_split(spark, data_dir), families.linear_svm)
 
 
 def boosting_rounds(spark: SparkSession, data_dir: str) -> DataFrame:

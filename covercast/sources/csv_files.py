@@ -9,8 +9,9 @@ from pyspark.sql.types import DataType, StringType, StructField, StructType
 from covercast.functions.columns import as_rows, column
 from covercast.functions.numbers import parse, type_name, type_width
 
-# RFC 4180: a quote inside a quoted field is doubled, and such a field may run over several lines.
-STANDARD_QUOTING = {"quote": '"', "escape": '"', "multiLine": "true"}
+# RFC 4180: a quote inside a quoted field is doubled, and such a field may run over several lines. Left at its
+# default, the escape's own escape would be NUL, and NUL characters would vanish from quoted fields.
+STANDARD_QUOTING = {"quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"', "multiLine": "true"}
 SOURCE_FILE = "source_file"
 
 

@@ -18,7 +18,7 @@ NOT_FINITE = [math.nan, math.inf, -math.inf]
 ODD_TEXT = [
     *("", " ", "  ", "\t", "\u00a0", "caf\u00e9", "cafe\u0301", "\uff5e", "\U0001f9b7", "null", "#note", "${x}"),
     *('say "no"', '"', '""', "a,b", "two\nlines", "\n", "a\n\nb", "back\\slash", "ends\\", '\\"', "it's", HEADER),
-    *("12", "-3.50", "1e3", "12\n", " 7", "1234567890123456", "long, " * 3000),
+    *("12", "-3.50", "1e3", "12\n", " 7", "1234567890123456", "long, " * 3000, 'nul,\0"'),
 ]
 OUTCOMES = [
     *["Covered"] * 12,

@@ -253,6 +253,31 @@ def test_svm_weights_are_within_a_percent_of_a_proven_lower_bound(spark, sample_
         assert objective <= 1.01 * (multipliers.mean() - direction @ direction / (2 * penalty))
 
 
+def test_svm_weights_reach_the_minimum_when_a_third_of_the_rows_are_alike(spark, small_dir, tmp_path):
+    rows = pq.read_table(f"{small_dir}/benefits.parquet").to_pylist()
+    common = next(row for row in rows if (row["is_covered"], row["is_ehb"]) == ("Not Covered", "Yes"))
+    data_dir = made_up.write_tables(tmp_path, benefits=rows + [{**common, "row_id": -n} for n in range(1000)])
+    table = np.array([row[2:] for row in sql_rows(data_dir, ENCODE_FEATURES) if row[1] == "train"])
+    signed = np.c_[np.ones(len(table)), table[:, 1:]] * (2 * table[:, :1] - 1)
+
+    for penalty, objective, *found in explanations.svm_weights(spark, data_dir).collect():
+        ridge = penalty * np.append(0, table[:, 1:].var(axis=0, ddof=1))
+        # An independent solution, by iteratively reweighted least squares.
+        solution = np.zeros(len(found))
+        for _ in range(1000):
+            distance = np.maximum(abs(1 - signed @ solution), 1e-6)
+            weighted = signed.T / (2 * distance * len(table))
+            solution = np.linalg.solve(weighted @ signed + np.diag(ridge), weighted @ (1 + distance))
+        reached, least = (np.maximum(1 - signed @ w, 0).mean() + ridge @ np.square(w) / 2 for w in (found, solution))
+        assert objective == pytest.approx(reached) and reached <= 1.001 * least
+
+
+def test_svm_weights_end_at_no_loss_when_one_label_is_absent(spark, tmp_path):
+    covered = [{"row_id": n, "business_year": n % 3, "is_covered": "Covered"} for n in range(20)]
+    fits = explanations.svm_weights(spark, made_up.write_tables(tmp_path, benefits=covered)).collect()
+    assert [fit.objective for fit in fits] == pytest.approx([0, 0], abs=1e-9)
+
+
 @pytest.fixture(scope="module")
 def decided_by_year(tmp_path_factory):
     """Made-up benefits in which the year alone decides coverage and ``quant_limit_on_svc`` is constant."""
