@@ -14,6 +14,11 @@ def test_cleaning_reads_only_its_columns_and_filters_in_the_scan(spark, small_di
     assert re.search(r"PushedFilters: \[IsNotNull\(is_covered\), Not\(In\(is_covered", plan)
 
 
+def test_a_sketch_reads_one_column_and_merges_in_two_steps(spark, small_dir):
+    plan = plan_of(profiles.frequent_exclusions(spark, small_dir))
+    assert "ReadSchema: struct<exclusions:string>" in plan and plan.count("Exchange") == 2
+
+
 def test_applying_an_encoding_needs_no_shuffle_join_or_udf(spark, small_dir):
     assert not re.search("Exchange|Join|UDF|Python|from_json", plan_of(features.encode_features(spark, small_dir)))
 
