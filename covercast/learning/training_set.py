@@ -2,7 +2,7 @@
 
 Categorical features repeat, so a table has far fewer distinct combinations of features and label than rows.
 Learners that take weights iterate over those patterns only. The layout follows from the patterns themselves and
-not from how the source was stored, so the same rows give the same model.
+not from how the source was stored, so on a given number of cores the same rows give the same model.
 """
 
 from __future__ import annotations

@@ -66,6 +66,13 @@ def test_binned_areas_are_close_to_the_exact_ones(spark, request, folder):
     assert_close_areas(metrics.auc_binned(spark, data_dir), exact)
 
 
+def test_binned_areas_of_more_models_than_a_broadcast_holds(spark):
+    model = "if(id % 3 = 0, 'big', string(id % 5000)) AS model_name"
+    cases = spark.range(0, 30_000, numPartitions=4)
+    scored = cases.selectExpr(model, "rand(1) AS score", "int(rand(9) < 0.6) AS true_label")
+    assert_close_areas(*(curves.curve_areas(scored, ["model_name"], bins=bins) for bins in (1000, 0)))
+
+
 def test_binned_areas_on_hostile_scores(spark):
     shapes = {
         "rare positives on top": ("id", "id > 39900 AND noise < 0.5"),
