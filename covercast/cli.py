@@ -24,6 +24,7 @@ from covercast.plans import (
     study,
 )
 from covercast.session import command_line_session
+from covercast.sources.csv_parts import evenly_sized
 from covercast.sources.versions import read_table, versions, write_table
 
 JOB_MODULES = (study, ingestion, preparation, profiles, features, predictions, searches, explanations, metrics, streams)
@@ -72,7 +73,7 @@ def _study(options: argparse.Namespace) -> None:
     """Run the whole study on CSV files, and print its reports."""
     spark = command_line_session()
     families = [FAMILIES[name].untuned() if options.quick else FAMILIES[name] for name in options.families]
-    study.run_study(spark, options.input, options.output, families, options.parallelism)
+    study.run_study(spark, evenly_sized(spark, options.input), options.output, families, options.parallelism)
     for name in study.REPORTS:
         if versions(spark, f"{options.output}/{name}"):
             print(name)
@@ -81,7 +82,8 @@ def _study(options: argparse.Namespace) -> None:
 
 def _prepare(options: argparse.Namespace) -> None:
     """Clean and label CSV files, replacing the table 'prepared'."""
-    _show(ingestion.prepare_files(command_line_session(), options.input, options.output), options)
+    spark = command_line_session()
+    _show(ingestion.prepare_files(spark, evenly_sized(spark, options.input), options.output), options)
 
 
 def _load(options: argparse.Namespace) -> None:

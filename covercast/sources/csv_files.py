@@ -41,8 +41,8 @@ def scan_csv(
     Fields map to ``schema`` by position: missing and empty ones are null, extra ones are ignored, and white space
     is kept. Without a schema the types are inferred, which costs one more pass. ``options`` go to Spark's reader.
 
-    A file that may hold quoted line breaks is read by one task. Deliver large inputs as many files, or pass
-    ``multiLine=False`` where no field holds a line break.
+    A file that may hold quoted line breaks is read by one task. Cut huge ones with ``csv_parts.evenly_sized``
+    first, or pass ``multiLine=False`` where no field holds a line break.
     """
     text = scan_text(spark, path, header, sep, schema, **options)
     return apply_types(text, schema or to_schema(infer_types(text)))

@@ -1,7 +1,9 @@
 """CSV reading and validation, and versioned storage. All records, broken ones included, are made up."""
 
+import csv
 import logging
 import math
+import random
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -12,6 +14,7 @@ from pyspark.sql.types import StructType
 from covercast.plans import ingestion, ingestion_sql
 from covercast.plans.tables import LINE, read
 from covercast.sources import csv_files, csv_records
+from covercast.sources.csv_parts import evenly_sized
 from covercast.sources.storage import shared_folder
 from covercast.sources.versions import new_version, read_appended, read_table, versions, write_once, write_table
 from tests import made_up
@@ -55,6 +58,22 @@ def test_long_files_are_restored_in_parts_that_read_the_same(spark, odd_dir, tmp
     assert_matches_sql(csv_files.scan_csv(spark, str(folder), schema=LINE), odd_dir, ingestion_sql.SCAN_CSV)
 
 
+def test_huge_files_are_cut_between_records_and_never_inside_one(spark, tmp_path):
+    draw = random.Random(5)
+    texts = [*(text for text in made_up.ODD_TEXT if 0 < len(text) < 200), 'many "quoted"\nlines\n' * 400]
+    records = [(str(number), draw.choice(texts), draw.choice(texts)) for number in range(200)]
+    for name, rows in {"first.csv": records[:150], "second.csv": records[150:]}.items():
+        with open(tmp_path / name, "w", newline="", encoding="utf-8") as file:
+            csv.writer(file, lineterminator="\n").writerows([("id", "a", "b"), *rows])
+    assert evenly_sized(spark, str(tmp_path)) == str(tmp_path)
+
+    small_blocks = spark.newSession()
+    small_blocks.conf.set("spark.sql.files.maxPartitionBytes", "3000")
+    parts = csv_files.scan_text(spark, evenly_sized(small_blocks, str(tmp_path), largest_file_bytes=3000))
+    assert len(parts.inputFiles()) > 8 and parts.columns == ["id", "a", "b"]
+    assert_same_rows(parts.collect(), records)
+
+
 def test_each_fault_gets_its_first_reason_and_the_rest_is_stored(spark, tmp_path):
     rest = "," * 14
     reasons = {
