@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from covercast.functions.columns import column, columns
 from covercast.functions.numbers import is_finite
 from covercast.operators.confusion import SCORE, has_label
-from covercast.operators.lookup import lookup
-from covercast.operators.ordering import SLICE, ordered_slices, running_totals
+from covercast.operators.lookup import lookup, measured_bytes
+from covercast.operators.ordering import SLICE, running_totals, slice_totals
 from covercast.operators.sketches import quantile_arrays
 from covercast.sources.storage import materialize
 from covercast.spec import TRUE_LABEL
@@ -28,10 +28,15 @@ def auc_roc(scored: DataFrame, by: Sequence[str] = (), score: str = SCORE, weigh
     count can be merged from slice to slice, so the curve itself is never built. ``weight`` names a column that tells
     how many rows each row stands for.
     """
-    descending = F.desc(SCORE)
-    slices = ordered_slices(_score_points(scored, by, score, weight), by, [descending])
-    tied = slices.withColumn("pairs_won", F.col("positives").cast("double") * F.col("negatives") / 2)
-    groups = _merge_pairs(_merge_pairs(tied, [*by, SLICE], descending), by, F.asc(SLICE))
+    positives, negatives = F.col("positives"), F.col("negatives")
+    sums = [F.sum(name).alias(name) for name in ("positives", "negatives", "pairs_won")]
+    points = slice_totals(_score_points(scored, by, score, weight), by, [F.desc(SCORE)], {"tp": positives})
+    slices = points.withColumn("pairs_won", negatives * (F.col("tp") - positives / 2)).groupBy(*columns(by), SLICE)
+
+    # A slice's negatives also lose to all positives of the slices before it.
+    ahead = (F.sum(positives).over(Window.partitionBy(*columns(by)).orderBy(SLICE)) - positives).cast("double")
+    merged = slices.agg(*sums).withColumn("pairs_won", F.col("pairs_won") + ahead * negatives)
+    groups = merged.groupBy(*columns(by)).agg(*sums)
     area = F.try_divide("pairs_won", F.col("positives").cast("double") * F.col("negatives"))
     return groups.select(*columns(by), "positives", "negatives", area.alias("roc_auc"))
 
@@ -65,7 +70,10 @@ def curve_areas(scored: DataFrame, by: Sequence[str] = (), score: str = SCORE, b
 
 def score_curves(scored: DataFrame, by: Sequence[str] = (), score: str = SCORE) -> DataFrame:
     """Per group and distinct ``score``, the result of calling all rows at or above it positive."""
-    return _exact_curve(scored, by, score).select(
+    curve = _exact_curve(scored, by, score)
+    sums = curve.groupBy(*columns(by)).agg(F.sum("positives").alias("tp_total"), F.sum("negatives").alias("fp_total"))
+    totals = materialize(sums.select(_group_key(by).alias("_group"), "tp_total", "fp_total"))
+    return lookup(curve.withColumn("_group", _group_key(by)), totals, "_group", measured_bytes(totals)).select(
         *columns(by),
         SCORE,
         "tp",
@@ -91,15 +99,8 @@ def _count_labels(rows: DataFrame, by: Sequence[str], score: str, weight: str |
     )
 
 
-def _merge_pairs(runs: DataFrame, by: Sequence[str], order: Column) -> DataFrame:
-    """Merge consecutive runs of scores: each run's negatives also lose to all positives of the runs before it."""
-    earlier = Window.partitionBy(*columns(by)).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    ahead = F.coalesce(F.sum("positives").over(earlier), F.lit(0)).cast("double")
-    return (
-        runs.withColumn("pairs_won", F.col("pairs_won") + ahead * F.col("negatives"))
-        .groupBy(*columns(by))
-        .agg(*[F.sum(name).alias(name) for name in ("positives", "negatives", "pairs_won")])
-    )
+def _group_key(by: Sequence[str]) -> Column:
+    return F.to_json(F.struct(*columns(by), F.lit(0)))
 
 
 def _exact_curve(scored: DataFrame, by: Sequence[str], score: str) -> DataFrame:
@@ -113,7 +114,7 @@ def _binned_curve(scored: DataFrame, by: Sequence[str], score: str, bins: int) -
     steps = max(bins // 2, 1)
     per_label = quantile_arrays(rows, SCORE, [step / steps for step in range(1, steps + 1)], [*by, TRUE_LABEL])
 
-    group = F.to_json(F.struct(*columns(by), F.lit(0)))
+    group = _group_key(by)
     merged = F.sort_array(F.flatten(F.collect_list("quantiles")))
     cuts = materialize(per_label.groupBy(group.alias("_group")).agg(merged.alias("_cuts")))
     with_cuts = lookup(rows.withColumn("_group", group), cuts, "_group", table_bytes=cuts.count() * 16 * steps)

@@ -12,6 +12,11 @@ BROADCAST_BYTES = 32 * 1024 * 1024
 HOT_KEY_ONE_IN = 2000
 
 
+def measured_bytes(table: DataFrame) -> int:
+    """The size of a table's rows as JSON, which is of the order of their size in memory."""
+    return table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+
+
 def lookup(rows: DataFrame, table: DataFrame, key: str, table_bytes: int) -> DataFrame:
     """Add the table's other columns to each row, null where the row's key is not in it.
 

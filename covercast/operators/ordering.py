@@ -6,14 +6,16 @@ equal size, each slice is summed on its own, and only the slices' totals are com
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from covercast.functions.columns import columns
 from covercast.operators.projection import join_groups
-from covercast.sources.storage import materialize
+from covercast.sources.storage import materialize, stage
 
 SLICE = "_slice"
 
@@ -42,34 +44,56 @@ def row_numbers(df: DataFrame, by: Sequence[str], order: Sequence[Column], outpu
     return numbered.drop(SLICE, "_offset")
 
 
+def slice_totals(df: DataFrame, by: Sequence[str], order: Sequence[Column], amounts: Mapping[str, Column]) -> DataFrame:
+    """The ``ordered_slices``, with each named amount's sum over its group and slice up to and including the row.
+
+    A window would shuffle the slices again, so the sums are taken where the sorted rows already lie.
+    """
+    keys, names = list(by), list(amounts)
+
+    def changes(values: pa.Array) -> np.ndarray:
+        if pa.types.is_struct(values.type):
+            return np.any([changes(field) for field in (values.is_null(), *values.flatten())], axis=0)
+        return np.diff(values.dictionary_encode(null_encoding="encode").indices.to_numpy()) != 0
+
+    def accumulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The last row, whose amounts are sums by then, leads the next batch and so carries them over.
+        last = []
+        for batch in filter(len, batches):
+            rows = pa.concat_batches([*last, batch])
+            opens_group = np.zeros(len(rows), bool)
+            for key in keys:
+                opens_group[1:] |= changes(rows[key])
+            first = np.maximum.accumulate(np.arange(len(rows)) * opens_group)
+            for name in names:
+                values, place = rows[name].to_numpy(), rows.schema.get_field_index(name)
+                sums = values.cumsum()
+                rows = rows.set_column(place, rows.field(place), pa.array(sums - (sums - values)[first], rows[name].type))
+            yield rows.slice(len(last))
+            last = [rows.slice(len(rows) - 1)]
+
+    widened = {name: F.coalesce(amount, F.lit(0).cast("long")) for name, amount in amounts.items()}
+    in_order = ordered_slices(df, by, order).sortWithinPartitions(*columns(by), *order).withColumns(widened)
+    return in_order.mapInArrow(accumulate, in_order.schema)
+
+
 def running_totals(
     df: DataFrame, by: Sequence[str], order: Sequence[Column], amounts: Mapping[str, Column]
 ) -> DataFrame:
-    """For each named amount, add its sum up to and including the row, and its group's sum as ``<name>_total``.
+    """For each named amount, add its sum over the group up to and including the row. The rows are shuffled once.
 
     ``order`` must not tie within a group.
     """
-    sliced = materialize(ordered_slices(df, by, order))
+    sliced = stage(slice_totals(df, by, order, amounts))
     cell = [*by, SLICE]
-
-    group = Window.partitionBy(*columns(by)).orderBy(SLICE)
-    earlier_slices = group.rowsBetween(Window.unboundedPreceding, -1)
-    all_slices = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    earlier_slices = Window.partitionBy(*columns(by)).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     slice_sums = sliced.groupBy(*columns(cell)).agg(*[F.sum(amount).alias(name) for name, amount in amounts.items()])
     carried = slice_sums.select(
         *columns(cell),
-        F.count("*").over(all_slices).alias("_slices"),
+        F.count("*").over(earlier_slices).alias("_earlier"),
         F.struct(*[F.sum(name).over(earlier_slices).alias(name) for name in amounts]).alias("_before"),
-        F.struct(*[F.sum(name).over(all_slices).alias(name) for name in amounts]).alias("_total"),
     )
-    # Only the first and the last group of a slice can reach beyond it, so this is at most two rows per partition.
-    carried = F.broadcast(carried.where(F.col("_slices") > 1).drop("_slices"))
-
-    within = Window.partitionBy(*columns(cell)).orderBy(*order)
-    so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = within.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    totals = {}
-    for name, amount in amounts.items():
-        totals[name] = F.sum(amount).over(so_far) + F.coalesce(F.col("_before")[name], F.lit(0))
-        totals[f"{name}_total"] = F.coalesce(F.col("_total")[name], F.sum(amount).over(whole))
-    return join_groups(sliced, carried, cell, "left").withColumns(totals).drop(SLICE, "_before", "_total")
+    # Only a slice's first group can have begun before it, so this is at most one row per partition.
+    carried = F.broadcast(carried.where(F.col("_earlier") > 0).drop("_earlier"))
+    totals = {name: F.col(name) + F.coalesce(F.col("_before")[name], F.lit(0)) for name in amounts}
+    return join_groups(sliced, carried, cell, "left").withColumns(totals).drop(SLICE, "_before")

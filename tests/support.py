@@ -21,12 +21,18 @@ def table(spark: SparkSession, schema: str, rows) -> DataFrame:
     return small_table(spark, (dict(zip(names, row)) for row in rows), schema)
 
 
-@contextmanager
 def spread_over_tasks(spark: SparkSession):
     """Keep even small shuffles in eight partitions, so that groups span tasks as they do on a cluster."""
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    before = {name: spark.conf.get(name) for name in settings}
-    for name, value in settings.items():
+    return settings(
+        spark, {"spark.sql.shuffle.partitions": "8", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    )
+
+
+@contextmanager
+def settings(spark: SparkSession, changed: dict[str, str]):
+    """Change some of the session's settings for a block."""
+    before = {name: spark.conf.get(name) for name in changed}
+    for name, value in changed.items():
         spark.conf.set(name, value)
     try:
         yield

@@ -18,7 +18,7 @@ from covercast.plans import features, features_sql, preparation, preparation_sql
 from covercast.plans.tables import COVERAGE, placed_rows
 from covercast.sources.storage import materialize
 from tests import made_up
-from tests.support import assert_matches_sql, assert_same_rows, table
+from tests.support import assert_matches_sql, assert_same_rows, settings, table
 
 
 def test_only_the_exact_outcome_is_positive_and_only_short_blanks_are_missing(spark):
@@ -79,11 +79,9 @@ def test_running_totals_carry_across_tasks(spark, many_partitions):
     draw = random.Random(1)
     rows = [(draw.choice([None, "big", "big", str(draw.randrange(40))]), n, draw.randrange(9)) for n in range(900)]
     df = table(spark, "g string, n int, x int", rows)
-    expected = [
-        (g, n, x, sum(y for h, m, y in rows if h == g and m >= n), sum(y for h, _, y in rows if h == g))
-        for g, n, x in rows
-    ]
-    assert_same_rows(running_totals(df, ["g"], [F.desc("n")], {"so_far": F.col("x")}).collect(), expected)
+    expected = [(g, n, x, sum(y for h, m, y in rows if h == g and m >= n)) for g, n, x in rows]
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        assert_same_rows(running_totals(df, ["g"], [F.desc("n")], {"so_far": F.col("x")}).collect(), expected)
 
 
 def test_null_and_unknown_text_share_the_spare_code(spark):
