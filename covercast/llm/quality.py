@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from covercast.llm.texts import BLANKS, DOC_ID, text_or_empty, words_of
+from covercast.llm.texts import BLANKS, DOC_ID, let, text_or_empty, words_of
 
 SAMPLE_ROWS = 2000
 WINDOW_WORDS = 3
@@ -55,7 +55,7 @@ def n_symbols(text: Column, words: Column) -> Column:
 
 def n_dup_lines(text: Column, words: Column) -> Column:
     """The number of lines that hold a word and equal an earlier line."""
-    return _let(_worded_lines(text), lambda lines: F.size(lines) - F.size(F.array_distinct(lines))).cast("long")
+    return let(_worded_lines(text), lambda lines: F.size(lines) - F.size(F.array_distinct(lines))).cast("long")
 
 
 def n_repeat_words(text: Column, words: Column) -> Column:
@@ -86,7 +86,7 @@ def repeated_line_share(text: Column, words: Column) -> Column:
     def size(lines: Column) -> Column:
         return F.octet_length(F.concat_ws("", lines))
 
-    return _let(_worded_lines(text), lambda lines: 1 - F.try_divide(size(F.array_distinct(lines)), size(lines)))
+    return let(_worded_lines(text), lambda lines: 1 - F.try_divide(size(F.array_distinct(lines)), size(lines)))
 
 
 def n_digits(text: Column, words: Column) -> Column:
@@ -137,7 +137,7 @@ def profile_rules(
         return F.array(*[F.struct(clock().alias("start"), v.alias("rejected"), clock().alias("end")) for v in verdicts])
 
     sample = docs.sample(min(1.0, sample_rows / max(docs.count(), 1)), seed)
-    timed = sample.select(F.posexplode(_let(words_of(text), trials)).alias("rule", "trial")).select("rule", "trial.*")
+    timed = sample.select(F.posexplode(let(words_of(text), trials)).alias("rule", "trial")).select("rule", "trial.*")
     means = timed.groupBy("rule").agg(F.avg(F.col("end") - F.col("start")), F.avg("rejected"))
     measured = {place: (max(cost, 1.0), rejected) for place, cost, rejected in means.collect()}
     profiles = [RuleProfile(rule, *measured.get(place, (1.0, 0.0))) for place, rule in enumerate(rules)]
@@ -161,7 +161,7 @@ def judge_quality(
             known = {measure: values[measure.__name__] for measure in measures}
             return values.withField("rejected_by", _cascade(order, text, words, known))
 
-        return _let(F.struct(*[measure(text, words).alias(measure.__name__) for measure in measures]), with_verdict)
+        return let(F.struct(*[measure(text, words).alias(measure.__name__) for measure in measures]), with_verdict)
 
     return docs.select(DOC_ID, F.inline(F.transform(F.array(words_of(text)), judged)))
 
@@ -170,7 +170,7 @@ def keep_good_documents(docs: DataFrame, rules: Sequence[Rule] = RULES, sample_r
     """The rows that ``judge_quality`` does not reject, with all their columns. No text is shuffled."""
     order = [profile.rule for profile in profile_rules(docs, rules, sample_rows)]
     text = text_or_empty()
-    return docs.where(_let(words_of(text), lambda words: _cascade(order, text, words, {})).isNull())
+    return docs.where(let(words_of(text), lambda words: _cascade(order, text, words, {})).isNull())
 
 
 def _cascade(rules: Sequence[Rule], text: Column, words: Column, known: dict[Callable, Column]) -> Column:
@@ -185,11 +185,6 @@ def _rejects(rule: Rule, value: Column, words: Column) -> Column:
     return F.coalesce(rule.rejects(value, F.size(words).cast("long")), F.lit(False))
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with the value computed once. Spark would repeat it at every use inside an array function."""
-    return F.transform(F.array(value), body)[0]
-
-
 def _repeated(items: Column, key: Callable[[Column], Column]) -> Column:
     """The items whose key another item shares. Sorting the items must bring equal keys together."""
 
@@ -199,7 +194,7 @@ def _repeated(items: Column, key: Callable[[Column], Column]) -> Column:
             lambda item, at: (key(item) == key(F.get(ordered, at - 1))) | (key(item) == key(F.get(ordered, at + 1))),
         )
 
-    return _let(F.sort_array(items), beside_an_equal)
+    return let(F.sort_array(items), beside_an_equal)
 
 
 def _worded_lines(text: Column) -> Column:

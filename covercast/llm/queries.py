@@ -2,18 +2,34 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from covercast.functions.columns import any_of
-from covercast.llm import bpe, quality
+from covercast.llm import bpe, license_rules, neighbours, quality
+from covercast.llm.gray_index import FINGERPRINT
+from covercast.llm.language_id import identify_languages, train_language_model
+from covercast.llm.licenses import scan_licenses
+from covercast.llm.line_dedup import dedup_lines
+from covercast.llm.mixing import plan_mix
 from covercast.llm.pretokens import tokenizer_file
-from covercast.llm.texts import DOC_ID
+from covercast.llm.pseudonyms import pseudonymize
+from covercast.llm.simhash import near_duplicate_groups
+from covercast.llm.texts import DOC_ID, text_or_empty
 from covercast.llm.token_counts import count_tokens
 
 COUNTING_TOKENIZER = "piece_bpe_32k.model"
 ENCODING_TOKENIZER = "word_bpe_49k.json"
 CONTEXT_TOKENS = 4096
+NEIGHBOURS = 20
+QUERY_ONE_IN = 20
+# Spark hides the value of any setting with "secret" in its name from its logs.
+KEY_SETTING = "spark.covercast.pseudonyms.secret"
+TRIAL_KEY = "a public key, for trials only"
+
+log = logging.getLogger(__name__)
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,6 +37,41 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 
 
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document names the MIT, Apache or General Public License, and all licenses that the rules find."""
+    numbers = [license_rules.RULES.index(rule) for rule in license_rules.BASE_PHRASES]
+    scanned = scan_licenses(documents(spark, data_dir))
+    return scanned.withColumn("base", F.filter("detections", lambda found: found["rule"].isin(numbers))).select(
+        DOC_ID,
+        "n_words",
+        F.size("base").cast("long").alias("n_base"),
+        F.array_min("base.first_word").alias("first_word"),
+        F.array_max("base.first_word").alias("last_word"),
+        F.concat_ws(",", F.sort_array(F.array_distinct("base.label"))).alias("base_labels"),
+        F.concat_ws(",", F.sort_array(F.array_union("base.label", "labels"))).alias("labels"),
+        "score",
+    )
+
+
+def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint in hexadecimal, and the least id among its near duplicates."""
+    groups = near_duplicate_groups(documents(spark, data_dir))
+    return groups.withColumn(FINGERPRINT, F.lpad(F.lower(F.hex(FINGERPRINT)), 16, "0"))
+
+
+def pii_pseudonyms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text with pseudonyms for personal data and secrets, their number and their kinds."""
+    key = spark.conf.get(KEY_SETTING, TRIAL_KEY)
+    if key == TRIAL_KEY:
+        log.warning("%s is not set, so anyone can undo these pseudonyms", KEY_SETTING)
+    return pseudonymize(documents(spark, data_dir), key.encode()).select(
+        DOC_ID,
+        "text",
+        F.size("findings").cast("long").alias("n_replaced"),
+        F.concat_ws(",", F.sort_array(F.array_distinct("findings.kind"))).alias("kinds"),
+    )
+
+
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's bytes and tokens, and whether it overflows a context of 4,096 tokens."""
     counts = count_tokens(documents(spark, data_dir), tokenizer_file(COUNTING_TOKENIZER, tokenizer_dir))
@@ -36,6 +87,31 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.withColumns({"base_failed": base_failed, "kept": F.isnull("rejected_by")}).drop("rejected_by")
 
 
+def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's lines, how many of them it loses to a later document, and a digest of what remains."""
+    remaining = dedup_lines(documents(spark, data_dir))
+    return remaining.select(DOC_ID, "n_lines", "n_dropped", F.sha2(text_or_empty(), 256).alias("kept_sha256"))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words that each document gives to a mix of 150% of the corpus, with sources weighing 5, 2 and 1 in turn."""
+    return plan_mix(documents(spark, data_dir))
+
+
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's predicted language, and whether it is in the quarter that the model did not learn from."""
+    docs, held_out = documents(spark, data_dir), F.crc32(F.col(DOC_ID).cast("string")) % 4 == 2
+    predicted = identify_languages(docs, train_language_model(docs.where(~held_out)))
+    return predicted.select(DOC_ID, held_out.alias("held_out"), "lang_pred", "score", "byte_share")
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth embedding, the 20 others with the largest inner product."""
+    vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    asked = vectors.where(F.col(neighbours.VEC_ID) % QUERY_ONE_IN == 0)
+    return neighbours.nearest_neighbours(neighbours.build_index(vectors), asked, NEIGHBOURS)
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of tokens, with digests of its token ids and of the text that they decode to."""
     tokenizer = tokenizer_file(ENCODING_TOKENIZER, tokenizer_dir)

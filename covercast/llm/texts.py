@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -33,29 +33,37 @@ def words_of(text: Column) -> Column:
     return F.array_remove(F.split(text, f"[{BLANKS}]"), "")
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with the value computed once. Spark would repeat it at every use inside an array function."""
+    return F.transform(F.array(value), body)[0]
+
+
 def map_texts(docs: DataFrame, make_kernel: Callable[[], Kernel], outputs: str) -> DataFrame:
     """One row per input row: ``doc_id`` and the ``outputs`` (as DDL) that a kernel computes from its text.
 
     Each task makes one kernel and feeds it about ``CHUNK_BYTES`` at a time, so memory follows the longest text and
-    not the partition. A null text arrives as an empty one. Nothing is shuffled.
+    not the partition. A null text arrives as an empty one, and an output named ``text`` is null again for it.
     """
-    source = docs.select(DOC_ID, text_or_empty().cast("binary").alias(TEXT))
+    source = docs.select(DOC_ID, F.col(TEXT).cast("binary").alias(TEXT))
     fields = StructType.fromDDL(outputs)
-    kinds, names = to_arrow_schema(fields).types, [DOC_ID, *fields.names]
+    columns = to_arrow_schema(fields)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kernel = make_kernel()
         for chunk in text_chunks(batches):
-            results = [pa.array(values, kind) for values, kind in zip(kernel(chunk[TEXT]), kinds, strict=True)]
-            yield pa.record_batch([chunk[DOC_ID], *results], names=names)
+            computed = zip(columns, kernel(chunk[TEXT].fill_null(b"")), strict=True)
+            results = {column.name: pa.array(values, column.type) for column, values in computed}
+            if TEXT in results:
+                results[TEXT] = pc.if_else(chunk[TEXT].is_valid(), results[TEXT], None)
+            yield pa.record_batch({DOC_ID: chunk[DOC_ID], **results})
 
     return source.mapInArrow(run, StructType([source.schema[DOC_ID], *fields]))
 
 
-def text_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def text_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The rows in non-empty slices whose texts, the last one aside, stay within ``CHUNK_BYTES``."""
     for batch in batches:
-        sizes = pc.binary_length(batch[TEXT]).to_numpy()
+        sizes = pc.binary_length(batch[TEXT]).fill_null(0).to_numpy()
         starts = run_starts((np.cumsum(sizes) - sizes) // CHUNK_BYTES)
         for start, end in zip(starts, [*starts[1:], len(batch)]):
             yield batch.slice(start, end - start)
