@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from covercast.operators.salting import SALT, salted_lookup
 from covercast.operators.sketches import frequent_values
 from covercast.sources.storage import materialize
 
 BROADCAST_BYTES = 32 * 1024 * 1024
 HOT_KEY_ONE_IN = 2000
+STREAM_SALTS = 32
 
 
 def measured_bytes(table: DataFrame) -> int:
@@ -21,18 +23,22 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, table_bytes: int) -> Dat
     """Add the table's other columns to each row, null where the row's key is not in it.
 
     ``table_bytes`` is the table's measured size, and decides whether it is broadcast. A larger table is joined by
-    shuffle, but not for the frequent keys: those few are answered by broadcast, so no key crowds one task. A stream
-    cannot be searched for frequent keys, and relies on the bounded size of its batches.
+    shuffle, but not for the frequent keys: those few are answered by broadcast, or by a salted join if even they are
+    too large, so no key crowds one task. A stream cannot be searched for frequent keys, so each of its keys is spread
+    over ``STREAM_SALTS`` copies of the table.
     """
     if table_bytes <= BROADCAST_BYTES:
         return rows.join(F.broadcast(table), key, "left")
     table = table.hint("merge")
     if rows.isStreaming:
-        return rows.join(table, key, "left")
+        copies = table.withColumn(SALT, F.explode(F.sequence(F.lit(0), F.lit(STREAM_SALTS - 1))))
+        return rows.withColumn(SALT, F.spark_partition_id() % STREAM_SALTS).join(copies, [key, SALT], "left").drop(SALT)
 
     hot_keys = frequent_values(rows, key, HOT_KEY_ONE_IN).select(key)
-    hot = F.broadcast(materialize(hot_keys.join(table, key, "left").withColumn("_hot", F.lit(True))))
-    flagged = rows.join(hot, key, "left")
+    hot = materialize(hot_keys.join(table, key, "left").withColumn("_hot", F.lit(True)))
+    if measured_bytes(hot) > BROADCAST_BYTES:
+        return salted_lookup(rows, table, key, F.to_json(F.struct("*")))
+    flagged = rows.join(F.broadcast(hot), key, "left")
     settled = F.col("_hot").isNotNull() | F.col(key).isNull()
     payload = [name for name in table.columns if name != key]
     remaining = flagged.where(~settled).drop(*payload).join(table, key, "left")

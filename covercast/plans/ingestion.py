@@ -19,27 +19,30 @@ from covercast.sources.versions import read_table, write_table
 
 log = logging.getLogger(__name__)
 
+# Exported records have at most one field more than the header, which spares their reader from measuring them.
+EXPORTED = {"maxColumns": len(LINE) + 2}
 
-def csv_folder(spark: SparkSession, data_dir: str) -> str:
+
+def csv_folder(spark: SparkSession, data_dir: str, verbatim: bool = False) -> str:
     """Write the archived filings as CSV files to a new folder on shared storage, and return its path."""
     folder = scratch_folder(spark, "filings")
-    csv_records.export_records(read(spark, data_dir, "benefit_csv"), folder, CSV_HEADER)
+    csv_records.export_records(read(spark, data_dir, "benefit_csv"), folder, CSV_HEADER, verbatim)
     return folder
 
 
 def scan_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the CSV filings into typed rows, with quoted commas, quotes and line breaks intact."""
-    return csv_files.scan_csv(spark, csv_folder(spark, data_dir), schema=LINE)
+    return csv_files.scan_csv(spark, csv_folder(spark, data_dir), schema=LINE, **EXPORTED)
 
 
 def scan_csv_by_line(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the CSV filings one physical line at a time, to reconcile with figures from a default Spark read."""
-    return csv_files.scan_csv_by_line(spark, csv_folder(spark, data_dir)).toDF(*LINE.names)
+    return csv_files.scan_csv_by_line(spark, csv_folder(spark, data_dir, verbatim=True)).toDF(*LINE.names)
 
 
 def infer_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer each CSV column's type from all records, and name it as the first file's header does."""
-    types = csv_files.infer_schema(spark, csv_folder(spark, data_dir)).drop("column_name")
+    types = csv_files.infer_schema(spark, csv_folder(spark, data_dir), **EXPORTED).drop("column_name")
     return csv_records.header_names(read(spark, data_dir, "benefit_csv"), LINE).join(types, "position")
 
 
@@ -57,15 +60,16 @@ def validate_csv(spark: SparkSession, data_dir: str, output: str | None = None)
 
 def prepare_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Clean and label the CSV filings, and store them as the table that training starts from."""
-    return prepare_files(spark, csv_folder(spark, data_dir), output or scratch_folder(spark, "preparation"))
+    return prepare_files(spark, csv_folder(spark, data_dir), output or scratch_folder(spark, "preparation"), **EXPORTED)
 
 
-def prepare_files(spark: SparkSession, path: str, output: str) -> DataFrame:
+def prepare_files(spark: SparkSession, path: str, output: str, **dialect) -> DataFrame:
     """Clean and label the CSV files at a path, replacing the table ``output/prepared``.
 
-    The records with a null label are counted during the same pass, and logged.
+    The records with a null label are counted during the same pass, and logged. ``dialect`` takes ``sep``, ``header``
+    and the other options of ``csv_files.scan_csv``.
     """
-    lines, nulls = csv_files.scan_csv(observing_session(spark), path, schema=LINE), Observation()
+    lines, nulls = csv_files.scan_csv(observing_session(spark), path, schema=LINE, **dialect), Observation()
     write_table(prepare(lines.observe(nulls, *null_counters([COVERAGE.target])), COVERAGE), f"{output}/prepared")
     log.info("%d records had a null label before cleaning", nulls.get[COVERAGE.target])
     return read_table(spark, f"{output}/prepared")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from covercast.learning.families import logistic_regression
 from covercast.learning.model import save_model, train
 from covercast.operators.projection import rename_columns
+from covercast.plans.ingestion import EXPORTED
 from covercast.plans.predictions import training_split
 from covercast.plans.tables import (
     COVERAGE,
@@ -28,7 +29,7 @@ from covercast.plans.tables import (
     training_rows,
     unfiled,
 )
-from covercast.sources.csv_files import SOURCE_FILE, stream_csv
+from covercast.sources.csv_files import SOURCE_FILE, stream_files
 from covercast.sources.csv_records import restore_files, restored_file_id
 from covercast.sources.storage import scratch_folder
 from covercast.sources.versions import latest_version, new_version, read_appended, versions
@@ -47,15 +48,15 @@ def stream_csv_load(spark: SparkSession, data_dir: str, output: str | None = Non
     if not versions(spark, f"{output}/landing"):
         with new_version(spark, f"{output}/landing") as draft:
             restore_files(read(spark, data_dir, "benefit_csv"), draft.folder, CSV_HEADER)
-    parts = load_landed_files(spark, latest_version(spark, f"{output}/landing"), output)
+    parts = load_landed_files(spark, latest_version(spark, f"{output}/landing"), output, **EXPORTED)
     sums = [F.sum(name).alias(name) for name in parts.columns if name != SOURCE_FILE]
     return parts.groupBy(restored_file_id(F.col(SOURCE_FILE)).alias("file_id")).agg(*sums)
 
 
-def load_landed_files(spark: SparkSession, folder: str, output: str) -> DataFrame:
+def load_landed_files(spark: SparkSession, folder: str, output: str, **dialect) -> DataFrame:
     """Append the CSV files that are new in a folder to the prepared table, and return the report on all so far."""
-    records = stream_csv(spark, folder, LINE, **FILE_STREAM_OPTIONS)
-    loading.load_files(records, COVERAGE, output).awaitTermination()
+    files = stream_files(spark, folder, **FILE_STREAM_OPTIONS)
+    loading.load_files(files, LINE, COVERAGE, output, **dialect).awaitTermination()
     return read_appended(spark, f"{output}/load_report")
 
 
@@ -72,7 +73,7 @@ def stream_merge_filings(spark: SparkSession, data_dir: str, output: str | None
     output = output or scratch_folder(spark, "feed-merge")
     feed, benefits = read_stream(spark, data_dir, "benefit_feed"), unfiled(read(spark, data_dir, "benefits"))
     loading.merge_messages(feed, benefits, ROW_ID, FILING_ID, FILING_ORDER, output).awaitTermination()
-    merged = rename_columns(loading.merged_table(output, ROW_ID).read(spark), AS_FILINGS)
+    merged = rename_columns(loading.merged_table(output, ROW_ID, FILING_ORDER).read(spark), AS_FILINGS)
     return merged.select(ROW_ID, FILING_ID, "filing_count", *STUDY_COLUMNS)
 
 

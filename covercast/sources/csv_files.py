@@ -2,17 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 from covercast.functions.columns import as_rows, column
 from covercast.functions.numbers import parse, type_name, type_width
+from covercast.operators.lookup import lookup, measured_bytes
+from covercast.sources.csv_parts import cut_into_parts, file_of_part, most_fields
 
 # RFC 4180: a quote inside a quoted field is doubled, and such a field may run over several lines. Left at its
 # default, the escape's own escape would be NUL, and NUL characters would vanish from quoted fields.
 STANDARD_QUOTING = {"quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"', "multiLine": "true"}
 SOURCE_FILE = "source_file"
+LARGEST_FILE_BYTES = 1024**3
+# Reader options that change where a record ends. Files read with any of them are left to Spark as they are.
+_OTHER_DIALECTS = {"quote", "escape", "multiline", "linesep", "comment", "encoding", "unescapedquotehandling"}
+
+Paths = str | Sequence[str]
 
 
 def text_schema(schema: StructType) -> StructType:
@@ -26,23 +35,48 @@ def apply_types(text: DataFrame, schema: StructType) -> DataFrame:
 
 
 def scan_text(
-    spark: SparkSession, path: str, header: bool = True, sep: str = ",", schema: StructType | None = None, **options
+    spark: SparkSession,
+    path: Paths,
+    header: bool = True,
+    sep: str = ",",
+    schema: StructType | None = None,
+    with_source: bool = False,
+    **options,
 ) -> DataFrame:
-    """Read all files under a path with every field as text, named by ``schema`` or else by the header."""
-    reader = spark.read.options(**{**STANDARD_QUOTING, "recursiveFileLookup": "true", **options})
-    return reader.csv(path, schema=text_schema(schema) if schema else None, header=header, sep=sep)
+    """Read all files under a path with every field as text, named by ``schema`` or else by the header.
+
+    ``with_source`` adds each row's file as ``source_file``. A file that may hold quoted line breaks is read by one
+    task, so huge ones, and only those, are first cut into parts that give the same rows. Spark's reader also has to
+    know how wide a record can be. That is measured by counting separators, unless ``maxColumns`` says it.
+    """
+    listing = {"recursiveFileLookup": "true", **options}
+    settings = {**STANDARD_QUOTING, "sep": sep, **listing}
+    is_standard = _OTHER_DIALECTS.isdisjoint(map(str.lower, options))
+    lines = spark.read.options(**listing).text(path, lineSep="\n")
+    if is_standard and "maxColumns" not in options:
+        settings["maxColumns"] = max(most_fields(lines, sep), len(schema or ())) + 1
+
+    rows = spark.read.options(**settings).csv(path, schema=text_schema(schema) if schema else None, header=header)
+    file_path, is_huge = F.col("_metadata.file_path"), F.col("_metadata.file_size") > LARGEST_FILE_BYTES
+    source = {SOURCE_FILE: file_path} if with_source else {}
+    if not is_standard or lines.where(is_huge).isEmpty():
+        return rows.withColumns(source)
+
+    folder, files = cut_into_parts(lines.where(is_huge), header, sep)
+    parts = spark.read.options(**settings).csv(folder, schema=rows.schema, header=True, pathGlobFilter="*")
+    if with_source:
+        files = files.toDF("_file", SOURCE_FILE)
+        parts = lookup(parts.withColumn("_file", file_of_part(file_path)), files, "_file", measured_bytes(files))
+    return rows.where(~is_huge).withColumns(source).unionByName(parts.drop("_file"))
 
 
 def scan_csv(
-    spark: SparkSession, path: str, header: bool = True, sep: str = ",", schema: StructType | None = None, **options
+    spark: SparkSession, path: Paths, header: bool = True, sep: str = ",", schema: StructType | None = None, **options
 ) -> DataFrame:
-    """Read CSV files into typed rows, with quoted separators, quotes and line breaks intact.
+    """Read CSV files of any size into typed rows, with quoted separators, quotes and line breaks intact.
 
     Fields map to ``schema`` by position: missing and empty ones are null, extra ones are ignored, and white space
-    is kept. Without a schema the types are inferred, which costs one more pass. ``options`` go to Spark's reader.
-
-    A file that may hold quoted line breaks is read by one task. Cut huge ones with ``csv_parts.evenly_sized``
-    first, or pass ``multiLine=False`` where no field holds a line break.
+    is kept. Without a schema the types are inferred, which costs one more pass. ``options`` go to ``scan_text``.
     """
     text = scan_text(spark, path, header, sep, schema, **options)
     return apply_types(text, schema or to_schema(infer_types(text)))
@@ -56,11 +90,14 @@ def scan_csv_by_line(spark: SparkSession, path: str, **options) -> DataFrame:
     return spark.read.options(**{"header": True, "inferSchema": True, "recursiveFileLookup": True, **options}).csv(path)
 
 
-def stream_csv(spark: SparkSession, folder: str, schema: StructType, **options) -> DataFrame:
-    """Read files as they land in a folder, as ``scan_csv`` would, with each row's file in ``source_file``."""
-    settings = {**STANDARD_QUOTING, "header": "true", "recursiveFileLookup": "true", **options}
-    text = spark.readStream.options(**settings).csv(folder, schema=text_schema(schema))
-    return apply_types(text.withColumn(SOURCE_FILE, F.col("_metadata.file_path")), schema)
+def stream_files(spark: SparkSession, folder: str, **options) -> DataFrame:
+    """The ``path`` of each file as it lands in a folder, in the form that ``scan_csv`` takes.
+
+    Reading each batch of files that way, and not with a streaming CSV reader, lets a huge one be cut into parts.
+    """
+    reader = spark.readStream.schema("path string, modificationTime timestamp, length long, content binary")
+    files = reader.load(folder, "binaryFile", recursiveFileLookup="true", **options)
+    return files.select(F.regexp_replace("path", r"[\\*?\[\]{}]", r"\\$0").alias("path"))
 
 
 def infer_schema(spark: SparkSession, path: str, **options) -> DataFrame:
@@ -73,11 +110,20 @@ def infer_types(text: DataFrame) -> DataFrame:
 
     Returns ``position, column_name, data_type, nullable``.
     """
-    widest = text.agg(*[F.max(type_width(column(name))).alias(name) for name in text.columns])
+    return type_report(text.agg(*widest_types(text.columns)))
+
+
+def widest_types(names: Sequence[str]) -> list[Column]:
+    """The aggregates behind ``infer_types``, for ``DataFrame.observe`` to take during a pass that runs anyway."""
+    return [F.max(type_width(column(name))).alias(name) for name in names]
+
+
+def type_report(widest: DataFrame) -> DataFrame:
+    """The result of ``infer_types``, from the one row of ``widest_types``."""
     widths = widest.select(
         as_rows(
             {"position": F.lit(position), "column_name": F.lit(name), "width": column(name)}
-            for position, name in enumerate(text.columns, start=1)
+            for position, name in enumerate(widest.columns, start=1)
         )
     )
     return widths.select(

@@ -1,72 +1,125 @@
-"""Cutting huge CSV files into parts at record boundaries, so that many tasks can parse them.
+"""What can be learned about CSV files from their physical lines, which any number of tasks can read.
 
-A reader that allows quoted line breaks must start at the top of a file. Plain lines, however, can be read from any
-block, and a line starts a record exactly when an even number of quotes precedes it.
+A reader that allows quoted line breaks must start at the top of a file. Whether a line ends inside quotes, however,
+depends only on the line and on whether it starts inside them. So each block of lines is summed up for both cases, and
+chaining those summaries tells where each block's first record starts. Files have standard quoting, an encoding that
+extends ASCII, and lines that end in LF or CRLF.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import re
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from covercast.sources.storage import scratch_folder, stage
 
-LARGEST_FILE_BYTES = 1024**3
+LINES_PER_PART = 1_000_000
+FILE = "file"
+QUOTED_BODY = '[^"]*+(?:""[^"]*+)*+'
 
 
-def evenly_sized(spark: SparkSession, path: str, largest_file_bytes: int = LARGEST_FILE_BYTES) -> str:
-    """The path itself if none of its CSV files is huge, and otherwise a new folder with the same records in parts.
+def most_fields(lines: DataFrame, sep: str) -> int:
+    """A number of fields that no record in the files of ``lines``, a plain text read, exceeds.
 
-    The files are in UTF-8, with standard quoting and a header line, which every part repeats.
+    A record is either one line, or takes its separators from lines that open or close a quoted field. Of those, all
+    but its last end inside quotes.
     """
-    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
-    if files.where(F.col("length") > largest_file_bytes).isEmpty():
-        return path
+    value = F.col("value")
+    separators = F.octet_length(value) - F.octet_length(F.replace(value, F.lit(sep)))
+    may_continue = value.contains('"') & (_ends_in_quotes(value, sep) | _ends_in_quotes(_opened(value), sep))
+    bound = F.max(separators) + F.sum(F.when(may_continue, separators).otherwise(0)) + 1
+    per_file = lines.groupBy("_metadata.file_path").agg(bound.alias("fields"))
+    return per_file.agg(F.max("fields")).first()[0] or 1
+
 
-    numbered = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
-        F.md5("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("block"),
+def cut_into_parts(lines: DataFrame, header: bool, sep: str) -> tuple[str, DataFrame]:
+    """Write the records of the files in ``lines``, a plain text read, to a new folder in parts of about a block.
+
+    Every part starts with a line to be skipped as a header. Returns the folder, and the ``source`` path of each
+    ``file`` that ``file_of_part`` names.
+    """
+    # Blocks depend on the size of the cluster at the moment of reading, and both passes must see the same ones.
+    numbered = lines.select(
+        F.col("_metadata.file_path").alias("source"),
+        F.col("_metadata.file_block_start").alias("offset"),
         F.monotonically_increasing_id().alias("line"),
         "value",
     )
-    # Blocks depend on the size of the cluster at the moment of reading, and both passes must see the same ones.
-    lines = stage(numbered)
-    part_block = F.when(F.col("line") >= F.col("first_record"), F.col("block")).otherwise(F.col("earlier_block"))
-    placed = lines.join(_record_starts(lines), ["file", "block"]).withColumn("part", part_block)
+    # A compressed file is a single block for its reader, so long blocks are divided further.
+    block = F.struct("offset", F.expr(f"line div {LINES_PER_PART}").alias("stretch"))
+    stored = stage(numbered).withColumns({FILE: F.md5("source"), "block": block})
+
+    starts = stage(_record_starts(stored, sep))
+    part = F.when(F.col("line") >= F.col("first_record"), F.col("first_record")).otherwise(F.col("earlier_record"))
+    placed = stored.drop("source").join(starts, [FILE, "block"]).withColumn("part", part)
 
-    first_in_part = F.row_number().over(Window.partitionBy("file", "part").orderBy("block", "line")) == 1
-    header = F.when(first_in_part & (F.col("part") > 0), F.col("header"))
-    folder = scratch_folder(spark, "csv-parts")
+    # The reader takes a file's first line end for all, so a part's must be that of the file it came from.
+    needs_header = (F.col("line") == F.col("part")) & ~(F.lit(header) & F.col("earlier_record").isNull())
+    folder = scratch_folder(lines.sparkSession, "csv-parts")
     (
-        placed.withColumn("value", F.concat_ws("\n", header, "value"))
-        .sortWithinPartitions("file", "part", "block", "line")
-        .select("file", "part", "value")
-        .write.partitionBy("file", "part")
+        placed.withColumn("value", F.concat_ws("\n", F.when(needs_header, F.col("stand_in")), "value"))
+        .repartition(FILE, "part")
+        .sortWithinPartitions(FILE, "part", "block", "line")
+        .select(FILE, "part", "value")
+        .write.partitionBy(FILE, "part")
         .option("maxRecordsPerFile", 0)
         .text(folder)
     )
-    return folder
+    return folder, starts.select(FILE, "source").distinct()
 
 
-def _record_starts(lines: DataFrame) -> DataFrame:
-    """Per block: its file's ``header``, the line of its ``first_record``, and the ``earlier_block`` that has one.
+def file_of_part(path: Column) -> Column:
+    """The name that ``cut_into_parts`` gave to the file which a part came from."""
+    return F.regexp_extract(path, rf"/{FILE}=(\w+)/part=\d+/[^/]+$", 1)
 
-    Lines before a block's first record end a record that began in that earlier block.
+
+def _ends_in_quotes(line: Column, sep: str) -> Column:
+    """For a line that starts a record. As in Spark's reader, a quote opens a field only at the field's start."""
+    mark = re.escape(sep)
+    text = f"[^{mark}]*+" if len(sep) == 1 else f"(?s:(?!{mark}).)*+"
+    return line.rlike(rf'\A(?:(?:"{QUOTED_BODY}"|(?!")){text}{mark})*+"{QUOTED_BODY}\z')
+
+
+def _opened(line: Column) -> Column:
+    return F.concat(F.lit('"'), line)
+
+
+def _record_starts(lines: DataFrame, sep: str) -> DataFrame:
+    """Per block: the line of its ``first_record`` if it has one, and that of the nearest ``earlier_record`` of a block.
+
+    A line or block either settles whether it ends inside quotes, or passes on the state that it started in, flipped
+    or not. So the state anywhere is the last settled one, changed by the flips since.
     """
-    flips_quoting = F.regexp_count("value", F.lit('"')) % 2 == 1
-    blocks = lines.groupBy("file", "block").agg(
-        F.count_if(flips_quoting).alias("flips"),
-        F.min("line").alias("first_line"),
-        F.min(F.when(flips_quoting, F.col("line"))).alias("first_flip"),
-        F.min_by(F.when(F.col("block") == 0, F.col("value")), "line").alias("header"),
+    value, line = F.col("value"), F.col("line")
+    from_outside, from_inside = F.col("from_outside"), F.col("from_inside")
+    ends = {"from_outside": _ends_in_quotes(value, sep), "from_inside": _ends_in_quotes(_opened(value), sep)}
+    settling = F.when(from_outside == from_inside, F.struct(line, from_outside.cast("int").alias("state")))
+    blocks = lines.withColumns(ends).groupBy(FILE, "source", "block")
+    summaries = blocks.agg(
+        F.min(line).alias("first_line"),
+        F.max(line).alias("last_line"),
+        F.min(F.when(~from_inside, line)).alias("closing_line"),
+        F.max(settling).alias("settled"),
+        F.collect_list(F.when(from_outside & ~from_inside, line)).alias("flipping"),
+        F.min_by(F.when(value.endswith("\r"), "part\r").otherwise("part"), line).alias("stand_in"),
     )
-    earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    starts_in_quotes = F.sum("flips").over(earlier) % 2 == 1
-    first_record = F.when(starts_in_quotes, F.col("first_flip") + 1).otherwise(F.col("first_line"))
-    return blocks.withColumn("first_record", first_record).select(
-        "file",
+
+    so_far = Window.partitionBy(FILE).orderBy("block").rowsBetween(Window.unboundedPreceding, 0)
+    earlier = so_far.rowsBetween(Window.unboundedPreceding, -1)
+    own_flips = F.size(F.filter("flipping", lambda flip: flip > F.coalesce("settled.line", F.lit(-1))))
+    counted = summaries.withColumn("own_flips", own_flips).drop("flipping")
+    counted = counted.withColumn("flips", F.coalesce(F.sum("own_flips").over(earlier), F.lit(0)))
+    last_settled = F.last(F.col("settled.state") + F.col("flips"), ignorenulls=True).over(earlier)
+    starts_inside = (F.coalesce(last_settled, F.lit(0)) + F.col("flips")) % 2 == 1
+    after_closing = F.when(F.col("closing_line") < F.col("last_line"), F.col("closing_line") + 1)
+    located = counted.withColumn("first_record", F.when(starts_inside, after_closing).otherwise(F.col("first_line")))
+    return located.select(
+        FILE,
+        "source",
         "block",
         "first_record",
-        F.max(F.when(F.col("first_record").isNotNull(), F.col("block"))).over(earlier).alias("earlier_block"),
-        F.first("header").over(earlier).alias("header"),
+        F.last("first_record", ignorenulls=True).over(earlier).alias("earlier_record"),
+        F.first("stand_in").over(so_far).alias("stand_in"),
     )

@@ -14,6 +14,7 @@ from pyspark.sql.types import NumericType, StructField, StructType
 
 from covercast.functions.columns import any_of, as_rows, column
 from covercast.functions.numbers import parse, type_name, type_width
+from covercast.sources.csv_parts import QUOTED_BODY
 from covercast.sources.storage import write_text
 from covercast.sources.versions import write_table
 
@@ -21,18 +22,43 @@ RECORDS_PER_PART = 500_000
 
 # A field with the comma after it, starting where the last one ended. Possessive quantifiers keep matching linear
 # and off the stack, however long a record is.
-_NEXT_FIELD = r'\G("[^"]*+(?:""[^"]*+)*+"|[^",]*+),'
+_QUOTED = f'"{QUOTED_BODY}"'
+_NEXT_FIELD = rf'\G({_QUOTED}|[^",]*+),'
+_NEXT_FIELD_OR_TEXT = rf"\G({_QUOTED}|[^,]*+),"
 
 
-def export_records(archive: DataFrame, folder: str, header: str) -> None:
+def export_records(archive: DataFrame, folder: str, header: str, verbatim: bool = False) -> None:
     """Write the archive's records to a new folder as CSV files that each start with ``header``, without a shuffle.
 
     A file with quoted line breaks cannot be split by its reader. These files follow the archive's even partitions
-    and not the filers' files, so one huge filing is still read by many tasks.
+    and not the filers' files, so one huge filing is still read by many tasks. Unless ``verbatim``, records are written
+    as ``self_contained`` gives them.
     """
     # The low 33 bits of this id count the rows of a partition from 0.
     opens_file = F.monotonically_increasing_id() % 2**33 == 0
-    _write_lines(_filled_records(archive).select(_line(opens_file, header)), folder, header)
+    records = _filled_records(archive) if verbatim else self_contained(_filled_records(archive), header)
+    _write_lines(records.select(_line(opens_file, header)), folder, header)
+
+
+def self_contained(records: DataFrame, header: str) -> DataFrame:
+    """Quote what would let a record run into its neighbours or overflow a reader. No text is lost.
+
+    A field with a stray or unclosed quote, or a bare line break, is quoted as it stands. Fields beyond the header's
+    become one quoted field.
+    """
+
+    def quoted(text: Column) -> Column:
+        return F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+
+    def mended(field: Column) -> Column:
+        return F.when(field.rlike(rf"\A{sound}\z"), field).otherwise(quoted(field))
+
+    text, width, sound = F.col("record_text"), header.count(",") + 1, rf'(?:{_QUOTED}|[^",\r\n]*+)'
+    fields = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(_NEXT_FIELD_OR_TEXT))
+    surplus = F.nullif(F.array_join(F.slice(fields, width + 1, F.length(text)), ","), F.lit(""))
+    requoted = F.concat_ws(",", F.transform(F.slice(fields, 1, width), mended), quoted(surplus))
+    is_sound = text.rlike(rf"\A(?:{sound},){{0,{width - 1}}}+{sound}\z")
+    return records.withColumn("record_text", F.when(is_sound, text).otherwise(requoted))
 
 
 def restore_files(archive: DataFrame, folder: str, header: str, records_per_part: int = RECORDS_PER_PART) -> None:
@@ -41,7 +67,8 @@ def restore_files(archive: DataFrame, folder: str, header: str, records_per_part
     Long files are cut into parts, so no task writes or later reads much of any one file.
     """
     opens_part = F.row_number().over(Window.partitionBy("file_id", "part").orderBy("record_no")) == 1
-    parts = _filled_records(archive).withColumn("part", F.floor(F.col("record_no") / records_per_part))
+    records = self_contained(_filled_records(archive), header)
+    parts = records.withColumn("part", F.floor(F.col("record_no") / records_per_part))
     lines = parts.select("file_id", "part", "record_no", _line(opens_part, header))
     _write_lines(lines.sortWithinPartitions("file_id", "part", "record_no").drop("record_no"), folder, header)
 

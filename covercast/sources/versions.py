@@ -8,7 +8,8 @@ Of several complete attempts at one version, one counts. Each root has one write
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from typing import Any
@@ -31,20 +32,22 @@ class Draft:
 
 def versions(spark: SparkSession, root: str, since: int = 0) -> dict[int, str]:
     """The folders of the complete versions from ``since`` on, by ascending number."""
-    complete = {}
-    for name in list_names(spark, root):
-        number = name.partition("-")[0]
-        if number.isdecimal() and int(number) >= since and exists(spark, f"{root}/{name}/{MANIFEST}"):
-            complete[int(number)] = f"{root}/{name}"
-    return complete
+    attempts = _attempts(spark, root).items()
+    complete = {number: _complete_attempt(spark, folders) for number, folders in attempts if number >= since}
+    return {number: folder for number, folder in complete.items() if folder}
+
+
+def has_version(spark: SparkSession, root: str) -> bool:
+    """Whether any version is complete."""
+    return any(_complete_attempt(spark, folders) for folders in _attempts(spark, root).values())
 
 
 def latest_version(spark: SparkSession, root: str) -> str:
     """The folder of the newest complete version."""
-    complete = versions(spark, root)
-    if not complete:
-        raise FileNotFoundError(f"nothing has been stored at {root}")
-    return complete[max(complete)]
+    for folders in reversed(_attempts(spark, root).values()):
+        if folder := _complete_attempt(spark, folders):
+            return folder
+    raise FileNotFoundError(f"nothing has been stored at {root}")
 
 
 def read_manifest(spark: SparkSession, folder: str) -> dict[str, Any]:
@@ -62,11 +65,20 @@ def new_version(spark: SparkSession, root: str, number: int | None = None) -> It
     write_json(spark, f"{draft.folder}/{MANIFEST}", draft.manifest)
 
 
-def write_table(df: DataFrame, root: str, number: int | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Store the rows as a new Parquet version of the table at ``root``, and return the stored rows."""
+def write_table(
+    df: DataFrame,
+    root: str,
+    number: int | None = None,
+    partition_by: Sequence[str] = (),
+    notes: Callable[[], dict[str, Any]] = dict,
+) -> DataFrame:
+    """Store the rows as a new Parquet version of the table at ``root``, and return the stored rows.
+
+    ``notes`` is called once the rows are written, and adds to the version's manifest.
+    """
     with new_version(df.sparkSession, root, number) as draft:
         df.write.partitionBy(*partition_by).parquet(draft.folder)
-        draft.manifest["schema"] = df.schema.jsonValue()
+        draft.manifest.update(notes(), schema=df.schema.jsonValue())
     return df.sparkSession.read.schema(df.schema).parquet(draft.folder)
 
 
@@ -78,7 +90,7 @@ def write_once(df: DataFrame, root: str, number: int) -> None:
 
 def declare(spark: SparkSession, root: str, schema: StructType) -> None:
     """Start a table with an empty version 0, unless it exists, so that it can be read before any rows arrive."""
-    if not versions(spark, root):
+    if not has_version(spark, root):
         with new_version(spark, root, 0) as draft:
             draft.manifest["schema"] = schema.jsonValue()
 
@@ -89,8 +101,17 @@ def read_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_appended(spark: SparkSession, root: str) -> DataFrame:
-    """The rows of a table in which each version adds to those before."""
-    folders = list(versions(spark, root).values())
+    """The rows of a table in which each version adds to those before.
+
+    Its writer starts a version only when the one before is complete. So one listing settles all but the newest
+    version and those that were attempted twice, however many batches the table has had.
+    """
+    attempts = _attempts(spark, root)
+    counted = (
+        tried[0] if len(tried) == 1 and number + 1 in attempts else _complete_attempt(spark, tried)
+        for number, tried in attempts.items()
+    )
+    folders = list(filter(None, counted))
     if not folders:
         raise FileNotFoundError(f"nothing has been stored at {root}")
     return read_versions(spark, folders)
@@ -100,3 +121,16 @@ def read_versions(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
     """The rows of the given versions of a table, in the schema of the last."""
     schema = StructType.fromJson(read_manifest(spark, folders[-1])["schema"])
     return spark.read.schema(schema).parquet(*folders)
+
+
+def _attempts(spark: SparkSession, root: str) -> dict[int, list[str]]:
+    attempts = defaultdict(list)
+    for name in list_names(spark, root):
+        number = name.partition("-")[0]
+        if number.isdecimal():
+            attempts[int(number)].append(f"{root}/{name}")
+    return dict(attempts)
+
+
+def _complete_attempt(spark: SparkSession, folders: Sequence[str]) -> str | None:
+    return next((folder for folder in reversed(folders) if exists(spark, f"{folder}/{MANIFEST}")), None)

@@ -7,22 +7,26 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from covercast.operators.cleaning import prepare, with_true_label
 from covercast.operators.projection import select_columns
-from covercast.operators.upsert import newest
-from covercast.sources.csv_files import SOURCE_FILE
+from covercast.sources.csv_files import SOURCE_FILE, scan_csv
 from covercast.sources.versions import declare, write_once
 from covercast.spec import TRUE_LABEL, TableSpec
 from covercast.streaming.deduplication import first_deliveries
-from covercast.streaming.sinks import KeyedTable, append_to, start
+from covercast.streaming.sinks import MESSAGE_COUNT, MergedTable, append_to, start
 
 
-def load_files(records: DataFrame, spec: TableSpec, output: str, every: str | None = None) -> StreamingQuery:
-    """Append a stream from ``stream_csv``, cleaned, to the table ``prepared``, and report on it in ``load_report``.
+def load_files(
+    files: DataFrame, schema: StructType, spec: TableSpec, output: str, every: str | None = None, **dialect
+) -> StreamingQuery:
+    """Append the CSV files from ``stream_files``, cleaned, to the table ``prepared``, and report in ``load_report``.
 
-    The report has a row per ``source_file``, with ``record_count, dropped_rows, positives, negatives``.
+    The report has a row per ``source_file``, with ``record_count, dropped_rows, positives, negatives``. ``dialect``
+    takes ``sep``, ``header`` and the other options of ``scan_csv``.
     """
+    spark = files.sparkSession
 
     def report(rows: DataFrame) -> DataFrame:
         label = F.col(TRUE_LABEL)
@@ -40,17 +44,19 @@ def load_files(records: DataFrame, spec: TableSpec, output: str, every: str | No
     tables = {f"{output}/prepared": lambda rows: prepare(rows, spec), f"{output}/load_report": report}
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        paths = [row.path for row in batch.collect()]
+        records = scan_csv(spark, paths, schema=schema, with_source=True, **dialect) if paths else no_records
+        needed = select_columns(records, [SOURCE_FILE, *spec.columns, spec.target]).persist()
         try:
             for root, derive in tables.items():
-                write_once(derive(batch), root, batch_id + 1)
+                write_once(derive(needed), root, batch_id + 1)
         finally:
-            batch.unpersist()
+            needed.unpersist()
 
-    needed = select_columns(records, [SOURCE_FILE, *spec.columns, spec.target])
+    no_records = spark.createDataFrame([], schema).withColumn(SOURCE_FILE, F.lit(None).cast("string"))
     for root, derive in tables.items():
-        declare(records.sparkSession, root, derive(needed).schema)
-    return start(records.sparkSession, needed.writeStream.foreachBatch(store), output, every)
+        declare(spark, root, derive(no_records).schema)
+    return start(spark, files.writeStream.foreachBatch(store), output, every)
 
 
 def prepare_messages(
@@ -72,15 +78,16 @@ def merge_messages(
 ) -> StreamingQuery:
     """Keep ``merged_table`` current: it starts as ``initial``, and each key's newest message replaces its row.
 
-    ``message_count`` counts a key's distinct messages. The winners so far are in the stream's state, so a batch
-    neither reads nor rewrites the table, and a late message cannot displace a newer one.
+    ``message_count`` counts a key's distinct messages. The stream's state holds only message ids. A batch stores its
+    own winners without reading the table, and readers settle them by version, so a late message displaces nothing.
     """
-    table = merged_table(output, key)
-    table.create(initial.withColumn("message_count", F.lit(0).cast("bigint")))
-    winners = newest(first_deliveries(messages, message_id), [key], version, F.count("*").alias("message_count"))
-    return start(messages.sparkSession, table.follow(winners), output, every)
+    table = merged_table(output, key, version)
+    table.create(initial.withColumn(MESSAGE_COUNT, F.lit(0).cast("bigint")))
+    fresh = first_deliveries(messages, message_id).withColumn(MESSAGE_COUNT, F.lit(1))
+    writer = fresh.writeStream.foreachBatch(lambda batch, batch_id: table.upsert(table.merged(batch), batch_id))
+    return start(messages.sparkSession, writer, output, every)
 
 
-def merged_table(output: str, key: str) -> KeyedTable:
+def merged_table(output: str, key: str, version: Sequence[str]) -> MergedTable:
     """The table that ``merge_messages`` keeps."""
-    return KeyedTable(f"{output}/merged", [key])
+    return MergedTable(f"{output}/merged", [key], version=version)

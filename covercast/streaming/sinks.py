@@ -15,6 +15,7 @@ from covercast.session import default_settings
 from covercast.sources.versions import declare, read_versions, versions, write_once, write_table
 
 BATCH = "_batch"
+MESSAGE_COUNT = "message_count"
 COMPACT_EVERY = 50
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -73,9 +74,11 @@ class KeyedTable:
         if not batches:
             return snapshot
         changes = read_versions(spark, batches)
-        current = newest(changes, self.keys, [BATCH]) if len(batches) > 1 else changes
         untouched = join_groups(snapshot, select_columns(changes, self.keys), self.keys, "left_anti")
-        return untouched.unionByName(current.drop(BATCH))
+        return untouched.unionByName(self._changed_rows(snapshot, changes, len(batches)))
+
+    def _changed_rows(self, snapshot: DataFrame, changes: DataFrame, batches: int) -> DataFrame:
+        return (newest(changes, self.keys, [BATCH]) if batches > 1 else changes).drop(BATCH)
 
     def follow(self, aggregate: DataFrame, only: Callable[[DataFrame], DataFrame] | None = None) -> DataStreamWriter:
         """A writer that upserts the groups of a streaming aggregate as they change, or ``only`` some of them."""
@@ -85,6 +88,27 @@ class KeyedTable:
         )
 
 
+@dataclass(frozen=True, kw_only=True)
+class MergedTable(KeyedTable):
+    """A keyed table in which the row with the greatest ``version`` wins, whichever batch brought it.
+
+    A key's ``message_count`` is the sum over its batches. Rows with a count of 0 lose to any batch.
+    """
+
+    version: Sequence[str]
+
+    def merged(self, rows: DataFrame) -> DataFrame:
+        """Each key's winning row, with the total count."""
+        total = F.sum(MESSAGE_COUNT).alias("_total")
+        winners = newest(rows, self.keys, self.version, total)
+        return winners.drop(MESSAGE_COUNT).withColumnRenamed("_total", MESSAGE_COUNT)
+
+    def _changed_rows(self, snapshot: DataFrame, changes: DataFrame, batches: int) -> DataFrame:
+        merged_before = snapshot.where(F.col(MESSAGE_COUNT) > 0)
+        rivals = join_groups(merged_before, select_columns(changes, self.keys), self.keys, "left_semi")
+        return self.merged(rivals.unionByName(changes.drop(BATCH)))
+
+
 def _write_batch(rows: DataFrame, root: str, number: int) -> None:
     # A replayed batch is written again and not skipped, because a stream's state advances only as its rows are read.
     write_table(rows, root, number)

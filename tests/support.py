@@ -41,6 +41,11 @@ def settings(spark: SparkSession, changed: dict[str, str]):
             spark.conf.set(name, value)
 
 
+def without_adaptive_help(spark: SparkSession):
+    """Switch off what would let Spark rescue a skewed plan."""
+    return settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with a view per table."""
     connection = duckdb.connect()

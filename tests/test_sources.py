@@ -1,6 +1,6 @@
 """CSV reading and validation, and versioned storage. All records, broken ones included, are made up."""
 
-import csv
+import gzip
 import logging
 import math
 import random
@@ -11,14 +11,14 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from covercast.plans import ingestion, ingestion_sql
+from covercast.learning.families import decision_tree
+from covercast.plans import ingestion, ingestion_sql, streams, study
 from covercast.plans.tables import LINE, read
-from covercast.sources import csv_files, csv_records
-from covercast.sources.csv_parts import evenly_sized
-from covercast.sources.storage import shared_folder
+from covercast.sources import csv_files, csv_parts, csv_records
+from covercast.sources.storage import exists, shared_folder
 from covercast.sources.versions import new_version, read_appended, read_table, versions, write_once, write_table
 from tests import made_up
-from tests.support import assert_matches_sql, assert_same_rows, sql_rows
+from tests.support import assert_matches_sql, assert_same_rows, settings, sql_rows
 
 
 def csv_file(folder: Path, text: str) -> str:
@@ -58,20 +58,77 @@ def test_long_files_are_restored_in_parts_that_read_the_same(spark, odd_dir, tmp
     assert_matches_sql(csv_files.scan_csv(spark, str(folder), schema=LINE), odd_dir, ingestion_sql.SCAN_CSV)
 
 
-def test_huge_files_are_cut_between_records_and_never_inside_one(spark, tmp_path):
+@pytest.mark.parametrize(
+    "name, sep, line_end, header",
+    [("big.csv", ",", "\n", True), ("big.csv", ";", "\r\n", False), ("big.csv.gz", "|", "\r\n", True)],
+)
+def test_a_file_cut_into_parts_reads_as_the_whole_does(spark, tmp_path, monkeypatch, name, sep, line_end, header):
     draw = random.Random(5)
-    texts = [*(text for text in made_up.ODD_TEXT if 0 < len(text) < 200), 'many "quoted"\nlines\n' * 400]
-    records = [(str(number), draw.choice(texts), draw.choice(texts)) for number in range(200)]
-    for name, rows in {"first.csv": records[:150], "second.csv": records[150:]}.items():
-        with open(tmp_path / name, "w", newline="", encoding="utf-8") as file:
-            csv.writer(file, lineterminator="\n").writerows([("id", "a", "b"), *rows])
-    assert evenly_sized(spark, str(tmp_path)) == str(tmp_path)
-
-    small_blocks = spark.newSession()
-    small_blocks.conf.set("spark.sql.files.maxPartitionBytes", "3000")
-    parts = csv_files.scan_text(spark, evenly_sized(small_blocks, str(tmp_path), largest_file_bytes=3000))
-    assert len(parts.inputFiles()) > 8 and parts.columns == ["id", "a", "b"]
-    assert_same_rows(parts.collect(), records)
+    texts = [*(text for text in made_up.ODD_TEXT if len(text) < 200), 'many "quoted"\nlines\n' * 400, "cr\r\nlf"]
+    stray = ['5" pipe', 'a""b', ' "padded', '"closed"early', '"closed" late"r', "plain"]
+    fields = [*('"' + text.replace('"', '""') + '"' for text in texts), *stray * 3]
+    records = [sep.join([str(number), *draw.choices(fields, k=2)]) for number in range(300)]
+    content = line_end.join([sep.join(["id", "a", "b"]), *records, ""]).encode()
+    (tmp_path / name).write_bytes(gzip.compress(content) if name.endswith(".gz") else content)
+    (tmp_path / "small.csv").write_text(f"id{sep}a{sep}b\n-1{sep}x{sep}y\n")
+
+    def scan():
+        return csv_files.scan_text(spark, str(tmp_path), header, sep, with_source=True)
+
+    whole = scan()
+    monkeypatch.setattr(csv_files, "LARGEST_FILE_BYTES", 1000)
+    monkeypatch.setattr(csv_parts, "LINES_PER_PART", 500)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "6000", "spark.sql.files.openCostInBytes": "0"}):
+        cut = scan()
+    assert whole.count() == 301 + 2 * (not header) and cut.columns == whole.columns
+    assert_same_rows(cut.collect(), whole.collect())
+    parts = [path for path in cut.inputFiles() if "/part=" in path]
+    assert len(parts) > 8 and len({path.split("/part=")[0] for path in parts}) == 1
+
+
+def test_a_huge_landed_file_is_loaded_in_parts_under_its_own_name(spark, odd_dir, tmp_path, monkeypatch):
+    records = [row["record_text"] for row in made_up.odd_tables()["benefit_csv"] if row["record_no"]]
+    (tmp_path / "landing").mkdir()
+    (tmp_path / "landing" / "all[1].csv").write_bytes("\n".join([made_up.HEADER, *records, ""]).encode())
+    monkeypatch.setattr(csv_files, "LARGEST_FILE_BYTES", 1000)
+    monkeypatch.setattr(csv_parts, "LINES_PER_PART", 100)
+    [report] = streams.load_landed_files(spark, f"{tmp_path}/landing", f"{tmp_path}/output").collect()
+    assert report.source_file.endswith("/landing/all%5B1%5D.csv")
+    assert_matches_sql(read_appended(spark, f"{tmp_path}/output/prepared"), odd_dir, ingestion_sql.PREPARE_CSV)
+
+
+def test_a_record_of_any_width_is_read(spark, tmp_path):
+    wide = "1,2" + "," * 15_000 + '"over\nlines"' + ",x" * 15_000
+    assert csv_files.scan_csv(spark, csv_file(tmp_path, f"a,b\n{wide}\n3,4\n")).collect() == [(1, 2), (3, 4)]
+
+
+@pytest.mark.parametrize("archive_files", [1, 4])
+def test_a_broken_record_harms_no_other(spark, tmp_path, archive_files):
+    def sound(number):
+        return f'2024,QA,{number},PAPER,p,"Dental, basic",0,0.5,Yes,{"Not " * (number % 2)}Covered,No,n/a,,,'
+
+    broken = ['2024,"unclosed', '2024,5" pipe,"x', "2024,bare\nbreak", "2024" + ",x" * 8 + "," * 21_000]
+    files = {1: [made_up.HEADER, *broken, *map(sound, range(50))], 2: [made_up.HEADER, *map(sound, range(50, 100))]}
+    rows = [dict(file_id=n, record_no=no, record_text=text) for n in files for no, text in enumerate(files[n])]
+    for part in range(archive_files):
+        made_up.add_file(tmp_path, "benefit_csv", rows[part::archive_files])
+    data_dir = str(tmp_path)
+
+    scanned = ingestion.scan_csv(spark, data_dir).collect()
+    assert sorted(row.issuer_id for row in scanned if row.state_code == "QA") == list(range(100))
+    assert sorted(row.state_code for row in scanned if not row.is_covered) == ['"unclosed', '5" pipe', "bare\nbreak", "x"]
+    assert ingestion.prepare_csv(spark, data_dir).count() == ingestion.split_random(spark, data_dir).count() == 100
+    assert ingestion.infer_schema(spark, data_dir).where("position = 12").first().data_type == "string"
+    assert {row.value_count for row in ingestion.profile_csv(spark, data_dir).collect()} == {100}
+    assert sorted(streams.stream_csv_load(spark, data_dir).collect()) == [(1, 54, 4, 25, 25), (2, 50, 0, 25, 25)]
+    folder, trees = ingestion.csv_folder(spark, data_dir), [decision_tree.untuned()]
+    assert study.run_study(spark, folder, f"{tmp_path}/study", trees, **ingestion.EXPORTED).first().prepared_rows == 100
+
+
+def test_reading_by_line_takes_a_backslash_as_the_escape(spark, tmp_path):
+    records = [{"file_id": 1, "record_no": 1, "record_text": '2024,"say \\"hi\\", twice",7'}]
+    [row] = ingestion.scan_csv_by_line(spark, made_up.write_tables(tmp_path, benefit_csv=records)).collect()
+    assert row[:3] == (2024, 'say "hi", twice', 7)
 
 
 def test_each_fault_gets_its_first_reason_and_the_rest_is_stored(spark, tmp_path):
@@ -143,6 +200,19 @@ def test_a_replayed_version_is_written_once(spark, tmp_path):
     assert read_appended(spark, str(tmp_path)).count() == 3
 
 
+def test_reading_an_appended_table_looks_into_no_settled_batch(spark, tmp_path, monkeypatch):
+    root, looked_at = str(tmp_path), []
+    for number in range(8):
+        if number in (3, 7):
+            with pytest.raises(InterruptedError), new_version(spark, root, number) as draft:
+                spark.range(99, numPartitions=1).write.parquet(draft.folder)
+                raise InterruptedError
+        if number < 7:
+            write_once(spark.range(1, numPartitions=1), root, number)
+    monkeypatch.setattr("covercast.sources.versions.exists", lambda *place: looked_at.append(place) or exists(*place))
+    assert read_appended(spark, root).count() == 7 and len(looked_at) <= 3
+
+
 def test_reading_what_was_never_stored_fails_clearly(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="nothing has been stored"):
         read_table(spark, str(tmp_path))
