@@ -16,7 +16,7 @@ from covercast.functions.columns import column, columns
 from covercast.learning.training_set import SLOTS, WEIGHT, TrainingSet
 from covercast.operators.encoding import Encoding, fit_encodings
 from covercast.operators.splitting import FOLDS, is_test, is_train
-from covercast.operators.vectors import Unseen
+from covercast.operators.vectors import MAX_CATEGORIES, Unseen
 from covercast.sources.storage import materialize
 from covercast.spec import LABEL, TableSpec
 
@@ -50,6 +50,10 @@ class Experiment:
     folds: tuple[DataSplit, ...]
     final: DataSplit
 
+    def test_rows(self) -> int:
+        """The number of test rows, those with unseen values included."""
+        return self.patterns.agg(F.sum(TESTS)).first()[0] or 0
+
     def fingerprint(self) -> int:
         """A number that changes whenever the training rows or their folds do."""
         training = self.patterns.where(column(TRAINS) > 0).drop(TESTS)
@@ -73,6 +77,11 @@ def train_and_test(rows: DataFrame, spec: TableSpec, unseen: Unseen = "skip") ->
     return _experiment(rows, spec, [], unseen).final
 
 
+def all_for_training(prepared: DataFrame, spec: TableSpec, max_categories: int = MAX_CATEGORIES) -> DataSplit:
+    """Every prepared row as a training row, with none held out."""
+    return _experiment(prepared.withColumn("split", F.lit("train")), spec, [], "keep", max_categories).final
+
+
 def cross_validation(rows: DataFrame, spec: TableSpec, folds: int = FOLDS, unseen: Unseen = "skip") -> Experiment:
     """Each fold against the other training rows, with the encoding learned anew from those so that nothing leaks."""
     return _experiment(rows, spec, [F.col("fold") == fold for fold in range(folds)], unseen)
@@ -83,17 +92,20 @@ def single_validation(rows: DataFrame, spec: TableSpec, validates: Column, unsee
     return _experiment(rows.withColumn("_validates", validates), spec, [F.col("_validates")], unseen)
 
 
-def _experiment(rows: DataFrame, spec: TableSpec, folds: Sequence[Column], unseen: Unseen) -> Experiment:
+def _experiment(
+    rows: DataFrame, spec: TableSpec, folds: Sequence[Column], unseen: Unseen, max_categories: int = MAX_CATEGORIES
+) -> Experiment:
     fits = {**{f"_fits_{number}": is_train() & ~fold for number, fold in enumerate(folds)}, TRAINS: is_train()}
     holds = {**{f"_held_out_{number}": is_train() & fold for number, fold in enumerate(folds)}, TESTS: is_test()}
     patterns = count_patterns(rows, spec.features, {**fits, **holds})
+    encodings = fit_encodings(patterns, spec.features, columns(fits), max_categories)
     splits = [
         DataSplit(
             spec,
             encoding,
-            TrainingSet(encode_patterns(encoding, patterns, fitting), many_fits=fitting != TRAINS),
+            TrainingSet(encode_patterns(encoding, patterns, fitting)),
             encode_patterns(encoding, patterns, holding, unseen),
         )
-        for encoding, fitting, holding in zip(fit_encodings(patterns, spec.features, columns(fits)), fits, holds)
+        for encoding, fitting, holding in zip(encodings, fits, holds)
     ]
     return Experiment(patterns, tuple(splits[:-1]), splits[-1])

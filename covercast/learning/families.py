@@ -22,9 +22,14 @@ Classifier = mllib.ClassificationModel
 
 # What MLlib calls each setting.
 MLLIB_NAMES = {
+    "batch_share": "miniBatchFraction",
+    "bootstrap": "bootstrap",
     "factor_size": "factorSize",
+    "features_per_split": "featureSubsetStrategy",
     "has_intercept": "fitIntercept",
+    "has_linear_terms": "fitLinear",
     "impurity": "impurity",
+    "initial_spread": "initStd",
     "l1_share": "elasticNetParam",
     "max_bins": "maxBins",
     "max_depth": "maxDepth",
@@ -32,7 +37,9 @@ MLLIB_NAMES = {
     "min_gain": "minInfoGain",
     "min_node_rows": "minInstancesPerNode",
     "penalty": "regParam",
+    "sample_share": "subsamplingRate",
     "seed": "seed",
+    "solver": "solver",
     "standardised": "standardization",
     "step_size": "stepSize",
     "stop_tolerance": "tol",
@@ -52,8 +59,9 @@ class Family:
         defaults: The settings of an untuned model, and those that the grid leaves alone.
         grid: The values that tuning tries for each setting.
         nested: Settings for which a smaller model is a part of a larger one, so that only the largest is trained.
-        for_weights: Restates MLlib parameters so that weighted patterns give the model that the single rows would.
-            None if the estimator has to see the single rows.
+        for_weights: Restates MLlib parameters so that weighted patterns pose the problem that the single rows would.
+            None if the estimator has to see the single rows. Above 10,000 rows MLlib takes a tree's thresholds from
+            a sample, so there the trees depend on the layout of the rows, as they do between two plain fits.
         mllib_names: What the estimator calls each setting.
         execution: MLlib parameters that affect speed but not the model.
     """
@@ -76,11 +84,16 @@ class Family:
         """The family with its default settings as the only candidate."""
         return replace(self, grid={})
 
+    @property
+    def settings(self) -> list[str]:
+        """All that can be set or searched. Those without a default here keep MLlib's."""
+        return [name for name, mllib_name in self.mllib_names.items() if hasattr(self.estimator, mllib_name)]
+
     def params(self, settings: Settings | None = None) -> dict[str, Any]:
         """The estimator's keyword arguments for the defaults overridden by ``settings``."""
-        unknown = sorted(set(settings or ()) - set(self.defaults))
+        unknown = sorted(set(settings or ()) - set(self.settings))
         if unknown:
-            raise ValueError(f"{self.name} has no settings {unknown}; it has {sorted(self.defaults)}")
+            raise ValueError(f"{self.name} has no settings {unknown}; it has {self.settings}")
         chosen = {**self.defaults, **(settings or {})}
         return {**self.execution, **{self.mllib_names[name]: value for name, value in chosen.items()}}
 
@@ -130,16 +143,14 @@ def _penalty_for_weights(params: dict, training: TrainingSet) -> dict:
 
 def _node_size_for_weights(params: dict, training: TrainingSet) -> dict:
     """State the smallest node as a share of the total weight, since MLlib's own minimum would count patterns."""
+    if "minInstancesPerNode" not in params:
+        return params
     share = (params["minInstancesPerNode"] - 0.5) / training.row_count
     if share >= 0.5:
         return {**params, "maxDepth": 0}
     return {**params, "minInstancesPerNode": 1, "minWeightFractionPerNode": share}
 
 
-def _same_for_weights(params: dict, training: TrainingSet) -> dict:
-    return params
-
-
 class _ForestModel(mllib.RandomForestClassificationModel):
     """PySpark 4.1 wraps every tree of a new model, at seconds per forest, unless ``trees`` is a plain property."""
 
@@ -174,14 +185,14 @@ decision_tree = Family(
     for_weights=_node_size_for_weights,
 )
 
-# A bootstrap draws single rows, so weighted patterns would give a different forest.
+# A bootstrap draws single rows, so weighted patterns would give a different forest. The draws also depend on the
+# number and depth of the trees, so no forest is a part of another.
 random_forest = Family(
     "rf",
     _Forest,
     mllib.RandomForestClassificationModel,
     defaults=dict(tree_count=50, max_bins=64, max_depth=5, seed=SEED),
     grid=dict(tree_count=(50, 100, 150), max_bins=(64, 128, 256), max_depth=(2, 5, 10)),
-    nested=("tree_count", "max_depth"),
     execution=dict(cacheNodeIds=True, checkpointInterval=20),
 )
 
@@ -201,8 +212,9 @@ gradient_boosted_trees = Family(
     defaults=dict(max_depth=5, tree_count=20, max_bins=32, step_size=0.1, min_gain=0.0, seed=SEED),
     grid=dict(max_depth=(2, 5), tree_count=(10, 20)),
     nested=("tree_count",),
-    for_weights=_same_for_weights,
-    mllib_names={**MLLIB_NAMES, "tree_count": "maxIter"},
+    for_weights=_node_size_for_weights,
+    # A sample of weighted patterns is no sample of the rows.
+    mllib_names={name: MLLIB_NAMES[name] for name in MLLIB_NAMES if name != "sample_share"} | {"tree_count": "maxIter"},
 )
 
 linear_svm = Family(

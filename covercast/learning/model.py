@@ -50,17 +50,25 @@ def train_each(split: DataSplit, families: Collection[Family]) -> list[Model]:
     return in_parallel(spark, partial(train, split), families, fits_at_once(split.training, families))
 
 
-def save_model(spark: SparkSession, model: Model, root: str, **notes: Any) -> None:
-    """Store a model as the next version at ``root``. ``notes`` are added to the version's manifest."""
+def save_model(spark: SparkSession, model: Model, root: str, **notes: Any) -> str:
+    """Store a model as the next version at ``root``, and return its folder. ``notes`` are added to its manifest."""
     with new_version(spark, root) as draft:
         model.encoding.save(spark, f"{draft.folder}/encoding")
         model.classifier.save(f"{draft.folder}/classifier")
         draft.manifest.update(notes, family=model.name, settings=dict(model.settings), spec=asdict(model.spec))
+    return draft.folder
+
+
+def promote(spark: SparkSession, model_folder: str, root: str, **notes: Any) -> None:
+    """Record at ``root``, in one step, that a model which ``save_model`` has stored is the one to use."""
+    with new_version(spark, root) as draft:
+        draft.manifest.update(notes, model_folder=model_folder)
 
 
 def load_model(spark: SparkSession, root: str) -> Model:
-    """Load the newest model stored at ``root``."""
-    folder = latest_version(spark, root)
+    """Load the newest model stored at ``root``, or the one that ``promote`` last named there."""
+    newest = latest_version(spark, root)
+    folder = read_manifest(spark, newest).get("model_folder", newest)
     manifest = read_manifest(spark, folder)
     return Model(
         manifest["family"],
@@ -94,6 +102,17 @@ def raw_scores(scored: DataFrame) -> DataFrame:
     return scored.withColumns(_scalar_scores(scored)).drop(RAW_PREDICTION)
 
 
+def train_and_predict(split: DataSplit, family: Family, df: DataFrame) -> DataFrame:
+    """Fill raw rows and add an untuned model's ``probability`` and ``prediction``, dropping none.
+
+    Without training rows nothing speaks for either label, so every row gets 0.5 and 0.
+    """
+    if not split.training.row_count:
+        undecided = {PROBABILITY: F.lit(0.5), PREDICTION: F.lit(0)}
+        return fill_constants(df, split.spec.feature_fills).withColumns(undecided)
+    return raw_scores(score(train(split, family), df)).select(*columns(df.columns), PROBABILITY, PREDICTION)
+
+
 def _with_scores(featurized: DataFrame, classifier: Classifier, output: str) -> DataFrame:
     """Add one struct with the columns of ``raw_scores``, so that many classifiers can score a row in one scan."""
     scored = classifier.transform(featurized)

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections import deque
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -18,13 +20,22 @@ Result = TypeVar("Result")
 def in_parallel(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], parallelism: int = PARALLELISM
 ) -> list[Result]:
-    """Apply ``work`` to at most ``parallelism`` items at a time, and return the results in order.
+    """Apply ``work`` to at most ``parallelism`` items at a time, and return the results in order."""
+    with results_as_ready(spark, work, items, parallelism) as results:
+        return list(results)
+
+
+@contextmanager
+def results_as_ready(
+    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], parallelism: int = PARALLELISM
+) -> Iterator[Iterator[Result]]:
+    """Like ``in_parallel``, but hand over each result, and let go of it, while later items are still being worked on.
 
     The threads inherit the caller's job group, so they are cancelled with it. After a failure no more items start.
     """
     pool = ThreadPoolExecutor(parallelism)
     try:
-        futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
-        return [future.result() for future in futures]
+        futures = deque(pool.submit(inheritable_thread_target(spark)(work), item) for item in items)
+        yield (futures.popleft().result() for _ in range(len(futures)))
     finally:
         pool.shutdown(cancel_futures=True)

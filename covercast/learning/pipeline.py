@@ -20,8 +20,17 @@ def feature_pipeline(spec: TableSpec, classifier: Estimator | None = None, unsee
     return Pipeline(stages=[FeatureEncoder(spec, unseen), *([classifier] if classifier else [])])
 
 
-class FeatureEncoder(Estimator):
-    """Learns the encoding of a spec's features in one scan."""
+class _Storable(MLReadable, MLWritable):
+    def write(self) -> MLWriter:
+        return _Writer(self)
+
+    @classmethod
+    def read(cls) -> MLReader:
+        return _Reader(cls)
+
+
+class FeatureEncoder(Estimator, _Storable):
+    """Learns the encoding of a spec's features in one scan. It is saved and loaded with its unfitted pipeline."""
 
     def __init__(self, spec: TableSpec, unseen: Unseen = "keep") -> None:
         super().__init__()
@@ -32,7 +41,7 @@ class FeatureEncoder(Estimator):
         return FeatureEncoderModel(self.spec, fit_encoding(filled, self.spec.features), self.unseen)
 
 
-class FeatureEncoderModel(Model, MLReadable, MLWritable):
+class FeatureEncoderModel(Model, _Storable):
     """Fills raw rows and adds ``has_unseen`` and ``features``. It is saved and loaded with its pipeline."""
 
     def __init__(self, spec: TableSpec, encoding: Encoding, unseen: Unseen) -> None:
@@ -42,27 +51,27 @@ class FeatureEncoderModel(Model, MLReadable, MLWritable):
     def _transform(self, dataset: DataFrame) -> DataFrame:
         return featurize(dataset, self.spec, self.encoding, self.unseen)
 
-    def write(self) -> MLWriter:
-        return _Writer(self)
-
-    @classmethod
-    def read(cls) -> MLReader:
-        return _Reader()
-
 
 class _Writer(MLWriter):
-    def __init__(self, stage: FeatureEncoderModel) -> None:
+    def __init__(self, stage: FeatureEncoder | FeatureEncoderModel) -> None:
         super().__init__()
         self.stage = stage
 
     def saveImpl(self, path: str) -> None:
         details = {"spec": asdict(self.stage.spec), "unseen": self.stage.unseen}
         DefaultParamsWriter.saveMetadata(self.stage, path, self.sparkSession, extraMetadata=details)
-        self.stage.encoding.save(self.sparkSession, f"{path}/encoding")
+        if isinstance(self.stage, FeatureEncoderModel):
+            self.stage.encoding.save(self.sparkSession, f"{path}/encoding")
 
 
 class _Reader(MLReader):
-    def load(self, path: str) -> FeatureEncoderModel:
+    def __init__(self, kind: type) -> None:
+        super().__init__()
+        self.kind = kind
+
+    def load(self, path: str) -> FeatureEncoder | FeatureEncoderModel:
         details = DefaultParamsReader.loadMetadata(path, self.sparkSession)
-        encoding = Encoding.load(self.sparkSession, f"{path}/encoding")
-        return FeatureEncoderModel(TableSpec.from_dict(details["spec"]), encoding, details["unseen"])
+        spec = TableSpec.from_dict(details["spec"])
+        if self.kind is FeatureEncoder:
+            return FeatureEncoder(spec, details["unseen"])
+        return FeatureEncoderModel(spec, Encoding.load(self.sparkSession, f"{path}/encoding"), details["unseen"])

@@ -1,60 +1,68 @@
-"""Scoring the same rows with dozens of candidates in one pass.
-
-A scorer is a NumPy function from a matrix of rows by slots to one of rows by scores. Scorers hold only arrays and
-use nothing from this package, so workers need not have it installed.
-"""
+"""Scoring the same rows with dozens of candidates in one pass."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
 from pyspark.ml.classification import FMClassificationModel, LinearSVCModel
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, StructType
 
 from covercast.functions.columns import column
 from covercast.learning.families import Classifier
 from covercast.learning.training_set import SLOTS, WEIGHT
+from covercast.operators.comparison import RAW_SCORE
 from covercast.operators.confusion import SCORE
+from covercast.operators.vectors import FEATURES
 from covercast.spec import LABEL, TRUE_LABEL
 
-Scorer = Callable[[np.ndarray], np.ndarray]
-
 PLACE = "place"
+SCORES_TYPE = ArrayType(StructType().add(SCORE, DoubleType()).add(RAW_SCORE, DoubleType()))
+
+
+@dataclass(frozen=True)
+class Scorer:
+    """``scores`` has a ``score`` and a ``raw_score`` per candidate. It may use the columns that ``stage`` adds."""
+
+    scores: Column
+    stage: Classifier | None = None
 
 
 def apply_scorers(patterns: DataFrame, scorers: Sequence[Scorer]) -> DataFrame:
-    """One row per pattern and score: ``true_label, row_weight``, the score's ``place`` among all, and ``score``."""
+    """One row per pattern and candidate: ``slots, true_label, row_weight``, its ``place`` among all, and both scores."""
+    rows = patterns.withColumn(FEATURES, array_to_vector(F.col(SLOTS)))
+    for scorer in scorers:
+        rows = scorer.stage.transform(rows) if scorer.stage else rows
+    each = F.posexplode(F.concat(*[scorer.scores for scorer in scorers])).alias(PLACE, "_scores")
+    scored = rows.select(SLOTS, column(LABEL).alias(TRUE_LABEL), WEIGHT, each)
+    return scored.select(SLOTS, TRUE_LABEL, WEIGHT, PLACE, "_scores.*")
 
-    @F.arrow_udf("array<double>")
-    def all_scores(batch: pa.Array) -> pa.Array:
-        rows = batch.flatten().to_numpy().reshape(len(batch), -1)
-        scores = np.column_stack([scorer(rows) for scorer in scorers])
-        return pa.ListArray.from_arrays(np.arange(0, scores.size + 1, scores.shape[1], dtype=np.int32), scores.ravel())
 
-    return patterns.select(column(LABEL).alias(TRUE_LABEL), WEIGHT, F.posexplode(all_scores(SLOTS)).alias(PLACE, SCORE))
+def forest_scorer(forest: Classifier) -> Scorer:
+    """The probability and the votes that MLlib gives. The forest is changed to write nothing but its votes."""
+    votes = vector_to_array(F.col(forest.uid))
+    scores = F.array(F.struct(F.try_divide(votes[1], votes[0] + votes[1]).alias(SCORE), votes[1].alias(RAW_SCORE)))
+    return Scorer(scores, forest.setRawPredictionCol(forest.uid).setProbabilityCol("").setPredictionCol(""))
 
 
 def formula_scorer(classifier: Classifier, places: Sequence[int] | None = None) -> Scorer:
-    """The probability of a logistic regression or factorization machine, or the margin of a support vector machine.
+    """The margin and, if it has one, the probability of a linear model or a factorization machine.
 
     ``places`` are the slots that the model was trained on, by default all.
     """
-    factorized, has_probability = isinstance(classifier, FMClassificationModel), type(classifier) is not LinearSVCModel
-    intercept, weights = classifier.intercept, (classifier.linear if factorized else classifier.coefficients).toArray()
-    factors = classifier.factors.toArray().T if factorized else ()
-    chosen = list(places or range(len(weights)))
-
-    def scorer(rows: np.ndarray) -> np.ndarray:
-        # Summed slot by slot: a matrix product may round equal rows differently, which would break their tie.
-        slots = rows.T[chosen]
-        margin = intercept + sum(slots * weights[:, np.newaxis])
-        for factor in factors:
-            terms = slots * factor[:, np.newaxis]
-            margin += (sum(terms) ** 2 - sum(terms**2)) / 2
-        with np.errstate(over="ignore"):
-            return 1 / (1 + np.exp(-margin)) if has_probability else margin
-
-    return scorer
+
+    def terms(weights: Iterable[float]) -> list[str]:
+        return [f"{SLOTS}[{place}] * double('{weight}')" for place, weight in zip(chosen, weights)]
+
+    factorized = isinstance(classifier, FMClassificationModel)
+    weights = (classifier.linear if factorized else classifier.coefficients).toArray()
+    chosen = places or range(len(weights))
+    # One SQL string reaches the JVM far faster than a call for every term.
+    margin = " + ".join([f"double('{classifier.intercept}')", *terms(weights)])
+    for factor in map(terms, classifier.factors.toArray().T if factorized else ()):
+        margin += f" + (pow({' + '.join(factor)}, 2) - {' - '.join(f'pow({term}, 2)' for term in factor)}) / 2"
+    score = "margin" if isinstance(classifier, LinearSVCModel) else "1 / (1 + exp(-margin))"
+    return Scorer(F.expr(f"transform(array({margin}), margin -> struct({score} AS {SCORE}, margin AS {RAW_SCORE}))"))

@@ -2,7 +2,7 @@
 
 Categorical features repeat, so a table has far fewer distinct combinations of features and label than rows.
 Learners that take weights iterate over those patterns only. The layout follows from the patterns themselves and
-not from how the source was stored, so on a given number of cores the same rows give the same model.
+not from how the source was stored or how large the cluster is, so the same rows give the same seeded model.
 """
 
 from __future__ import annotations
@@ -26,7 +26,9 @@ WEIGHT = "row_weight"
 
 # The rows for which a task is worth starting. The learners that need single rows spend far longer on each.
 FEWEST_ROWS_PER_TASK = 25_000
-FEWEST_COSTLY_ROWS_PER_TASK = 4_000
+FEWEST_COSTLY_ROWS_PER_TASK = 16_000
+# Up to this many tasks are started for the sake of speed, and more only to keep each one small.
+EAGER_TASKS = 8
 MOST_ROWS_PER_TASK = 500_000
 # A forest of 150 trees caches about a kilobyte per row, so this is half a gigabyte.
 CACHED_ROWS_PER_CORE = 500_000
@@ -39,13 +41,11 @@ MOST_PIECES_PER_STEP = 50_000
 class TrainingSet:
     """The rows of ``patterns``: a ``slots`` array of features, a 0/1 ``label`` and a count in ``row_weight``.
 
-    Each layout is built on first use and then shared by all fits, from any thread. ``many_fits`` says that several
-    will run at once, so that no single one has to keep the cores busy.
+    Each layout is built on first use and then shared by all fits, from any thread.
     """
 
-    def __init__(self, patterns: DataFrame, many_fits: bool = False) -> None:
+    def __init__(self, patterns: DataFrame) -> None:
         self.patterns = patterns
-        self._many_fits = many_fits
         self._built: dict[str, Any] = {}
         self._lock = RLock()
 
@@ -93,8 +93,7 @@ class TrainingSet:
 
         def build() -> DataFrame:
             self.require_rows()
-            fewest = FEWEST_ROWS_PER_TASK if self._many_fits else FEWEST_COSTLY_ROWS_PER_TASK
-            pieces = self._pieces(LONGEST_RUN_OF_COPIES, self._tasks(self.row_count, fewest))
+            pieces = self._pieces(LONGEST_RUN_OF_COPIES, self._tasks(self.row_count, FEWEST_COSTLY_ROWS_PER_TASK))
             stored = materialize(pieces.select(*self._mllib_columns(), WEIGHT))
             return stored.withColumn(WEIGHT, F.explode(F.sequence(F.lit(1), WEIGHT))).drop(WEIGHT)
 
@@ -137,7 +136,7 @@ class TrainingSet:
             return self._built[name]
 
     def _tasks(self, rows: int, fewest_each: int) -> int:
-        return max(min(math.ceil(rows / fewest_each), self._cores), math.ceil(rows / MOST_ROWS_PER_TASK))
+        return max(min(math.ceil(rows / fewest_each), EAGER_TASKS), math.ceil(rows / MOST_ROWS_PER_TASK))
 
     def _pieces(self, heaviest: int, tasks: int) -> DataFrame:
         """Cut patterns into pieces of at most ``heaviest`` rows, spread evenly and in a fixed order.

@@ -1,7 +1,7 @@
 """Looking inside MLlib's tree models: their nodes as a table, and the scores of the smaller models they contain.
 
-Trees grow greedily from the root, and ensembles one tree after another. So the top levels of a deep tree are the
-shallow tree, and the first trees of an ensemble are the smaller ensemble; neither has to be trained again.
+Trees grow greedily from the root, and boosting adds one tree after another. So the top levels of a deep tree are the
+shallow tree, and the first boosted trees are the smaller ensemble; neither has to be trained again.
 """
 
 from __future__ import annotations
@@ -9,11 +9,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import DecisionTreeClassificationModel, GBTClassificationModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from covercast.learning.families import Classifier
-from covercast.learning.scorers import Scorer
+from covercast.learning.scorers import SCORES_TYPE, Scorer
+from covercast.learning.training_set import SLOTS
 from covercast.sources.storage import scratch_folder
 
 _SAVED_NODE = (
@@ -50,10 +53,10 @@ def tree_nodes(spark: SparkSession, classifier: Classifier) -> DataFrame:
 
 
 def parts_scorer(spark: SparkSession, classifier: Classifier, parts: Sequence[tuple[int, int]]) -> Scorer:
-    """The score of each ``(tree_count, max_depth)`` part of a model, all from one walk through its trees.
+    """Score each ``(tree_count, max_depth)`` part of a single tree or of boosted trees, in one walk through them.
 
-    The score is the sum over trees of the leaf's share of positives, or for boosted trees the margin. Boosted trees
-    can be cut in number only, since each was fitted to the errors of the full-depth trees before it.
+    A single tree gives the leaf's share and count of positives. Boosted trees give the margin for both, and can be cut
+    in number only, since each was fitted to the errors of the full-depth trees before it.
     """
     nodes = tree_nodes(spark, classifier).toArrow().sort_by([("tree", "ascending"), ("node", "ascending")])
     tree, left, right, prediction = (nodes[name].to_numpy() for name in ("tree", "left", "right", "prediction"))
@@ -65,19 +68,22 @@ def parts_scorer(spark: SparkSession, classifier: Classifier, parts: Sequence[tu
 
     depths = sorted({depth for _, depth in parts})
     if isinstance(classifier, GBTClassificationModel):
-        outputs = dict.fromkeys(depths, prediction * np.array(classifier.treeWeights)[tree])
+        margin = prediction * np.array(classifier.treeWeights)[tree]
+        outputs = dict.fromkeys(depths, np.column_stack([margin, margin]))
     else:
         weights = nodes["statistics"].combine_chunks().flatten().to_numpy().reshape(-1, 2)
-        share = weights[:, 1] / np.maximum(weights.sum(axis=1), 1)
-        outputs = {depth: _pruned_outputs(roots, children, prediction, share, depth) for depth in depths}
-    parts, next_node = list(parts), children.ravel()
-
-    def scorer(rows: np.ndarray) -> np.ndarray:
-        values, row_starts = rows.ravel(), np.arange(0, rows.size, rows.shape[1])
-        sums = {depth: np.zeros(len(rows)) for depth in depths}
-        scores = np.empty((len(rows), len(parts)))
+        own = np.column_stack([weights[:, 1] / np.maximum(weights.sum(axis=1), 1), weights[:, 1]])
+        outputs = {depth: _pruned_outputs(roots, children, prediction, own, depth) for depth in depths}
+    parts, next_node, names = list(parts), children.ravel(), SCORES_TYPE.elementType.names
+
+    @F.arrow_udf(SCORES_TYPE)
+    def walk(slots: pa.Array) -> pa.Array:
+        values, rows = slots.flatten().to_numpy(), len(slots)
+        row_starts = np.arange(0, len(values), len(values) // rows)
+        sums = {depth: np.zeros((rows, 2)) for depth in depths}
+        scores = np.empty((rows, len(parts), 2))
         for trees_walked, root in enumerate(roots, start=1):
-            node = np.full(len(rows), root)
+            node = np.full(rows, root)
             for depth in range(depths[-1] + 1):
                 if depth:
                     node = next_node[2 * node + (values[row_starts + slot[node]] > threshold[node])]
@@ -86,20 +92,21 @@ def parts_scorer(spark: SparkSession, classifier: Classifier, parts: Sequence[tu
             for place, (tree_count, depth) in enumerate(parts):
                 if tree_count == trees_walked:
                     scores[:, place] = sums[depth]
-        return scores
+        offsets = np.arange(rows + 1, dtype=np.int32) * len(parts)
+        return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(scores.reshape(-1, 2).T, names))
 
-    return scorer
+    return Scorer(walk(SLOTS))
 
 
 def _pruned_outputs(
-    roots: np.ndarray, children: np.ndarray, prediction: np.ndarray, share: np.ndarray, depth: int
+    roots: np.ndarray, children: np.ndarray, prediction: np.ndarray, own: np.ndarray, depth: int
 ) -> np.ndarray:
     """What each node reports once the trees are cut at ``depth``.
 
     MLlib merges two sibling leaves that predict the same label, again and again, so a node below a merged one
-    reports the merged node's share.
+    reports the merged node's ``own`` output.
     """
-    is_leaf = children[:, 0] == np.arange(len(share))
+    is_leaf = children[:, 0] == np.arange(len(own))
     splitting, level = [], roots
     for _ in range(depth):
         splitting.append(level[~is_leaf[level]])
@@ -109,7 +116,7 @@ def _pruned_outputs(
     for parents in reversed(splitting):
         left, right = children[parents].T
         is_leaf[parents] = is_leaf[left] & is_leaf[right] & (prediction[left] == prediction[right])
-    output = share.copy()
+    output = own.copy()
     for parents in splitting:
         merged = parents[is_leaf[parents]]
         output[children[merged]] = output[merged, np.newaxis]

@@ -1,17 +1,18 @@
 """Choosing settings by their ROC area on held-out rows.
 
 A search does far less than one pipeline fit per candidate and fold. Features are encoded once per fold, candidates
-that are parts of a larger model share its fit, fits run side by side, and a single query then scores all candidates
-on all folds and measures their exact areas.
+that are provably parts of a larger model share its fit, fits run side by side, and one query measures many finished
+fits while the next ones run.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from itertools import chain
+from itertools import batched
 from statistics import fmean
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,12 +20,13 @@ from pyspark.sql import functions as F
 from covercast.learning.experiment import DataSplit, Experiment, single_validation
 from covercast.learning.families import Family, Settings, fits_at_once
 from covercast.learning.model import Model, train
-from covercast.learning.parallel import PARALLELISM, in_parallel
-from covercast.learning.scorers import PLACE, Scorer, apply_scorers, formula_scorer
+from covercast.learning.parallel import PARALLELISM, results_as_ready
+from covercast.learning.scorers import PLACE, Scorer, apply_scorers, forest_scorer, formula_scorer
 from covercast.learning.training_set import WEIGHT, TrainingSet
 from covercast.learning.trees import parts_scorer
-from covercast.operators.comparison import MODEL
-from covercast.operators.curves import auc_roc
+from covercast.operators.comparison import MODEL, RAW_SCORE
+from covercast.operators.confusion import SCORE
+from covercast.operators.curves import auc_roc, thinned_auc_roc
 from covercast.operators.projection import union_all
 from covercast.operators.splitting import in_share
 from covercast.sources.storage import small_table
@@ -34,6 +36,48 @@ _SQL_TYPES = {bool: "boolean", int: "int", float: "double", str: "string"}
 
 # Settings that decide when a solver stops, but not which steps it takes.
 STOPPING = ("max_iterations", "stop_tolerance")
+FITS_PER_QUERY = 18
+
+
+class Measure(NamedTuple):
+    """The ROC area when rows are ranked by ``score``: exact, or from a curve thinned to about so many ``points``."""
+
+    score: str
+    points: int = 0
+
+
+EXACT = Measure(SCORE)
+# What MLlib's evaluator measures by default. It ranks a single tree's leaves by their count of positives.
+BINNED_RAW = Measure(RAW_SCORE, 1000)
+
+
+class Trial(NamedTuple):
+    """One candidate on one fold, with its area by each of the search's measures."""
+
+    family: str
+    candidate: int
+    fold: int
+    valid_rows: int
+    areas: Sequence[float | None]
+
+
+class Journal:
+    """The trials that a search has finished. A search skips those that its journal already has."""
+
+    def __init__(self, trials: Iterable[Trial] = ()) -> None:
+        self.trials = {trial[:3]: trial for trial in trials}
+
+    def add(self, trials: Sequence[Trial]) -> None:
+        """Record more trials."""
+        self.trials.update((trial[:3], trial) for trial in trials)
+
+
+class _Fit(NamedTuple):
+    """The candidates, by number, that are trained together on one fold."""
+
+    family: Family
+    candidates: dict[int, Settings]
+    fold: int
 
 
 @dataclass(frozen=True)
@@ -78,9 +122,10 @@ class Search:
 
     def table(self, spark: SparkSession) -> DataFrame:
         """One row per ``candidate``: its settings, ``auc_<fold>`` for each fold, ``mean_auc`` and ``is_best``."""
+        defaults = self.family.defaults
         schema = {
             "candidate": "int",
-            **{name: _SQL_TYPES[type(self.family.defaults[name])] for name in self.family.grid},
+            **{name: _SQL_TYPES[type(defaults.get(name, tried[0]))] for name, tried in self.family.grid.items()},
             **{f"auc_{fold}": "double" for fold in range(len(self.valid_rows))},
             "mean_auc": "double",
             "is_best": "boolean",
@@ -98,14 +143,16 @@ def first_highest(values: Sequence[float | None]) -> int:
     return max(range(len(values)), key=lambda place: (values[place] is not None, values[place] or 0.0))
 
 
-def grid_search(split: DataSplit, family: Family, parallelism: int = PARALLELISM) -> Search:
+def grid_search(split: DataSplit, family: Family, parallelism: int = PARALLELISM, measure: Measure = EXACT) -> Search:
     """Fit every candidate on a split's training rows and evaluate it on the split's held-out rows."""
-    return search([split], [family], parallelism)[0]
+    return search([split], [family], parallelism, [measure])[0]
 
 
-def cross_validate(experiment: Experiment, family: Family, parallelism: int = PARALLELISM) -> Search:
+def cross_validate(
+    experiment: Experiment, family: Family, parallelism: int = PARALLELISM, measure: Measure = EXACT
+) -> Search:
     """Evaluate every candidate on each fold of an experiment."""
-    return search(experiment.folds, [family], parallelism)[0]
+    return search(experiment.folds, [family], parallelism, [measure])[0]
 
 
 def select_best(searches: Sequence[Search], split: DataSplit) -> Model:
@@ -114,9 +161,15 @@ def select_best(searches: Sequence[Search], split: DataSplit) -> Model:
     return train(split, winner.family, winner.family.candidates()[winner.best])
 
 
-def tune(experiment: Experiment, family: Family, parallelism: int = PARALLELISM) -> tuple[Search, Model]:
+def tune(
+    experiment: Experiment,
+    family: Family,
+    parallelism: int = PARALLELISM,
+    measure: Measure = EXACT,
+    journal: Journal | None = None,
+) -> tuple[Search, Model]:
     """Compare a family's candidates on an experiment's folds, and refit the best on all training rows."""
-    found = cross_validate(experiment, family, parallelism)
+    [found] = search(experiment.folds, [family], parallelism, [measure], journal)
     return found, select_best([found], experiment.final)
 
 
@@ -127,36 +180,52 @@ def holdout_validate(
     return tune(single_validation(rows, spec, ~in_share(key, train_ratio, "holdout")), family)
 
 
-def search(splits: Sequence[DataSplit], families: Sequence[Family], parallelism: int = PARALLELISM) -> list[Search]:
-    """Try all candidates of all families on all splits, with at most ``parallelism`` fits running at once."""
-    groups = [(family, group) for family in families for group in _groups(family)]
+def search(
+    splits: Sequence[DataSplit],
+    families: Sequence[Family],
+    parallelism: int = PARALLELISM,
+    measures: Sequence[Measure] = (EXACT,),
+    journal: Journal | None = None,
+) -> list[Search]:
+    """Try all candidates of all families on all splits, with at most ``parallelism`` fits running at once.
 
-    def train_group(task: tuple[Family, dict[int, Settings], DataSplit]) -> list[Scorer]:
-        family, group, split = task
-        fit = _nested_scorers if family.nested else _iterated_scorers
-        return fit(family, [{**family.defaults, **settings} for settings in group.values()], split.training)
+    Returns a search for each family and, within it, each measure of the same models.
+    """
+    journal = journal or Journal()
+    fits = [
+        _Fit(family, group, fold)
+        for family in families
+        for group in _groups(family)
+        for fold in range(len(splits))
+        if any((family.name, number, fold) not in journal.trials for number in group)
+    ]
 
-    tasks = [(family, group, split) for family, group in groups for split in splits]
-    at_once = fits_at_once(splits[0].training, families, parallelism)
-    scorers = in_parallel(splits[0].held_out.sparkSession, train_group, tasks, at_once)
-    measured = held_out_areas(
-        [(split.held_out, list(chain(*scorers[fold :: len(splits)]))) for fold, split in enumerate(splits)]
-    )
+    def trained(fit: _Fit) -> tuple[_Fit, list[Scorer]]:
+        candidates = [{**fit.family.defaults, **settings} for settings in fit.candidates.values()]
+        return fit, _scorers(fit.family, candidates, splits[fit.fold].training)
 
-    places = [(family.name, number) for family, group in groups for number in group]
-    by_fold = [{places[place]: area for place, area in areas.items()} for _, areas in measured]
-    return [
-        Search(
+    at_once = fits_at_once(splits[0].training, families, parallelism)
+    with results_as_ready(splits[0].held_out.sparkSession, trained, fits, at_once) as finished:
+        # Large training sets allow few fits at once, so the dearer a fit is, the sooner it is recorded.
+        for step in batched(finished, min(at_once**2, FITS_PER_QUERY)):
+            journal.add(_trials(splits, step, measures))
+
+    def outcome(family: Family, measure: int) -> Search:
+        numbers, folds = range(len(family.candidates())), range(len(splits))
+        trials = [[journal.trials[family.name, number, fold] for fold in folds] for number in numbers]
+        return Search(
             family,
-            [[areas.get((family.name, number)) for areas in by_fold] for number in range(len(family.candidates()))],
+            [[trial.areas[measure] for trial in of_candidate] for of_candidate in trials],
             [split.training.row_count for split in splits],
-            [rows for rows, _ in measured],
+            [max(trial.valid_rows for trial in of_fold) for of_fold in zip(*trials)],
         )
-        for family in families
-    ]
+
+    return [outcome(family, measure) for family in families for measure in range(len(measures))]
 
 
-def held_out_areas(sets: Sequence[tuple[DataFrame, Sequence[Scorer]]]) -> list[tuple[int, dict[int, float | None]]]:
+def held_out_areas(
+    sets: Sequence[tuple[DataFrame, Sequence[Scorer]]], measure: Measure = EXACT
+) -> list[tuple[int, dict[int, float | None]]]:
     """For each set of held-out patterns with its scorers: the number of rows, and the ROC area by each score's place.
 
     A score that is finite for no row has no entry. All sets and scores are measured by one query.
@@ -165,22 +234,46 @@ def held_out_areas(sets: Sequence[tuple[DataFrame, Sequence[Scorer]]]) -> list[t
         apply_scorers(held_out, scorers).withColumn("set", F.lit(number))
         for number, (held_out, scorers) in enumerate(sets)
     )
+    ranking = every_score, ["set", PLACE], measure.score, WEIGHT
     row_counts, areas = [0] * len(sets), [{} for _ in sets]
-    for row in auc_roc(every_score, ["set", PLACE], weight=WEIGHT).collect():
+    for row in (thinned_auc_roc(*ranking, measure.points) if measure.points else auc_roc(*ranking)).collect():
         row_counts[row.set] = max(row_counts[row.set], row.positives + row.negatives)
         areas[row.set][row[PLACE]] = row.roc_auc
     return list(zip(row_counts, areas))
 
 
+def _trials(
+    splits: Sequence[DataSplit], finished: Sequence[tuple[_Fit, list[Scorer]]], measures: Sequence[Measure]
+) -> list[Trial]:
+    names, scorers = defaultdict(list), defaultdict(list)
+    for fit, of_fit in finished:
+        names[fit.fold] += [(fit.family.name, number) for number in fit.candidates]
+        scorers[fit.fold] += of_fit
+    sets = [(splits[fold].held_out, of_fold) for fold, of_fold in scorers.items()]
+    return [
+        Trial(*name, fold, measured[0][0], [areas.get(place) for _, areas in measured])
+        for fold, *measured in zip(scorers, *(held_out_areas(sets, measure) for measure in measures))
+        for place, name in enumerate(names[fold])
+    ]
+
+
 def _groups(family: Family) -> list[dict[int, Settings]]:
     """The family's candidates by number, grouped so that those which may share a fit are together."""
     groups = defaultdict(dict)
     for number, settings in enumerate(family.candidates()):
-        rest = tuple(value for name, value in settings.items() if name not in (*family.nested, *STOPPING))
+        rest = tuple(value for name, value in settings.items() if name not in (family.nested or STOPPING))
         groups[rest][number] = settings
     return list(groups.values())
 
 
+def _scorers(family: Family, candidates: Sequence[Settings], training: TrainingSet) -> list[Scorer]:
+    if family.nested:
+        return _nested_scorers(family, candidates, training)
+    if "max_iterations" in family.defaults:
+        return _iterated_scorers(family, candidates, training)
+    return [forest_scorer(family.fit(training, settings)) for settings in candidates]
+
+
 def _nested_scorers(family: Family, candidates: Sequence[Settings], training: TrainingSet) -> list[Scorer]:
     """Train the largest of some tree models, and score each as a part of it."""
     largest = {name: max(settings[name] for settings in candidates) for name in family.nested}

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from covercast.functions import rates
-from covercast.functions.columns import as_rows, columns
+from covercast.functions.columns import as_rows, column, columns
 from covercast.spec import TRUE_LABEL
 
 PREDICTION = "prediction"
@@ -29,11 +29,15 @@ def is_decided() -> Column:
     return F.col(PREDICTION).isin(0, 1) & has_label()
 
 
-def confusion_matrix(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The counts ``tp, fp, tn, fn``. Also runs on streams."""
+def confusion_matrix(scored: DataFrame, by: Sequence[str] = (), weight: str | None = None) -> DataFrame:
+    """The counts ``tp, fp, tn, fn``, with each row counting ``weight`` times if that is named. Also runs on streams."""
+
+    def count(member: Column) -> Column:
+        return F.coalesce(F.sum(F.when(member, column(weight))), F.lit(0)) if weight else F.count_if(member)
+
     cells = {"tp": (1, 1), "fp": (1, 0), "tn": (0, 0), "fn": (0, 1)}
     counts = [
-        F.count_if((F.col(PREDICTION) == predicted) & (F.col(TRUE_LABEL) == actual)).alias(name)
+        count((F.col(PREDICTION) == predicted) & (F.col(TRUE_LABEL) == actual)).alias(name)
         for name, (predicted, actual) in cells.items()
     ]
     return scored.where(is_decided()).groupBy(*columns(by)).agg(*counts)

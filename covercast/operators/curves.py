@@ -41,6 +41,27 @@ def auc_roc(scored: DataFrame, by: Sequence[str] = (), score: str = SCORE, weigh
     return groups.select(*columns(by), "positives", "negatives", area.alias("roc_auc"))
 
 
+def thinned_auc_roc(
+    scored: DataFrame, by: Sequence[str] = (), score: str = SCORE, weight: str | None = None, points: int = 1000
+) -> DataFrame:
+    """Like ``auc_roc``, from about ``points`` evenly spaced points of the curve.
+
+    Unlike the sketch behind ``curve_areas``, this gives equal rankings equal areas, which choosing a winner needs.
+    """
+
+    def stretch(tp: Column, fp: Column) -> Column:
+        return F.floor((F.try_divide(tp, "tp_total") + F.try_divide(fp, "fp_total")) * points / 4)
+
+    positives, negatives, tp, fp = F.col("positives"), F.col("negatives"), F.col("tp"), F.col("fp")
+    sums = [F.sum(name).alias(name) for name in ("positives", "negatives")]
+    # Scores within one stretch of the curve merge. One that leads into another stretch stays a step of its own.
+    step = (stretch(tp - positives, fp - negatives) + stretch(tp, fp)).alias("_step")
+    curve = _with_totals(_exact_curve(scored, by, score, weight), by)
+    steps = curve.groupBy(*columns(by), step).agg(*sums, F.max(tp).alias("tp"))
+    area = F.try_divide(F.sum(negatives * (tp - positives / 2)), F.sum(positives).cast("double") * F.sum(negatives))
+    return steps.groupBy(*columns(by)).agg(*sums, area.alias("roc_auc"))
+
+
 def auc_pr(scored: DataFrame, by: Sequence[str] = (), score: str = SCORE) -> DataFrame:
     """The ``row_count``, ``positives`` and exact ``pr_auc`` of each group; null without positives.
 
@@ -70,10 +91,7 @@ def curve_areas(scored: DataFrame, by: Sequence[str] = (), score: str = SCORE, b
 
 def score_curves(scored: DataFrame, by: Sequence[str] = (), score: str = SCORE) -> DataFrame:
     """Per group and distinct ``score``, the result of calling all rows at or above it positive."""
-    curve = _exact_curve(scored, by, score)
-    sums = curve.groupBy(*columns(by)).agg(F.sum("positives").alias("tp_total"), F.sum("negatives").alias("fp_total"))
-    totals = materialize(sums.select(_group_key(by).alias("_group"), "tp_total", "fp_total"))
-    return lookup(curve.withColumn("_group", _group_key(by)), totals, "_group", measured_bytes(totals)).select(
+    return _with_totals(_exact_curve(scored, by, score), by).select(
         *columns(by),
         SCORE,
         "tp",
@@ -103,9 +121,15 @@ def _group_key(by: Sequence[str]) -> Column:
     return F.to_json(F.struct(*columns(by), F.lit(0)))
 
 
-def _exact_curve(scored: DataFrame, by: Sequence[str], score: str) -> DataFrame:
+def _with_totals(curve: DataFrame, by: Sequence[str]) -> DataFrame:
+    sums = curve.groupBy(*columns(by)).agg(F.sum("positives").alias("tp_total"), F.sum("negatives").alias("fp_total"))
+    totals = materialize(sums.select(_group_key(by).alias("_group"), "tp_total", "fp_total"))
+    return lookup(curve.withColumn("_group", _group_key(by)), totals, "_group", measured_bytes(totals))
+
+
+def _exact_curve(scored: DataFrame, by: Sequence[str], score: str, weight: str | None = None) -> DataFrame:
     amounts = {"tp": F.col("positives"), "fp": F.col("negatives")}
-    return running_totals(_score_points(scored, by, score), by, [F.desc(SCORE)], amounts)
+    return running_totals(_score_points(scored, by, score, weight), by, [F.desc(SCORE)], amounts)
 
 
 def _binned_curve(scored: DataFrame, by: Sequence[str], score: str, bins: int) -> DataFrame:

@@ -5,7 +5,8 @@ The slots of a vector stay ordinary columns until the last step, so that they ar
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 from typing import Literal
 
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -33,7 +34,7 @@ def handle_unseen(df: DataFrame, has_unseen: Column, unseen: Unseen) -> DataFram
 
 def index_vector(
     df: DataFrame,
-    cols: Sequence[str],
+    cols: Sequence[str] | str,
     fit_on: DataFrame | None = None,
     max_categories: int = MAX_CATEGORIES,
     unseen: Unseen = "keep",
@@ -41,8 +42,10 @@ def index_vector(
     """Add ``v_<column>``: a category code for columns with few values in ``fit_on``, and the value itself for others.
 
     With k values the codes are 0 to k - 1, zero first and the rest ascending. An unseen value gets k, or with
-    ``unseen="skip"`` drops its row.
+    ``unseen="skip"`` drops its row. ``cols`` may also be the name of one vector column, which gives one vector.
     """
+    if isinstance(cols, str):
+        return _slot_by_slot(partial(index_vector, max_categories=max_categories, unseen=unseen), df, cols, fit_on, "v_")
     (found,) = gather_values(df if fit_on is None else fit_on, cols, list_up_to=max_categories)
     books = {col: values.codes_by_magnitude() for col, values in found.items() if values.size <= max_categories}
     slots = {f"v_{col}": books[col].code(col) if col in books else column(col).cast("double") for col in cols}
@@ -50,11 +53,14 @@ def index_vector(
     return handle_unseen(df.withColumns(slots), has_unseen, unseen)
 
 
-def scale_min_max(df: DataFrame, cols: Sequence[str], fit_on: DataFrame | None = None) -> DataFrame:
+def scale_min_max(df: DataFrame, cols: Sequence[str] | str, fit_on: DataFrame | None = None) -> DataFrame:
     """Add ``s_<column>``: the value's place in the column's range in ``fit_on``, unclipped, 0.5 if that is one point.
 
-    Only finite values make up a range or get a place in it.
+    Only finite values make up a range or get a place in it. ``cols`` may also be the name of one vector column, which
+    gives one vector, with NaN in the slots that have no place.
     """
+    if isinstance(cols, str):
+        return _slot_by_slot(scale_min_max, df, cols, fit_on, "s_")
     numbers = {col: finite(column(col).cast("double")) for col in cols}
     ranges = per_column(
         df if fit_on is None else fit_on, cols, lambda col: {"low": F.min(numbers[col]), "high": F.max(numbers[col])}
@@ -79,3 +85,14 @@ def assemble_vector(df: DataFrame, cols: Sequence[str], output: str = FEATURES)
     else:
         slots = F.array(*map(number, cols))
     return df.withColumn(output, array_to_vector(slots))
+
+
+def _slot_by_slot(operator: Callable, df: DataFrame, vector: str, fit_on: DataFrame | None, prefix: str) -> DataFrame:
+    """Apply an operator on columns to the slots of a vector, and pack the columns that it adds into one."""
+    fit_on, values = df if fit_on is None else fit_on, vector_to_array(column(vector))
+    example = fit_on.select(column(vector)).first() or df.select(column(vector)).first()
+    slots = {f"_slot_{place}": values[place] for place in range(len(example[0]) if example else 1)}
+    added = [prefix + name for name in slots]
+    packed = array_to_vector(F.array(*[F.coalesce(name, F.lit(float("nan"))) for name in added]))
+    applied = operator(df.withColumns(slots), list(slots), fit_on.withColumns(slots))
+    return applied.withColumn(prefix + vector, packed).drop(*slots, *added)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from covercast.functions import rates
 from covercast.learning import families, model
 from covercast.learning.evaluation import evaluate_models
-from covercast.learning.experiment import DataSplit, train_and_test
+from covercast.learning.experiment import DataSplit, cross_validation, train_and_test
 from covercast.learning.model import PROBABILITY
 from covercast.operators.cleaning import prepare, with_true_label
 from covercast.operators.comparison import MODEL, RAW_SCORE
@@ -80,18 +80,20 @@ def logistic_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show both raw scores that each of the six families gives each test row, beside prediction and outcome."""
-    scored = model.score_all(_one_of_each(spark, data_dir), _test_rows(spark, data_dir), [ROW_ID, TRUE_LABEL], "skip")
+    models = model.train_each(training_split(spark, data_dir), families.FAMILIES.values())
+    scored = model.score_all(models, _test_rows(spark, data_dir), [ROW_ID, TRUE_LABEL], "skip")
     return scored.select(MODEL, ROW_ID, "raw_negative", F.col(RAW_SCORE).alias("raw_positive"), PREDICTION, TRUE_LABEL)
 
 
 def evaluate_families(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Compare one untuned model of each family on the test rows, storing predictions and confusion reports."""
-    test = placed_rows(spark, data_dir).where(is_test())
-    output = output or scratch_folder(spark, "evaluation")
-    metrics = evaluate_models(_one_of_each(spark, data_dir), test, output, [ROW_ID])
+    rows = placed_rows(spark, data_dir)
+    experiment = cross_validation(rows, COVERAGE, folds=0)
+    models = model.train_each(experiment.final, families.FAMILIES.values())
+    metrics = evaluate_models(models, rows.where(is_test()), output or scratch_folder(spark, "evaluation"), [ROW_ID])
     return metrics.select(
         MODEL,
-        F.lit(test.count()).cast("bigint").alias("test_rows"),
+        F.lit(experiment.test_rows()).cast("bigint").alias("test_rows"),
         rates.row_count().alias("scored_rows"),
         (F.col("tp") + F.col("fn")).alias("positives"),
         *metrics.drop(MODEL).columns,
@@ -118,9 +120,8 @@ def score_dental_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train boosted trees on dental benefits alone, and predict the other dental rows, unlabelled ones included."""
     dental = read(spark, data_dir, "benefits").where(is_dental())
     split = train_and_test(training_part(prepare(dental, COVERAGE, [ROW_ID]), ROW_ID), COVERAGE)
-    trained = model.train(split, families.gradient_boosted_trees)
     others = assign_splits(with_true_label(dental, COVERAGE), ROW_ID).where(is_test() | F.col(TRUE_LABEL).isNull())
-    scored = model.raw_scores(model.score(trained, others))
+    scored = model.train_and_predict(split, families.gradient_boosted_trees, others)
     return scored.select(ROW_ID, "state_code", TRUE_LABEL, PROBABILITY, PREDICTION)
 
 
@@ -132,7 +133,3 @@ def _test_predictions(
 
 def _test_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return rename_columns(placed_rows(spark, data_dir).where(is_test()), {LABEL: TRUE_LABEL})
-
-
-def _one_of_each(spark: SparkSession, data_dir: str) -> list[model.Model]:
-    return model.train_each(training_split(spark, data_dir), families.FAMILIES.values())

@@ -11,9 +11,10 @@ from covercast.learning.model import save_model
 from covercast.operators.cleaning import fill_constants, labelled
 from covercast.operators.comparison import MODEL
 from covercast.operators.curves import auc_roc
+from covercast.operators.salting import salted_lookup
 from covercast.plans.predictions import score_test_rows, training_split
 from covercast.plans.tables import COVERAGE, ROW_ID, filings, read, training_rows
-from covercast.sources.storage import scratch_folder, small_table
+from covercast.sources.storage import scratch_folder, small_table, stage
 
 
 def training_folds(spark: SparkSession, data_dir: str) -> Experiment:
@@ -58,13 +59,19 @@ def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Evaluate every boosted-tree candidate on labelled filings of lines that the benefit table does not have yet."""
-    filed = labelled(filings(spark, data_dir, [ROW_ID, *COVERAGE.features, COVERAGE.target]), COVERAGE)
-    new_lines = filed.join(read(spark, data_dir, "benefits").select(ROW_ID), ROW_ID, "left_anti")
+    filed = stage(labelled(filings(spark, data_dir, [ROW_ID, *COVERAGE.features, COVERAGE.target]), COVERAGE))
+    new_lines = filings_of_new_lines(filed, read(spark, data_dir, "benefits"))
     split = training_split(spark, data_dir).validated_on(fill_constants(new_lines, COVERAGE.feature_fills))
     found = tuning.grid_search(split, families.gradient_boosted_trees)
     return _single_split_table(spark, found, "train_rows")
 
 
+def filings_of_new_lines(filed: DataFrame, benefits: DataFrame) -> DataFrame:
+    """The filings whose line is not among the benefits. A line's many versions are spread over the tasks."""
+    known = benefits.select(ROW_ID, F.lit(True).alias("_known"))
+    return salted_lookup(filed, known, ROW_ID, FILING_ID).where(F.isnull("_known")).drop("_known")
+
+
 def holdout_validate(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Tune logistic regression on one 80/20 division of the training rows, and store the refitted best."""
     train = training_rows(spark, data_dir)
@@ -103,6 +110,35 @@ def train_families(spark: SparkSession, data_dir: str, output: str | None = None
     return campaign.winners_table(experiment, winners.values()).drop("minutes")
 
 
+def tuning_measure_audit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Show where choosing by binned raw scores, as MLlib's evaluator does, picks another winner than exact ranking.
+
+    Both measures judge the same fitted models. The winners by raw score are refitted and stored under ``models``.
+    """
+    experiment, output = training_folds(spark, data_dir), output or scratch_folder(spark, "measure-audit")
+    rows = []
+    for family in families.FAMILIES.values():
+        raw, exact = tuning.search(experiment.folds, [family], measures=[tuning.BINNED_RAW, tuning.EXACT])
+        save_model(spark, tuning.select_best([raw], experiment.final), f"{output}/models/{family.name}")
+        rows += [
+            {
+                MODEL: family.name,
+                "candidate": candidate,
+                "valid_rows": sum(raw.valid_rows),
+                "raw_auc": raw_auc,
+                "exact_auc": exact_auc,
+                "best_by_raw": candidate == raw.best,
+                "best_by_exact": candidate == exact.best,
+            }
+            for candidate, (raw_auc, exact_auc) in enumerate(zip(raw.mean_areas, exact.mean_areas))
+        ]
+    schema = (
+        f"{MODEL} string, candidate int, valid_rows bigint, raw_auc double, exact_auc double, "
+        "best_by_raw boolean, best_by_exact boolean"
+    )
+    return small_table(spark, rows, schema)
+
+
 def _tune(spark: SparkSession, data_dir: str, family: families.Family, output: str | None) -> DataFrame:
     found, best = tuning.tune(training_folds(spark, data_dir), family)
     save_model(spark, best, _model_root(spark, output))

@@ -4,27 +4,29 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
-from covercast.functions.columns import snake_case
+from covercast.functions.columns import quoted, snake_case
 from covercast.learning.campaign import train_families, winners_table
 from covercast.learning.evaluation import evaluate_models
 from covercast.learning.experiment import cross_validation
 from covercast.learning.explain import feature_importance
 from covercast.learning.families import FAMILIES, Family, gradient_boosted_trees
 from covercast.learning.parallel import PARALLELISM, in_parallel
+from covercast.learning.tuning import EXACT, Measure
 from covercast.operators.cleaning import prepare
 from covercast.operators.comparison import MODEL, comparison_table
 from covercast.operators.profiling import describe_columns, distinct_counts, null_counters, null_profile
 from covercast.operators.splitting import assign_splits, class_balance, is_test, is_train
-from covercast.plans.ingestion import csv_folder
-from covercast.plans.tables import COVERAGE, LINE, STUDY_COLUMNS
+from covercast.plans.ingestion import EXPORTED, csv_folder
+from covercast.plans.tables import COVERAGE, CSV_FIELDS, LINE, STUDY_COLUMNS
 from covercast.session import observing_session
-from covercast.sources.csv_files import apply_types, infer_types, scan_text, to_schema
+from covercast.sources.csv_files import apply_types, scan_text, type_report, widest_types
 from covercast.sources.storage import scratch_folder, small_table
-from covercast.sources.versions import read_table, write_table
+from covercast.sources.versions import has_version, latest_version, read_manifest, read_table, write_table
+from covercast.spec import LABEL
 
 # The small tables that a study leaves in its output folder, in reading order.
 REPORTS = (
@@ -43,7 +45,7 @@ REPORTS = (
 
 def coverage_study(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run the whole study on the archived CSV filings, and compare the six tuned families on the test rows."""
-    return run_study(spark, csv_folder(spark, data_dir), output or scratch_folder(spark, "study"))
+    return run_study(spark, csv_folder(spark, data_dir), output or scratch_folder(spark, "study"), **EXPORTED)
 
 
 def run_study(
@@ -52,17 +54,21 @@ def run_study(
     output: str,
     families: Sequence[Family] = tuple(FAMILIES.values()),
     parallelism: int = PARALLELISM,
+    measure: Measure = EXACT,
+    **dialect,
 ) -> DataFrame:
     """Load, clean, profile and split the CSV files at a path, then tune, test and compare the families.
 
     Returns one row per family. ``output`` receives the tables of ``REPORTS``, the split rows in ``prepared``, every
-    fit's area in ``trials``, the scored test rows in ``predictions`` and the winners under ``models``.
+    fit's area in ``trials``, the scored test rows in ``predictions`` and the winners under ``models``. Run again on
+    the same rows, it keeps its split and goes on where it stopped. ``dialect`` takes ``sep``, ``header`` and the
+    other options of ``scan_text``.
     """
-    rows = _load(spark, path, output)
+    rows = _load(spark, path, output, dialect)
     sizes = _profile(rows, output)
 
     experiment = cross_validation(rows.where(is_train()), COVERAGE)
-    winners = train_families(experiment, families, output, parallelism)
+    winners = train_families(experiment, families, output, parallelism, measure)
     metrics = evaluate_models([winner.model for winner in winners.values()], rows.where(is_test()), output)
 
     results = winners_table(experiment, winners.values()).join(metrics, MODEL)
@@ -79,24 +85,36 @@ def run_study(
     )
 
 
-def _load(spark: SparkSession, path: str, output: str) -> DataFrame:
-    """Parse the files, and store the clean rows with their random split so that every later step sees the same one.
+def _load(spark: SparkSession, path: str, output: str, dialect: dict) -> DataFrame:
+    """Parse the files once, and store the clean rows with their random split so that every step sees the same one.
 
-    Columns are found by their header names and get their inferred types. The study's own columns are then held to
-    their declared types, since one stray word would otherwise turn all years or issuers into text.
+    Columns are found by their header names, or without a header by position. The inferred types are reported, but the
+    study's columns are held to their declared ones, since one stray word would otherwise turn all years into text.
     """
-    text = scan_text(observing_session(spark), path)
-    inferred = to_schema(write_table(infer_types(text), f"{output}/schema"))
-    types = StructType()
-    for field in inferred:
-        name = snake_case(field.name)
-        types.add(name, LINE[name].dataType if name in STUDY_COLUMNS else field.dataType)
-    lines, nulls = apply_types(text.toDF(*types.names), types), Observation()
-    prepared = prepare(lines.observe(nulls, *null_counters(STUDY_COLUMNS)), COVERAGE)
-    write_table(assign_splits(prepared), f"{output}/prepared")
-    counts = small_table(spark, [nulls.get], ", ".join(f"{name} bigint" for name in STUDY_COLUMNS))
-    write_table(counts, f"{output}/nulls_read")
-    return read_table(spark, f"{output}/prepared")
+    by_position = StructType([StructField(name, data_type) for name, data_type in CSV_FIELDS.items()])
+    schema = None if dialect.get("header", True) else by_position
+    text, root = scan_text(observing_session(spark), path, schema=schema, **dialect), f"{output}/prepared"
+    types, nulls, contents = Observation(), Observation(), Observation()
+    named = text.observe(types, *widest_types(text.columns)).toDF(*map(snake_case, text.columns))
+    lines = apply_types(named, StructType([LINE[name] for name in STUDY_COLUMNS]))
+    prepared = prepare(lines.observe(nulls, *null_counters(STUDY_COLUMNS)), COVERAGE).observe(contents, _digest())
+
+    # A random split follows the partitions, which follow the cluster, so the stored one stays while the rows do.
+    stored = read_manifest(spark, latest_version(spark, root)).get("digest") if has_version(spark, root) else None
+    if stored:
+        prepared.write.save(format="noop", mode="append")
+    if not stored or stored != contents.get["digest"]:
+        write_table(assign_splits(prepared), root, notes=lambda: contents.get)
+
+    for name, observed, report in (("schema", types, type_report), ("nulls_read", nulls, lambda counts: counts)):
+        row = small_table(spark, [observed.get], ", ".join(f"{quoted(field)} bigint" for field in observed.get))
+        write_table(report(row), f"{output}/{name}")
+    return read_table(spark, root)
+
+
+def _digest() -> Column:
+    """An aggregate that changes with the prepared rows, but not with their order."""
+    return F.sum(F.xxhash64(*COVERAGE.columns, LABEL).cast("decimal(38, 0)")).cast("string").alias("digest")
 
 
 def _profile(rows: DataFrame, output: str) -> dict[str, int]:

@@ -5,7 +5,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 
 from covercast import TableSpec
 from covercast.learning import campaign, families, training_set, tuning
-from covercast.learning.experiment import cross_validation
+from covercast.learning.experiment import cross_validation, train_and_test
 from covercast.learning.explain import feature_importance, tree_rules
 from covercast.learning.model import featurize, load_model, raw_scores, score_all, train
 from covercast.learning.pipeline import feature_pipeline
-from covercast.learning.scorers import formula_scorer
+from covercast.learning.scorers import apply_scorers, forest_scorer, formula_scorer
 from covercast.learning.training_set import TrainingSet
 from covercast.learning.trees import parts_scorer
 from covercast.operators.cleaning import prepare
@@ -53,10 +53,14 @@ def experiment(rows):
 
 
 def mllib_scores(classifier, split):
-    """The held-out slots, and the scores that MLlib's own transform gives them."""
+    """The held-out patterns with the scores that MLlib's own transform gives them."""
     scored = raw_scores(classifier.transform(split.held_out.withColumn("features", array_to_vector("slots"))))
-    found = scored.drop("features").orderBy("slots", "label").toArrow().to_pandas()
-    return np.stack(found.slots), found
+    return scored.drop("features").orderBy("slots", "label").toArrow().to_pandas()
+
+
+def scorer_scores(scorer, split):
+    """What a scorer gives the held-out patterns, by place and then in the order of ``mllib_scores``."""
+    return apply_scorers(split.held_out, [scorer]).orderBy("place", "slots", "true_label").toArrow().to_pandas()
 
 
 @pytest.mark.parametrize(
@@ -66,13 +70,14 @@ def mllib_scores(classifier, split):
         (families.decision_tree, dict(max_depth=4, min_node_rows=10)),
         (families.decision_tree, dict(min_node_rows=1000)),
         (families.gradient_boosted_trees, dict(tree_count=3, max_depth=3)),
+        (families.gradient_boosted_trees, dict(tree_count=3, max_depth=3, max_bins=6, min_node_rows=40)),
     ],
-    ids=["penalty", "node_size", "unsplittable", "boosting"],
+    ids=["penalty", "node_size", "unsplittable", "boosting", "more_values_than_bins"],
 )
 def test_weighted_patterns_give_the_model_of_the_single_rows(rows, experiment, family, settings):
     single_rows = featurize(rows.where(is_train()), CHURN, experiment.final.encoding)
-    _, expected = mllib_scores(family.estimator(**family.params(settings)).fit(single_rows), experiment.final)
-    _, found = mllib_scores(family(single_rows, **settings), experiment.final)
+    expected = mllib_scores(family.estimator(**family.params(settings)).fit(single_rows), experiment.final)
+    found = mllib_scores(family(single_rows, **settings), experiment.final)
     assert np.allclose(found.raw_score, expected.raw_score, rtol=0, atol=1e-5)
 
 
@@ -98,17 +103,19 @@ def test_a_single_label_still_gives_a_binary_model(spark, family):
     assert {row.prediction for row in scored.collect()} == {0}
 
 
-@pytest.mark.parametrize("name", ["lr", "fm", "svm"])
-def test_formulas_equal_mllib_scores(experiment, name):
-    classifier = families.FAMILIES[name].fit(experiment.final.training, {"max_iterations": 8})
-    slots, expected = mllib_scores(classifier, experiment.final)
-    assert np.allclose(formula_scorer(classifier)(slots), expected.score, rtol=1e-12)
+@pytest.mark.parametrize("name", ["lr", "fm", "svm", "rf"])
+def test_scorers_equal_mllib_scores(experiment, name):
+    scorer, settings = (forest_scorer, {"tree_count": 5}) if name == "rf" else (formula_scorer, {"max_iterations": 8})
+    classifier = families.FAMILIES[name].fit(experiment.final.training, settings)
+    expected = mllib_scores(classifier, experiment.final)
+    both = ["score", "raw_score"]
+    assert np.allclose(scorer_scores(scorer(classifier), experiment.final)[both], expected[both], rtol=1e-12)
 
 
 @pytest.mark.parametrize(
     "family, parts, compared",
     [
-        (families.decision_tree, [(1, 0), (1, 1), (1, 2), (1, 3), (1, 5), (1, 9)], "probability"),
+        (families.decision_tree, [(1, 0), (1, 1), (1, 2), (1, 3), (1, 5), (1, 9)], ["score", "raw_score"]),
         (families.gradient_boosted_trees, [(1, 3), (2, 3), (4, 3)], "raw_score"),
     ],
     ids=["depths", "boosted_counts"],
@@ -118,17 +125,36 @@ def test_parts_of_a_model_equal_the_smaller_models(spark, experiment, family, pa
         sizes = {"tree_count": tree_count, "max_depth": max_depth}
         return family.fit(experiment.final.training, {name: sizes[name] for name in sizes if name in family.defaults})
 
-    scorer = parts_scorer(spark, fit(*parts[-1]), parts)
+    found = scorer_scores(parts_scorer(spark, fit(*parts[-1]), parts), experiment.final)
     for place, part in enumerate(parts):
-        slots, expected = mllib_scores(fit(*part), experiment.final)
-        assert np.allclose(scorer(slots)[:, place], expected[compared], rtol=1e-12)
+        expected = mllib_scores(fit(*part), experiment.final)
+        assert np.allclose(found[found.place == place][compared], expected[compared], rtol=1e-12)
+
+
+def test_a_seeded_forest_is_the_same_on_any_number_of_cores(rows, monkeypatch):
+    monkeypatch.setattr(training_set, "FEWEST_COSTLY_ROWS_PER_TASK", 100)
+    scores = []
+    for cores in (2, 5):
+        monkeypatch.setattr("pyspark.SparkContext.defaultParallelism", cores)
+        split = train_and_test(rows.repartition(cores), CHURN)
+        scores.append(mllib_scores(families.random_forest.fit(split.training, {"tree_count": 5}), split).score)
+    assert list(scores[0]) == list(scores[1])
+
+
+def test_settings_without_a_default_reach_the_estimator(spark, experiment):
+    forest = families.random_forest.fit(experiment.final.training, dict(impurity="entropy", min_node_rows=7))
+    assert (forest.getImpurity(), forest.getMinInstancesPerNode()) == ("entropy", 7)
+    found, best = tuning.tune(experiment, replace(families.logistic_regression, grid=dict(has_intercept=(False,))))
+    assert best.classifier.intercept == 0 and found.table(spark).first().has_intercept is False
 
 
-def test_first_trees_of_a_forest_vote_as_those_trees_do(spark, experiment):
-    forest = families.random_forest.fit(experiment.final.training, {"tree_count": 5})
-    slots, whole = mllib_scores(forest, experiment.final)
-    first_two = sum(mllib_scores(tree, experiment.final)[1].probability for tree in forest.trees[:2])
-    assert np.allclose(parts_scorer(spark, forest, [(2, 5), (5, 5)])(slots), np.c_[first_two, whole.raw_score])
+def test_the_binned_raw_measure_is_that_of_mllibs_default_evaluator(rows, experiment):
+    family, split = replace(families.decision_tree, grid=dict(max_depth=(2, 6))), experiment.final
+    raw, exact = tuning.search([split], [family], measures=[tuning.BINNED_RAW, tuning.EXACT])
+    test = featurize(rows.where(is_test()), CHURN, split.encoding, "skip")
+    evaluated = [family.fit(split.training, settings).transform(test) for settings in family.candidates()]
+    assert raw.mean_areas == pytest.approx(list(map(BinaryClassificationEvaluator().evaluate, evaluated)), abs=1e-4)
+    assert raw.mean_areas != pytest.approx(exact.mean_areas, abs=0.01)
 
 
 def test_cross_validation_equals_mllibs_tuner(rows, experiment):
@@ -151,12 +177,13 @@ def test_cross_validation_equals_mllibs_tuner(rows, experiment):
     assert best.settings == {**family.defaults, **family.candidates()[np.argmax(expected)]}
 
 
-@pytest.mark.parametrize("name", ["lr", "svm"])
-def test_candidates_that_share_a_run_score_as_if_trained_alone(experiment, name):
-    grid = dict(max_iterations=(1, 3, 15), penalty=(0.3,), stop_tolerance=(1e-3, 0.2))
+@pytest.mark.parametrize("name", ["lr", "svm", "rf"])
+def test_candidates_score_as_if_trained_alone(experiment, name):
+    stopping = dict(max_iterations=(1, 3, 15), penalty=(0.3,), stop_tolerance=(1e-3, 0.2))
+    grid = dict(tree_count=(3, 8), max_depth=(2, 4)) if name == "rf" else stopping
     family, split = replace(families.FAMILIES[name], grid=grid), experiment.final
     for settings, [area] in zip(family.candidates(), tuning.grid_search(split, family).areas, strict=True):
-        _, alone = mllib_scores(family.fit(split.training, settings), split)
+        alone = mllib_scores(family.fit(split.training, settings), split)
         expected = pairwise_auc(alone.label.repeat(alone.row_weight), alone.score.repeat(alone.row_weight))
         assert area == pytest.approx(expected, abs=1e-12)
 
@@ -185,11 +212,11 @@ def test_a_stopped_campaign_resumes_and_notices_other_data(spark, rows, experime
     chosen = [replace(families.decision_tree, grid=dict(max_depth=(1, 3))), families.linear_svm.untuned()]
     tuned, failures = [], ["svm"]
 
-    def tune(experiment, family, parallelism):
+    def tune(experiment, family, *options):
         if family.name in failures:
             raise InterruptedError(failures.pop())
         tuned.append(family.name)
-        return tuning.tune(experiment, family, parallelism)
+        return tuning.tune(experiment, family, *options)
 
     monkeypatch.setattr(campaign, "tune", tune)
     with pytest.raises(InterruptedError):
@@ -212,8 +239,28 @@ def test_a_stopped_campaign_resumes_and_notices_other_data(spark, rows, experime
     assert tuned == ["dt", "svm", "dt"]
 
 
-def test_a_fitted_pipeline_survives_storage(rows, tmp_path):
-    fitted = feature_pipeline(CHURN, LogisticRegression(maxIter=3)).fit(rows.where(is_train()))
+def test_a_stopped_family_keeps_its_finished_trials(experiment, tmp_path, monkeypatch):
+    family, scorers, fitted = replace(families.linear_svm, grid=dict(penalty=(0.1, 0.5))), tuning._scorers, []
+
+    def stopping_once(family, candidates, training):
+        fitted.append(candidates[0]["penalty"])
+        if len(fitted) == 5:
+            raise InterruptedError
+        return scorers(family, candidates, training)
+
+    monkeypatch.setattr(tuning, "_scorers", stopping_once)
+    with pytest.raises(InterruptedError):
+        campaign.train_families(experiment, [family], str(tmp_path), parallelism=1)
+    fitted.clear()
+    resumed = campaign.train_families(experiment, [family], str(tmp_path))["svm"].search
+    assert fitted == [0.5, 0.5]
+    monkeypatch.undo()
+    assert resumed == tuning.cross_validate(experiment, family)
+
+
+def test_a_pipeline_survives_storage_before_and_after_fitting(rows, tmp_path):
+    feature_pipeline(CHURN, LogisticRegression(maxIter=3)).save(f"{tmp_path}/unfitted")
+    fitted = Pipeline.load(f"{tmp_path}/unfitted").fit(rows.where(is_train()))
     fitted.save(f"{tmp_path}/pipeline")
     before, after = (
         raw_scores(model.transform(rows.where(is_test()))).select("id", "score").collect()

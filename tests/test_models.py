@@ -134,11 +134,23 @@ def test_neither_test_labels_nor_storage_order_change_a_score(spark, small_dir,
     assert_same_rows(after.collect(), before.collect())
 
 
+def test_raw_scores_are_those_of_each_familys_own_job(spark, small_dir):
+    both = frame(predictions.raw_scores(spark, small_dir))
+    for name, own in both.groupby("model_name"):
+        cutoff = 2 * np.log(0.35 / 0.65) if name == "lr" else 0
+        assert (own.prediction == (own.raw_positive - own.raw_negative > cutoff)).all()
+    for name, job, total in (("rf", predictions.random_forest, 50), ("svm", predictions.linear_svm, 0)):
+        rows = both[both.model_name == name].merge(frame(job(spark, small_dir)), "outer", ["row_id", "true_label"])
+        assert np.allclose(rows.raw_positive, rows.raw_score) and np.allclose(rows.raw_negative, total - rows.raw_score)
+
+
 def test_scoring_works_in_a_session_that_has_observed_metrics(spark, small_dir):
     session = spark.newSession()
     session.range(1).observe(Observation(), F.count("*")).collect()
     report = dict(predictions.logistic_report(session, small_dir).collect())
-    assert report["Precision"] == report["TP"] / (report["TP"] + report["FP"])
+    rows = frame(predictions.logistic_regression(spark, small_dir))
+    tn, fn, fp, tp = np.bincount(2 * rows.prediction + rows.true_label, minlength=4)
+    assert report == {"TP": tp, "FP": fp, "TN": tn, "FN": fn, "Precision": tp / (tp + fp), "Recall": tp / (tp + fn)}
 
 
 def test_training_without_rows_says_so(spark, empty_dir):
@@ -189,6 +201,14 @@ def test_dental_model_predicts_all_dental_rows_it_did_not_train_on(spark, sample
     assert pairwise_auc(known.true_label, known.probability) > 0.70
 
 
+@pytest.mark.parametrize("name, expected", [("Eye", []), ("Dental", [(1, "", None, 0.5, 0)])])
+def test_dental_rows_are_left_undecided_without_any_to_train_on(spark, tmp_path, name, expected):
+    data_dir = made_up.write_tables(tmp_path, benefits=[{"row_id": 1, "benefit_name": name}])
+    scored = predictions.score_dental_rows(spark, data_dir)
+    assert [kind for _, kind in scored.dtypes] == ["bigint", "string", "int", "double", "int"]
+    assert scored.collect() == expected
+
+
 def test_tree_rules_route_the_training_rows_as_they_say(spark, sample_dir, training):
     def gini(rows):
         return 2 * rows.label.mean() * (1 - rows.label.mean())

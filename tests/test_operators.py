@@ -107,6 +107,27 @@ def test_hot_keys_stay_out_of_a_lookups_shuffle(spark, many_partitions):
     assert max(row[1] for row in joined.groupBy(F.spark_partition_id()).count().collect()) < 2000
 
 
+def test_a_streams_hot_key_is_spread_over_a_large_lookup(spark, many_partitions, tmp_path):
+    spark.range(0, 800, numPartitions=8).selectExpr("bigint(7) AS key").write.parquet(f"{tmp_path}/keys")
+    keys, seen = spark.readStream.schema("key long").parquet(f"{tmp_path}/keys"), []
+    squares = spark.range(10).selectExpr("id AS key", "id * id AS square")
+    joined = lookup.lookup(keys, squares, "key", lookup.BROADCAST_BYTES + 1).withColumn("task", F.spark_partition_id())
+    writer = joined.writeStream.foreachBatch(lambda batch, _: seen.extend(batch.collect()))
+    writer.trigger(availableNow=True).start(checkpointLocation=f"{tmp_path}/checkpoint").awaitTermination()
+    assert [row.square for row in seen] == [49] * 800 and len({row.task for row in seen}) > 1
+
+
+def test_vectors_are_indexed_and_scaled_like_their_columns(spark):
+    schema, cols = "a int, b int, c int", ["a", "b", "c"]
+    known = vectors.assemble_vector(table(spark, schema, [(2014, -1, 7), (2016, 0, 7), (2020, 0, 7)]), cols)
+    incoming = vectors.assemble_vector(table(spark, schema, [(2016, -1, 7), (2026, 5, 7)]), cols)
+    indexed = vectors.index_vector(incoming, "features", known, max_categories=2)
+    assert [list(row.v_features) for row in indexed.collect()] == [[2016, 1, 0], [2026, 2, 0]]
+    scaled = vectors.scale_min_max(incoming, "features", known)
+    assert [list(row.s_features) for row in scaled.collect()] == [[2 / 6, 0, 0.5], [2, 6, 0.5]]
+    assert scaled.columns == [*incoming.columns, "s_features"]
+
+
 def test_numeric_categories_and_ranges(spark):
     schema, cols = "a int, b int, c int", ["a", "b", "c"]
     known = table(spark, schema, [(2014, -1, 7), (2016, 0, 7), (2020, 5, 7)])

@@ -53,6 +53,12 @@ def test_no_window_spans_a_whole_group_of_rows(spark, small_dir, job):
     assert windows and all("_slice" in window for window in windows)
 
 
+def test_an_exact_area_shuffles_its_scores_only_twice(spark, small_dir):
+    above_slices, below_slices = plan_of(metrics.auc_roc(spark, small_dir)).split("MapInArrow")
+    assert below_slices.count("Exchange") == 2
+    assert re.search(r"Aggregate\(keys=\[model_name#\d+, _slice#\d+\]", above_slices.rsplit("Exchange", 1)[1])
+
+
 def test_top_lists_are_cut_before_they_are_gathered(spark, small_dir):
     assert "10, Partial" in plan_of(metrics.worst_errors(spark, small_dir))
     assert "TakeOrderedAndProject(limit=20" in plan_of(preparation.preview(spark, small_dir))

@@ -1,22 +1,39 @@
 """The jobs that choose settings and families on the benefit tables."""
 
-from dataclasses import replace
 from itertools import product
 from statistics import fmean
 
 import pytest
+from pyspark.sql import functions as F
 
-from covercast.learning import families
+from covercast.learning import campaign, families
 from covercast.learning.model import load_model, raw_scores, score, train
-from covercast.plans import explanations, predictions, searches
+from covercast.plans import explanations, ingestion_sql, predictions, searches, study
 from covercast.plans.features_sql import ENCODE_FOLDS
 from covercast.plans.tables import placed_rows
 from covercast.plans.tables_sql import FILINGS, HAS_OUTCOME, PLACED, bucket
 from covercast.sources.versions import read_table
 from tests import made_up
-from tests.support import pairwise_auc, sql_rows
+from tests.support import pairwise_auc, settings, sql_rows, without_adaptive_help
 
 TRAINING_ROWS = f"SELECT count(*) FROM ({PLACED}) WHERE split = 'train'"
+CANDIDATES = {"lr": 8, "dt": 54, "rf": 27, "fm": 8, "gbt": 4, "svm": 32}
+
+
+@pytest.fixture(scope="module")
+def campaign_results(spark, small_dir, tmp_path_factory):
+    """The winners and trials of a whole campaign that was stopped in the middle of its third family."""
+    output, record = str(tmp_path_factory.mktemp("campaign")), campaign.StoredJournal.add
+
+    def record_and_stop(journal, trials):
+        record(journal, trials)
+        if trials[0].family == "rf":
+            raise InterruptedError
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(campaign.StoredJournal, "add", record_and_stop)
+        searches.train_families(spark, small_dir, output)
+    return searches.train_families(spark, small_dir, output).collect(), read_table(spark, f"{output}/trials").toPandas()
 
 
 def area_of(scored, label="true_label", ranked_by="score") -> float:
@@ -85,6 +102,14 @@ def test_grid_search_validates_on_labelled_filings_of_new_lines(spark, sample_di
     assert the_best(rows, "roc_auc").roc_auc > 0.70
 
 
+def test_a_line_with_a_third_of_the_filings_is_spread_over_the_tasks(spark, many_partitions):
+    filed = spark.range(12_000).selectExpr("id AS filing_id", "if(id % 3 = 0, -1, id) AS row_id")
+    with without_adaptive_help(spark), settings(spark, {"spark.sql.shuffle.partitions": "24"}):
+        new_lines = searches.filings_of_new_lines(filed, spark.range(300).toDF("row_id"))
+        per_task = [count for _, count in new_lines.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 11_800 and max(per_task) < 2.5 * fmean(per_task)
+
+
 def test_grid_search_without_validation_rows_names_the_first_candidate(spark, tmp_path):
     data_dir = made_up.write_tables(tmp_path, benefits=made_up.odd_tables()["benefits"][:12])
     found = [row[-3:] for row in sorted(searches.grid_search(spark, data_dir).collect())]
@@ -100,24 +125,51 @@ def test_holdout_validation_divides_the_training_rows_by_their_ids(spark, sample
     assert best.roc_auc > 0.70
 
 
-def test_only_the_selected_family_meets_the_test_rows(spark, small_dir, tmp_path):
+def test_only_the_selected_family_meets_the_test_rows(spark, small_dir, tmp_path, campaign_results):
     rows = searches.select_best(spark, small_dir, str(tmp_path)).collect()
     assert [row.model_name for row in rows] == list(families.FAMILIES)
     best, stored = the_best(rows, "mean_auc"), load_model(spark, f"{tmp_path}/model")
     assert [row for row in rows if row.test_auc is not None] == [best]
     assert stored.name == best.model_name
+    untuned_forest = campaign_results[1].query("model_name == 'rf' and candidate == 1")
+    assert rows[2].mean_auc == pytest.approx(untuned_forest.roc_auc.mean(), abs=1e-12)
     assert best.test_auc == pytest.approx(area_of(predictions.score_test_rows(spark, small_dir, stored)))
 
 
-def test_the_trial_table_agrees_with_the_winners(spark, small_dir, tmp_path, monkeypatch):
-    trees = replace(families.decision_tree, grid=dict(max_depth=(2, 5, 10)))
-    monkeypatch.setattr(families, "FAMILIES", {"lr": families.logistic_regression, "dt": trees})
-    rows = searches.train_families(spark, small_dir, str(tmp_path)).collect()
-    means = read_table(spark, f"{tmp_path}/trials").toPandas().groupby(["model_name", "candidate"]).roc_auc.mean()
+def test_a_resumed_campaign_has_every_trial_once_and_agrees_with_its_winners(small_dir, campaign_results):
+    rows, trials = campaign_results
+    assert len(trials) == len(trials.drop_duplicates(["model_name", "candidate", "fold"])) == 399
+    means = trials.groupby(["model_name", "candidate"]).roc_auc.agg(fmean)
     [(train_rows,)] = sql_rows(small_dir, TRAINING_ROWS)
-    expected = [(name, size, train_rows, means[name].idxmax()) for name, size in (("lr", 8), ("dt", 3))]
-    assert [row[:-1] for row in rows] == expected
-    assert [row.mean_auc for row in rows] == pytest.approx([means["lr"].max(), means["dt"].max()])
+    assert [row[:-1] for row in rows] == [(name, n, train_rows, means[name].idxmax()) for name, n in CANDIDATES.items()]
+    assert [row.mean_auc for row in rows] == pytest.approx([means[name].max() for name in CANDIDATES])
+
+
+def test_the_whole_study_reports_six_families_with_metrics_that_agree_with_their_counts(spark, small_dir):
+    rows = study.coverage_study(spark, small_dir).collect()
+    assert sorted((row.model_name, row.candidates) for row in rows) == sorted(CANDIDATES.items())
+    for row in rows:
+        tp, fp, tn, fn = counts = row.tp, row.fp, row.tn, row.fn
+        assert row.prepared_rows == row.train_rows + row.test_rows == len(sql_rows(small_dir, ingestion_sql.PREPARE_CSV))
+        assert 0.9 * row.test_rows < sum(counts) <= row.test_rows and 0.6 < min(row.roc_auc, row.pr_auc)
+        f1 = ((tp + fn) * 2 * tp / (2 * tp + fp + fn) + (tn + fp) * 2 * tn / (2 * tn + fp + fn)) / sum(counts)
+        assert row[-4:] == pytest.approx(((tp + tn) / sum(counts), f1, tp / (tp + fp), tp / (tp + fn)))
+
+
+def test_the_audit_judges_the_same_models_by_both_measures(spark, small_dir, tmp_path, monkeypatch, campaign_results):
+    monkeypatch.setattr(families, "FAMILIES", {name: families.FAMILIES[name] for name in ("lr", "dt")})
+    rows = sorted(searches.tuning_measure_audit(spark, small_dir, str(tmp_path)).collect())
+    means = campaign_results[1].groupby(["model_name", "candidate"]).roc_auc.mean()
+    assert [row.exact_auc for row in rows] == pytest.approx([*means["dt"], *means["lr"]])
+    assert {row.valid_rows for row in rows} == {len(sql_rows(small_dir, ENCODE_FOLDS))}
+    assert {row.model_name for row in rows if abs(row.raw_auc - row.exact_auc) > 0.005} == {"dt"}
+    for name, family in families.FAMILIES.items():
+        own = [row for row in rows if row.model_name == name]
+        [by_raw] = [row for row in own if row.best_by_raw]
+        assert by_raw == max(own, key=lambda row: row.raw_auc)
+        assert [row for row in own if row.best_by_exact] == [max(own, key=lambda row: row.exact_auc)]
+        stored = load_model(spark, f"{tmp_path}/models/{name}").settings
+        assert stored == {**family.defaults, **family.candidates()[by_raw.candidate]}
 
 
 def test_ablation_held_out_every_variant_on_the_same_rows(spark, odd_dir):
