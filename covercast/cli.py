@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from covercast.learning.families import FAMILIES
 from covercast.learning.parallel import PARALLELISM
+from covercast.learning.tuning import BINNED_RAW, EXACT
 from covercast.plans import (
     explanations,
     features,
@@ -19,15 +20,20 @@ from covercast.plans import (
     predictions,
     preparation,
     profiles,
+    rankings,
+    retraining,
     searches,
     streams,
     study,
 )
 from covercast.session import command_line_session
-from covercast.sources.csv_parts import evenly_sized
-from covercast.sources.versions import read_table, versions, write_table
+from covercast.sources.versions import has_version, read_table, write_table
 
-JOB_MODULES = (study, ingestion, preparation, profiles, features, predictions, searches, explanations, metrics, streams)
+JOB_MODULES = (
+    *(study, rankings, ingestion, preparation, profiles, features),
+    *(predictions, searches, retraining, explanations, metrics, streams),
+)
+MEASURES = {"exact": EXACT, "binned-raw": BINNED_RAW}
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -73,22 +79,28 @@ def _study(options: argparse.Namespace) -> None:
     """Run the whole study on CSV files, and print its reports."""
     spark = command_line_session()
     families = [FAMILIES[name].untuned() if options.quick else FAMILIES[name] for name in options.families]
-    study.run_study(spark, evenly_sized(spark, options.input), options.output, families, options.parallelism)
+    measure = MEASURES[options.measure]
+    study.run_study(spark, options.input, options.output, families, options.parallelism, measure, **_dialect(options))
     for name in study.REPORTS:
-        if versions(spark, f"{options.output}/{name}"):
+        if has_version(spark, f"{options.output}/{name}"):
             print(name)
             _show(read_table(spark, f"{options.output}/{name}"), options)
 
 
 def _prepare(options: argparse.Namespace) -> None:
     """Clean and label CSV files, replacing the table 'prepared'."""
-    spark = command_line_session()
-    _show(ingestion.prepare_files(spark, evenly_sized(spark, options.input), options.output), options)
+    _show(ingestion.prepare_files(command_line_session(), options.input, options.output, **_dialect(options)), options)
+
+
+def _rank(options: argparse.Namespace) -> None:
+    """Rank the plans in CSV files by the dental benefits they cover, replacing the table 'ranking'."""
+    _show(rankings.rank_files(command_line_session(), options.input, options.output, **_dialect(options)), options)
 
 
 def _load(options: argparse.Namespace) -> None:
     """Append the CSV files that are new in a folder to the table 'prepared'."""
-    _show(streams.load_landed_files(command_line_session(), options.input, options.output), options)
+    spark = command_line_session()
+    _show(streams.load_landed_files(spark, options.input, options.output, **_dialect(options)), options)
 
 
 def _score(options: argparse.Namespace) -> None:
@@ -111,6 +123,10 @@ def _parser() -> argparse.ArgumentParser:
         sub.set_defaults(command=action)
         for flag in required:
             sub.add_argument(flag, required=True, help=paths[flag])
+        if "--input" in required:
+            sub.add_argument("--delimiter", default=",", help="what separates the fields")
+            sub.add_argument("--no-header", action="store_true", help="the files start with their first record")
+            sub.add_argument("--max-fields", type=int, help="a bound on the fields per record, which saves measuring it")
         if required:
             sub.add_argument("--rows", type=int, default=40, help="how many rows of each table to print")
         return sub
@@ -123,11 +139,18 @@ def _parser() -> argparse.ArgumentParser:
     whole.add_argument("--families", nargs="+", choices=FAMILIES, default=list(FAMILIES))
     whole.add_argument("--quick", action="store_true", help="try only each family's default settings")
     whole.add_argument("--parallelism", type=int, default=PARALLELISM, help="how many fits may run at once")
+    whole.add_argument("--measure", choices=MEASURES, default="exact", help="the ROC area that picks each winner")
+    command("rank", _rank, "--input", "--output")
     command("prepare", _prepare, "--input", "--output")
     command("load", _load, "--input", "--output")
     command("score", _score, "--data", "--model", "--output")
     return parser
 
 
+def _dialect(options: argparse.Namespace) -> dict:
+    bound = {"maxColumns": options.max_fields + 1} if options.max_fields else {}
+    return {"sep": options.delimiter.replace(r"\t", "\t"), "header": not options.no_header, **bound}
+
+
 def _show(df: DataFrame, options: argparse.Namespace) -> None:
     df.show(options.rows, truncate=40)

@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from covercast.functions import rates
 from covercast.learning.families import FAMILIES
 from covercast.operators import comparison, confusion, curves
+from covercast.operators.calibration import calibration_steps
 from covercast.operators.comparison import MODEL, RAW_SCORE
+from covercast.operators.significance import compare_areas
 from covercast.operators.sketches import quantiles
 from covercast.plans.tables import read
 from covercast.spec import TRUE_LABEL
@@ -82,6 +84,16 @@ def model_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return comparison.model_disagreement(read(spark, data_dir, "score_log"), "case_id")
 
 
+def auc_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for each two models whether the lead in ROC area, on the cases both scored, is more than chance."""
+    return compare_areas(read(spark, data_dir, "score_log"), "case_id", "scored_at")
+
+
+def calibrate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn each model's scores, margins included, into observed chances of coverage, as a table of score ranges."""
+    return calibration_steps(read(spark, data_dir, "score_log"), [MODEL])
+
+
 def worst_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each model's ten most confident false positives and false negatives."""
     return comparison.worst_errors(read(spark, data_dir, "score_log"), "case_id")

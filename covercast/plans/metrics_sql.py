@@ -123,3 +123,33 @@ FROM (
 )
 QUALIFY "position" <= 10
 """
+
+
+def _placement(score: str) -> str:
+    """A case's mid-rank among all shared cases, less that among its own label's, counts the other label's below it."""
+
+    def mid_rank(groups: str) -> str:
+        ties = f"count(*) OVER (PARTITION BY {groups}, {score})"
+        return f"(rank() OVER (PARTITION BY {groups} ORDER BY {score}) + {ties} / 2)"
+
+    pair, own = "model_a, model_b", "model_a, model_b, true_label"
+    others = f"nullif(count(*) OVER (PARTITION BY {pair}) - count(*) OVER (PARTITION BY {own}), 0)"
+    return f"abs(1 - true_label - ({mid_rank(pair)} - {mid_rank(own)}) / {others})"
+
+
+AUC_SIGNIFICANCE = f"""
+WITH latest AS (
+    {_RANKED}
+    QUALIFY row_number() OVER (PARTITION BY model_name, case_id ORDER BY scored_at DESC, score DESC, true_label DESC) = 1
+), shared AS (
+    SELECT a.model_name AS model_a, b.model_name AS model_b, true_label, a.score AS score_a, b.score AS score_b
+    FROM latest AS a JOIN latest AS b USING (case_id, true_label) WHERE a.model_name < b.model_name
+)
+SELECT model_a, model_b, sum(true_label)::BIGINT AS positives, count(*) - positives AS negatives,
+       avg(a) FILTER (true_label = 1) AS auc_a, avg(b) FILTER (true_label = 1) AS auc_b,
+       sqrt(var_samp(a - b) FILTER (true_label = 1) / positives + var_samp(a - b) FILTER (true_label = 0) / negatives)
+           AS std_error,
+       abs(auc_a - auc_b) > 1.96 * std_error AS significant
+FROM (SELECT *, {_placement("score_a")} AS a, {_placement("score_b")} AS b FROM shared)
+GROUP BY model_a, model_b
+"""

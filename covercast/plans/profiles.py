@@ -6,11 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from covercast.operators import audits, profiling, sketches
-from covercast.operators.cleaning import labelled, prepare
+from covercast.operators.cleaning import fill_constants, labelled, prepare
+from covercast.operators.drift import value_drift
 from covercast.operators.projection import rename_columns
 from covercast.operators.splitting import class_balance
 from covercast.plans.preparation import prepare_benefits
-from covercast.plans.tables import COVERAGE, LINE, SPARSE_COLUMNS, is_dental, placed_rows, read
+from covercast.plans.tables import (
+    COVERAGE,
+    FILED_AT,
+    LINE,
+    SPARSE_COLUMNS,
+    filings,
+    is_dental,
+    placed_rows,
+    read,
+    training_rows,
+)
 from covercast.spec import LABEL
 
 
@@ -75,6 +86,14 @@ def coverage_by_feature(spark: SparkSession, data_dir: str) -> DataFrame:
     return rename_columns(rates, {"positives": "covered_rows", "positive_rate": "coverage_rate"})
 
 
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure, for each week from Monday, how far every feature's values in new filings are from the training rows'."""
+    filed = fill_constants(filings(spark, data_dir, [FILED_AT, *COVERAGE.features]), COVERAGE.feature_fills)
+    weekly = filed.withColumn("week_start", F.trunc(F.col(FILED_AT).cast("date"), "week"))
+    drift = value_drift(weekly, training_rows(spark, data_dir), COVERAGE.features, "week_start")
+    return rename_columns(drift, {"column_name": "feature", "row_count": "filing_count"})
+
+
 def dental_rates_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report per state and year how often dental benefits are covered, and by how many plans.
 

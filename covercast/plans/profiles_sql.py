@@ -1,6 +1,18 @@
 """DuckDB statements of what the exact jobs in ``profiles`` return."""
 
-from covercast.plans.tables_sql import FEATURES, FIELDS, FILLS, HAS_OUTCOME, NUMBERS, PLACED, PREPARED, TEXTS, each
+from covercast.plans.tables_sql import (
+    FEATURES,
+    FIELDS,
+    FILINGS,
+    FILLED,
+    FILLS,
+    HAS_OUTCOME,
+    NUMBERS,
+    PLACED,
+    PREPARED,
+    TEXTS,
+    each,
+)
 
 NULL_COUNT = "SELECT count(*) - count(is_covered) AS null_count FROM benefits"
 
@@ -85,3 +97,21 @@ FROM benefits
 WHERE {HAS_OUTCOME} AND regexp_matches(benefit_name, '(^|[^A-Za-z])[Dd][Ee][Nn][Tt][Aa][Ll]($|[^A-Za-z])')
 GROUP BY 1, 2
 """
+
+FEATURE_DRIFT = f"""
+WITH filed AS (
+    SELECT date_trunc('week', filed_at)::DATE AS week_start, {FILLED},
+           count(*) OVER (PARTITION BY date_trunc('week', filed_at)) AS filing_count
+    FROM ({FILINGS})
+), training AS (SELECT *, count(*) OVER () AS training_count FROM ({PLACED}) WHERE split = 'train'
+), both_sides AS (
+    SELECT *, 1 / filing_count AS share FROM filed
+    UNION ALL BY NAME
+    SELECT *, -1 / training_count AS share FROM training, (SELECT DISTINCT week_start, filing_count FROM filed)
+), shifts AS (
+    {each(FEATURES, "SELECT week_start, '@' AS feature, filing_count, sum(share) AS shift FROM both_sides "
+                    "GROUP BY week_start, filing_count, @")}
+)
+SELECT week_start, feature, filing_count, CASE WHEN EXISTS (FROM training) THEN sum(abs(shift)) / 2 END AS distance
+FROM shifts GROUP BY week_start, feature, filing_count
+"""

@@ -6,11 +6,12 @@ from dataclasses import replace
 import pytest
 
 from covercast import cli
+from covercast.learning import campaign
 from covercast.learning.families import FAMILIES
 from covercast.plans import ingestion_sql, profiles_sql, study
 from covercast.plans.ingestion import csv_folder
 from covercast.plans.tables import CSV_FIELDS
-from covercast.sources.versions import read_appended, read_table
+from covercast.sources.versions import read_appended, read_table, versions
 from tests.support import assert_matches_sql, pairwise_auc, sql_rows
 
 
@@ -52,6 +53,42 @@ def test_the_study_finds_its_columns_by_name_and_survives_a_stray_word(spark, sm
     assert 0 < row.tp + row.fp + row.tn + row.fn <= row.test_rows
 
 
+def test_a_resumed_study_keeps_its_split_until_the_rows_change(spark, small_dir, tmp_path, monkeypatch):
+    lines, output, tune, tuned = sql_rows(small_dir, ingestion_sql.SCAN_CSV), f"{tmp_path}/output", campaign.tune, []
+    monkeypatch.setattr(campaign, "tune", lambda *arguments: tuned.append(1) or tune(*arguments))
+
+    def run(name, parts):
+        (tmp_path / name).mkdir()
+        for number, part in enumerate(parts):
+            with open(tmp_path / name / f"{number}.csv", "w", newline="", encoding="utf-8") as file:
+                csv.writer(file, delimiter=";").writerows(part)
+        options = ["--quick", "--families", "dt", "--delimiter", ";", "--no-header"]
+        cli.main(["study", "--input", str(tmp_path / name), "--output", output, *options])
+        return len(tuned), len(versions(spark, f"{output}/prepared"))
+
+    assert run("whole", [lines]) == run("dealt", [lines[0::2], lines[1::2]]) == (1, 1)
+    prepared = read_table(spark, f"{output}/prepared").drop("split", "fold")
+    assert_matches_sql(prepared, small_dir, ingestion_sql.PREPARE_CSV)
+    assert run("fewer", [lines[50:]]) == (2, 2)
+
+
+def test_the_study_parses_its_files_once(spark, small_dir, tmp_path, monkeypatch):
+    parsed, scan_text = spark.sparkContext.accumulator(0), study.scan_text
+
+    def counted(batches):
+        for batch in batches:
+            parsed.add(len(batch))
+            yield batch
+
+    def counting_scan(*arguments, **options):
+        text = scan_text(*arguments, **options)
+        return text.mapInArrow(counted, text.schema)
+
+    monkeypatch.setattr(study, "scan_text", counting_scan)
+    study.run_study(spark, csv_folder(spark, small_dir), str(tmp_path), [FAMILIES["dt"].untuned()])
+    assert parsed.value == len(sql_rows(small_dir, ingestion_sql.SCAN_CSV))
+
+
 @pytest.mark.parametrize("command, read", [("prepare", read_table), ("load", read_appended)])
 def test_running_a_loader_twice_gives_the_prepared_rows_once(spark, sample_dir, files, tmp_path, command, read):
     for _ in range(2):
