@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from covercast.functions.columns import as_rows
-from covercast.llm.salting import with_group_minimum
+from covercast.operators.salting import with_group_minimum
 from covercast.sources.storage import stage
 
 LINKS = "node long, root long"

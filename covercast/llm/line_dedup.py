@@ -18,8 +18,8 @@ from xxhash import xxh3_64_intdigest
 
 from covercast.llm.bloom import MAX_FILTER_BYTES, TwiceSeen, twice_seen
 from covercast.llm.ragged import as_lists, list_sizes, offsets_of
-from covercast.llm.salting import SALT, salted
 from covercast.llm.texts import DOC_ID, TEXT, let, text_chunks, text_or_empty
+from covercast.operators.salting import SALT, salted
 from covercast.sources.storage import stage
 
 _SUSPECT = pa.struct({"key": pa.binary(), "places": pa.list_(pa.int32())})

@@ -12,8 +12,8 @@ from xxhash import xxh64_intdigest
 
 from covercast.llm.components import connected_components
 from covercast.llm.gray_index import FINGERPRINT, near_links
-from covercast.llm.salting import salted_lookup, with_group_minimum
 from covercast.llm.texts import DOC_ID, TEXT, map_texts
+from covercast.operators.salting import salted_lookup, with_group_minimum
 from covercast.sources.storage import stage
 
 COMPONENT_ID = "component_id"

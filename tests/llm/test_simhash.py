@@ -11,7 +11,7 @@ from xxhash import xxh64_intdigest
 
 from covercast.llm import gray_index, queries, simhash
 from covercast.llm.components import connected_components
-from covercast.llm.salting import with_group_minimum
+from covercast.operators.salting import with_group_minimum
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, stored_texts
 from tests.support import settings, table
 
