@@ -157,7 +157,7 @@ class Encoder:
         return join_lists(ids, offsets_of([len(pieces) for pieces in split]))
 
     def _encode_pretokens(self, pretokens: pa.BinaryArray, added: dict[int, int]) -> pa.ListArray:
-        """The tokens of each pre-token. ``added`` gives the symbol of those whose one byte holds an added token's place."""
+        """The tokens of each pre-token. ``added`` has the symbols of the one-byte stand-ins for added tokens."""
         data, offsets = _bytes_and_offsets(pretokens)
         cut = np.ones(len(data) + 1, bool)
         cut[1:-1] = ~self._vocabulary.joinable[data[:-1], data[1:]]

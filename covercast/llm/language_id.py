@@ -67,11 +67,11 @@ def train_language_model(
 
     languages, quota = sorted(counts), sample_rows // len(counts)
     # Drawing a few more than the quota, and ranking only those, bounds the sample without sorting the table.
-    shares = F.map_from_arrays(F.lit(languages), F.lit([(1.2 * quota + 20) / max(counts[lang], 1) for lang in languages]))
-    drawn = usable.where(draw / 2.0**64 + 0.5 <= shares[F.col("lang")])
+    shares = [(1.2 * quota + 20) / max(counts[lang], 1) for lang in languages]
+    drawn = usable.where(draw / 2.0**64 + 0.5 <= F.map_from_arrays(F.lit(languages), F.lit(shares))[F.col("lang")])
     start = F.pmod(draw, F.greatest(F.length(raw) - (EXCERPT_BYTES - 1), F.lit(1))).cast("int") + 1
-    excerpts = drawn.select("lang", draw.alias("draw"), F.substring(raw, start, EXCERPT_BYTES).alias("excerpt")).distinct()
-    ranked = excerpts.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
+    excerpts = drawn.select("lang", draw.alias("draw"), F.substring(raw, start, EXCERPT_BYTES).alias("excerpt"))
+    ranked = excerpts.distinct().withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
     sample = sorted(ranked.where(F.col("rank") <= quota).collect())
 
     windows, owners = cut_windows([bytes(row.excerpt) for row in sample])

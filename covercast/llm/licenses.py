@@ -30,7 +30,7 @@ _TO_WORDS = bytes.maketrans(
 
 
 def scan_licenses(docs: DataFrame, rules: Sequence[LicenseRule] = RULES) -> DataFrame:
-    """``doc_id, n_words``, the sorted ``labels`` that were kept, their best confidence in ``score``, and ``detections``.
+    """``doc_id, n_words``, the sorted ``labels`` kept, their best confidence in ``score``, and ``detections``.
 
     Words are runs of ASCII letters, digits and any non-ASCII characters. Each detection has its ``rule``'s place in
     ``rules``, its ``label``, its words from ``first_word`` up to ``end_word``, and its ``outcome``.

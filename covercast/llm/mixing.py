@@ -44,7 +44,7 @@ class MixPolicy:
 
 
 def plan_mix(docs: DataFrame, policy: MixPolicy = MixPolicy()) -> DataFrame:
-    """``doc_id``, its ``size`` in words, its source's ``source_size`` and ``target``, the words ``taken``, and ``source``.
+    """``doc_id, size, source_size``, the source's ``target``, what is ``taken``, all in words, and ``source``.
 
     Targets share the budget by weight, stop at ``max_copies`` times the source, and pass the excess on by weight.
     Documents are taken whole, so a source misses its target by about the length of a document.

@@ -48,7 +48,7 @@ class Quantizer:
         return rows
 
     def encode(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each row's packed signs, the ``scale`` of estimates from them, and their standard ``error`` per unit query."""
+        """Each row's packed signs, the ``scale`` of their estimates, and the standard ``error`` per unit query."""
         bits = self.rotation.shape[1]
         directions, lengths = _directions(rows - self.centre)
         rotated = directions @ self.rotation
@@ -144,7 +144,7 @@ class Shard:
         return pa.record_batch([ids[query[best]], found[best], scores[best]], _FOUND)
 
     def candidates(self, ids: np.ndarray, rows: np.ndarray, k: int, confidence: float) -> tuple[np.ndarray, np.ndarray]:
-        """The places of the queries and entries whose upper bound reaches a score that ``k`` others are known to have."""
+        """The places of queries and entries whose upper bound reaches a score that ``k`` others are known to have."""
         allowed = self._ids != ids[:, np.newaxis]
         distinct = run_starts(self._ids)
         if len(distinct) <= 2 * k:

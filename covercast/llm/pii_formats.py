@@ -85,7 +85,8 @@ def _iban(match: re.Match, cipher: Feistel) -> str | None:
         country, account = number[:2], number[4:]
         if len(account) >= 11 and iban_digits(country, account) == number[2:4]:
             account = _scrambled(account, cipher, f"iban {country}")
-            return _in_layout(match["value"], "".join([country, iban_digits(country, account), account, *groups[count:]]))
+            number = country + iban_digits(country, account) + account
+            return _in_layout(match["value"], number + "".join(groups[count:]))
     return None
 
 
@@ -162,13 +163,14 @@ _MONTH_NAME = f"(?P<month>{'|'.join([*MONTHS, *(name[:3] for name in MONTHS)])})
 _KEY_PREFIXES = r"(?<!\w)(?:gh[pousr]_|github_pat_|glpat-|[sr]k_(?:live|test)_|sk-|xox[abprs]-|hf_|npm_|AIza|eyJ)"
 _SECRET_NAMES = r"(?i:passw(?:or)?d|pwd|secret|token|(?:api|access|secret)[_-]?key)[\"']? ?"
 _UNQUOTED = r"[^\s\"']"
+_ASSIGNMENT = rf"(?:= ?[\"']?|: ?[\"']|: ?(?={_UNQUOTED}*\d))"
 
 # Where two overlap, the earlier format wins.
 FORMATS = (
     _format("email", _email, r"(?u:[\w.%+-]+@(?:[\w-]+\.)+[^\W\d_]{2,})", r"(?u:(?<![\w.%+-]))", ""),
     _format("secret", _secret, "[0-9A-Z]{16}", r"(?<!\w)A[KS]IA"),
     _format("secret", _secret, r"[\w-]{16,}(?:\.[\w-]{8,})*", _KEY_PREFIXES, ""),
-    _format("secret", _secret, f"{_UNQUOTED}{{6,}}", rf"{_SECRET_NAMES}(?:= ?[\"']?|: ?[\"']|: ?(?={_UNQUOTED}*\d))", ""),
+    _format("secret", _secret, f"{_UNQUOTED}{{6,}}", _SECRET_NAMES + _ASSIGNMENT, ""),
     _format("iban", _iban, r"[A-Z]{2}\d\d(?:[0-9A-Z]{11,30}|(?: [0-9A-Z]{4}){2,7}(?: [0-9A-Z]{1,3})?)"),
     _format("card", _card, r"[2-6]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})", _NUMBER_START, _NUMBER_END),
     _format("ssn", _social_security, r"\d{3}-\d\d-\d{4}", _NUMBER_START, _NUMBER_END),

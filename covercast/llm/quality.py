@@ -18,6 +18,7 @@ from covercast.llm.texts import BLANKS, DOC_ID, let, text_or_empty, words_of
 SAMPLE_ROWS = 2000
 WINDOW_WORDS = 3
 _PLACE_BITS = 31
+_UNDECODED = "\N{REPLACEMENT CHARACTER}"
 
 
 @dataclass(frozen=True)
@@ -86,7 +87,10 @@ def repeated_line_share(text: Column, words: Column) -> Column:
     def size(lines: Column) -> Column:
         return F.octet_length(F.concat_ws("", lines))
 
-    return let(_worded_lines(text), lambda lines: 1 - F.try_divide(size(F.array_distinct(lines)), size(lines)))
+    def share(lines: Column) -> Column:
+        return let(size(lines), lambda whole: F.try_divide(whole - size(F.array_distinct(lines)), whole))
+
+    return let(_worded_lines(text), share)
 
 
 def n_digits(text: Column, words: Column) -> Column:
@@ -96,7 +100,7 @@ def n_digits(text: Column, words: Column) -> Column:
 
 def n_undecoded(text: Column, words: Column) -> Column:
     """The number of replacement characters, which a wrong character set leaves behind."""
-    return F.when(text.contains("�"), F.regexp_count(text, F.lit("�"))).otherwise(0).cast("long")
+    return F.when(text.contains(_UNDECODED), F.regexp_count(text, F.lit(_UNDECODED))).otherwise(0).cast("long")
 
 
 def has_placeholder(text: Column, words: Column) -> Column:

@@ -31,8 +31,9 @@ ODD_TEXTS = [
     "  Leading and  doubled   spaces ",
     "a\x00b \x1c\x1f \x85 no break line　wide",
     "It's THEY'LL we'Re 'd '' 12345 3.14 ½ ² ① _x_",
-    "İstanbul ΟΔΟΣ ǅ ẞ Å é ́ ﬁ Ａ",
-    "日本語のテキスト 한국어 한 русский עברית 👩‍👩‍👧 \U0001fae9 \U000e0001 �",
+    "İstanbul ΟΔΟΣ ǅ ẞ Å é ́ ﬁ Ａ",
+    "日本語のテキスト 한국어 한 русский עב",
+    "\U0001f469‍\U0001f467 \U0001fae9 \U000e0001 �",
     "<|endoftext|>a<|startoftext|> <|ENDOFTEXT|> <s> </s> <unk> <0x0A> </w> x</w>",
     "▁ ▁▁marked▁words ▁",
     "a" * 301 + " " + "ha" * 200 + " " + "!" * 97 + " " * 70 + "end",

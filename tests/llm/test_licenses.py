@@ -57,7 +57,7 @@ def test_of_two_crossing_detections_the_higher_priority_wins():
 
 def test_no_rule_is_hidden_by_its_keywords():
     for number, rule in enumerate(RULES):
-        alphabet = "".join(letter for letter in set(rule.pattern + "x ") if letter.islower() or letter in "0123456789 ’")
+        alphabet = sorted({"x", " ", *re.sub(r"[!-/:-`{-~]", "", rule.pattern)})
 
         @settings(max_examples=6, deadline=None, database=None, derandomize=True, phases=[Phase.generate])
         @given(st.from_regex(rule.pattern, fullmatch=True, alphabet=alphabet))

@@ -45,7 +45,7 @@ def test_a_query_gives_one_row_per_input_row(spark, folder_and_rows, query):
     assert Counter(row.doc_id for row in query(spark, folder).collect()) == Counter(row[0] for row in rows)
 
 
-@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES, ids=[name for name, _ in corpus_pipeline.STAGES])
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES, ids=list(dict(corpus_pipeline.STAGES)))
 def test_a_stage_passes_other_columns_through(spark, folder_and_rows, name, stage):
     folder, rows = folder_and_rows
     docs = queries.documents(spark, folder)
@@ -71,5 +71,6 @@ def test_each_decision_reaches_the_tokens(spark, tmp_path):
     rows = corpus_pipeline.run(spark, folder).collect()
     library = Tokenizer.from_file(str(tokenizer_file(queries.ENCODING_TOKENIZER)))
     remaining = [*clean[:-1], texts[19], near_copies[0]]
-    assert {row.doc_id: row.token_ids for row in rows} == dict(enumerate(library.encode(text).ids for text in remaining))
+    expected = {doc_id: library.encode(text).ids for doc_id, text in enumerate(remaining)}
+    assert {row.doc_id: row.token_ids for row in rows} == expected
     assert set(Counter(row.doc_id for row in rows).values()) == {1, 2}
