@@ -126,7 +126,7 @@ def _parser() -> argparse.ArgumentParser:
         if "--input" in required:
             sub.add_argument("--delimiter", default=",", help="what separates the fields")
             sub.add_argument("--no-header", action="store_true", help="the files start with their first record")
-            sub.add_argument("--max-fields", type=int, help="a bound on the fields per record, which saves measuring it")
+            sub.add_argument("--max-fields", type=int, help="the most fields in any record; saves measuring it")
         if required:
             sub.add_argument("--rows", type=int, default=40, help="how many rows of each table to print")
         return sub

@@ -52,4 +52,5 @@ def backtest(prepared: DataFrame, spec: TableSpec, family: Family, period: str)
     at_once, by = fits_at_once(trainings[0], [family]), [period, "train_rows"]
     rows = stage(union_all(in_parallel(spark, scored, range(len(periods)), at_once)))
     results = confusion_matrix(rows, by, WEIGHT).join(auc_roc(rows, by, weight=WEIGHT), by)
-    return results.select(when, "train_rows", rates.row_count().alias("test_rows"), "positives", *rates.CELLS, "roc_auc")
+    test_rows = rates.row_count().alias("test_rows")
+    return results.select(when, "train_rows", test_rows, "positives", *rates.CELLS, "roc_auc")

@@ -32,7 +32,7 @@ class Scorer:
 
 
 def apply_scorers(patterns: DataFrame, scorers: Sequence[Scorer]) -> DataFrame:
-    """One row per pattern and candidate: ``slots, true_label, row_weight``, its ``place`` among all, and both scores."""
+    """One row per pattern and candidate: ``slots, true_label, row_weight``, its ``place``, and both scores."""
     rows = patterns.withColumn(FEATURES, array_to_vector(F.col(SLOTS)))
     for scorer in scorers:
         rows = scorer.stage.transform(rows) if scorer.stage else rows

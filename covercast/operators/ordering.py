@@ -68,7 +68,8 @@ def slice_totals(df: DataFrame, by: Sequence[str], order: Sequence[Column], amou
             for name in names:
                 values, place = rows[name].to_numpy(), rows.schema.get_field_index(name)
                 sums = values.cumsum()
-                rows = rows.set_column(place, rows.field(place), pa.array(sums - (sums - values)[first], rows[name].type))
+                sums -= (sums - values)[first]
+                rows = rows.set_column(place, rows.field(place), pa.array(sums, rows[name].type))
             yield rows.slice(len(last))
             last = [rows.slice(len(rows) - 1)]
 

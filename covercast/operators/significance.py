@@ -56,14 +56,13 @@ def compare_areas(scored: DataFrame, case: str, time: str) -> DataFrame:
 
 
 def _sides(scored: DataFrame, case: str, time: str) -> DataFrame:
-    """Per shared ``case``, pair of models and model of that pair: the label, and the ``point`` of that model's curve."""
+    """Per shared ``case``, pair of models and model of that pair: the label, and its ``point`` on the model's curve."""
     usable = scored.where(has_label() & is_finite(F.col(SCORE)))
     rows = usable.select(MODEL, column(case).alias("case"), column(time).alias("time"), SCORE, TRUE_LABEL)
     latest = newest(rows, [MODEL, "case"], ["time", SCORE, TRUE_LABEL])
     cases = stage(latest.groupBy("case", TRUE_LABEL).agg(F.collect_list(F.struct(MODEL, SCORE)).alias("scores")))
     own, rival = F.col(MODEL), F.col("rival")
-    matches = cases.select("*", F.inline("scores")).withColumn("rival", F.explode(f"scores.{MODEL}")).where(own != rival)
-    point = F.struct(
-        F.least(own, rival).alias("model_a"), F.greatest(own, rival).alias("model_b"), (own < rival).alias("is_a"), SCORE
-    )
-    return matches.select("case", TRUE_LABEL, point.alias("point"))
+    matches = cases.select("*", F.inline("scores")).withColumn("rival", F.explode(f"scores.{MODEL}"))
+    pair = F.least(own, rival).alias("model_a"), F.greatest(own, rival).alias("model_b")
+    point = F.struct(*pair, (own < rival).alias("is_a"), SCORE)
+    return matches.where(own != rival).select("case", TRUE_LABEL, point.alias("point"))

@@ -45,7 +45,8 @@ def index_vector(
     ``unseen="skip"`` drops its row. ``cols`` may also be the name of one vector column, which gives one vector.
     """
     if isinstance(cols, str):
-        return _slot_by_slot(partial(index_vector, max_categories=max_categories, unseen=unseen), df, cols, fit_on, "v_")
+        indexed = partial(index_vector, max_categories=max_categories, unseen=unseen)
+        return _slot_by_slot(indexed, df, cols, fit_on, "v_")
     (found,) = gather_values(df if fit_on is None else fit_on, cols, list_up_to=max_categories)
     books = {col: values.codes_by_magnitude() for col, values in found.items() if values.size <= max_categories}
     slots = {f"v_{col}": books[col].code(col) if col in books else column(col).cast("double") for col in cols}

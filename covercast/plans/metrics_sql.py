@@ -140,7 +140,7 @@ def _placement(score: str) -> str:
 AUC_SIGNIFICANCE = f"""
 WITH latest AS (
     {_RANKED}
-    QUALIFY row_number() OVER (PARTITION BY model_name, case_id ORDER BY scored_at DESC, score DESC, true_label DESC) = 1
+    QUALIFY row_number() OVER (PARTITION BY model_name, case_id ORDER BY (scored_at, score, true_label) DESC) = 1
 ), shared AS (
     SELECT a.model_name AS model_a, b.model_name AS model_b, true_label, a.score AS score_a, b.score AS score_b
     FROM latest AS a JOIN latest AS b USING (case_id, true_label) WHERE a.model_name < b.model_name

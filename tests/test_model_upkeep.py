@@ -118,15 +118,16 @@ def test_plans_are_ranked_by_the_worth_of_their_dental_rows_in_any_dialect(spark
                WHERE plan_id NOT NULL AND regexp_matches(benefit_name, '(?i)(^|[^a-z])dental($|[^a-z])')"""
     assert_same_rows([(row.state_code, row.business_year, row.plan_id) for row in dental], sql_rows(small_dir, used))
     for row in dental:
-        worth = row.probability if row.is_covered in (None, " ") else int(row.is_covered == "Covered")
+        worth = row.probability if row.is_covered in (None, " ") else float(row.is_covered == "Covered")
         plans[row.state_code, row.business_year, row.plan_id][row.benefit_name].append(worth)
     best = {plan: list(map(max, names.values())) for plan, names in plans.items()}
-    expected = [(*plan, len(own), own.count(1), sum(0 < worth < 1 for worth in own), sum(own)) for plan, own in best.items()]
-    assert_same_rows([row[:-1] for row in ranking], [(*row[:-1], float(row[-1])) for row in expected])
+    expected = [(*plan, len(own), own.count(1), sum(0 < x < 1 for x in own), sum(own)) for plan, own in best.items()]
+    assert_same_rows([row[:-1] for row in ranking], expected)
     for row in ranking:
         assert row.rank == sum(rival[:2] == row[:2] and (-rival[6], rival[2]) <= (-row[6], row[2]) for rival in ranking)
 
     with open(tmp_path / "filings.csv", "w", newline="", encoding="utf-8") as file:
         csv.writer(file, delimiter=";").writerows(sql_rows(small_dir, ingestion_sql.SCAN_CSV))
-    cli.main(["rank", "--input", f"{tmp_path}/filings.csv", "--output", str(tmp_path), "--delimiter", ";", "--no-header"])
+    dialect = ["--delimiter", ";", "--no-header"]
+    cli.main(["rank", "--input", f"{tmp_path}/filings.csv", "--output", str(tmp_path), *dialect])
     assert_same_rows(read_table(spark, f"{tmp_path}/ranking").collect(), ranking)

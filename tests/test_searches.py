@@ -146,11 +146,11 @@ def test_a_resumed_campaign_has_every_trial_once_and_agrees_with_its_winners(sma
 
 
 def test_the_whole_study_reports_six_families_with_metrics_that_agree_with_their_counts(spark, small_dir):
-    rows = study.coverage_study(spark, small_dir).collect()
+    rows, prepared = study.coverage_study(spark, small_dir).collect(), sql_rows(small_dir, ingestion_sql.PREPARE_CSV)
     assert sorted((row.model_name, row.candidates) for row in rows) == sorted(CANDIDATES.items())
     for row in rows:
         tp, fp, tn, fn = counts = row.tp, row.fp, row.tn, row.fn
-        assert row.prepared_rows == row.train_rows + row.test_rows == len(sql_rows(small_dir, ingestion_sql.PREPARE_CSV))
+        assert row.prepared_rows == row.train_rows + row.test_rows == len(prepared)
         assert 0.9 * row.test_rows < sum(counts) <= row.test_rows and 0.6 < min(row.roc_auc, row.pr_auc)
         f1 = ((tp + fn) * 2 * tp / (2 * tp + fp + fn) + (tn + fp) * 2 * tn / (2 * tn + fp + fn)) / sum(counts)
         assert row[-4:] == pytest.approx(((tp + tn) / sum(counts), f1, tp / (tp + fp), tp / (tp + fn)))

@@ -116,7 +116,8 @@ def test_a_broken_record_harms_no_other(spark, tmp_path, archive_files):
 
     scanned = ingestion.scan_csv(spark, data_dir).collect()
     assert sorted(row.issuer_id for row in scanned if row.state_code == "QA") == list(range(100))
-    assert sorted(row.state_code for row in scanned if not row.is_covered) == ['"unclosed', '5" pipe', "bare\nbreak", "x"]
+    kept_as_text = sorted(row.state_code for row in scanned if not row.is_covered)
+    assert kept_as_text == ['"unclosed', '5" pipe', "bare\nbreak", "x"]
     assert ingestion.prepare_csv(spark, data_dir).count() == ingestion.split_random(spark, data_dir).count() == 100
     assert ingestion.infer_schema(spark, data_dir).where("position = 12").first().data_type == "string"
     assert {row.value_count for row in ingestion.profile_csv(spark, data_dir).collect()} == {100}
