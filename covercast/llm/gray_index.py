@@ -49,7 +49,8 @@ def near_links(fingerprints: DataFrame, max_distance: int, run_length: int = RUN
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return spanning_links(pair for batch in batches for pair in _close_pairs(batch, max_distance))
 
-    return within.unionByName(_sibling_pairs(runs.where("has_siblings"), max_distance)).mapInArrow(search, LINKS)
+    # A task that is run again may pick other, equivalent links. Storing them keeps a shuffle from mixing both choices.
+    return stage(within.unionByName(_sibling_pairs(runs.where("has_siblings"), max_distance)).mapInArrow(search, LINKS))
 
 
 def root_masks(count: int, max_distance: int) -> list[int]:
