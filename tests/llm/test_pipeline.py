@@ -7,6 +7,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from covercast.llm import queries
+from covercast.llm.__main__ import main
 from covercast.llm.pretokens import tokenizer_file
 from tests.llm.corpus import CLASHING, ODD_TEXTS, SCHEMA, documents, prose, with_clashing_columns
 from tests.support import table
@@ -74,3 +75,11 @@ def test_each_decision_reaches_the_tokens(spark, tmp_path):
     expected = {doc_id: library.encode(text).ids for doc_id, text in enumerate(remaining)}
     assert {row.doc_id: row.token_ids for row in rows} == expected
     assert set(Counter(row.doc_id for row in rows).values()) == {1, 2}
+
+
+def test_the_command_line_lists_the_queries_and_stores_a_result(spark, small_dir, tmp_path, capsys):
+    with pytest.raises(SystemExit):
+        main(["--help"])
+    assert "150% of the corpus" in " ".join(capsys.readouterr().out.split())
+    main(["license_scan", "--data", small_dir, "--output", f"{tmp_path}/licenses"])
+    assert spark.read.parquet(f"{tmp_path}/licenses").count() == queries.documents(spark, small_dir).count()
