@@ -7,6 +7,8 @@ operator describes; in a whole run, texts without words already go at the first
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from covercast.llm.pretokens import tokenizer_file
 from covercast.llm.quality import keep_good_documents
 from covercast.llm.queries import ENCODING_TOKENIZER, documents, with_token_digests
 from covercast.llm.simhash import drop_near_duplicates
+from covercast.session import command_line_session
 from covercast.sources.storage import stage
 
 
@@ -60,3 +63,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, apply in STAGES:
         docs = stage(apply(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--data", required=True, help="the folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="a new folder for the token ids")
+    options = parser.parse_args()
+    run(command_line_session(), options.data).write.parquet(options.output)
