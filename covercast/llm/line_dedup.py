@@ -12,16 +12,19 @@ from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from covercast.llm.bloom import MAX_FILTER_BYTES, TwiceSeen, twice_seen
 from covercast.llm.ragged import as_lists, list_sizes, offsets_of
 from covercast.llm.texts import DOC_ID, TEXT, let, text_chunks, text_or_empty
-from covercast.operators.salting import SALT, salted
+from covercast.operators.lookup import lookup, measured_bytes
 from covercast.sources.storage import stage
 
+# A key is crowded if it has more holders than this, and more than one in so many of all suspects.
+CROWDED_HOLDERS = 256
+CROWDED_ONE_IN = 100_000
 _SUSPECT = pa.struct({"key": pa.binary(), "places": pa.list_(pa.int32())})
 
 
@@ -78,7 +81,8 @@ def _deduplicated(docs: DataFrame, policy: LinePolicy) -> DataFrame:
 
     # The digest keeps apart different texts under one id. As a field of a struct, a null id matches itself.
     version = F.struct(DOC_ID, F.xxhash64(TEXT).alias("digest")).alias("version")
-    losses = _losses(stage(docs.select(version, F.inline(suspects_in(raw)))), policy)
+    suspects = docs.select(version, F.inline(suspects_in(raw))).withColumn("hash", F.xxhash64("key"))
+    losses = _losses(stage(suspects), policy)
 
     columns = F.struct("*").alias("row"), _line_count().alias("n_lines")
     untouched = docs.where(~has_suspect(raw)).select(*columns, F.lit(0).cast("long").alias("n_dropped"))
@@ -95,16 +99,23 @@ def _deduplicated(docs: DataFrame, policy: LinePolicy) -> DataFrame:
 def _losses(suspects: DataFrame, policy: LinePolicy) -> DataFrame:
     """The places of the lines ``dropped`` from each ``version`` that loses any.
 
-    A key's holders are split into cells by their id, so a line that is everywhere still spreads over all tasks.
+    An ordinary key's holders meet in one task, so its text is shuffled once. The crowded keys, of which there are
+    fewer than ``CROWDED_ONE_IN``, are aggregated in steps instead, and their verdict is sent back to the holders.
     """
     first = F.max if policy.newest_first else F.min
-    lines = salted(suspects.withColumn(DOC_ID, F.col("version")[DOC_ID]), DOC_ID).repartition("key", SALT)
-    cells = lines.groupBy("key", SALT).agg(F.count_distinct(DOC_ID).alias("holders"), first(DOC_ID).alias("keeper"))
-    keys = cells.groupBy("key").agg(
-        F.sum("holders").alias("holders"), first("keeper").alias("keeper"), F.collect_list(SALT).alias("salts")
-    )
-    confirmed = keys.where(F.col("holders") >= policy.min_documents).select("key", "keeper", F.explode("salts").alias(SALT))
-    lost = lines.join(confirmed, ["key", SALT]).where(~F.col(DOC_ID).eqNullSafe(F.col("keeper")))
+    lines = suspects.withColumn(DOC_ID, F.col("version")[DOC_ID])
+    limit = max(CROWDED_HOLDERS, suspects.count() // CROWDED_ONE_IN)
+    crowded_hashes = F.broadcast(stage(lines.groupBy("hash").count().where(F.col("count") > limit)))
+    crowded, ordinary = (lines.join(crowded_hashes, "hash", how) for how in ("left_semi", "left_anti"))
+
+    of_key = Window.partitionBy("key")
+    numbered = ordinary.withColumn("holder", F.dense_rank().over(of_key.orderBy(F.asc_nulls_last(DOC_ID))))
+    holders = F.max(F.when(F.isnotnull(DOC_ID), F.col("holder"))).over(of_key)
+    settled = numbered.withColumns({"holders": holders, "keeper": first(DOC_ID).over(of_key)}).drop("holder")
+
+    keys = stage(crowded.groupBy("key").agg(F.count_distinct(DOC_ID).alias("holders"), first(DOC_ID).alias("keeper")))
+    judged = settled.unionByName(lookup(crowded, keys, "key", measured_bytes(keys)))
+    lost = judged.where((F.col("holders") >= policy.min_documents) & ~F.col(DOC_ID).eqNullSafe(F.col("keeper")))
     return lost.groupBy("version").agg(F.flatten(F.collect_list("places")).alias("dropped"))
 
 

@@ -54,6 +54,13 @@ def test_the_result_equals_an_exact_count(docs, policy, many_partitions):
     assert_same_rows(dedup_lines(docs, policy).collect(), plain_dedup(ROWS, policy))
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, 2**20])
+def test_crowded_keys_get_the_same_verdict(docs, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(line_dedup, "CROWDED_HOLDERS", 3)
+    monkeypatch.setattr("covercast.operators.lookup.BROADCAST_BYTES", broadcast_bytes)
+    assert_same_rows(dedup_lines(docs).collect(), plain_dedup(ROWS))
+
+
 def test_a_filter_that_suspects_everything_changes_nothing(docs, monkeypatch):
     monkeypatch.setattr(line_dedup, "twice_seen", lambda *_: TwiceSeen(1, np.full((1, 2**15), 255, np.uint8)))
     assert_same_rows(dedup_lines(docs).collect(), plain_dedup(ROWS))
