@@ -13,7 +13,7 @@ from covercast.operators.comparison import MODEL
 from covercast.operators.curves import auc_roc
 from covercast.operators.salting import salted_lookup
 from covercast.plans.predictions import score_test_rows, training_split
-from covercast.plans.tables import COVERAGE, ROW_ID, filings, read, training_rows
+from covercast.plans.tables import COVERAGE, FILING_ID, ROW_ID, filings, read, training_rows
 from covercast.sources.storage import scratch_folder, small_table, stage
 
 
