@@ -17,6 +17,7 @@ from covercast.learning.training_set import SLOTS, WEIGHT
 from covercast.operators.comparison import RAW_SCORE
 from covercast.operators.confusion import SCORE
 from covercast.operators.vectors import FEATURES
+from covercast.sources.storage import stage
 from covercast.spec import LABEL, TRUE_LABEL
 
 PLACE = "place"
@@ -25,19 +26,24 @@ SCORES_TYPE = ArrayType(StructType().add(SCORE, DoubleType()).add(RAW_SCORE, Dou
 
 @dataclass(frozen=True)
 class Scorer:
-    """``scores`` has a ``score`` and a ``raw_score`` per candidate. It may use the columns that ``stage`` adds."""
+    """``scores`` has a ``score`` and a ``raw_score`` per candidate. It may use the columns that ``model`` adds."""
 
     scores: Column
-    stage: Classifier | None = None
+    model: Classifier | None = None
 
 
 def apply_scorers(patterns: DataFrame, scorers: Sequence[Scorer]) -> DataFrame:
     """One row per pattern and candidate: ``slots, true_label, row_weight``, its ``place``, and both scores."""
     rows = patterns.withColumn(FEATURES, array_to_vector(F.col(SLOTS)))
-    for scorer in scorers:
-        rows = scorer.stage.transform(rows) if scorer.stage else rows
-    each = F.posexplode(F.concat(*[scorer.scores for scorer in scorers])).alias(PLACE, "_scores")
-    scored = rows.select(SLOTS, column(LABEL).alias(TRUE_LABEL), WEIGHT, each)
+    models = [scorer.model for scorer in scorers if scorer.model]
+    for model in models:
+        rows = model.transform(rows)
+    scores = F.concat(*[scorer.scores for scorer in scorers]).alias("_scores")
+    rows = rows.select(SLOTS, column(LABEL).alias(TRUE_LABEL), WEIGHT, scores)
+    if models:
+        # Otherwise every task of every later stage would receive and unpack all the models along with the plan.
+        rows = stage(rows)
+    scored = rows.select(SLOTS, TRUE_LABEL, WEIGHT, F.posexplode("_scores").alias(PLACE, "_scores"))
     return scored.select(SLOTS, TRUE_LABEL, WEIGHT, PLACE, "_scores.*")
 
 

@@ -223,17 +223,16 @@ def search(
     return [outcome(family, measure) for family in families for measure in range(len(measures))]
 
 
-def held_out_areas(
-    sets: Sequence[tuple[DataFrame, Sequence[Scorer]]], measure: Measure = EXACT
-) -> list[tuple[int, dict[int, float | None]]]:
+def held_out_areas(sets: Sequence[tuple[DataFrame, Sequence[Scorer]]]) -> list[tuple[int, dict[int, float | None]]]:
     """For each set of held-out patterns with its scorers: the number of rows, and the ROC area by each score's place.
 
     A score that is finite for no row has no entry. All sets and scores are measured by one query.
     """
-    every_score = union_all(
-        apply_scorers(held_out, scorers).withColumn("set", F.lit(number))
-        for number, (held_out, scorers) in enumerate(sets)
-    )
+    return _areas([apply_scorers(held_out, scorers) for held_out, scorers in sets], EXACT)
+
+
+def _areas(sets: Sequence[DataFrame], measure: Measure) -> list[tuple[int, dict[int, float | None]]]:
+    every_score = union_all(scored.withColumn("set", F.lit(number)) for number, scored in enumerate(sets))
     ranking = every_score, ["set", PLACE], measure.score, WEIGHT
     row_counts, areas = [0] * len(sets), [{} for _ in sets]
     for row in (thinned_auc_roc(*ranking, measure.points) if measure.points else auc_roc(*ranking)).collect():
@@ -249,10 +248,10 @@ def _trials(
     for fit, of_fit in finished:
         names[fit.fold] += [(fit.family.name, number) for number in fit.candidates]
         scorers[fit.fold] += of_fit
-    sets = [(splits[fold].held_out, of_fold) for fold, of_fold in scorers.items()]
+    sets = [apply_scorers(splits[fold].held_out, of_fold) for fold, of_fold in scorers.items()]
     return [
         Trial(*name, fold, measured[0][0], [areas.get(place) for _, areas in measured])
-        for fold, *measured in zip(scorers, *(held_out_areas(sets, measure) for measure in measures))
+        for fold, *measured in zip(scorers, *(_areas(sets, measure) for measure in measures))
         for place, name in enumerate(names[fold])
     ]
 
