@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from covercast.sources.storage import scratch_folder, stage
 
 LINES_PER_PART = 1_000_000
+LINES_PER_TALLY = 4096
 FILE = "file"
 QUOTED_BODY = '[^"]*+(?:""[^"]*+)*+'
 
@@ -23,14 +24,22 @@ QUOTED_BODY = '[^"]*+(?:""[^"]*+)*+'
 def most_fields(lines: DataFrame, sep: str) -> int:
     """A number of fields that no record in the files of ``lines``, a plain text read, exceeds.
 
-    A record is either one line, or takes its separators from lines that open or close a quoted field. Of those, all
-    but its last end inside quotes.
+    Apart from its last line, a record takes separators only from lines that open a quoted field and leave it open.
+    Those are tallied in stretches of lines. A record touches at most two stretches in which some record surely ends.
     """
     value = F.col("value")
     separators = F.octet_length(value) - F.octet_length(F.replace(value, F.lit(sep)))
-    may_continue = value.contains('"') & (_ends_in_quotes(value, sep) | _ends_in_quotes(_opened(value), sep))
-    bound = F.max(separators) + F.sum(F.when(may_continue, separators).otherwise(0)) + 1
-    per_file = lines.groupBy("_metadata.file_path").agg(bound.alias("fields"))
+    has_lone_quote = value.contains('"') & ~value.rlike(rf"\A{QUOTED_BODY}\z")
+    may_stay_open = F.when(has_lone_quote, _ends_in_quotes(value, sep) | _ends_in_quotes(_opened(value), sep))
+    stretch = F.expr(f"monotonically_increasing_id() div {LINES_PER_TALLY}")
+    marks = {FILE: F.col("_metadata.file_path"), "stretch": stretch, "seps": separators, "open": may_stay_open}
+    tallies = lines.withColumns(marks).groupBy(FILE, "stretch").agg(
+        F.max("seps").alias("widest"),
+        F.sum(F.when(F.col("open"), F.col("seps")).otherwise(0)).alias("carried"),
+        F.count_if(~F.col("open")).alias("ends"),
+    )
+    unbroken = F.sum(F.when(F.col("ends") == 0, F.col("carried")).otherwise(0))
+    per_file = tallies.groupBy(FILE).agg((F.max("widest") + 2 * F.max("carried") + unbroken + 1).alias("fields"))
     return per_file.agg(F.max("fields")).first()[0] or 1
 
 

@@ -102,6 +102,13 @@ def test_a_record_of_any_width_is_read(spark, tmp_path):
     assert csv_files.scan_csv(spark, csv_file(tmp_path, f"a,b\n{wide}\n3,4\n")).collect() == [(1, 2), (3, 4)]
 
 
+def test_the_measured_width_covers_a_long_record_but_does_not_grow_with_the_file(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_parts, "LINES_PER_TALLY", 4)
+    long = ",".join(['"two\nlines"'] * 50)
+    lines = spark.read.text(csv_file(tmp_path, '1,"","two\nlines",4\n' * 5000 + f"{long}\n"))
+    assert 50 <= csv_parts.most_fields(lines, ",") < 100
+
+
 @pytest.mark.parametrize("archive_files", [1, 4])
 def test_a_broken_record_harms_no_other(spark, tmp_path, archive_files):
     def sound(number):
