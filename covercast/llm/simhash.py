@@ -72,9 +72,10 @@ def drop_near_duplicates(
 
     That also holds where rows are repeated, share an id, or have none.
     """
-    identity = F.struct(F.isnull(DOC_ID).alias("unnamed"), DOC_ID, F.xxhash64(TEXT).alias("digest")).alias(DOC_ID)
-    groups = near_duplicate_groups(docs.select(identity, TEXT), shingle_words, max_distance)
-    chosen = groups.where(F.col(DOC_ID) == F.col(COMPONENT_ID))
-    rows = docs.select(identity, F.struct("*").alias("row")).join(chosen, DOC_ID, "left_semi")
-    copy = F.row_number().over(Window.partitionBy(DOC_ID).orderBy(DOC_ID))
-    return rows.withColumn("copy", copy).where("copy = 1").select("row.*")
+    identity = F.struct(F.isnull(DOC_ID).alias("unnamed"), DOC_ID, F.xxhash64(TEXT).alias("digest"))
+    groups = near_duplicate_groups(docs.select(identity.alias(DOC_ID), TEXT), shingle_words, max_distance)
+    # As text the key has exactly one type on both sides, so the window reuses the join's partitions.
+    chosen = groups.where(F.col(DOC_ID) == F.col(COMPONENT_ID)).select(F.col(DOC_ID).cast("string").alias("key"))
+    rows = docs.select(identity.cast("string").alias("key"), F.struct("*").alias("row"))
+    copy = F.row_number().over(Window.partitionBy("key").orderBy("key"))
+    return rows.join(chosen, "key", "left_semi").withColumn("copy", copy).where("copy = 1").select("row.*")

@@ -17,7 +17,8 @@ SYLLABLES = {
 # Names that the operators give to their outputs and working columns.
 CLASHING = (
     "n_words score labels fingerprint component_id n_tokens token_ids decoded n_lines n_dropped size target taken "
-    "rejected_by lang_pred key node root salt _salt _slice position copy weight dropped version rule finish"
+    "rejected_by lang_pred key node root salt _salt _slice position copy weight dropped version rule finish "
+    "row item queue hash count"
 ).split()
 
 ODD_TEXTS = [

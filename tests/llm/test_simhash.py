@@ -13,7 +13,7 @@ from covercast.llm import gray_index, queries, simhash
 from covercast.llm.components import connected_components
 from covercast.operators.salting import with_group_minimum
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, stored_texts
-from tests.support import settings, table
+from tests.support import plan_of, table, without_adaptive_help
 
 
 def plain_fingerprint(text):
@@ -101,7 +101,7 @@ def test_components_of_a_long_chain_and_a_hub_span_tasks(spark, many_partitions)
 
 def test_a_group_with_most_rows_is_spread_over_the_tasks(spark, many_partitions):
     rows = spark.range(8000).selectExpr("if(id % 4 = 0, id, -1) AS key", "id")
-    with settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with without_adaptive_help(spark):
         placed = with_group_minimum(rows, "key", "id", "least").withColumn("task", F.spark_partition_id()).collect()
     assert {row.least for row in placed if row.key == -1} == {1}
     assert len({row.task for row in placed if row.key == -1}) >= 4
@@ -112,5 +112,7 @@ def test_one_row_of_each_group_stays_even_with_repeated_and_missing_ids(spark):
     rows = [(5, long), (3, f"{long} more"), (3, f"{long} more"), (None, long), (None, prose(2)), (None, prose(3))]
     rows += [(7, prose(4)), (7, prose(5)), (8, None), (9, " "), *((number, prose(6)) for number in range(10, 400))]
     kept = simhash.drop_near_duplicates(documents(spark, [text for _, text in rows], [number for number, _ in rows]))
+    with without_adaptive_help(spark):
+        assert "Exchange" not in plan_of(kept).split("LeftSemi")[0]
     expected = [rows[place] for place in (1, 4, 5, 6, 7, 8, 10)]
     assert sorted(((row.doc_id, row.text) for row in kept.collect()), key=repr) == sorted(expected, key=repr)
