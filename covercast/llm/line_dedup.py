@@ -103,7 +103,8 @@ def _losses(suspects: DataFrame, policy: LinePolicy) -> DataFrame:
     fewer than ``CROWDED_ONE_IN``, are aggregated in steps instead, and their verdict is sent back to the holders.
     """
     first = F.max if policy.newest_first else F.min
-    lines = suspects.withColumn(DOC_ID, F.col("version")[DOC_ID])
+    # A large lookup sketches its keys, which Spark can do for text but not for bytes.
+    lines = suspects.withColumns({DOC_ID: F.col("version")[DOC_ID], "key": F.col("key").cast("string")})
     limit = max(CROWDED_HOLDERS, suspects.count() // CROWDED_ONE_IN)
     crowded_hashes = F.broadcast(stage(lines.groupBy("hash").count().where(F.col("count") > limit)))
     crowded, ordinary = (lines.join(crowded_hashes, "hash", how) for how in ("left_semi", "left_anti"))
