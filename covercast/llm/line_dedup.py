@@ -117,7 +117,8 @@ def _losses(suspects: DataFrame, policy: LinePolicy) -> DataFrame:
     keys = stage(crowded.groupBy("key").agg(F.count_distinct(DOC_ID).alias("holders"), first(DOC_ID).alias("keeper")))
     judged = settled.unionByName(lookup(crowded, keys, "key", measured_bytes(keys)))
     lost = judged.where((F.col("holders") >= policy.min_documents) & ~F.col(DOC_ID).eqNullSafe(F.col("keeper")))
-    return lost.groupBy("version").agg(F.flatten(F.collect_list("places")).alias("dropped"))
+    # Repeated rows share a version and name the same places, which must count once.
+    return lost.groupBy("version").agg(F.flatten(F.collect_set("places")).alias("dropped"))
 
 
 def _without(text: Column, dropped: Column) -> Column:

@@ -22,7 +22,8 @@ ROWS = [
     (301, prose(300, 12)),
     (60, FOOTER),
     (60, f"Another text under the same id\n{FOOTER}"),
-    (None, f"{FOOTER}\nNo id"),
+    *[(62, f"A repeated row that loses lines\n{FOOTER}\n{FOOTER}")] * 3,
+    *[(None, f"{FOOTER}\nNo id")] * 2,
     (61, f"{prose(61, 60_000)}\n" + f"{FOOTER}\n" * 5000),
 ]
 
