@@ -12,6 +12,7 @@ from typing import NamedTuple
 import numpy as np
 
 PADDING = 256
+SPLICED_ONE_IN = 3
 _SYMBOLS = 257
 _RESET, _UPDATE, _CANDIDATE = range(3)
 
@@ -46,7 +47,7 @@ def probabilities(network: Network, windows: np.ndarray) -> np.ndarray:
 
 
 def gradient(network: Network, windows: np.ndarray, labels: np.ndarray) -> Network:
-    """The gradient of the mean cross-entropy over all bytes, each of which has its window's label."""
+    """The gradient of the mean cross-entropy over all bytes, with ``labels`` by window or by window and time."""
     symbols, units = _both_ways(windows), network.inputs.shape[-1]
     steps = list(_steps(network, symbols))
     states = np.stack([state for state, _, _ in steps], axis=1)
@@ -54,7 +55,7 @@ def gradient(network: Network, windows: np.ndarray, labels: np.ndarray) -> Netwo
 
     real = windows.T != PADDING
     errors = _classify(network, states, windows)
-    errors[labels, :, np.arange(len(labels))] -= real.T
+    errors -= real & (labels.T == np.arange(len(errors))[:, np.newaxis, np.newaxis])
     errors /= real.sum()
     by_direction = np.stack([errors, errors[:, ::-1]]).reshape(2, len(errors), -1)
     from_outputs = (by_direction.mT @ network.outputs).reshape(states.shape)
@@ -90,13 +91,21 @@ def train(
     chances = 1 / (counts[labels] * len(counts))
     for step, chosen in enumerate(random.choice(len(labels), (steps, batch), p=chances), start=1):
         size = rate * min(1, 2 * (1 - (step - 1) / steps)) * np.sqrt(1 - 0.99**step) / (1 - 0.9**step)
-        for weights, slope, (mean, square) in zip(network, gradient(network, windows[chosen], labels[chosen]), moments):
+        slopes = gradient(network, *_spliced(windows[chosen], labels[chosen], random))
+        for weights, slope, (mean, square) in zip(network, slopes, moments):
             mean += 0.1 * (slope - mean)
             square += 0.01 * (slope**2 - square)
             weights -= size * mean / (np.sqrt(square) + 1e-8)
     return network
 
 
+def _spliced(windows: np.ndarray, labels: np.ndarray, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+    """Some windows with the end of another, and each byte's label. They teach the network that a class can change."""
+    count, length = windows.shape
+    own = np.arange(length) < random.integers(1, SPLICED_ONE_IN * length, (count, 1))
+    return tuple(np.where(own, values, np.roll(values, 1, axis=0)) for values in (windows, labels[:, np.newaxis]))
+
+
 def _both_ways(windows: np.ndarray) -> np.ndarray:
     """Direction by time by window: each byte's row among the input weights of both directions."""
     forward = windows.T.astype(np.intp, order="C")

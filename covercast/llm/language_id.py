@@ -1,30 +1,49 @@
 """Language identification with a bidirectional recurrent network over bytes.
 
-A text is cut into consecutive windows that together hold all of it. The network gives every byte a probability for
-each language, and a document's probabilities are the mean over its bytes.
+The network gives every byte a probability for each language. A document's probabilities are the mean over its bytes,
+and its spans are the runs of bytes with one label. A long text is read as many stretches side by side. Each is read
+with a margin of its neighbours' bytes, so that the state is warm in both directions where the stretch begins.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from covercast.llm import gru
-from covercast.llm.ragged import ranges, run_starts
+from covercast.llm.ragged import offsets_of, ranges, run_starts
 from covercast.llm.texts import TEXT, map_texts, strings_of
+from covercast.sources.storage import read_json, write_json
 
 UNDETERMINED = "und"
 WINDOW_BYTES = 64
-WINDOWS_AT_ONCE = 512
+STRETCH_BYTES = 1024
+MARGIN_BYTES = WINDOW_BYTES
+STRETCHES_AT_ONCE = 384
 SAMPLE_ROWS = 8000
 EXCERPT_BYTES = 4 * WINDOW_BYTES
 _LETTER = r"\p{L}"
 _OUTPUTS = "lang_pred string, score double, byte_share double, probabilities map<string, double>"
+_SPANS = "spans array<struct<start: long, end: long, lang: string>>"
+
+
+class _Stretches(NamedTuple):
+    """Each stretch's text and, by time and stretch, the bytes' places in the joined texts and their probabilities.
+
+    ``inside`` is false in the margins and the padding. Every byte is inside exactly one stretch.
+    """
+
+    owners: np.ndarray
+    places: np.ndarray
+    inside: np.ndarray
+    chances: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -34,19 +53,58 @@ class LanguageModel:
     languages: tuple[str, ...]
     network: gru.Network | None
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model as a new JSON file on any file system that Spark reaches."""
+        network = self.network and [weights.tolist() for weights in self.network]
+        write_json(spark, path, {"languages": self.languages, "network": network})
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> LanguageModel:
+        """The model that ``save`` wrote."""
+        stored = read_json(spark, path)
+        network = stored["network"] and gru.Network(*(np.array(weights, np.float32) for weights in stored["network"]))
+        return cls(tuple(stored["languages"]), network)
+
     def pooled(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Text by language: the mean probability of the bytes, and the share of them that have it as their label."""
         totals = np.zeros((2, len(texts), len(self.languages)))
-        windows, owners = cut_windows(texts if self.languages else [])
-        for start in range(0, len(windows), WINDOWS_AT_ONCE):
-            part = slice(start, start + WINDOWS_AT_ONCE)
-            chances = gru.probabilities(self.network, windows[part])
-            labelled = (chances == chances.max(axis=0)) & (chances > 0)
-            per_window = np.stack([chances.sum(axis=1), labelled.sum(axis=1, dtype=np.uint8)])
-            firsts = run_starts(owners[part])
-            totals[:, owners[part][firsts]] += np.add.reduceat(per_window, firsts, axis=2, dtype=float).mT
+        for owners, _, inside, chances in self._read(texts):
+            for total, values in zip(totals, (chances, chances == chances.max(axis=0))):
+                np.add.at(total, owners, (values * inside).sum(axis=1).T)
         return tuple(totals / np.maximum(totals.sum(axis=2, keepdims=True), np.finfo(float).tiny))
 
+    def smoothed_labels(self, texts: list[bytes]) -> list[np.ndarray]:
+        """For each byte of each text, the number of the likeliest language within ``MARGIN_BYTES`` around it."""
+        offsets, width = offsets_of(list(map(len, texts))), 2 * MARGIN_BYTES + 1
+        labels = np.zeros(offsets[-1], np.int32)
+        for _, places, inside, chances in self._read(texts):
+            sums = np.pad(chances, ((0, 0), (MARGIN_BYTES + 1, MARGIN_BYTES), (0, 0))).cumsum(axis=1)
+            labels[places[inside]] = (sums[:, width:] - sums[:, :-width]).argmax(axis=0)[inside]
+        return np.split(labels, offsets[1:-1])
+
+    def determines(self, text: str) -> bool:
+        """Whether the model has a language to offer, and the text a letter to go by."""
+        return bool(self.languages and regex.search(_LETTER, text))
+
+    def _read(self, texts: list[bytes]) -> Iterator[_Stretches]:
+        if self.network is None:
+            return
+        joined, offsets = np.frombuffer(b"".join(texts), np.uint8), offsets_of(list(map(len, texts)))
+        counts = -(-np.diff(offsets) // STRETCH_BYTES)
+        owners = np.repeat(np.arange(len(texts)), counts)
+        firsts = offsets[owners] + STRETCH_BYTES * ranges(np.zeros_like(counts), counts)
+        starts = np.maximum(firsts - MARGIN_BYTES, offsets[owners])
+        ends = np.minimum(firsts + STRETCH_BYTES + MARGIN_BYTES, offsets[owners + 1])
+        # Stretches of like length go together, so that short texts are not padded to the length of long ones.
+        longest_first = np.argsort(starts - ends, kind="stable")
+        for done in range(0, len(owners), STRETCHES_AT_ONCE):
+            part = longest_first[done : done + STRETCHES_AT_ONCE]
+            places = starts[part] + np.arange(ends[part[0]] - starts[part[0]])[:, np.newaxis]
+            real = places < ends[part]
+            symbols = np.where(real, joined.take(places, mode="clip"), np.uint16(gru.PADDING))
+            inside = real & (places >= firsts[part]) & (places < firsts[part] + STRETCH_BYTES)
+            yield _Stretches(owners[part], places, inside, gru.probabilities(self.network, symbols.T))
+
 
 def train_language_model(
     labelled: DataFrame, sample_rows: int = SAMPLE_ROWS, units: int = 8, steps: int = 250, seed: int = 42
@@ -74,7 +132,7 @@ def train_language_model(
     ranked = excerpts.distinct().withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
     sample = sorted(ranked.where(F.col("rank") <= quota).collect())
 
-    windows, owners = cut_windows([bytes(row.excerpt) for row in sample])
+    windows, owners = _training_windows([bytes(row.excerpt) for row in sample])
     labels = np.array([languages.index(row.lang) for row in sample])[owners]
     return LanguageModel(tuple(languages), gru.train(windows, labels, units, steps, seed))
 
@@ -89,9 +147,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
 
     def kernel(texts: pa.BinaryArray) -> list[tuple]:
-        has_letter, rows = regex.compile(_LETTER).search, []
+        rows = []
         for text, chances, shares in zip(strings_of(texts), *model.pooled(texts.to_pylist())):
-            if model.languages and has_letter(text):
+            if model.determines(text):
                 best = chances.argmax()
                 rows.append((model.languages[best], chances[best], shares[best], list(zip(model.languages, chances))))
             else:
@@ -101,7 +159,30 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return map_texts(docs, lambda: kernel, _OUTPUTS)
 
 
-def cut_windows(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+def language_spans(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """``doc_id`` and its ``spans``: the runs of code points, from ``start`` up to ``end``, that are in one ``lang``.
+
+    The spans cover the whole text in order, and a passage of only a few words goes with its surroundings. Null and
+    empty texts have none, and a text that ``identify_languages`` calls ``und`` has one such span. A tie goes to the
+    first language by name. Each input row, repeated or without an id, gives one output row, and an empty table none.
+    """
+
+    def spans_of(text: str, labels: np.ndarray) -> list[tuple[int, int, str]]:
+        if not model.determines(text):
+            return [(0, len(text), UNDETERMINED)] if text else []
+        # A code point has the label of its first byte. In UTF-8 its other bytes begin with the bits 10.
+        labels = labels[np.frombuffer(text.encode(), np.uint8) >> 6 != 0b10]
+        starts = run_starts(labels).tolist()
+        return [(start, end, model.languages[labels[start]]) for start, end in zip(starts, [*starts[1:], len(text)])]
+
+    def kernel(texts: pa.BinaryArray) -> list[list]:
+        strings = strings_of(texts)
+        return [list(map(spans_of, strings, model.smoothed_labels([text.encode() for text in strings])))]
+
+    return map_texts(docs, lambda: kernel, _SPANS)
+
+
+def _training_windows(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """The texts as rows of ``WINDOW_BYTES``, each text's last row padded, and the text that each row belongs to."""
     sizes = np.array([len(text) for text in texts], np.int64)
     counts = -(-sizes // WINDOW_BYTES)

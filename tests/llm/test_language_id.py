@@ -6,8 +6,8 @@ import numpy as np
 import pytest
 
 from covercast.llm import gru, queries
-from covercast.llm.language_id import identify_languages, train_language_model
-from tests.llm.corpus import ODD_TEXTS, SYLLABLES, by_id, documents, prose
+from covercast.llm.language_id import LanguageModel, identify_languages, language_spans, train_language_model
+from tests.llm.corpus import ODD_TEXTS, SYLLABLES, by_id, documents, prose, with_clashing_columns
 
 
 @pytest.fixture(scope="module")
@@ -58,6 +58,37 @@ def test_a_long_text_is_judged_by_all_its_bytes(spark, model):
     assert row.byte_share == pytest.approx(len(german.encode()) / len((english + german).encode()), abs=0.02)
 
 
+def test_stretches_pool_to_what_one_pass_over_the_whole_text_gives(model):
+    mixed = " ".join(prose(seed, 40, lang) for seed, lang in enumerate([*SYLLABLES] * 7)).encode()
+    texts = [mixed[:size] for size in (1, 70, 1024, 1025, 1089, 2048, len(mixed))]
+    whole = [gru.probabilities(model.network, np.array([list(text)])).mean(axis=(1, 2)) for text in texts]
+    assert model.pooled(texts)[0] == pytest.approx(np.array(whole), abs=1e-3)
+
+
+def test_spans_change_where_the_language_does(spark, model):
+    langs = ["fr", "en", "de", "fr"]
+    parts = [prose(seed, 300, lang) + " " for seed, lang in enumerate(langs, start=1000)]
+    [row] = language_spans(documents(spark, ["".join(parts)]), model).collect()
+    assert [span.lang for span in row.spans] == langs
+    assert [span.end for span in row.spans] == pytest.approx(np.cumsum(list(map(len, parts))), abs=20)
+
+
+def test_spans_cover_every_text_without_gaps(spark, model):
+    docs = with_clashing_columns(documents(spark, ODD_TEXTS))
+    for text, row in zip(ODD_TEXTS, by_id(language_spans(docs, model)), strict=True):
+        assert "".join(text[span.start : span.end] for span in row.spans) == (text or "")
+        assert all((span.lang == "und") == (not any(map(str.isalpha, text))) for span in row.spans)
+    assert language_spans(docs.limit(0), model).isEmpty()
+
+
+def test_a_stored_model_is_the_same_model(spark, model, tmp_path):
+    model.save(spark, f"{tmp_path}/trained.json")
+    loaded = LanguageModel.load(spark, f"{tmp_path}/trained.json")
+    assert loaded.languages == model.languages and all(map(np.array_equal, loaded.network, model.network))
+    LanguageModel((), None).save(spark, f"{tmp_path}/untrained.json")
+    assert LanguageModel.load(spark, f"{tmp_path}/untrained.json") == LanguageModel((), None)
+
+
 def test_texts_without_a_letter_are_undetermined(spark, model):
     texts = [*ODD_TEXTS, "12 + ½ = ?", "é"]
     assert model.languages == tuple(sorted(SYLLABLES))
