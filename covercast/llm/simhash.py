@@ -6,7 +6,7 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -70,12 +70,13 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row, with all its columns, of each of the ``near_duplicate_groups``: one with the least id.
 
-    That also holds where rows are repeated, share an id, or have none.
+    That also holds where rows are repeated, share an id, or have none. Rows with the same id and text are reduced to
+    one before they are shuffled, chosen by their other columns, so reruns agree and a flood of them crowds no task.
     """
     identity = F.struct(F.isnull(DOC_ID).alias("unnamed"), DOC_ID, F.xxhash64(TEXT).alias("digest"))
     groups = near_duplicate_groups(docs.select(identity.alias(DOC_ID), TEXT), shingle_words, max_distance)
-    # As text the key has exactly one type on both sides, so the window reuses the join's partitions.
+    # As text the key has exactly one type on both sides, so the join reuses the aggregation's partitions.
     chosen = groups.where(F.col(DOC_ID) == F.col(COMPONENT_ID)).select(F.col(DOC_ID).cast("string").alias("key"))
     rows = docs.select(identity.cast("string").alias("key"), F.struct("*").alias("row"))
-    copy = F.row_number().over(Window.partitionBy("key").orderBy("key"))
-    return rows.join(chosen, "key", "left_semi").withColumn("copy", copy).where("copy = 1").select("row.*")
+    once = rows.groupBy("key").agg(F.min_by("row", F.to_json(F.col("row").dropFields(TEXT))).alias("row"))
+    return once.join(chosen, "key", "left_semi").select("row.*")

@@ -116,3 +116,12 @@ def test_one_row_of_each_group_stays_even_with_repeated_and_missing_ids(spark):
         assert "Exchange" not in plan_of(kept).split("LeftSemi")[0]
     expected = [rows[place] for place in (1, 4, 5, 6, 7, 8, 10)]
     assert sorted(((row.doc_id, row.text) for row in kept.collect()), key=repr) == sorted(expected, key=repr)
+
+
+def test_a_flood_of_one_row_is_reduced_before_the_shuffle_to_the_same_row_each_time(spark):
+    sources = [f"crawl {number:03}" for number in reversed(range(300))]
+    for partitions in (1, 7):
+        docs = documents(spark, [prose(1)] * 300, [None] * 300, sources=sources, partitions=partitions)
+        kept = simhash.drop_near_duplicates(docs)
+        assert [row.source for row in kept.collect()] == ["crawl 000"]
+    assert "partial_min_by" in plan_of(kept)
