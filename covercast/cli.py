@@ -27,7 +27,7 @@ from covercast.plans import (
     study,
 )
 from covercast.session import command_line_session
-from covercast.sources.versions import has_version, read_table, write_table
+from covercast.sources.versions import compact_appended, has_version, read_table, write_table
 
 JOB_MODULES = (
     *(study, rankings, ingestion, preparation, profiles, features),
@@ -108,6 +108,12 @@ def _score(options: argparse.Namespace) -> None:
     _show(predictions.score_filings(command_line_session(), options.data, options.model, options.output), options)
 
 
+def _compact(options: argparse.Namespace) -> None:
+    """Bundle the batches that a stream has appended to a table, and print the folders that may now be expired."""
+    for folder in compact_appended(command_line_session(), options.table):
+        print(folder)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="covercast", description=__doc__)
     commands = parser.add_subparsers(required=True)
@@ -144,6 +150,7 @@ def _parser() -> argparse.ArgumentParser:
     command("prepare", _prepare, "--input", "--output")
     command("load", _load, "--input", "--output")
     command("score", _score, "--data", "--model", "--output")
+    command("compact", _compact).add_argument("table", help="the folder of a table that a stream adds to")
     return parser
 
 

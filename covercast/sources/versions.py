@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 from covercast.sources.storage import exists, list_names, read_json, write_json
 
 MANIFEST = "_manifest.json"
+BUNDLES = "_bundles"
 
 
 @dataclass
@@ -101,20 +102,27 @@ def read_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_appended(spark: SparkSession, root: str) -> DataFrame:
-    """The rows of a table in which each version adds to those before.
+    """The rows of a table in which each version adds to those before, from its bundles as far as it is compacted."""
+    bundles, batches = _bundles_and_batches(spark, root)
+    if not batches:
+        raise FileNotFoundError(f"nothing has been stored at {root}")
+    return read_versions(spark, [*bundles.values(), *batches.values()])
+
 
-    Its writer starts a version only when the one before is complete. So one listing settles all but the newest
-    version and those that were attempted twice, however many batches the table has had.
+def compact_appended(spark: SparkSession, root: str) -> list[str]:
+    """Rewrite the batches that an appended table got since its last compaction as one bundle of large files.
+
+    Returns the folders that later readers no longer need. The newest batch stays out, because a stream that restarts
+    may write it again; so this is safe while the stream runs. No row is ever compacted twice.
     """
-    attempts = _attempts(spark, root)
-    counted = (
-        tried[0] if len(tried) == 1 and number + 1 in attempts else _complete_attempt(spark, tried)
-        for number, tried in attempts.items()
-    )
-    folders = list(filter(None, counted))
-    if not folders:
-        raise FileNotFoundError(f"nothing has been stored at {root}")
-    return read_versions(spark, folders)
+    bundles, batches = _bundles_and_batches(spark, root)
+    settled = list(batches)[:-1]
+    if len(settled) < 2:
+        return []
+    folders = [batches[number] for number in settled]
+    rows = read_versions(spark, folders).hint("rebalance")
+    write_table(rows, f"{root}/{BUNDLES}", len(bundles), notes=lambda: {"last_batch": settled[-1]})
+    return folders
 
 
 def read_versions(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
@@ -123,6 +131,27 @@ def read_versions(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
     return spark.read.schema(schema).parquet(*folders)
 
 
+def _bundles_and_batches(spark: SparkSession, root: str) -> tuple[dict[int, str], dict[int, str]]:
+    """An appended table's bundles, and those of its versions that are in none of them."""
+    bundles = _appended(spark, f"{root}/{BUNDLES}")
+    since = read_manifest(spark, bundles[max(bundles)])["last_batch"] + 1 if bundles else 0
+    return bundles, _appended(spark, root, since)
+
+
+def _appended(spark: SparkSession, root: str, since: int = 0) -> dict[int, str]:
+    """The ``versions`` of a root whose writer starts a version only when the one before is complete.
+
+    One listing then settles all but the newest version and those that were attempted twice, however many there are.
+    """
+    attempts = _attempts(spark, root)
+    counted = {
+        number: tried[0] if len(tried) == 1 and number + 1 in attempts else _complete_attempt(spark, tried)
+        for number, tried in attempts.items()
+        if number >= since
+    }
+    return {number: folder for number, folder in counted.items() if folder}
+
+
 def _attempts(spark: SparkSession, root: str) -> dict[int, list[str]]:
     attempts = defaultdict(list)
     for name in list_names(spark, root):

@@ -16,7 +16,17 @@ from covercast.plans import ingestion, ingestion_sql, streams, study
 from covercast.plans.tables import LINE, read
 from covercast.sources import csv_files, csv_parts, csv_records
 from covercast.sources.storage import exists, shared_folder
-from covercast.sources.versions import new_version, read_appended, read_table, versions, write_once, write_table
+from covercast.sources.versions import (
+    BUNDLES,
+    compact_appended,
+    declare,
+    new_version,
+    read_appended,
+    read_table,
+    versions,
+    write_once,
+    write_table,
+)
 from tests import made_up
 from tests.support import assert_matches_sql, assert_same_rows, settings, sql_rows
 
@@ -221,6 +231,34 @@ def test_reading_an_appended_table_looks_into_no_settled_batch(spark, tmp_path,
     assert read_appended(spark, root).count() == 7 and len(looked_at) <= 3
 
 
+def test_compaction_keeps_every_row_once_through_a_crash_and_a_replay(spark, tmp_path):
+    root = str(tmp_path)
+
+    def append(*numbers):
+        for number in numbers:
+            write_table(spark.range(number, number + 1, numPartitions=1), root, number)
+
+    def ids_and_files():
+        stored = read_appended(spark, root)
+        return sorted(row.id for row in stored.collect()), len(stored.inputFiles())
+
+    declare(spark, root, spark.range(0).schema)
+    assert compact_appended(spark, root) == []
+    append(1, 2, 3, 4)
+    with pytest.raises(InterruptedError), new_version(spark, f"{root}/{BUNDLES}") as draft:
+        spark.range(99, numPartitions=1).write.parquet(draft.folder)
+        raise InterruptedError
+    assert ids_and_files() == ([1, 2, 3, 4], 4)
+
+    bundled = compact_appended(spark, root)
+    assert ids_and_files() == ([1, 2, 3, 4], 2) and compact_appended(spark, root) == []
+    append(4, 5, 6)
+    bundled += compact_appended(spark, root)
+    assert bundled == list(versions(spark, root).values())[:-1]
+    assert ids_and_files() == ([1, 2, 3, 4, 5, 6], 3)
+    assert not any(folder in file for folder in bundled for file in read_appended(spark, root).inputFiles())
+
+
 def test_reading_what_was_never_stored_fails_clearly(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="nothing has been stored"):
         read_table(spark, str(tmp_path))
