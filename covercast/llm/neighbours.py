@@ -4,7 +4,9 @@ A vector's offset from the centre is rotated at random and only its signs are ke
 signs an unbiased estimate of any inner product, the other bounds that estimate's error (Gao and Long, "RaBitQ", 2024).
 A search scores the most promising vectors exactly, and after that only those whose bound says they might do better.
 
-The index is cut into shards and the queries into blocks, both by id, so equal vectors crowd no task.
+The index is cut into shards and the queries into blocks, both by id, so equal vectors crowd no task. Shards are
+searched in growing waves, and a query takes the last of its best neighbours so far into the next wave as the one to
+beat. So the rows found for a query grow with the logarithm of the number of shards, not with that number.
 """
 
 from __future__ import annotations
@@ -30,6 +32,8 @@ CONFIDENCE = 2.5
 SHARD_BITS = 2**23
 BLOCK_COMPONENTS = 2**21
 ESTIMATES_AT_ONCE = 2**21
+FIRST_WAVE_SHARDS = 4
+WAVE_GROWTH = 8
 _ROUNDING = 1e-5
 _FOUND = pa.schema({"query_id": pa.int64(), VEC_ID: pa.int64(), "score": pa.float64()})
 
@@ -110,13 +114,21 @@ def nearest_neighbours(index: VectorIndex, queries: DataFrame, k: int, confidenc
         parts = asked.to_batches(max(1, ESTIMATES_AT_ONCE // len(entries)))
         return pa.Table.from_batches([shard.search(part, k, confidence) for part in parts if len(part)], _FOUND)
 
-    entries = index.entries.withColumns({"shard": _one_of(shards), "block": _each_of(blocks)})
-    asked = queries.withColumns({"shard": _each_of(shards), "block": _one_of(blocks)})
-    tiles = entries.groupBy("shard", "block").cogroup(asked.groupBy("shard", "block"))
-    found = tiles.applyInArrow(search, f"query_id long, {VEC_ID} long, score double").repartition("query_id")
-    once = found.groupBy("query_id", VEC_ID).agg(F.max("score").alias("score"))
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), VEC_ID))
-    return once.select("query_id", rank.alias("rank"), VEC_ID, "score").where(F.col("rank") <= k)
+    def found_in(wave: range, contenders: DataFrame) -> DataFrame:
+        entries = index.entries.withColumn("shard", _one_of(shards)).where(F.col("shard").between(wave[0], wave[-1]))
+        entries = entries.withColumn("block", _each_of(range(blocks)))
+        asked = contenders.withColumns({"shard": _each_of(wave), "block": _one_of(blocks)})
+        tiles = entries.groupBy("shard", "block").cogroup(asked.groupBy("shard", "block"))
+        return tiles.applyInArrow(search, f"query_id long, {VEC_ID} long, score double")
+
+    first, *later = _waves(shards)
+    unrivalled = {"rival_score": F.lit(None).cast("double"), "rival_id": F.lit(None).cast("long")}
+    best = _ranked(found_in(first, queries.withColumns(unrivalled)), k)
+    for wave in later:
+        best = stage(best)
+        rivals = best.where(F.col("rank") == k).select("query_id", "score", VEC_ID).toDF(VEC_ID, *unrivalled)
+        best = _ranked(best.drop("rank").unionByName(found_in(wave, queries.join(rivals, VEC_ID, "left"))), k)
+    return best
 
 
 class Shard:
@@ -134,27 +146,38 @@ class Shard:
         self._signs = np.where(np.unpackbits(codes, axis=1), scale, -scale)
 
     def search(self, queries: pa.RecordBatch, k: int, confidence: float) -> pa.RecordBatch:
-        """Each query's best ``k`` in this shard."""
+        """Those of each query's best ``k`` in this shard that beat its ``rival_score`` and ``rival_id``, if any."""
         ids, rows = queries[VEC_ID].to_numpy(), self._quantizer.matrix(queries[EMBEDDING])
-        query, entry = self.candidates(ids, rows, k, confidence)
-        scores, distinct = self._exact(rows, query, entry), run_starts(query, self._ids[entry])
-        query, found, scores = query[distinct], self._ids[entry[distinct]], np.maximum.reduceat(scores, distinct)
+        rival_scores = queries["rival_score"].fill_null(-np.inf).to_numpy()
+        rival_ids = queries["rival_id"].fill_null(np.iinfo(np.int64).max).to_numpy()
+        query, entry = self.candidates(ids, rows, k, confidence, rival_scores)
+        scores, found = self._exact(rows, query, entry), self._ids[entry]
+        beaten = (scores < rival_scores[query]) | (scores == rival_scores[query]) & (found > rival_ids[query])
+        if beaten.all():
+            return pa.RecordBatch.from_pylist([], _FOUND)
+        query, found, scores = query[~beaten], found[~beaten], scores[~beaten]
+        distinct = run_starts(query, found)
+        query, found, scores = query[distinct], found[distinct], np.maximum.reduceat(scores, distinct)
         starts = run_starts(query)
         best = np.lexsort((-scores, query))[ranges(starts, np.minimum(np.diff(starts, append=len(query)), k))]
         return pa.record_batch([ids[query[best]], found[best], scores[best]], _FOUND)
 
-    def candidates(self, ids: np.ndarray, rows: np.ndarray, k: int, confidence: float) -> tuple[np.ndarray, np.ndarray]:
-        """The places of queries and entries whose upper bound reaches a score that ``k`` others are known to have."""
+    def candidates(
+        self, ids: np.ndarray, rows: np.ndarray, k: int, confidence: float, known: np.ndarray | float = -np.inf
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The places of queries and entries whose upper bound reaches a score that ``k`` others are ``known`` to have.
+
+        Unless every query brings such a score, the shard's most promising entries are scored to find one.
+        """
         allowed = self._ids != ids[:, np.newaxis]
-        distinct = run_starts(self._ids)
-        if len(distinct) <= 2 * k:
-            return np.nonzero(allowed)
         directions, lengths = _directions(rows)
         estimates = (directions @ self._quantizer.rotation).astype(np.float32) @ self._signs.T
-        query = np.arange(len(rows))[:, np.newaxis]
-        promising = distinct[np.argpartition(estimates.take(distinct, axis=1), -2 * k, axis=1)[:, -2 * k :]]
-        known = np.where(allowed[query, promising], self._exact(rows, query, promising), -np.inf)
-        floor = (np.sort(known, axis=1)[:, -k] - rows @ self._quantizer.centre) / np.where(lengths, lengths, 1)
+        if np.isneginf(known).any() and len(distinct := run_starts(self._ids)) > 2 * k:
+            query = np.arange(len(rows))[:, np.newaxis]
+            promising = distinct[np.argpartition(estimates.take(distinct, axis=1), -2 * k, axis=1)[:, -2 * k :]]
+            scores = np.where(allowed[query, promising], self._exact(rows, query, promising), -np.inf)
+            known = np.maximum(known, np.sort(scores, axis=1)[:, -k])
+        floor = (known - rows @ self._quantizer.centre) / np.where(lengths, lengths, 1)
         margin = _ROUNDING * (self._unit + np.linalg.norm(self._quantizer.centre))
         estimates += confidence * self._error
         return np.nonzero(allowed & ~(estimates < ((floor - margin) / self._unit).astype(np.float32)[:, np.newaxis]))
@@ -178,5 +201,18 @@ def _one_of(count: int) -> Column:
     return F.pmod(F.xxhash64(VEC_ID), F.lit(count)).cast("int")
 
 
-def _each_of(count: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+def _each_of(numbers: range) -> Column:
+    return F.explode(F.sequence(F.lit(numbers[0]), F.lit(numbers[-1])))
+
+
+def _waves(shards: int) -> Iterator[range]:
+    start, end = 0, FIRST_WAVE_SHARDS
+    while start < shards:
+        yield range(start, min(end, shards))
+        start, end = end, end * WAVE_GROWTH
+
+
+def _ranked(found: DataFrame, k: int) -> DataFrame:
+    once = found.repartition("query_id").groupBy("query_id", VEC_ID).agg(F.max("score").alias("score"))
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), VEC_ID))
+    return once.select("query_id", rank.alias("rank"), VEC_ID, "score").where(F.col("rank") <= k)

@@ -64,6 +64,32 @@ def test_ties_among_many_equal_vectors_go_to_the_smallest_ids(spark):
     assert [row.vec_id for row in sorted(found.collect())] == [0, 3, 9, 12, 15]
 
 
+def test_many_small_shards_in_several_waves_lose_no_neighbours_and_keep_ties(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "SHARD_BITS", 256 * 30)
+    matrix = np.random.default_rng(3).normal(size=(1500, 16)).astype(np.float32)
+    matrix[::3] = 5 * matrix[0]
+    vectors, asked = vectors_of(spark, matrix), range(0, 1500, 20)
+    found = nearest_neighbours(build_index(vectors), vectors.where("vec_id % 20 = 0"), 5).cache()
+    assert recall(found, matrix, asked, 5) >= 0.99
+    assert [row.vec_id for row in sorted(found.where("query_id = 0").collect())] == [3, 6, 9, 12, 15]
+
+
+def test_a_first_wave_with_too_few_vectors_sets_no_score_to_beat(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "SHARD_BITS", 256 * 3)
+    matrix = np.random.default_rng(4).normal(size=(30, 8)).astype(np.float32)
+    vectors = vectors_of(spark, matrix)
+    assert recall(nearest_neighbours(build_index(vectors), vectors, 29), matrix, range(30), 29) == 1
+
+
+def test_a_shard_returns_only_what_beats_the_rival(spark):
+    matrix = np.array([[1.0, 0.0], [2.0, 0.0], [2.0, 1.0], [3.0, 0.0], [2.0, -1.0]])
+    index = build_index(vectors_of(spark, matrix))
+    asked = {"vec_id": [8, 9], "embedding": [[1.0, 0.0]] * 2, "rival_score": [2.0, 7.0], "rival_id": [3, 0]}
+    shard, asked = Shard(index.quantizer, index.entries.toArrow()), pa.record_batch(asked)
+    assert shard.search(asked, 5, 2.5).to_pydict() == {"query_id": [8] * 3, "vec_id": [3, 1, 2], "score": [3, 2, 2]}
+    assert len(shard.search(asked.slice(1), 5, 2.5)) == 0
+
+
 def test_unusable_vectors_take_no_part_and_repeated_rows_count_once(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0]]
     usable = [(10, [1.0, 2.0]), (10, [1.0, 2.0]), (11, [-3.0]), (12, [0.0, 1.0]), (12, [0.0, 1.0]), (None, [9.0, 9.0])]
