@@ -16,13 +16,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from covercast.functions.numbers import is_finite
 from covercast.llm.ragged import list_sizes, ranges, run_starts
 from covercast.sources.storage import stage
+from covercast.sources.versions import latest_version, read_manifest, read_versions, write_table
 
 VEC_ID = "vec_id"
 EMBEDDING = "embedding"
@@ -69,6 +70,19 @@ class VectorIndex:
     entries: DataFrame
     size: int
 
+    def save(self, root: str) -> None:
+        """Store the index as a new version under ``root``. Entries and quantizer appear together or not at all."""
+        quantizer = {"centre": self.quantizer.centre.tolist(), "rotation": self.quantizer.rotation.tolist()}
+        write_table(self.entries, root, notes=lambda: {**quantizer, "size": self.size})
+
+    @classmethod
+    def load(cls, spark: SparkSession, root: str) -> VectorIndex:
+        """The newest index that ``save`` stored."""
+        folder = latest_version(spark, root)
+        notes = read_manifest(spark, folder)
+        quantizer = Quantizer(np.array(notes["centre"]), np.array(notes["rotation"]))
+        return cls(quantizer, read_versions(spark, [folder]), notes["size"])
+
 
 def build_index(vectors: DataFrame, code_bits: int = MIN_CODE_BITS, seed: int = 42) -> VectorIndex:
     """Encode every usable row of ``vec_id`` and ``embedding``, with ``code_bits`` or one bit per dimension if more.
@@ -83,15 +97,21 @@ def build_index(vectors: DataFrame, code_bits: int = MIN_CODE_BITS, seed: int =
     centre = np.array([row.total / size for row in sums] or [0.0])
     bits = -(-max(code_bits, len(centre)) // 8) * 8
     quantizer = Quantizer(centre, np.linalg.qr(np.random.default_rng(seed).normal(size=(bits, len(centre))))[0].T)
+    return VectorIndex(quantizer, _stored_entries(usable, quantizer), size)
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            codes, scale, error = quantizer.encode(quantizer.matrix(batch[EMBEDDING]))
-            added = {"code": pa.array(map(bytes, codes), pa.binary()), "scale": scale, "error": error}
-            yield pa.record_batch({VEC_ID: batch[VEC_ID], EMBEDDING: batch[EMBEDDING], **added})
 
-    schema = StructType([*usable.schema, *StructType.fromDDL("code binary, scale double, error double")])
-    return VectorIndex(quantizer, stage(usable.mapInArrow(encode, schema)), size)
+def add_vectors(index: VectorIndex, vectors: DataFrame) -> VectorIndex:
+    """The index with more rows, usable on the terms of ``build_index``. Only the new rows are encoded.
+
+    The error bounds hold for any centre, so vectors unlike the earlier ones only cost more exact scores. A vector
+    with more dimensions than the index raises ``ValueError``.
+    """
+    usable = _usable(vectors)
+    size, dimensions = usable.agg(F.count("*"), F.max(F.size(EMBEDDING))).first()
+    if size and dimensions > len(index.quantizer.centre):
+        raise ValueError(f"a vector has {dimensions} dimensions, the index {len(index.quantizer.centre)}")
+    entries = index.entries.unionByName(_stored_entries(usable, index.quantizer))
+    return VectorIndex(index.quantizer, entries, index.size + size)
 
 
 def nearest_neighbours(index: VectorIndex, queries: DataFrame, k: int, confidence: float = CONFIDENCE) -> DataFrame:
@@ -187,6 +207,17 @@ class Shard:
         return sum(asked[query] * held[entry] for asked, held in zip(rows.T, self._by_dimension))
 
 
+def _stored_entries(usable: DataFrame, quantizer: Quantizer) -> DataFrame:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            codes, scale, error = quantizer.encode(quantizer.matrix(batch[EMBEDDING]))
+            added = {"code": pa.array(map(bytes, codes), pa.binary()), "scale": scale, "error": error}
+            yield pa.record_batch({VEC_ID: batch[VEC_ID], EMBEDDING: batch[EMBEDDING], **added})
+
+    schema = StructType([*usable.schema, *StructType.fromDDL("code binary, scale double, error double")])
+    return stage(usable.mapInArrow(encode, schema))
+
+
 def _usable(vectors: DataFrame) -> DataFrame:
     sound = F.forall(EMBEDDING, is_finite) & F.exists(EMBEDDING, lambda value: value != 0)
     return vectors.where(F.col(VEC_ID).isNotNull() & sound).select(F.col(VEC_ID).cast("long"), EMBEDDING)

@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from covercast.llm import neighbours, queries
-from covercast.llm.neighbours import Shard, build_index, nearest_neighbours
+from covercast.llm.neighbours import Shard, VectorIndex, add_vectors, build_index, nearest_neighbours
 from tests.support import table
 
 SCHEMA = "vec_id long, embedding array<float>"
@@ -102,3 +102,23 @@ def test_an_empty_side_gives_no_rows(spark):
     none, some = table(spark, SCHEMA, []), vectors_of(spark, np.eye(3))
     assert nearest_neighbours(build_index(none), some, 5).collect() == []
     assert nearest_neighbours(build_index(some), none, 5).collect() == []
+
+
+def test_a_stored_index_takes_unlike_vectors_later_and_replaces_itself(spark, tmp_path):
+    random, root = np.random.default_rng(5), str(tmp_path / "index")
+    matrix = np.vstack([random.normal(-0.5, 1, (500, 24)), random.normal(1, 1, (500, 24))]).astype(np.float32)
+    vectors = vectors_of(spark, matrix)
+    build_index(vectors.where("vec_id < 500")).save(root)
+    add_vectors(VectorIndex.load(spark, root), vectors.where("vec_id >= 500")).save(root)
+    index = VectorIndex.load(spark, root)
+    assert index.size == index.entries.count() == 1000
+    found = nearest_neighbours(index, vectors.where("vec_id % 20 = 0"), 10)
+    assert recall(found, matrix, range(0, 1000, 20), 10) >= 0.99
+
+
+def test_added_vectors_may_be_none_but_not_longer_than_the_index(spark):
+    index = build_index(vectors_of(spark, np.eye(3)))
+    unchanged = add_vectors(index, table(spark, SCHEMA, [(7, None)]))
+    assert unchanged.size == unchanged.entries.count() == 3
+    with pytest.raises(ValueError, match="4 dimensions"):
+        add_vectors(index, vectors_of(spark, np.eye(4)))
