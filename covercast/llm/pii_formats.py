@@ -20,11 +20,15 @@ _BLOCK_CHARACTERS = 256
 
 
 class Format(NamedTuple):
-    """``pseudonym`` gives what replaces the pattern's group ``value``, or None if that fails validation."""
+    """``pseudonym`` gives what replaces the pattern's group ``value``, or None if that fails validation.
+
+    With ``has_open_end``, a short word or number after a value looks like one more of its groups.
+    """
 
     kind: str
     pattern: re.Pattern
     pseudonym: Callable[[re.Match, Feistel], str | None]
+    has_open_end: bool
 
 
 def luhn_digit(payload: str) -> str:
@@ -78,16 +82,12 @@ def _card(match: re.Match, cipher: Feistel) -> str | None:
 
 
 def _iban(match: re.Match, cipher: Feistel) -> str | None:
-    groups = match["value"].split(" ")
-    # A short word or number after a grouped account looks like one more group.
-    for count in range(len(groups), 0, -1):
-        number = "".join(groups[:count])
-        country, account = number[:2], number[4:]
-        if len(account) >= 11 and iban_digits(country, account) == number[2:4]:
-            account = _scrambled(account, cipher, f"iban {country}")
-            number = country + iban_digits(country, account) + account
-            return _in_layout(match["value"], number + "".join(groups[count:]))
-    return None
+    number = _alphanumerics(match["value"])
+    country, account = number[:2], number[4:]
+    if len(account) < 11 or iban_digits(country, account) != number[2:4]:
+        return None
+    account = _scrambled(account, cipher, f"iban {country}")
+    return _in_layout(match["value"], country + iban_digits(country, account) + account)
 
 
 def _social_security(match: re.Match, cipher: Feistel) -> str | None:
@@ -153,8 +153,10 @@ def _date(match: re.Match, cipher: Feistel) -> str | None:
     return re.sub(r"\w+", lambda _: next(in_order), match["value"])
 
 
-def _format(kind: str, pseudonym: Callable, value: str, before: str = r"(?<!\w)", after: str = r"(?!\w)") -> Format:
-    return Format(kind, re.compile(f"{before}(?P<value>{value}){after}", re.ASCII), pseudonym)
+def _format(
+    kind: str, pseudonym: Callable, value: str, before: str = r"(?<!\w)", after: str = r"(?!\w)", open_end: bool = False
+) -> Format:
+    return Format(kind, re.compile(f"{before}(?P<value>{value}){after}", re.ASCII), pseudonym, open_end)
 
 
 _NUMBER_START, _NUMBER_END = r"(?<!\w)(?<!\d[.-])", r"(?!\w|[.-]\d)"
@@ -171,7 +173,7 @@ FORMATS = (
     _format("secret", _secret, "[0-9A-Z]{16}", r"(?<!\w)A[KS]IA"),
     _format("secret", _secret, r"[\w-]{16,}(?:\.[\w-]{8,})*", _KEY_PREFIXES, ""),
     _format("secret", _secret, f"{_UNQUOTED}{{6,}}", _SECRET_NAMES + _ASSIGNMENT, ""),
-    _format("iban", _iban, r"[A-Z]{2}\d\d(?:[0-9A-Z]{11,30}|(?: [0-9A-Z]{4}){2,7}(?: [0-9A-Z]{1,3})?)"),
+    _format("iban", _iban, r"[A-Z]{2}\d\d(?:[0-9A-Z]{11,30}|(?: [0-9A-Z]{4}){2,7}(?: [0-9A-Z]{1,3})?)", open_end=True),
     _format("card", _card, r"[2-6]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})", _NUMBER_START, _NUMBER_END),
     _format("ssn", _social_security, r"\d{3}-\d\d-\d{4}", _NUMBER_START, _NUMBER_END),
     _format("ip", _ipv4, r"\d{1,3}(?:\.\d{1,3}){3}", r"(?<!\w)(?<!\d\.)", r"(?!\w|\.\d)"),

@@ -33,7 +33,8 @@ def pseudonymize(docs: DataFrame, key: bytes, restore: bool = False) -> DataFram
     """``doc_id``, the ``text`` with pseudonyms, and its ``findings``.
 
     The kinds are email, secret, iban, card, ssn, ip, phone and date (1900 to 2099). Whoever holds the key can undo
-    the replacement with ``restore``, except for a date whose new spelling reads both day-first and month-first.
+    the replacement with ``restore``, except where a pseudonym reads in two ways: a date both day-first and
+    month-first, or a grouped number that by chance also validates together with the group beside it.
 
     A null text stays null and an empty one empty, both without findings. Long texts are searched whole. Of two
     overlapping values the earlier format wins. Each input row, repeated or without an id, gives one output row, and
@@ -63,9 +64,27 @@ def replace_values(text: str, cipher: Feistel) -> tuple[str, list[Finding]]:
 
 def _findings_in(line: str, offset: int, cipher: Feistel) -> Iterator[Finding]:
     claimed = bytearray(len(line))
-    for kind, pattern, pseudonym_of in FORMATS:
-        for match in pattern.finditer(line):
-            start, end = match.span("value")
-            if not any(claimed[start:end]) and (pseudonym := pseudonym_of(match, cipher)):
-                claimed[start:end] = b"\1" * (end - start)
-                yield Finding(offset + start, offset + end, kind, pseudonym)
+    for kind, pattern, pseudonym_of, has_open_end in FORMATS:
+        resume = 0
+        while match := pattern.search(line, resume):
+            if (last_claimed := claimed.rfind(1, *match.span("value"))) >= 0:
+                resume = last_claimed + 1
+                continue
+            # A valid value may start inside an invalid match, as a card number does after a year.
+            resume = match.start() + 1
+            for reading in _readings(match, has_open_end):
+                if pseudonym := pseudonym_of(reading, cipher):
+                    start, resume = reading.span("value")
+                    claimed[start:resume] = b"\1" * (resume - start)
+                    yield Finding(offset + start, offset + resume, kind, pseudonym)
+                    break
+
+
+def _readings(match: re.Match, has_open_end: bool) -> Iterator[re.Match]:
+    """The match and, if its end is open, those that remain as it loses one group after another."""
+    yield match
+    while has_open_end and " " in match[0]:
+        match = match.re.match(match.string, match.start(), match.start() + match[0].rindex(" "))
+        if not match:
+            return
+        yield match
