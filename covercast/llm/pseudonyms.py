@@ -34,7 +34,8 @@ def pseudonymize(docs: DataFrame, key: bytes, restore: bool = False) -> DataFram
 
     The kinds are email, secret, iban, card, ssn, ip, phone and date (1900 to 2099). Whoever holds the key can undo
     the replacement with ``restore``, except where a pseudonym reads in two ways: a date both day-first and
-    month-first, or a grouped number that by chance also validates together with the group beside it.
+    month-first, or a grouped number that by chance also validates together with the group beside it. Only ASCII
+    letters and digits are permuted, so any other letters in an address or secret stay readable.
 
     A null text stays null and an empty one empty, both without findings. Long texts are searched whole. Of two
     overlapping values the earlier format wins. Each input row, repeated or without an id, gives one output row, and
