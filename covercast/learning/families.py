@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from itertools import product
 from typing import Any
 
+from pyspark.ml import Estimator
 from pyspark.ml import classification as mllib
 from pyspark.sql import DataFrame
 
 from covercast.functions.hashing import SEED
+from covercast.learning.factorization import fit_machines, suits_patterns
 from covercast.learning.parallel import PARALLELISM
 from covercast.learning.training_set import WEIGHT, TrainingSet
 from covercast.operators.vectors import FEATURES
@@ -109,10 +111,8 @@ class Family:
 
     def fit_counting(self, training: TrainingSet, settings: Settings | None = None) -> tuple[Classifier, int | None]:
         """Train one model, and tell how many iterations that took if MLlib reports it."""
-        params, rows = self.params(settings), self.rows(training)
-        if self.for_weights:
-            params = {**self.for_weights(params, training), "weightCol": WEIGHT}
-        classifier = self.estimator(**params).fit(rows)
+        estimator, rows = self._problem(training, self.params(settings))
+        classifier = estimator.fit(rows)
         if not getattr(classifier, "hasSummary", False):
             return classifier, None
         iterations = classifier._java_obj.summary().totalIterations()
@@ -125,6 +125,31 @@ class Family:
         """Train one model on rows that already have a feature vector and a 0/1 label."""
         return self.fit(TrainingSet.from_rows(train, features, label), settings).setFeaturesCol(features)
 
+    def _problem(self, training: TrainingSet, params: dict[str, Any]) -> tuple[Estimator, DataFrame]:
+        """The estimator to fit, and the rows to fit it on."""
+        rows = self.rows(training)
+        if self.for_weights:
+            params = {**self.for_weights(params, training), "weightCol": WEIGHT}
+        return self.estimator(**params), rows
+
+
+class FactorizedFamily(Family):
+    """Factorization machines, which learn from weighted patterns unless their settings call for single rows."""
+
+    def fit(self, training: TrainingSet, settings: Settings | None = None) -> Classifier:
+        return self.fit_together(training, [settings])[0]
+
+    def fit_together(self, training: TrainingSet, candidates: Sequence[Settings | None]) -> list[Classifier]:
+        """Train a model for each candidate, all in the same passes over the patterns."""
+        estimators = [self.estimator(**self.params(settings)) for settings in candidates]
+        if all(map(suits_patterns, estimators)):
+            return fit_machines(training, estimators)
+        return [self.fit_counting(training, settings)[0] for settings in candidates]
+
+    def _problem(self, training: TrainingSet, params: dict[str, Any]) -> tuple[Estimator, DataFrame]:
+        # MLlib's own estimator ignores weights.
+        return self.estimator(**params), training.repeated
+
 
 def fits_at_once(training: TrainingSet, families: Iterable[Family], limit: int = PARALLELISM) -> int:
     """How many fits of these families the cluster has room for at a time, up to ``limit``."""
@@ -196,13 +221,13 @@ random_forest = Family(
     execution=dict(cacheNodeIds=True, checkpointInterval=20),
 )
 
-# MLlib's factorization machine ignores weights.
-factorization_machine = Family(
+factorization_machine = FactorizedFamily(
     "fm",
     mllib.FMClassifier,
     mllib.FMClassificationModel,
     defaults=dict(penalty=0.01, step_size=0.1, factor_size=2, max_iterations=100, seed=SEED),
     grid=dict(penalty=(0.01, 0.1), step_size=(0.1, 1.0), factor_size=(2, 4)),
+    for_weights=lambda params, training: params,
 )
 
 gradient_boosted_trees = Family(

@@ -65,6 +65,11 @@ class TrainingSet:
         """The number of rows that the patterns stand for."""
         return self._measures.rows or 0
 
+    @property
+    def width(self) -> int:
+        """The number of slots."""
+        return self._measures.width
+
     def require_rows(self) -> None:
         """Fail clearly if there is nothing to train on."""
         if not self.row_count:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from covercast.learning.experiment import DataSplit, Experiment, single_validation
-from covercast.learning.families import Family, Settings, fits_at_once
+from covercast.learning.families import FactorizedFamily, Family, Settings, fits_at_once
 from covercast.learning.model import Model, train
 from covercast.learning.parallel import PARALLELISM, results_as_ready
 from covercast.learning.scorers import PLACE, Scorer, apply_scorers, forest_scorer, formula_scorer
@@ -258,6 +258,8 @@ def _trials(
 
 def _groups(family: Family) -> list[dict[int, Settings]]:
     """The family's candidates by number, grouped so that those which may share a fit are together."""
+    if isinstance(family, FactorizedFamily):
+        return [dict(enumerate(family.candidates()))]
     groups = defaultdict(dict)
     for number, settings in enumerate(family.candidates()):
         rest = tuple(value for name, value in settings.items() if name not in (family.nested or STOPPING))
@@ -268,6 +270,8 @@ def _groups(family: Family) -> list[dict[int, Settings]]:
 def _scorers(family: Family, candidates: Sequence[Settings], training: TrainingSet) -> list[Scorer]:
     if family.nested:
         return _nested_scorers(family, candidates, training)
+    if isinstance(family, FactorizedFamily):
+        return [formula_scorer(classifier) for classifier in family.fit_together(training, candidates)]
     if "max_iterations" in family.defaults:
         return _iterated_scorers(family, candidates, training)
     return [forest_scorer(family.fit(training, settings)) for settings in candidates]
