@@ -6,7 +6,7 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from covercast.learning import families, tuning
+from covercast.learning import families, trees, tuning
 from covercast.learning.experiment import DataSplit
 from covercast.learning.training_set import TrainingSet
 from covercast.sources.storage import materialize, small_table
@@ -69,3 +69,20 @@ def test_all_factorization_machines_of_a_search_share_their_passes(spark, split)
     family = families.factorization_machine
     family = replace(family, defaults={**family.defaults, "max_iterations": 10})
     assert 10 <= jobs_run_by(spark, lambda: tuning.grid_search(split, family)) < 30
+
+
+def test_forests_that_differ_in_depth_are_grown_once_and_score_as_their_own_fits(split, monkeypatch):
+    family = replace(families.random_forest, grid=dict(tree_count=(7, 50), max_depth=(2, 5, 10)))
+    measures, grown, fit = [tuning.EXACT, tuning.BINNED_RAW], [], families.Family.fit
+
+    def counted(family, training, settings):
+        grown.append(settings["max_depth"])
+        return fit(family, training, settings)
+
+    monkeypatch.setattr(families.Family, "fit", counted)
+    shared = tuning.search([split], [family], measures=measures)
+    assert grown == [10, 10]
+
+    monkeypatch.setattr(trees, "LEVEL_BYTES", 0)
+    assert tuning.search([split], [family], measures=measures) == shared
+    assert sorted(grown[2:]) == [2, 2, 5, 5, 10, 10]
