@@ -16,11 +16,11 @@ from covercast.learning.families import Classifier
 from covercast.learning.training_set import SLOTS, WEIGHT
 from covercast.operators.comparison import RAW_SCORE
 from covercast.operators.confusion import SCORE
+from covercast.operators.score_runs import PLACE
 from covercast.operators.vectors import FEATURES
 from covercast.sources.storage import stage
 from covercast.spec import LABEL, TRUE_LABEL
 
-PLACE = "place"
 SCORES_TYPE = ArrayType(StructType().add(SCORE, DoubleType()).add(RAW_SCORE, DoubleType()))
 
 
@@ -34,6 +34,13 @@ class Scorer:
 
 def apply_scorers(patterns: DataFrame, scorers: Sequence[Scorer]) -> DataFrame:
     """One row per pattern and candidate: ``slots, true_label, row_weight``, its ``place``, and both scores."""
+    both = F.posexplode(F.arrays_zip(SCORE, RAW_SCORE)).alias(PLACE, "_scores")
+    scored = score_arrays(patterns, scorers).select(SLOTS, TRUE_LABEL, WEIGHT, both)
+    return scored.select(SLOTS, TRUE_LABEL, WEIGHT, PLACE, "_scores.*")
+
+
+def score_arrays(patterns: DataFrame, scorers: Sequence[Scorer]) -> DataFrame:
+    """One row per pattern: ``slots, true_label, row_weight``, and both scores as arrays with a place per candidate."""
     rows = patterns.withColumn(FEATURES, array_to_vector(F.col(SLOTS)))
     models = [scorer.model for scorer in scorers if scorer.model]
     for model in models:
@@ -43,8 +50,7 @@ def apply_scorers(patterns: DataFrame, scorers: Sequence[Scorer]) -> DataFrame:
     if models:
         # Otherwise every task of every later stage would receive and unpack all the models along with the plan.
         rows = stage(rows)
-    scored = rows.select(SLOTS, TRUE_LABEL, WEIGHT, F.posexplode("_scores").alias(PLACE, "_scores"))
-    return scored.select(SLOTS, TRUE_LABEL, WEIGHT, PLACE, "_scores.*")
+    return rows.select(SLOTS, TRUE_LABEL, WEIGHT, f"_scores.{SCORE}", f"_scores.{RAW_SCORE}")
 
 
 def forest_scorer(forest: Classifier) -> Scorer:

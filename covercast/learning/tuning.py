@@ -1,8 +1,8 @@
 """Choosing settings by their ROC area on held-out rows.
 
 A search does far less than one pipeline fit per candidate and fold. Features are encoded once per fold, candidates
-that are provably parts of a larger model share its fit, fits run side by side, and one query measures many finished
-fits while the next ones run.
+that are provably parts of a larger model share its fit, fits run side by side, and one query per fold measures many
+finished fits while the next ones run.
 """
 
 from __future__ import annotations
@@ -20,14 +20,13 @@ from pyspark.sql import functions as F
 from covercast.learning.experiment import DataSplit, Experiment, single_validation
 from covercast.learning.families import FactorizedFamily, Family, Settings, fits_at_once, random_forest
 from covercast.learning.model import Model, train
-from covercast.learning.parallel import PARALLELISM, results_as_ready
-from covercast.learning.scorers import PLACE, Scorer, apply_scorers, forest_scorer, formula_scorer
+from covercast.learning.parallel import PARALLELISM, in_parallel, results_as_ready
+from covercast.learning.scorers import PLACE, Scorer, apply_scorers, forest_scorer, formula_scorer, score_arrays
 from covercast.learning.training_set import WEIGHT, TrainingSet
 from covercast.learning.trees import grows_by_whole_levels, parts_scorer
 from covercast.operators.comparison import MODEL, RAW_SCORE
 from covercast.operators.confusion import SCORE
 from covercast.operators.curves import auc_roc, thinned_auc_roc
-from covercast.operators.projection import union_all
 from covercast.operators.splitting import in_share
 from covercast.sources.storage import small_table
 from covercast.spec import TableSpec
@@ -223,36 +222,38 @@ def search(
     return [outcome(family, measure) for family in families for measure in range(len(measures))]
 
 
-def held_out_areas(sets: Sequence[tuple[DataFrame, Sequence[Scorer]]]) -> list[tuple[int, dict[int, float | None]]]:
+def held_out_areas(
+    sets: Sequence[tuple[DataFrame, Sequence[Scorer]]], measure: Measure = EXACT
+) -> list[tuple[int, dict[int, float | None]]]:
     """For each set of held-out patterns with its scorers: the number of rows, and the ROC area by each score's place.
 
-    A score that is finite for no row has no entry. All sets and scores are measured by one query.
+    A score that is finite for no row has no entry. All scores of a set are measured by one query.
     """
-    return _areas([apply_scorers(held_out, scorers) for held_out, scorers in sets], EXACT)
+    return in_parallel(sets[0][0].sparkSession, lambda of_set: _areas(*of_set, measure), sets)
 
 
-def _areas(sets: Sequence[DataFrame], measure: Measure) -> list[tuple[int, dict[int, float | None]]]:
-    every_score = union_all(scored.withColumn("set", F.lit(number)) for number, scored in enumerate(sets))
-    ranking = every_score, ["set", PLACE], measure.score, WEIGHT
-    row_counts, areas = [0] * len(sets), [{} for _ in sets]
-    for row in (thinned_auc_roc(*ranking, measure.points) if measure.points else auc_roc(*ranking)).collect():
-        row_counts[row.set] = max(row_counts[row.set], row.positives + row.negatives)
-        areas[row.set][row[PLACE]] = row.roc_auc
-    return list(zip(row_counts, areas))
+def _areas(held_out: DataFrame, scorers: Sequence[Scorer], measure: Measure) -> tuple[int, dict[int, float | None]]:
+    ranking = (apply_scorers if measure.points else score_arrays)(held_out, scorers), [PLACE], measure.score, WEIGHT
+    rows = (thinned_auc_roc(*ranking, measure.points) if measure.points else auc_roc(*ranking)).collect()
+    return max((row.positives + row.negatives for row in rows), default=0), {row[PLACE]: row.roc_auc for row in rows}
 
 
 def _trials(
     splits: Sequence[DataSplit], finished: Sequence[tuple[_Fit, list[Scorer]]], measures: Sequence[Measure]
 ) -> list[Trial]:
-    names, scorers = defaultdict(list), defaultdict(list)
+    places, scorers = defaultdict(dict), defaultdict(list)
     for fit, of_fit in finished:
-        names[fit.fold] += [(fit.family.name, number) for number in fit.candidates]
-        scorers[fit.fold] += of_fit
-    sets = [apply_scorers(splits[fold].held_out, of_fold) for fold, of_fold in scorers.items()]
+        # Candidates that turned out to be the same model share their scorer, and are ranked once.
+        distinct = {id(scorer): scorer for scorer in of_fit}
+        taken, width = len(set(places[fit.fold].values())), len(fit.candidates) // len(of_fit)
+        own = [taken + list(distinct).index(id(scorer)) * width + part for scorer in of_fit for part in range(width)]
+        places[fit.fold].update(((fit.family.name, number), place) for number, place in zip(fit.candidates, own))
+        scorers[fit.fold] += distinct.values()
+    sets = [(splits[fold].held_out, of_fold) for fold, of_fold in scorers.items()]
     return [
         Trial(*name, fold, measured[0][0], [areas.get(place) for _, areas in measured])
-        for fold, *measured in zip(scorers, *(_areas(sets, measure) for measure in measures))
-        for place, name in enumerate(names[fold])
+        for fold, *measured in zip(scorers, *(held_out_areas(sets, measure) for measure in measures))
+        for name, place in places[fold].items()
     ]
 
 

@@ -6,16 +6,19 @@ ties before the shuffle, and then summed in ordered slices, so no group passes t
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from covercast.functions.columns import column, columns
 from covercast.functions.numbers import is_finite
 from covercast.operators.confusion import SCORE, has_label
 from covercast.operators.lookup import lookup, measured_bytes
 from covercast.operators.ordering import SLICE, running_totals, slice_totals
+from covercast.operators.score_runs import PLACE, sorted_pieces, summarise_slices
 from covercast.operators.sketches import quantile_arrays
 from covercast.sources.storage import materialize
 from covercast.spec import TRUE_LABEL
@@ -27,15 +30,22 @@ def auc_roc(scored: DataFrame, by: Sequence[str] = (), score: str = SCORE, weigh
     The area is the share of positive-negative pairs in which the positive scores higher, a tie counting half. That
     count can be merged from slice to slice, so the curve itself is never built. ``weight`` names a column that tells
     how many rows each row stands for.
+
+    ``score`` may also be an array with a score for each of several models, which is far cheaper than a row for each.
+    The groups are then the array's places, numbered from 0 in the one column that ``by`` names.
     """
     positives, negatives = F.col("positives"), F.col("negatives")
     sums = [F.sum(name).alias(name) for name in ("positives", "negatives", "pairs_won")]
-    points = slice_totals(_score_points(scored, by, score, weight), by, [F.desc(SCORE)], {"tp": positives})
-    slices = points.withColumn("pairs_won", negatives * (F.col("tp") - positives / 2)).groupBy(*columns(by), SLICE)
+    if _is_array(scored, score):
+        slices = _pairs_by_place(scored, score, weight).withColumnRenamed(PLACE, *by)
+    else:
+        points = slice_totals(_score_points(scored, by, score, weight), by, [F.desc(SCORE)], {"tp": positives})
+        won = points.withColumn("pairs_won", negatives * (F.col("tp") - positives / 2))
+        slices = won.groupBy(*columns(by), SLICE).agg(*sums)
 
     # A slice's negatives also lose to all positives of the slices before it.
     ahead = (F.sum(positives).over(Window.partitionBy(*columns(by)).orderBy(SLICE)) - positives).cast("double")
-    merged = slices.agg(*sums).withColumn("pairs_won", F.col("pairs_won") + ahead * negatives)
+    merged = slices.withColumn("pairs_won", F.col("pairs_won") + ahead * negatives)
     groups = merged.groupBy(*columns(by)).agg(*sums)
     area = F.try_divide("pairs_won", F.col("positives").cast("double") * F.col("negatives"))
     return groups.select(*columns(by), "positives", "negatives", area.alias("roc_auc"))
@@ -102,6 +112,21 @@ def score_curves(scored: DataFrame, by: Sequence[str] = (), score: str = SCORE)
     )
 
 
+def _is_array(scored: DataFrame, score: str) -> bool:
+    return isinstance(scored.select(column(score)).schema[0].dataType, ArrayType)
+
+
+def _pairs_by_place(scored: DataFrame, scores: str, weight: str | None) -> DataFrame:
+    """Per ``place`` in an array of scores and per slice: ``positives, negatives`` and the ``pairs_won`` within it."""
+
+    def count(positives: np.ndarray, negatives: np.ndarray, _: Mapping) -> dict[str, list]:
+        won = negatives @ (positives.cumsum() - positives / 2)
+        return {"positives": [positives.sum()], "negatives": [negatives.sum()], "pairs_won": [won]}
+
+    schema = "positives bigint, negatives bigint, pairs_won double"
+    return summarise_slices(sorted_pieces(scored, scores, weight), count, schema)
+
+
 def _rankable(scored: DataFrame, score: str) -> DataFrame:
     return scored.where(has_label() & is_finite(column(score)))
 

@@ -5,11 +5,14 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from covercast.learning import families, trees, tuning
 from covercast.learning.experiment import DataSplit
 from covercast.learning.training_set import TrainingSet
+from covercast.operators import curves, score_runs
 from covercast.sources.storage import materialize, small_table
+from tests.support import settings as spark_settings
 
 
 def made_up_patterns(spark, count, seed):
@@ -86,3 +89,47 @@ def test_forests_that_differ_in_depth_are_grown_once_and_score_as_their_own_fits
     monkeypatch.setattr(trees, "LEVEL_BYTES", 0)
     assert tuning.search([split], [family], measures=measures) == shared
     assert sorted(grown[2:]) == [2, 2, 5, 5, 10, 10]
+
+
+@pytest.fixture
+def score_table(spark, monkeypatch):
+    """Made-up scores, sorted in many runs and slices: distinct, tied, zeros of both signs, partly and wholly absent."""
+    for name, value in dict(SCORES_PER_SORT=1000, ROWS_PER_MARK=10, MARKS_PER_SLICE=20).items():
+        monkeypatch.setattr(score_runs, name, value)
+    odd = "element_at(array(null, double('nan'), double('-inf'), cos(id), cos(id)), int(id % 5) + 1)"
+    with spark_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "150"}):
+        yield spark.range(0, 3000, 1, 3).selectExpr(
+            f"array(sin(id) + id % 2, double(id % 3), if(id % 4 = 0, 0d, -0d), {odd}, double(null)) AS score",
+            "if(id % 17 = 0, null, id % 2) AS true_label",
+            "id % 7 + 1 AS copies",
+        )
+
+
+def one_row_per_score(scored):
+    return scored.select("true_label", "copies", F.posexplode("score").alias("model", "score"))
+
+
+@pytest.mark.parametrize("kept, weight", [("true", "copies"), ("true_label = 1", None), ("false", None)])
+def test_an_array_of_scores_has_the_areas_of_its_single_scores(score_table, kept, weight):
+    scored = score_table.where(kept)
+    expected = curves.auc_roc(one_row_per_score(scored), ["model"], weight=weight)
+    assert sorted(curves.auc_roc(scored, ["model"], weight=weight).collect()) == sorted(expected.collect())
+
+
+def test_scores_are_shuffled_packed_and_in_even_slices(score_table):
+    pieces = score_runs.sorted_pieces(score_table, "score").where("place = 0")
+    sizes = pieces.groupBy("_slice").agg(F.count("*").alias("pieces"), F.expr("sum(positives + negatives) AS rows"))
+    piece_count, largest = sizes.agg(F.sum("pieces"), F.max("rows")).first()
+    assert piece_count < 300 and largest < 500
+
+
+def test_candidates_that_are_the_same_model_are_ranked_once(split, monkeypatch):
+    family, ranked, areas = replace(families.linear_svm, grid=dict(stop_tolerance=(1e-9, 1e-8))), [], tuning._areas
+
+    def counted(held_out, scorers, measure):
+        ranked.extend(scorers)
+        return areas(held_out, scorers, measure)
+
+    monkeypatch.setattr(tuning, "_areas", counted)
+    first, second = tuning.grid_search(split, family).mean_areas
+    assert first == second > 0.6 and len(ranked) == 1
