@@ -133,3 +133,12 @@ def test_candidates_that_are_the_same_model_are_ranked_once(split, monkeypatch):
     monkeypatch.setattr(tuning, "_areas", counted)
     first, second = tuning.grid_search(split, family).mean_areas
     assert first == second > 0.6 and len(ranked) == 1
+
+
+@pytest.mark.parametrize("kept", ["true", "true_label = 1", "false"])
+def test_an_array_of_scores_has_the_thinned_areas_of_its_single_scores(score_table, kept):
+    found, expected = (
+        sorted(curves.thinned_auc_roc(scored, ["model"], weight="copies", points=40).collect())
+        for scored in (score_table.where(kept), one_row_per_score(score_table.where(kept)))
+    )
+    assert found == expected
