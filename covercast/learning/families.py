@@ -13,6 +13,7 @@ from pyspark.ml import classification as mllib
 from pyspark.sql import DataFrame
 
 from covercast.functions.hashing import SEED
+from covercast.learning.binning import on_cells
 from covercast.learning.factorization import fit_machines, suits_patterns
 from covercast.learning.parallel import PARALLELISM
 from covercast.learning.training_set import WEIGHT, TrainingSet
@@ -151,6 +152,13 @@ class FactorizedFamily(Family):
         return self.estimator(**params), training.repeated
 
 
+class BoostedFamily(Family):
+    """Boosted trees, whose many passes repay merging the patterns that fall into the same bins."""
+
+    def _problem(self, training: TrainingSet, params: dict[str, Any]) -> tuple[Estimator, DataFrame]:
+        return on_cells(super()._problem(training, params)[0], training)
+
+
 def fits_at_once(training: TrainingSet, families: Iterable[Family], limit: int = PARALLELISM) -> int:
     """How many fits of these families the cluster has room for at a time, up to ``limit``."""
     return min(limit, training.room_for_copies(weighted=all(family.for_weights for family in families)))
@@ -231,7 +239,7 @@ factorization_machine = FactorizedFamily(
     for_weights=lambda params, training: params,
 )
 
-gradient_boosted_trees = Family(
+gradient_boosted_trees = BoostedFamily(
     "gbt",
     mllib.GBTClassifier,
     mllib.GBTClassificationModel,

@@ -65,6 +65,11 @@ class TrainingSet:
         """The number of rows that the patterns stand for."""
         return self._measures.rows or 0
 
+    @property
+    def pattern_count(self) -> int:
+        """The number of distinct patterns."""
+        return self._measures.patterns
+
     @property
     def width(self) -> int:
         """The number of slots."""
@@ -90,7 +95,7 @@ class TrainingSet:
             pieces = self._pieces(heaviest, self._tasks(self._measures.patterns, FEWEST_ROWS_PER_TASK))
             return materialize(pieces.select(*self._mllib_columns(), WEIGHT))
 
-        return self._once("weighted", build)
+        return self.once("weighted", build)
 
     @property
     def repeated(self) -> DataFrame:
@@ -102,7 +107,7 @@ class TrainingSet:
             stored = materialize(pieces.select(*self._mllib_columns(), WEIGHT))
             return stored.withColumn(WEIGHT, F.explode(F.sequence(F.lit(1), WEIGHT))).drop(WEIGHT)
 
-        return self._once("repeated", build)
+        return self.once("repeated", build)
 
     @property
     def variance_inflation(self) -> float:
@@ -116,7 +121,14 @@ class TrainingSet:
             denominator = self.row_count - squares / self.row_count
             return (self.row_count - 1) / denominator if denominator > 0 else 1.0
 
-        return self._once("variance_inflation", build)
+        return self.once("variance_inflation", build)
+
+    def once(self, name: str, build: Callable[[], Any]) -> Any:
+        """What ``build`` returns, built on the first call with this name."""
+        with self._lock:
+            if name not in self._built:
+                self._built[name] = build()
+            return self._built[name]
 
     @property
     def _cores(self) -> int:
@@ -132,13 +144,7 @@ class TrainingSet:
                 F.max(F.size(SLOTS)).alias("width"),
             ).first()
 
-        return self._once("measures", build)
-
-    def _once(self, name: str, build: Callable[[], Any]) -> Any:
-        with self._lock:
-            if name not in self._built:
-                self._built[name] = build()
-            return self._built[name]
+        return self.once("measures", build)
 
     def _tasks(self, rows: int, fewest_each: int) -> int:
         return max(min(math.ceil(rows / fewest_each), EAGER_TASKS), math.ceil(rows / MOST_ROWS_PER_TASK))

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from covercast.learning import families, trees, tuning
+from covercast.learning import binning, families, trees, tuning
 from covercast.learning.experiment import DataSplit
 from covercast.learning.training_set import TrainingSet
 from covercast.operators import curves, score_runs
@@ -142,3 +142,18 @@ def test_an_array_of_scores_has_the_thinned_areas_of_its_single_scores(score_tab
         for scored in (score_table.where(kept), one_row_per_score(score_table.where(kept)))
     )
     assert found == expected
+
+
+@pytest.mark.parametrize("settings", [dict(max_bins=8), dict(max_bins=3, min_node_rows=2000, seed=5)])
+def test_boosting_on_merged_bins_grows_the_same_trees(spark, monkeypatch, settings):
+    family, settings = families.gradient_boosted_trees, dict(tree_count=4, max_depth=4, **settings)
+    training = TrainingSet(made_up_patterns(spark, 15_000, 3).withColumn("slots", F.array_append("slots", 0.5)))
+    expected = family.fit(training, settings)
+    monkeypatch.setattr(binning, "FEWEST_PATTERNS", 0)
+    found = family.fit(training, settings)
+
+    assert family._problem(training, family.params(settings))[1].count() < 200
+    was, now = (sorted(trees.tree_nodes(spark, model).collect()) for model in (expected, found))
+    assert [node[:6] for node in now] == [node[:6] for node in was]
+    assert [node.prediction for node in now] == pytest.approx([node.prediction for node in was], abs=1e-9)
+    assert np.allclose(found.featureImportances.toArray(), expected.featureImportances.toArray(), rtol=0, atol=1e-9)
