@@ -6,6 +6,7 @@ import math
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from itertools import product
+from threading import Semaphore
 from typing import Any
 
 from pyspark.ml import Estimator
@@ -164,6 +165,23 @@ def fits_at_once(training: TrainingSet, families: Iterable[Family], limit: int =
     return min(limit, training.room_for_copies(weighted=all(family.for_weights for family in families)))
 
 
+class Room:
+    """Lets families train side by side, so that one which needs single rows holds back only fits of its own kind.
+
+    Attributes:
+        fits: How many fits may be started at a time. Each then has to wait for its ``turn``.
+    """
+
+    def __init__(self, training: TrainingSet, families: Iterable[Family], limit: int = PARALLELISM) -> None:
+        at_once = {bool(family.for_weights): fits_at_once(training, [family], limit) for family in families}
+        self._turns = {weighted: Semaphore(count) for weighted, count in at_once.items()}
+        self.fits = max(at_once.values(), default=1)
+
+    def turn(self, family: Family) -> Semaphore:
+        """What a fit of the family holds while it runs."""
+        return self._turns[bool(family.for_weights)]
+
+
 def _penalty_for_weights(params: dict, training: TrainingSet) -> dict:
     """Shrink a penalty on standardised weights by as much as MLlib overstates the features' spread."""
     if not params["standardization"] or not params["regParam"]:

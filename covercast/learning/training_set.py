@@ -32,6 +32,8 @@ EAGER_TASKS = 8
 MOST_ROWS_PER_TASK = 500_000
 # A forest of 150 trees caches about a kilobyte per row, so this is half a gigabyte.
 CACHED_ROWS_PER_CORE = 500_000
+# The learners that take weights keep far less for each pattern.
+CACHED_PATTERNS_PER_CORE = 2_000_000
 # Trees choose their thresholds from a sample of rows, which a few very heavy rows would distort.
 HEAVIEST_TO_MEAN_WEIGHT = 8
 LONGEST_RUN_OF_COPIES = 1_000
@@ -83,7 +85,8 @@ class TrainingSet:
     def room_for_copies(self, weighted: bool) -> int:
         """How many copies of a layout the cluster can cache, and at least one. Every running fit caches its own."""
         rows = self._measures.patterns if weighted else self.row_count
-        return max(1, CACHED_ROWS_PER_CORE * self._cores // max(rows, 1))
+        per_core = CACHED_PATTERNS_PER_CORE if weighted else CACHED_ROWS_PER_CORE
+        return max(1, per_core * self._cores // max(rows, 1))
 
     @property
     def weighted(self) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from covercast.learning.experiment import DataSplit, Experiment, single_validation
-from covercast.learning.families import FactorizedFamily, Family, Settings, fits_at_once, random_forest
+from covercast.learning.families import FactorizedFamily, Family, Room, Settings, random_forest
 from covercast.learning.model import Model, train
 from covercast.learning.parallel import PARALLELISM, in_parallel, results_as_ready
 from covercast.learning.scorers import PLACE, Scorer, forest_scorer, formula_scorer, score_arrays
@@ -198,15 +198,16 @@ def search(
         for fold in range(len(splits))
         if any((family.name, number, fold) not in journal.trials for number in group)
     ]
+    room = Room(splits[0].training, families, parallelism)
 
     def trained(fit: _Fit) -> tuple[_Fit, list[Scorer]]:
         candidates = [{**fit.family.defaults, **settings} for settings in fit.candidates.values()]
-        return fit, _scorers(fit.family, candidates, splits[fit.fold].training)
+        with room.turn(fit.family):
+            return fit, _scorers(fit.family, candidates, splits[fit.fold].training)
 
-    at_once = fits_at_once(splits[0].training, families, parallelism)
-    with results_as_ready(splits[0].held_out.sparkSession, trained, fits, at_once) as finished:
+    with results_as_ready(splits[0].held_out.sparkSession, trained, fits, room.fits) as finished:
         # Large training sets allow few fits at once, so the dearer a fit is, the sooner it is recorded.
-        for step in batched(finished, min(at_once**2, FITS_PER_QUERY)):
+        for step in batched(finished, min(room.fits**2, FITS_PER_QUERY)):
             journal.add(_trials(splits, step, measures))
 
     def outcome(family: Family, measure: int) -> Search:

@@ -1,7 +1,9 @@
 """Training and tuning spare the work that equal rows and related candidates would repeat, and change no result."""
 
+import time
 import uuid
 from dataclasses import replace
+from threading import Barrier
 
 import numpy as np
 import pytest
@@ -157,3 +159,28 @@ def test_boosting_on_merged_bins_grows_the_same_trees(spark, monkeypatch, settin
     assert [node[:6] for node in now] == [node[:6] for node in was]
     assert [node.prediction for node in now] == pytest.approx([node.prediction for node in was], abs=1e-9)
     assert np.allclose(found.featureImportances.toArray(), expected.featureImportances.toArray(), rtol=0, atol=1e-9)
+
+
+@pytest.fixture
+def crowded_families(monkeypatch):
+    """Two linear families that fail unless they train side by side, and two forests that fail if they do."""
+    meeting, forests, fit = Barrier(2), [], families.Family.fit_counting
+
+    def watched(family, training, settings=None):
+        if family.for_weights:
+            meeting.wait(timeout=60)
+        else:
+            forests.append(family.name)
+            time.sleep(0.3)
+            assert forests == [family.name]
+            forests.clear()
+        return fit(family, training, settings)
+
+    monkeypatch.setattr(families.Family, "fit_counting", watched)
+    monkeypatch.setattr(TrainingSet, "room_for_copies", lambda training, weighted: 4 if weighted else 1)
+    chosen = [families.logistic_regression, families.random_forest, families.linear_svm]
+    return [family.untuned() for family in (*chosen, replace(families.random_forest, name="second forest"))]
+
+
+def test_forests_without_room_do_not_make_the_rest_of_a_search_wait(split, crowded_families):
+    assert all(found.best_area > 0.6 for found in tuning.search([split], crowded_families))
