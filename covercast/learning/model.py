@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass
-from functools import partial
 from typing import Any
 
 from pyspark.ml.functions import vector_to_array
@@ -13,7 +12,7 @@ from pyspark.sql import functions as F
 
 from covercast.functions.columns import columns, named
 from covercast.learning.experiment import DataSplit
-from covercast.learning.families import FAMILIES, Classifier, Family, Settings, fits_at_once
+from covercast.learning.families import FAMILIES, Classifier, Family, Room, Settings
 from covercast.learning.parallel import in_parallel
 from covercast.operators.cleaning import fill_constants
 from covercast.operators.comparison import MODEL, RAW_SCORE
@@ -46,8 +45,13 @@ def train(split: DataSplit, family: Family, settings: Settings | None = None) ->
 
 def train_each(split: DataSplit, families: Collection[Family]) -> list[Model]:
     """Train one untuned model of each family, side by side as far as there is room."""
-    spark = split.held_out.sparkSession
-    return in_parallel(spark, partial(train, split), families, fits_at_once(split.training, families))
+    room = Room(split.training, families)
+
+    def trained(family: Family) -> Model:
+        with room.turn(family):
+            return train(split, family)
+
+    return in_parallel(split.held_out.sparkSession, trained, families, room.fits)
 
 
 def save_model(spark: SparkSession, model: Model, root: str, **notes: Any) -> str:

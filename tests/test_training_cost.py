@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from covercast.learning import binning, families, trees, tuning
 from covercast.learning.experiment import DataSplit
+from covercast.learning.model import train_each
 from covercast.learning.training_set import TrainingSet
 from covercast.operators import curves, score_runs
 from covercast.sources.storage import materialize, small_table
@@ -184,3 +185,7 @@ def crowded_families(monkeypatch):
 
 def test_forests_without_room_do_not_make_the_rest_of_a_search_wait(split, crowded_families):
     assert all(found.best_area > 0.6 for found in tuning.search([split], crowded_families))
+
+
+def test_forests_without_room_do_not_make_other_untuned_models_wait(split, crowded_families):
+    assert [model.name for model in train_each(split, crowded_families)] == ["lr", "rf", "svm", "second forest"]
