@@ -67,7 +67,8 @@ class Family:
             None if the estimator has to see the single rows. Above 10,000 rows MLlib takes a tree's thresholds from
             a sample, so there the trees depend on the layout of the rows, as they do between two plain fits.
         mllib_names: What the estimator calls each setting.
-        execution: MLlib parameters that affect speed but not the model.
+        execution: MLlib parameters that spend memory on speed and leave the model as it is. They are not used for
+            rows that fill the cache by themselves.
     """
 
     name: str
@@ -130,6 +131,8 @@ class Family:
     def _problem(self, training: TrainingSet, params: dict[str, Any]) -> tuple[Estimator, DataFrame]:
         """The estimator to fit, and the rows to fit it on."""
         rows = self.rows(training)
+        if training.fills_cache(weighted=bool(self.for_weights)):
+            params = {name: value for name, value in params.items() if name not in self.execution}
         if self.for_weights:
             params = {**self.for_weights(params, training), "weightCol": WEIGHT}
         return self.estimator(**params), rows

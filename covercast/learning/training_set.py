@@ -88,6 +88,10 @@ class TrainingSet:
         per_core = CACHED_PATTERNS_PER_CORE if weighted else CACHED_ROWS_PER_CORE
         return max(1, per_core * self._cores // max(rows, 1))
 
+    def fills_cache(self, weighted: bool) -> bool:
+        """Whether the cluster can cache no second copy of a layout."""
+        return self.room_for_copies(weighted) == 1
+
     @property
     def weighted(self) -> DataFrame:
         """``features, label, row_weight``, for learners that take weights."""

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from covercast.learning import binning, families, trees, tuning
+from covercast.learning import binning, families, training_set, trees, tuning
 from covercast.learning.experiment import DataSplit
 from covercast.learning.model import train_each
 from covercast.learning.training_set import TrainingSet
@@ -189,3 +189,11 @@ def test_forests_without_room_do_not_make_the_rest_of_a_search_wait(split, crowd
 
 def test_forests_without_room_do_not_make_other_untuned_models_wait(split, crowded_families):
     assert [model.name for model in train_each(split, crowded_families)] == ["lr", "rf", "svm", "second forest"]
+
+
+def test_a_forest_too_large_for_the_cache_keeps_no_node_numbers_and_stays_the_same(spark, split, monkeypatch):
+    roomy = families.random_forest.fit(split.training)
+    monkeypatch.setattr(training_set, "CACHED_ROWS_PER_CORE", 1)
+    cramped = families.random_forest.fit(split.training)
+    assert roomy.getCacheNodeIds() and not cramped.getCacheNodeIds()
+    assert sorted(trees.tree_nodes(spark, cramped).collect()) == sorted(trees.tree_nodes(spark, roomy).collect())
