@@ -7,6 +7,7 @@ from threading import Barrier
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from covercast.learning import binning, families, training_set, trees, tuning
@@ -65,6 +66,19 @@ def test_a_factorization_machine_is_mllibs_without_visiting_single_rows(split, m
     assert found.getFactorSize() == expected.getFactorSize()
 
 
+def test_a_factorization_machine_of_billions_of_equal_rows_is_stored_and_scores(split, monkeypatch, tmp_path):
+    monkeypatch.delattr(TrainingSet, "repeated")
+    family = families.factorization_machine
+    heavy = TrainingSet(split.training.patterns.withColumn("row_weight", F.col("row_weight") * 10**7))
+    light = family.fit(split.training, dict(max_iterations=3))
+    family.fit(heavy, dict(max_iterations=3)).save(f"{tmp_path}/model")
+    found, expected = (
+        model.transform(split.training.weighted).select(vector_to_array("probability")[1]).collect()
+        for model in (family.model_class.load(f"{tmp_path}/model"), light)
+    )
+    assert np.allclose(found, expected, rtol=0, atol=1e-9)
+
+
 def test_mini_batches_are_still_drawn_from_single_rows(split):
     family, settings = families.factorization_machine, dict(batch_share=0.5, max_iterations=3)
     expected = family.estimator(**family.params(settings)).fit(split.training.repeated)
