@@ -7,18 +7,19 @@ are those of ``FMClassifier``, and so is the model, up to rounding.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import math
+from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel
 from pyspark.ml.classification import FMClassificationModel, FMClassifier
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import DenseMatrix, DenseVector
-from pyspark.sql import SparkSession
+from pyspark.sql import Row, SparkSession
+from pyspark.sql import functions as F
 
 from covercast.learning.training_set import SLOTS, WEIGHT, TrainingSet
-from covercast.operators.vectors import FEATURES
 from covercast.spec import LABEL
 
 # AdamW's constants, as in MLlib.
@@ -26,6 +27,17 @@ MEAN_DECAY = 0.9
 SQUARE_DECAY = 0.999
 EPSILON = 1e-8
 
+# A block is small enough for a core's cache. Starting a task costs about as much as this many gradients.
+PATTERNS_PER_BLOCK = 16_000
+GRADIENTS_PER_TASK = 1_000_000
+
+
+class _Block(NamedTuple):
+    """Patterns with a line for each slot, the label and the weight: its distinct values, and which one each has."""
+
+    number: int
+    lines: list[tuple[np.ndarray, np.ndarray]]
+
 
 def suits_patterns(estimator: FMClassifier) -> bool:
     """Whether ``fit_machines`` can train it. A mini-batch is a sample of single rows, which patterns cannot give."""
@@ -34,7 +46,8 @@ def suits_patterns(estimator: FMClassifier) -> bool:
 
 def fit_machines(training: TrainingSet, estimators: Sequence[FMClassifier]) -> list[FMClassificationModel]:
     """The model of each estimator. One pass over the patterns serves all that have not stopped yet."""
-    blocks = _blocks(training)
+    training.require_rows()
+    blocks = _blocks(training, len(estimators))
     descents = [_Descent(training.patterns.sparkSession, estimator, training.width) for estimator in estimators]
     blocks.persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -88,38 +101,45 @@ class _Descent:
         return model
 
 
-def _blocks(training: TrainingSet) -> RDD[np.ndarray]:
-    """The patterns as matrices, with a row for each slot and then one for the label and one for the weight."""
-    width = training.width
+def _blocks(training: TrainingSet, models: int) -> RDD[_Block]:
+    """The patterns in blocks whose contents and order follow from the patterns alone, in few and large tasks."""
+    width, block_count = training.width, math.ceil(training.pattern_count / PATTERNS_PER_BLOCK)
+
+    def pack(table: pa.Table) -> pa.Table:
+        slots, labels, copies, numbers = (column.combine_chunks() for column in table.columns)
+        block = np.vstack([slots.flatten().to_numpy().reshape(len(table), width).T, labels, copies])
+        if not np.isfinite(block).all() or not np.isin(block[-2], (0, 1)).all():
+            raise ValueError("features must be finite, and labels 0 or 1")
+        return pa.table({"number": numbers[:1], "block": [block[:, np.lexsort(block)].tobytes()]})
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            slots, labels, copies = batch.columns
-            block = np.vstack([slots.flatten().to_numpy().reshape(len(batch), width).T, labels, copies])
-            if not np.isfinite(block).all() or not np.isin(block[-2], (0, 1)).all():
-                raise ValueError("features must be finite, and labels 0 or 1")
-            yield pa.record_batch({"block": [block.tobytes()]})
+    def coded(row: Row) -> _Block:
+        lines = (np.unique(line, return_inverse=True) for line in np.frombuffer(row.block).reshape(width + 2, -1))
+        return _Block(row.number, [(values, codes.astype(np.min_scalar_type(len(values)))) for values, codes in lines])
 
-    rows = training.weighted.select(vector_to_array(FEATURES).alias(SLOTS), LABEL, WEIGHT)
-    return rows.mapInArrow(pack, "block binary").rdd.map(lambda row: np.frombuffer(row.block).reshape(width + 2, -1))
+    cores = training.patterns.sparkSession.sparkContext.defaultParallelism
+    tasks = min(math.ceil(training.pattern_count * models / GRADIENTS_PER_TASK), cores)
+    number = F.pmod(F.xxhash64(SLOTS, LABEL), F.lit(block_count)).alias("number")
+    rows = training.patterns.select(F.col(SLOTS).cast("array<double>"), LABEL, WEIGHT, number)
+    packed = rows.repartition(tasks, "number").groupBy("number").applyInArrow(pack, "number bigint, block binary")
+    return packed.rdd.map(coded)
 
 
-def _gradient_sums(blocks: RDD[np.ndarray], models: Sequence[tuple[np.ndarray, np.ndarray, float]]) -> list[np.ndarray]:
+def _gradient_sums(blocks: RDD[_Block], models: Sequence[tuple[np.ndarray, np.ndarray, float]]) -> list[np.ndarray]:
     """Each model's gradient of the log loss, summed over all rows and laid out like its point."""
 
-    def sum_partition(partition: Iterator[np.ndarray]) -> Iterator[list[np.ndarray]]:
-        totals = [np.zeros(factors.size + linear.size + 1) for factors, linear, _ in models]
-        for block in partition:
-            slots, labels, copies = block[:-2], block[-2], block[-1]
-            squares = slots**2
-            for total, (factors, linear, intercept) in zip(totals, models):
-                projected = factors.T @ slots
-                pairs = ((projected**2).sum(axis=0) - (factors**2).sum(axis=1) @ squares) / 2
-                with np.errstate(over="ignore"):
-                    errors = copies * (1 / (1 + np.exp(-(intercept + linear @ slots + pairs))) - labels)
-                by_factor = slots @ (projected * errors).T - factors * (squares @ errors)[:, np.newaxis]
-                total += np.concatenate([by_factor.ravel(), slots @ errors, [errors.sum()]])
-        yield totals
-
-    # Added in the partitions' order, so that rounding is the same in every run.
-    return [np.sum(totals, axis=0) for totals in zip(*blocks.mapPartitions(sum_partition).collect())]
+    def sum_block(block: _Block) -> tuple[int, list[np.ndarray]]:
+        *lines, labels, copies = (values.take(codes) for values, codes in block.lines)
+        slots, totals = np.vstack(lines), []
+        squares = slots**2
+        for factors, linear, intercept in models:
+            projected = factors.T @ slots
+            pairs = ((projected**2).sum(axis=0) - (factors**2).sum(axis=1) @ squares) / 2
+            with np.errstate(over="ignore"):
+                errors = copies * (1 / (1 + np.exp(-(intercept + linear @ slots + pairs))) - labels)
+            by_factor = slots @ (projected * errors).T - factors * (squares @ errors)[:, np.newaxis]
+            totals.append(np.concatenate([by_factor.ravel(), slots @ errors, [errors.sum()]]))
+        return block.number, totals
+
+    # Added in the blocks' order, so that rounding is the same in every run and on every cluster.
+    sums = blocks.map(sum_block).collectAsMap()
+    return [np.sum(totals, axis=0) for totals in zip(*(sums[number] for number in sorted(sums)))]

@@ -1,5 +1,6 @@
 """Training and tuning spare the work that equal rows and related candidates would repeat, and change no result."""
 
+import pickle
 import time
 import uuid
 from dataclasses import replace
@@ -10,7 +11,7 @@ import pytest
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from covercast.learning import binning, families, training_set, trees, tuning
+from covercast.learning import binning, factorization, families, training_set, trees, tuning
 from covercast.learning.experiment import DataSplit
 from covercast.learning.model import train_each
 from covercast.learning.training_set import TrainingSet
@@ -211,3 +212,16 @@ def test_a_forest_too_large_for_the_cache_keeps_no_node_numbers_and_stays_the_sa
     cramped = families.random_forest.fit(split.training)
     assert roomy.getCacheNodeIds() and not cramped.getCacheNodeIds()
     assert sorted(trees.tree_nodes(spark, cramped).collect()) == sorted(trees.tree_nodes(spark, roomy).collect())
+
+
+def test_a_factorization_machine_reads_few_bytes_per_pattern_and_is_the_same_in_any_number_of_tasks(spark, monkeypatch):
+    monkeypatch.delattr(TrainingSet, "weighted")
+    monkeypatch.setattr(factorization, "PATTERNS_PER_BLOCK", 5000)
+    columns = "array(id % 7 / 7, id % 40 / 40, id % 101 / 101) slots", "int(id % 7 > id % 3) label", "1L row_weight"
+    family, training = families.factorization_machine, TrainingSet(spark.range(20_000).selectExpr(*columns))
+    assert len(pickle.dumps(factorization._blocks(training, 1).collect())) < 6 * training.pattern_count
+
+    expected = family.fit(training, dict(max_iterations=3))
+    monkeypatch.setattr(factorization, "GRADIENTS_PER_TASK", 7000)
+    found = family.fit(TrainingSet(training.patterns.repartition(5)), dict(max_iterations=3))
+    assert (found.intercept, found.linear, found.factors) == (expected.intercept, expected.linear, expected.factors)
