@@ -10,7 +10,8 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from itertools import batched
+from itertools import batched, groupby
+from operator import itemgetter
 from statistics import fmean
 from typing import NamedTuple
 
@@ -18,12 +19,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from covercast.learning.experiment import DataSplit, Experiment, single_validation
-from covercast.learning.families import FactorizedFamily, Family, Room, Settings, random_forest
+from covercast.learning.families import FactorizedFamily, Family, Room, Settings, TreeFamily, random_forest
+from covercast.learning.forest import TREE_RULES
 from covercast.learning.model import Model, train
 from covercast.learning.parallel import PARALLELISM, in_parallel, results_as_ready
 from covercast.learning.scorers import PLACE, Scorer, forest_scorer, formula_scorer, score_arrays
 from covercast.learning.training_set import WEIGHT, TrainingSet
-from covercast.learning.trees import grows_by_whole_levels, parts_scorer
+from covercast.learning.trees import grows_by_whole_levels, nodes_scorer, parts_scorer
 from covercast.operators.comparison import MODEL, RAW_SCORE
 from covercast.operators.confusion import SCORE
 from covercast.operators.curves import auc_roc, thinned_auc_roc
@@ -266,10 +268,21 @@ def _groups(family: Family) -> list[dict[int, Settings]]:
     for number, settings in enumerate(family.candidates()):
         rest = tuple(value for name, value in settings.items() if name not in (family.nested or STOPPING))
         groups[rest][number] = settings
+    return _tree_groups(groups.values()) if isinstance(family, TreeFamily) else list(groups.values())
+
+
+def _tree_groups(trees: Iterable[dict[int, Settings]]) -> list[dict[int, Settings]]:
+    """Join the trees that can grow in the same passes. The depths of one tree stay next to each other."""
+    groups = defaultdict(dict)
+    for depths in trees:
+        for number, settings in depths.items():
+            groups[tuple(value for name, value in settings.items() if name not in TREE_RULES)][number] = settings
     return list(groups.values())
 
 
 def _scorers(family: Family, candidates: Sequence[Settings], training: TrainingSet) -> list[Scorer]:
+    if isinstance(family, TreeFamily):
+        return _tree_scorers(family, candidates, training)
     if _are_nested(family, candidates, training):
         return _nested_scorers(family, candidates, training)
     if isinstance(family, FactorizedFamily):
@@ -294,6 +307,14 @@ def _nested_scorers(family: Family, candidates: Sequence[Settings], training: Tr
     return [parts_scorer(training.patterns.sparkSession, classifier, parts)]
 
 
+def _tree_scorers(family: TreeFamily, candidates: Sequence[Settings], training: TrainingSet) -> list[Scorer]:
+    """Grow single trees together, each to the greatest of its depths, and score the others as its top."""
+    by_tree = [list(depths) for _, depths in groupby(candidates, lambda settings: {**settings, "max_depth": None})]
+    grown = family.grow_together(training, [max(depths, key=itemgetter("max_depth")) for depths in by_tree])
+    parts = ([(1, settings["max_depth"]) for settings in depths] for depths in by_tree)
+    return list(map(nodes_scorer, grown, parts))
+
+
 def _iterated_scorers(family: Family, candidates: Sequence[Settings], training: TrainingSet) -> list[Scorer]:
     """Score models whose solver takes the same steps and only stops by other rules, training few of them.
 

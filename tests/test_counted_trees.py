@@ -6,10 +6,10 @@ import pytest
 from pyspark.ml.wrapper import JavaEstimator
 from pyspark.sql import functions as F
 
-from covercast.learning import families, forest, sampling, training_set, trees
+from covercast.learning import families, forest, sampling, training_set, trees, tuning
 from covercast.learning.experiment import DataSplit
 from covercast.learning.training_set import TrainingSet
-from tests.test_training_cost import made_up_patterns
+from tests.test_training_cost import jobs_run_by, made_up_patterns
 
 
 @pytest.fixture(scope="module")
@@ -46,3 +46,11 @@ def test_a_forest_is_mllibs_node_for_node(spark, split, monkeypatch, settings, m
     found = family.fit(split.training, settings)
     assert found.featureImportances == expected.featureImportances
     assert sorted(trees.tree_nodes(spark, found).collect()) == sorted(trees.tree_nodes(spark, expected).collect())
+
+
+def test_the_trees_of_a_search_share_their_passes_and_score_as_mllibs(spark, split):
+    grid = dict(max_depth=(0, 2, 6), impurity=("gini", "entropy"), min_node_rows=(1, 20, 10**6))
+    family, found = replace(families.decision_tree, grid=grid), []
+    expected = tuning.grid_search(split, families.Family(**vars(family)))
+    assert jobs_run_by(spark, lambda: found.append(tuning.grid_search(split, family))) < 25
+    assert found[0].areas == expected.areas
