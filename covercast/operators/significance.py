auc_significance: rank a score once for all its rivals

Symptom: Comparing ROC areas on a 23 MB score log wrote 602 MB of shuffle and read 663 MB.
Evidence: Every score was copied once per rival model before it was counted, ranked, joined and regrouped, so 856,171 scores travelled as up to 4,206,782 rows through seven shuffles.
Fix: A row now holds the counts against a panel of up to eight rivals, and models are paired after the last large shuffle. The list of model numbers is measured first and broadcast only while it is small.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1454 -> 557 s, shuffle 6.54 -> 1.54 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.80 GB, longest task 19 -> 8 s, peak JVM execution memory of a task 503 -> 122 MB; at 6 GB of input CPU 7327 -> 2068 s, shuffle 34.93 -> 8.96 GB, spill 4.38 -> 0.00 GB, read 4.16 -> 4.33 GB, longest task 96 -> 32 s, peak JVM execution memory of a task 1611 -> 503 MB; with hot keys, at 1 GB of input CPU 989 -> 628 s, shuffle 4.64 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.71 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 503 -> 122 MB.

@@ -5,19 +5,23 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from covercast.functions.columns import column
+from covercast.functions.columns import column, named
 from covercast.functions.numbers import is_finite
 from covercast.operators.comparison import MODEL
 from covercast.operators.confusion import SCORE, has_label
-from covercast.operators.ordering import running_totals
+from covercast.operators.lookup import lookup, measured_bytes
+from covercast.operators.ordering import row_numbers, running_totals
 from covercast.operators.salting import salted_lookup
 from covercast.operators.upsert import newest
-from covercast.sources.storage import stage
+from covercast.sources.storage import materialize, stage
 from covercast.spec import TRUE_LABEL
 
 # A two-sided test at the 5% level.
 STANDARD_ERRORS = 1.96
-_PAIR = ("model_a", "model_b")
+# The most rivals whose counts share a row. More models make more panels, not wider rows.
+PANEL_SIZE = 8
+_CASE = ("case", TRUE_LABEL)
+_POINT = ("model", "panel", SCORE)
 
 
 def compare_areas(scored: DataFrame, case: str, time: str) -> DataFrame:
@@ -25,24 +29,17 @@ def compare_areas(scored: DataFrame, case: str, time: str) -> DataFrame:
 
     A model's latest score of a case counts. The pairs of a positive and a negative are never formed: a running total
     along each model's scores tells every case how many of the other label it beats, and a salted join hands that
-    back, so neither a model nor a much repeated score crowds a task.
+    back, so neither a model nor a much repeated score crowds a task. A score is ranked once for a whole panel of
+    rival models, and the models are paired only after the last large shuffle.
     """
-    sides = _sides(scored, case, time)
+    # Numbers follow the order of the names, so the lower number of a pair is its model_a.
+    names = scored.select(MODEL).dropna().distinct()
+    models = materialize(row_numbers(names, [], [F.col(MODEL)], "model"))
+    seats = range(min(max(models.count(), 1), PANEL_SIZE))
+    cases = _paired(_placed(_sides(scored, case, time, models), seats))
+
     positive = F.col(TRUE_LABEL) == 1
     label_counts = F.count_if(positive).alias("positives"), F.count_if(~positive).alias("negatives")
-    points = sides.groupBy("point").agg(*label_counts).select("*", "point.*")
-    amounts = {"positives_below": F.col("positives"), "negatives_below": F.col("negatives")}
-    below = running_totals(points, [*_PAIR, "is_a"], [F.col(SCORE)], amounts).select(
-        "point", *[(F.col(name) - tied / 2).alias(name) for name, tied in amounts.items()]
-    )
-
-    # For a negative this counts the positives that it wrongly beats, which varies just as its placement does.
-    beaten = F.when(positive, F.col("negatives_below")).otherwise(F.col("positives_below"))
-    placed = salted_lookup(sides, below, "point", "case").select("point.*", "case", TRUE_LABEL, beaten.alias("beaten"))
-    cases = placed.groupBy(*_PAIR, "case", TRUE_LABEL).agg(
-        F.max_by("beaten", "is_a").alias("a"), F.min_by("beaten", "is_a").alias("b")
-    )
-
     positives, negatives = F.count_if(positive).cast("double"), F.count_if(~positive).cast("double")
 
     def variance(own: Column, own_count: Column, other_count: Column) -> Column:
@@ -50,19 +47,78 @@ def compare_areas(scored: DataFrame, case: str, time: str) -> DataFrame:
 
     areas = [F.try_divide(F.avg(F.when(positive, F.col(side))), negatives).alias(f"auc_{side}") for side in "ab"]
     error = F.sqrt(variance(positive, positives, negatives) + variance(~positive, negatives, positives))
-    pairs = cases.groupBy(*_PAIR).agg(*label_counts, *areas, error.alias("std_error"))
+    pairs = cases.groupBy("number_a", "number_b").agg(*label_counts, *areas, error.alias("std_error"))
+    for side in "ab":
+        pairs = pairs.join(models.toDF(f"model_{side}", f"number_{side}"), f"number_{side}")
+    pairs = pairs.select("model_a", "model_b", "positives", "negatives", "auc_a", "auc_b", "std_error")
     lead = F.abs(F.col("auc_a") - F.col("auc_b"))
     return pairs.withColumn("significant", lead > STANDARD_ERRORS * F.col("std_error"))
 
 
-def _sides(scored: DataFrame, case: str, time: str) -> DataFrame:
-    """Per shared ``case``, pair of models and model of that pair: the label, and its ``point`` on the model's curve."""
+def _seat(model: Column) -> Column:
+    """A model's place in its panel, which is a run of consecutively numbered models."""
+    return model % PANEL_SIZE
+
+
+def _panel(model: Column) -> Column:
+    """A model's panel, known by the number of its first model."""
+    return model - _seat(model)
+
+
+def _sides(scored: DataFrame, case: str, time: str, models: DataFrame) -> DataFrame:
+    """Per shared ``case``, ``model`` and ``panel`` with any of its ``rivals`` on that case: the label and the score."""
     usable = scored.where(has_label() & is_finite(F.col(SCORE)))
     rows = usable.select(MODEL, column(case).alias("case"), column(time).alias("time"), SCORE, TRUE_LABEL)
-    latest = newest(rows, [MODEL, "case"], ["time", SCORE, TRUE_LABEL])
-    cases = stage(latest.groupBy("case", TRUE_LABEL).agg(F.collect_list(F.struct(MODEL, SCORE)).alias("scores")))
-    own, rival = F.col(MODEL), F.col("rival")
-    matches = cases.select("*", F.inline("scores")).withColumn("rival", F.explode(f"scores.{MODEL}"))
-    pair = F.least(own, rival).alias("model_a"), F.greatest(own, rival).alias("model_b")
-    point = F.struct(*pair, (own < rival).alias("is_a"), SCORE)
-    return matches.where(own != rival).select("case", TRUE_LABEL, point.alias("point"))
+    numbered = lookup(rows, models, MODEL, measured_bytes(models)).drop(MODEL).dropna(subset="model")
+    latest = newest(numbered, ["model", "case"], ["time", SCORE, TRUE_LABEL])
+    cases = stage(latest.groupBy(*_CASE).agg(F.collect_list(F.struct("model", SCORE)).alias("scores")))
+    own = cases.select("*", F.inline("scores")).withColumn("rivals", F.array_remove("scores.model", F.col("model")))
+    return own.drop("scores").withColumn("panel", F.explode(F.array_distinct(F.transform("rivals", _panel))))
+
+
+def _placed(sides: DataFrame, seats: range) -> DataFrame:
+    """Give each side ``beaten``: per seat of the panel, the shared cases of the other label below it, ties as half.
+
+    For a negative this counts the positives that it wrongly beats, which varies just as its placement does.
+    """
+    positive = F.col(TRUE_LABEL) == 1
+    labels = {"positives": positive, "negatives": ~positive}
+    counts = {
+        f"{label}_{seat}": F.count_if(has_it & F.array_contains("rivals", F.col("panel") + seat))
+        for label, has_it in labels.items()
+        for seat in seats
+    }
+    points = sides.groupBy(*_POINT).agg(*named(counts))
+    amounts = {f"{name}_so_far": F.col(name) for name in counts}
+    totals = running_totals(points, ["model", "panel"], [F.col(SCORE)], amounts)
+
+    def below(own: str, other: str, seat: int) -> Column:
+        # Null where no case with this score will ask for it, because nulls cost a shuffle next to nothing.
+        return F.when(F.col(f"{own}_{seat}") > 0, F.col(f"{other}_{seat}_so_far") - F.col(f"{other}_{seat}") / 2)
+
+    answers = [
+        F.array(*[below("positives", "negatives", seat) for seat in seats]).alias("negatives_below"),
+        F.array(*[below("negatives", "positives", seat) for seat in seats]).alias("positives_below"),
+    ]
+    point = F.struct(*_POINT).alias("point")
+    placed = salted_lookup(sides.select(point, *_CASE), totals.select(point, *answers), "point", "case")
+    beaten = F.when(positive, F.col("negatives_below")).otherwise(F.col("positives_below"))
+    return placed.select(*_CASE, "point.model", "point.panel", beaten.alias("beaten"))
+
+
+def _paired(placed: DataFrame) -> DataFrame:
+    """Per shared case and two models' numbers: the label, and how many it beats under each, ``a`` and ``b``."""
+    # Sides meet by their two panels, which keeps each list short however many models scored the case. They come
+    # scattered by score, so lists begun before the shuffle would only add bulk to it.
+    panels, meeting = (_panel(F.col("model")), F.col("panel")), (*_CASE, "panel_a", "panel_b")
+    sides = placed.withColumns({"panel_a": F.least(*panels), "panel_b": F.greatest(*panels)}).repartition(*meeting)
+    met = sides.groupBy(*meeting).agg(F.collect_list(F.struct("model", "panel", "beaten")).alias("sides"))
+    a, b = F.col("side_a"), F.col("side_b")
+    matches = met.withColumn("side_a", F.explode("sides")).withColumn("side_b", F.explode("sides"))
+    return matches.where((a["model"] < b["model"]) & (a["panel"] == _panel(b["model"]))).select(
+        a["model"].alias("number_a"),
+        b["model"].alias("number_b"),
+        TRUE_LABEL,
+        F.get(a["beaten"], _seat(b["model"])).alias("a"),
+        F.get(b["beaten"], _seat(a["model"])).alias("b"),
+    )
