auc_significance: join totals back only to tied scores

Symptom: Comparing ROC areas on a 23 MB score log still wrote 171 MB of shuffle and read 186 MB.
Evidence: The totals of all 540,191 distinct scores went through two shuffles (46 MB) to find their cases again, although only 25,510 of those scores belong to more than one case.
Fix: A score that only one case has now takes that case along through the running total. Only the totals of ties go through the salted join, so a much repeated score stays spread over tasks.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1454 -> 557 s, shuffle 6.54 -> 1.54 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.80 GB, longest task 19 -> 8 s, peak JVM execution memory of a task 503 -> 122 MB; at 6 GB of input CPU 7327 -> 2068 s, shuffle 34.93 -> 8.96 GB, spill 4.38 -> 0.00 GB, read 4.16 -> 4.33 GB, longest task 96 -> 32 s, peak JVM execution memory of a task 1611 -> 503 MB; with hot keys, at 1 GB of input CPU 989 -> 628 s, shuffle 4.64 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.71 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 503 -> 122 MB.

@@ -29,8 +29,8 @@ def compare_areas(scored: DataFrame, case: str, time: str) -> DataFrame:
 
     A model's latest score of a case counts. The pairs of a positive and a negative are never formed: a running total
     along each model's scores tells every case how many of the other label it beats, and a salted join hands that
-    back, so neither a model nor a much repeated score crowds a task. A score is ranked once for a whole panel of
-    rival models, and the models are paired only after the last large shuffle.
+    back to cases that tie, so neither a model nor a much repeated score crowds a task. A score is ranked once for a
+    whole panel of rival models, and the models are paired only after the last large shuffle.
     """
     # Numbers follow the order of the names, so the lower number of a pair is its model_a.
     names = scored.select(MODEL).dropna().distinct()
@@ -88,7 +88,9 @@ def _placed(sides: DataFrame, seats: range) -> DataFrame:
         for label, has_it in labels.items()
         for seat in seats
     }
-    points = sides.groupBy(*_POINT).agg(*named(counts))
+    # A score that only one case has takes that case along, so only the totals of tied scores are joined back.
+    only_case = {name: F.min(name) for name in _CASE}
+    points = sides.groupBy(*_POINT).agg(*named(counts), *named(only_case), (F.count("*") > 1).alias("tied"))
     amounts = {f"{name}_so_far": F.col(name) for name in counts}
     totals = running_totals(points, ["model", "panel"], [F.col(SCORE)], amounts)
 
@@ -101,7 +103,9 @@ def _placed(sides: DataFrame, seats: range) -> DataFrame:
         F.array(*[below("negatives", "positives", seat) for seat in seats]).alias("positives_below"),
     ]
     point = F.struct(*_POINT).alias("point")
-    placed = salted_lookup(sides.select(point, *_CASE), totals.select(point, *answers), "point", "case")
+    untied = totals.where(~F.col("tied")).select(point, *_CASE, *answers)
+    tied = salted_lookup(sides.select(point, *_CASE), totals.where("tied").select(point, *answers), "point", "case")
+    placed = untied.unionByName(tied.where(F.col("negatives_below").isNotNull()))
     beaten = F.when(positive, F.col("negatives_below")).otherwise(F.col("positives_below"))
     return placed.select(*_CASE, "point.model", "point.panel", beaten.alias("beaten"))
 

@@ -111,3 +111,9 @@ def test_fewer_than_two_models_make_no_pair(spark, models):
 def test_a_score_is_not_shuffled_once_per_rival(spark):
     log = [(f"m{model}", case, 0, case // 2 / 100, case % 2) for model in range(6) for case in range(200)]
     assert max(shuffled_rows(spark, log)) <= len(log)
+
+
+def test_totals_of_untied_scores_are_not_joined_back(spark):
+    log = [(f"m{model}", case, 0, case / 200, case % 2) for model in range(2) for case in range(200)]
+    # Three shuffles look for ties and one pairs the models. Joining the totals back would take two more.
+    assert sum(rows >= len(log) for rows in shuffled_rows(spark, log)) <= 4
