auc_significance: number a few models without a join

Symptom: Tasks that scan the score log peaked at 38 MB, up from 21 MB before models were numbered.
Evidence: The plan joined seven model names to the log by broadcast, and the peak of that stage included the hash table.
Fix: Up to 128 names are now a constant in the plan, like any short vocabulary. Longer lists are still measured and joined.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1454 -> 557 s, shuffle 6.54 -> 1.54 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.80 GB, longest task 19 -> 8 s, peak JVM execution memory of a task 503 -> 122 MB; at 6 GB of input CPU 7327 -> 2068 s, shuffle 34.93 -> 8.96 GB, spill 4.38 -> 0.00 GB, read 4.16 -> 4.33 GB, longest task 96 -> 32 s, peak JVM execution memory of a task 1611 -> 503 MB; with hot keys, at 1 GB of input CPU 989 -> 628 s, shuffle 4.64 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.71 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 503 -> 122 MB.

@@ -9,10 +9,11 @@ from covercast.functions.columns import column, named
 from covercast.functions.numbers import is_finite
 from covercast.operators.comparison import MODEL
 from covercast.operators.confusion import SCORE, has_label
-from covercast.operators.lookup import lookup, measured_bytes
+from covercast.operators.lookup import measured_bytes
 from covercast.operators.ordering import row_numbers, running_totals
 from covercast.operators.salting import salted_lookup
 from covercast.operators.upsert import newest
+from covercast.operators.vocabulary import INLINE_VALUES, CodeBook, join_codes
 from covercast.sources.storage import materialize, stage
 from covercast.spec import TRUE_LABEL
 
@@ -35,8 +36,9 @@ def compare_areas(scored: DataFrame, case: str, time: str) -> DataFrame:
     # Numbers follow the order of the names, so the lower number of a pair is its model_a.
     names = scored.select(MODEL).dropna().distinct()
     models = materialize(row_numbers(names, [], [F.col(MODEL)], "model"))
-    seats = range(min(max(models.count(), 1), PANEL_SIZE))
-    cases = _paired(_placed(_sides(scored, case, time, models), seats))
+    numbers = _code_book(models)
+    seats = range(min(max(numbers.size, 1), PANEL_SIZE))
+    cases = _paired(_placed(_sides(scored, case, time, numbers), seats))
 
     positive = F.col(TRUE_LABEL) == 1
     label_counts = F.count_if(positive).alias("positives"), F.count_if(~positive).alias("negatives")
@@ -55,6 +57,14 @@ def compare_areas(scored: DataFrame, case: str, time: str) -> DataFrame:
     return pairs.withColumn("significant", lead > STANDARD_ERRORS * F.col("std_error"))
 
 
+def _code_book(models: DataFrame) -> CodeBook:
+    """The models' numbers: a constant in the plan if they are few, and otherwise a measured table to be joined."""
+    size = models.count()
+    if size > INLINE_VALUES:
+        return CodeBook(size, table=models, table_bytes=measured_bytes(models))
+    return CodeBook(size, tuple(row[MODEL] for row in sorted(models.collect(), key=lambda row: row.model)))
+
+
 def _seat(model: Column) -> Column:
     """A model's place in its panel, which is a run of consecutively numbered models."""
     return model % PANEL_SIZE
@@ -65,12 +75,12 @@ def _panel(model: Column) -> Column:
     return model - _seat(model)
 
 
-def _sides(scored: DataFrame, case: str, time: str, models: DataFrame) -> DataFrame:
+def _sides(scored: DataFrame, case: str, time: str, numbers: CodeBook) -> DataFrame:
     """Per shared ``case``, ``model`` and ``panel`` with any of its ``rivals`` on that case: the label and the score."""
     usable = scored.where(has_label() & is_finite(F.col(SCORE)))
     rows = usable.select(MODEL, column(case).alias("case"), column(time).alias("time"), SCORE, TRUE_LABEL)
-    numbered = lookup(rows, models, MODEL, measured_bytes(models)).drop(MODEL).dropna(subset="model")
-    latest = newest(numbered, ["model", "case"], ["time", SCORE, TRUE_LABEL])
+    numbered = join_codes(rows.dropna(subset=MODEL), {MODEL: numbers}, {"model": numbers.code(MODEL).cast("long")})
+    latest = newest(numbered.drop(MODEL), ["model", "case"], ["time", SCORE, TRUE_LABEL])
     cases = stage(latest.groupBy(*_CASE).agg(F.collect_list(F.struct("model", SCORE)).alias("scores")))
     own = cases.select("*", F.inline("scores")).withColumn("rivals", F.array_remove("scores.model", F.col("model")))
     return own.drop("scores").withColumn("panel", F.explode(F.array_distinct(F.transform("rivals", _panel))))

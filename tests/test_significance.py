@@ -11,9 +11,10 @@ from statistics import mean, variance
 import pytest
 from pyspark.sql import DataFrame
 
-from covercast.operators import lookup
+from covercast.operators import lookup, significance
 from covercast.operators.significance import compare_areas
-from tests.support import assert_same_rows, table, without_adaptive_help
+from covercast.sources.storage import stage
+from tests.support import assert_same_rows, plan_of, table, without_adaptive_help
 
 LOG = "model_name string, id bigint, at int, score double, true_label int"
 
@@ -83,6 +84,7 @@ def test_each_pair_is_judged_on_the_cases_it_shares(spark, many_partitions, mode
 
 
 def test_models_too_many_to_broadcast_give_the_same(spark, monkeypatch):
+    monkeypatch.setattr(significance, "INLINE_VALUES", 0)
     monkeypatch.setattr(lookup, "BROADCAST_BYTES", 0)
     log = patchy_log(9)
     assert_same_rows(compared(spark, log).collect(), by_definition(log))
@@ -108,6 +110,18 @@ def test_fewer_than_two_models_make_no_pair(spark, models):
     assert compared(spark, patchy_log(models)).collect() == []
 
 
+def test_few_models_are_numbered_without_a_join(spark, monkeypatch):
+    plans = []
+
+    def watched(cases: DataFrame) -> DataFrame:
+        plans.append(plan_of(cases))
+        return stage(cases)
+
+    monkeypatch.setattr(significance, "stage", watched)
+    compared(spark, patchy_log(2))
+    assert plans and not any("Join" in plan for plan in plans)
+
+
 def test_a_score_is_not_shuffled_once_per_rival(spark):
     log = [(f"m{model}", case, 0, case // 2 / 100, case % 2) for model in range(6) for case in range(200)]
     assert max(shuffled_rows(spark, log)) <= len(log)
